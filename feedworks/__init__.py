@@ -7,7 +7,7 @@ from feedworks.operators.lineage import Run
 from feedworks.operators.standardize import Treatment, standardize
 from feedworks.plans.entities import RunOptions
 from feedworks.plans.ingest import ingest_all, ingest_source
-from feedworks.plans.scheduled import run_full_loads
+from feedworks.plans.scheduled import run_schedule
 from feedworks.plans.standardize import load_source, standardize_all, standardize_source
 from feedworks.sources.database import DatabaseTable
 from feedworks.sources.files import FileStore
@@ -26,7 +26,7 @@ __all__ = [
     "ingest_all",
     "ingest_source",
     "load_source",
-    "run_full_loads",
+    "run_schedule",
     "standardize",
     "standardize_all",
     "standardize_source",

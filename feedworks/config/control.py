@@ -77,9 +77,14 @@ class FeedConfig:
         """The bronze table as configuration spells it."""
         return (self.target_table or "").strip() or f"bronze.{self.source_name}"
 
+    @property
+    def mode(self) -> str:
+        """The load type, trimmed and lower-cased; empty if there is none."""
+        return (self.load_type or "").strip().lower()
+
     @property
     def is_incremental(self) -> bool:
-        return (self.load_type or "").strip().lower() == "incremental"
+        return self.mode == "incremental"
 
 
 def control_table(warehouse: Warehouse) -> Table:

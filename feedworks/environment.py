@@ -1,6 +1,6 @@
 """Everything that a load needs to know about the place where it runs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from feedworks.warehouse.layout import Warehouse
 class Environment:
     """One deployment, such as dev or prod: its tables, control rows, files and databases.
 
+    ``csv_columns`` are the columns that every CSV source has, null where a header lacks one.
     Without ``require_sections``, a mapping file may leave out the sections that it does not need.
     """
 
@@ -24,6 +25,7 @@ class Environment:
     control: DataFrame
     files: FileStore
     databases: Mapping[str, DatabaseTable] = field(default_factory=dict)
+    csv_columns: Sequence[str] = ()
     require_sections: bool = True
 
     @property
@@ -32,7 +34,7 @@ class Environment:
 
     def read(self, config: FeedConfig) -> DataFrame:
         """The records that a control row points at."""
-        return read_source(config, self.files, self.databases)
+        return read_source(config, self.files, self.databases, self.csv_columns)
 
     def bronze(self, config: FeedConfig) -> BronzeTable:
         """The bronze table of a control row; ingestion and standardization both ask here."""

@@ -57,3 +57,14 @@ class RunFailedError(RuntimeError):
 
 class TooManyRowsError(RuntimeError):
     """Data that must be small, such as configuration, exceeds its bound."""
+
+
+def status_of(error: Exception) -> str:
+    """The word that a run report shows for a load that ended with ``error``."""
+    return error.status if isinstance(error, SourceError) else "FAILED"
+
+
+def message_of(error: Exception) -> str:
+    """The error's text for a run report: never empty, and without JVM stack frames."""
+    lines = [line for line in str(error).splitlines() if not line.startswith("\t")]
+    return " ".join(lines) or repr(error)

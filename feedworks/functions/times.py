@@ -7,7 +7,6 @@ from feedworks.functions.text import ASCII_WHITE_SPACE
 
 SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3_600 * SECOND_MICROS
-DAY_MICROS = 24 * HOUR_MICROS
 
 _DAY = r"\d{4}-\d\d?-\d\d?"
 _TO_MINUTES = _DAY + r"[ T]\d\d?:\d\d?"

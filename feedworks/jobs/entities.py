@@ -11,7 +11,7 @@ from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, read_table, stock
 from feedworks.jobs.sandbox import LAST_DELIVERY_WINS, Sandbox
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import deduplicate
-from feedworks.operators.hooks import Hooks, mask_contacts
+from feedworks.operators.hooks import STOCK_HOOKS, Hooks
 from feedworks.operators.lineage import LINEAGE_COLUMNS, Run, add_lineage
 from feedworks.operators.standardize import Treatment, standardize
 from feedworks.operators.validation import amount_rules
@@ -19,8 +19,6 @@ from feedworks.plans.entities import EntityLoad, RunOptions, execute
 
 logger = logging.getLogger(__name__)
 
-STOCK_HOOKS = {"mask_contacts": mask_contacts}
-
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one cleaned row per customer, the last delivered, to silver."""

@@ -104,9 +104,10 @@ def conformed(feed: DataFrame, mapping_name: str) -> DataFrame:
     return conform(feed, stock_mapping(mapping_name), keep=["row_id", "source_name", "delivered_at"])
 
 
-def latest_sales(feed: DataFrame, mapping_name: str = "sales_transactions") -> DataFrame:
-    """Each sale of the carrier feed once, as it was last delivered."""
-    return latest_per_key(conformed(feed, mapping_name), SALE_KEY, ["row_id"])
+def latest_sales(feed: DataFrame, *details: str) -> DataFrame:
+    """Each sale of the carrier feed once, with its amount and ``details`` as last delivered."""
+    sales = conformed(feed, "customer_sales").select(*SALE_KEY, "row_id", "sales_amount", *details)
+    return latest_per_key(sales, SALE_KEY, ["row_id"])
 
 
 def conformed_changes(changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from feedworks.jobs.extract import (
 )
 from feedworks.jobs.sandbox import Sandbox
 from feedworks.operators.components import linked_groups
-from feedworks.operators.dedup import last_filled, latest_per_key
+from feedworks.operators.dedup import best_record, latest_per_key
 from feedworks.operators.similarity import similar_pairs
 from feedworks.operators.standardize import add_year_month
 from feedworks.operators.timeline import as_of_join, versions
@@ -45,7 +45,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     feed, customer = sandbox.table("carrier_feed"), ["source_name", "customer_id"]
     policies = latest_per_key(conformed(feed, "policies"), ["policy_id", "source_name"], ["row_id"])
-    sales = latest_sales(feed, "customer_sales")
+    sales = latest_sales(feed, "customer_id")
     facts = (
         sales.selectExpr(*customer, "1 AS sale", "sales_amount", "transaction_date")
         .unionByName(policies.selectExpr(*customer, "1 AS policy"), allowMissingColumns=True)
@@ -72,14 +72,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record per customer over all sources, each field from its last filled delivery."""
-    return (
-        _customer_rows(spark, data_dir)
-        .groupBy("customer_id")
-        .agg(
-            *(last_filled(name, "row_id") for name in CUSTOMER_DETAILS),
-            F.count_distinct("source_name").alias("source_count"),
-            F.max("delivered_at").alias("last_delivered_at"),
-        )
+    return best_record(
+        _customer_rows(spark, data_dir),
+        "customer_id",
+        CUSTOMER_DETAILS,
+        "row_id",
+        source_count=F.count_distinct("source_name"),
+        last_delivered_at=F.max("delivered_at"),
     )
 
 

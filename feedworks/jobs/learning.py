@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.delimited import split_fields
 from feedworks.functions.paths import folder_of
-from feedworks.functions.text import clean_text, null_if_empty
+from feedworks.functions.text import clean_text, null_if_empty, value_pattern
 from feedworks.jobs.extract import VENDOR_COLUMNS, periods
 from feedworks.jobs.sandbox import Sandbox
 from feedworks.operators import majority
@@ -45,23 +45,16 @@ def learn_semantic_types(
     sandbox = Sandbox(spark, data_dir)
     earlier, later = _split(sandbox.table("carrier_feed"), list(SEMANTIC_LABELS), training_ends)
     model = _semantic_type_model(sandbox, earlier)
-    predicted = majority.predict(
-        _labelled_cells(later), model, format_features(F.col("value")), "predicted_type", "none"
-    )
+    predicted = _with_semantic_type(_labelled_cells(later), model, "predicted_type")
     return predicted.select("row_id", "column_name", "semantic_type", "predicted_type")
 
 
 def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a semantic type for each column of the unmapped vendors, by a vote of its values."""
     sandbox = Sandbox(spark, data_dir)
-    examples = sandbox.table("carrier_feed").select("row_id", *SEMANTIC_LABELS).distinct()
-    predicted = majority.predict(
-        _new_vendor_cells(sandbox.table("landing_lines")),
-        _semantic_type_model(sandbox, examples),
-        format_features(F.col("value")),
-        "semantic_type",
-        "none",
-    )
+    model = _semantic_type_model(sandbox, sandbox.table("carrier_feed"))
+    values = _new_vendor_cells(sandbox.table("landing_lines"))
+    predicted = _with_semantic_type(values, model, "semantic_type")
     votes = predicted.groupBy("source_name", "column_name", "semantic_type").count()
     return majority.winners(votes, ["source_name", "column_name"], "semantic_type")
 
@@ -121,11 +114,17 @@ def _labelled_cells(rows: DataFrame) -> DataFrame:
 
 def _semantic_type_model(sandbox: Sandbox, examples: DataFrame) -> DataFrame:
     model = sandbox.warehouse.table("models", "semantic_types")
-    features = format_features(F.col("value"))
-    model.put(majority.fit(_labelled_cells(examples), features, "semantic_type"))
+    pattern = value_pattern(F.col("value")).alias("pattern")
+    patterns = _labelled_cells(examples).select(pattern, "semantic_type")
+    model.put(majority.fit(patterns, format_features(F.col("pattern")), "semantic_type"))
     return model.read()
 
 
+def _with_semantic_type(values: DataFrame, model: DataFrame, name: str) -> DataFrame:
+    patterns = values.withColumn("pattern", value_pattern(F.col("value")))
+    return majority.predict(patterns, model, format_features(F.col("pattern")), name, "none")
+
+
 def _new_vendor_cells(lines: DataFrame) -> DataFrame:
     """The values of the files whose header has no known name; a file's folder names its source."""
     is_known = F.arrays_overlap(split_fields(F.col("header")), F.lit(VENDOR_COLUMNS))

@@ -14,7 +14,7 @@ from feedworks.operators.lineage import LINEAGE_COLUMNS, Run
 from feedworks.operators.profiling import describe_columns
 from feedworks.plans import standardize
 from feedworks.plans.entities import EntityLoad, RunOptions, write_entities
-from feedworks.plans.scheduled import run_full_loads
+from feedworks.plans.scheduled import run_schedule
 from feedworks.runtime import collect_bounded, local_frame, map_concurrently
 
 IN_ARRIVAL_ORDER = RunOptions(arrival_column=ARRIVAL)
@@ -101,7 +101,7 @@ def run_daily_loads(
     sandbox.land_mapping_files()
     env = sandbox.environment()
     for _ in range(times):
-        summary = run_full_loads(env, schedule_type, source_types=["csv"])
+        summary = run_schedule(env, schedule_type, source_types=["csv"], load_types=["full"])
     counts = [
         rows.groupBy("source_name").agg(F.lit(entity_name), F.count("*"))
         for entity_name, rows in _written_tables(env, summary).items()

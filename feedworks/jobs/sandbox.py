@@ -14,7 +14,7 @@ from feedworks.config.control import collect_configs, starting_configs
 from feedworks.environment import Environment
 from feedworks.functions.names import quoted, sql_literal
 from feedworks.functions.paths import is_covered_by
-from feedworks.jobs.extract import read_table, table_path
+from feedworks.jobs.extract import VENDOR_COLUMNS, read_table, table_path
 from feedworks.operators.standardize import Treatment
 from feedworks.runtime import collect_bounded, map_concurrently, scratch_path
 from feedworks.sources.database import DatabaseTable
@@ -50,7 +50,8 @@ class Sandbox:
 
     def environment(self, databases: dict[str, DatabaseTable] | None = None) -> Environment:
         """The sandbox as loads see it, driven by the extract's control table."""
-        return Environment(self.warehouse, self.table("control_table"), self.files, databases or {})
+        control = self.table("control_table")
+        return Environment(self.warehouse, control, self.files, databases or {}, VENDOR_COLUMNS)
 
     def land_csv_files(self, covered_by: str | None = None, store: FileStore | None = None) -> None:
         """Write the landing lines out as the files they came from: all, or those a path covers.

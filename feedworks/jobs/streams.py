@@ -22,7 +22,6 @@ from feedworks.jobs.sandbox import Sandbox
 from feedworks.operators.validation import amount_rules
 from feedworks.plans.merge import HashBuckets
 from feedworks.plans.quality import thresholds
-from feedworks.sources.csv_files import text_schema
 from feedworks.sources.files import FileStore
 from feedworks.streaming import ingest, silver, totals
 from feedworks.streaming.running import catch_up
@@ -42,12 +41,11 @@ def stream_ingest_files(
     sandbox.files.make_folder(folder)
 
     bronze = sandbox.warehouse.bronze(source_name)
-    bronze.create(text_schema(["file_path", *VENDOR_COLUMNS]))
-    records = ingest.watch_csv_folder(sandbox.files, folder, VENDOR_COLUMNS)
+    writer = ingest.ingest_folder(sandbox.files, folder, VENDOR_COLUMNS, bronze, sandbox.checkpoint)
     for batch in range(batches):
         for path in waiting[batch::batches]:
             sandbox.files.move(path, path.removeprefix("/held"))
-        catch_up(ingest.append_to_bronze(records, bronze, sandbox.checkpoint))
+        catch_up(writer)
     return bronze.read()
 
 

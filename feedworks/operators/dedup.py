@@ -8,22 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedworks.functions.names import column, quoted
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """The row with the greatest ``version``, null lowest, with any named ``aggregates``.
 
-    Rows of a key that are equal in ``version`` must be copies. Each column is then picked on its
-    own, which lets Spark prune the columns that nobody reads.
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A hash of ``keys``, to put in front of them wherever Spark groups by sorting.
+
+    Spark compares only the first eight bytes of a sort key quickly, and codes all begin alike.
     """
-    order = F.struct(*map(quoted, version)) if len(version) > 1 else column(version[0])
-    picked = {name: F.max_by(column(name), order) for name in rows.columns if name not in keys}
-    values = [value.alias(name) for name, value in (picked | aggregates).items()]
-    return rows.groupBy(*map(quoted, keys)).agg(*values)
+    return F.hash(*map(quoted, keys))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -31,8 +28,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
     Spark plans this rank filter as a group limit on both sides of the shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    by_key = Window.partitionBy(sort_prefix(keys), *map(quoted, keys)).orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(by_key)).where("_rank = 1").drop("_rank")
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """The row with the greatest ``version``, null lowest, with any named ``aggregates``.
+
+    Rows of a key that are equal in ``version`` must be copies, and its last column is never null.
+    """
+    values = [field for field in rows.schema if field.name not in keys]
+    # Spark aggregates in a hash table only values of fixed width; for others, ranking is faster.
+    fits_hash_table = all(isinstance(field.dataType, _FIXED_WIDTH) for field in values)
+    if not aggregates and not fits_hash_table:
+        return first_per_key(rows, keys, [column(name).desc() for name in version])
+    order = F.struct(*map(quoted, version)) if len(version) > 1 else column(version[0])
+    picked = {field.name: F.max_by(column(field.name), order) for field in values} | aggregates
+    return rows.groupBy(*map(quoted, keys)).agg(*(value.alias(n) for n, value in picked.items()))
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
@@ -52,9 +66,20 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] =
     return first_per_key(rows, present, [*prefer, *others]) if others else rows.distinct()
 
 
-def last_filled(name: str, version: str) -> Column:
-    """Aggregate: the text column's value in the latest row where it is not null or only spaces."""
-    return F.max_by(name, F.when(F.trim(name) != "", F.col(version))).alias(name)
+def new_keys_only(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of ``rows`` per key that ``held`` lacks. One shuffle both deduplicates and compares."""
+    held_keys = held.select(*map(quoted, keys), F.lit(True).alias("_held"))
+    both = rows.unionByName(held_keys, allowMissingColumns=True)
+    return deduplicate(both, keys, prefer=[F.desc("_held")]).where("_held IS NULL").drop("_held")
+
+
+def best_record(
+    rows: DataFrame, key: str, fields: Sequence[str], version: str, **aggregates: Column
+) -> DataFrame:
+    """Per key, each text field from the latest row in which it is not null or only spaces."""
+    filled = {name: F.max_by(name, F.when(F.trim(name) != "", F.col(version))) for name in fields}
+    values = [value.alias(name) for name, value in (filled | aggregates).items()]
+    return rows.groupBy(sort_prefix([key]).alias("_prefix"), key).agg(*values).drop("_prefix")
 
 
 def _sortable(name: str, data_type: str) -> Column:

@@ -26,3 +26,6 @@ def apply_hook(rows: DataFrame, name: str | None, hooks: Hooks) -> DataFrame:
 def mask_contacts(customers: DataFrame) -> DataFrame:
     """A stock hook that hides all but the last four digits of ``phone_number``."""
     return customers.withColumn("phone_number", mask_digits(F.col("phone_number")))
+
+
+STOCK_HOOKS: Hooks = {"mask_contacts": mask_contacts}

@@ -15,14 +15,17 @@ def fit(examples: DataFrame, features: Sequence[Column], label: str) -> DataFram
     """The model: the commonest ``label``, ties to the least, per value of each text feature.
 
     ``features`` go from the most specific to the most general, and ``level`` is their position.
-    One more level holds the commonest label overall.
+    One more level holds the commonest label overall. Equal examples are counted before their
+    features are computed, so ``examples`` should have only the columns that are needed.
     """
     values = F.array(*features, F.lit(None).cast("string"))
     votes = (
         examples.dropna(subset=label)
-        .select(F.posexplode(values).alias("level", "feature"), F.col(label).alias("label"))
-        .groupBy("level", "feature", "label")
+        .groupBy(examples.columns)
         .count()
+        .select(F.posexplode(values).alias("level", "feature"), label, "count")
+        .groupBy("level", "feature", F.col(label).alias("label"))
+        .agg(F.sum("count").alias("count"))
     )
     return winners(votes, ["level", "feature"], "label")
 
@@ -47,15 +50,15 @@ def predict(
 
     If it knows none, the row gets ``fallback``, by default the commonest label overall.
     """
-    keys = {f"_feature_{level}": feature for level, feature in enumerate(features)}
-    votes = [f"_vote_{level}" for level in range(len(features))]
-    voted = rows.withColumns(keys)
-    for level, (key, vote) in enumerate(zip(keys, votes)):
-        known = model.where(F.col("level") == level).select("feature", "label").toDF(key, vote)
-        voted = lookup(voted, known, [key])
+    voted = rows.withColumn(name, F.lit(None).cast("string"))
+    for level, feature in enumerate(features):
+        known = model.where(F.col("level") == level).selectExpr("feature _feature", "label _vote")
+        undecided = voted.withColumn("_feature", F.when(F.isnull(name), feature))
+        voted = lookup(undecided, known, ["_feature"]).withColumn(name, F.coalesce(name, "_vote"))
+        voted = voted.drop("_feature", "_vote")
     overall = model.where(F.col("level") == len(features)).select("label").scalar()
     last_resort = overall if fallback is None else F.lit(fallback)
-    return voted.withColumn(name, F.coalesce(*votes, last_resort)).drop(*keys, *votes)
+    return voted.withColumn(name, F.coalesce(name, last_resort))
 
 
 def accuracy(rows: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -10,9 +10,8 @@ from feedworks.functions.text import clean_text, pattern_outline, value_pattern
 from feedworks.runtime import materialize
 
 
-def format_features(value: Column) -> list[Column]:
-    """How a value is written: its exact pattern, then its outline."""
-    pattern = value_pattern(value)
+def format_features(pattern: Column) -> list[Column]:
+    """How a value is written: its exact pattern, then that pattern's outline."""
     return [pattern, pattern_outline(pattern)]
 
 
@@ -47,7 +46,7 @@ def column_similarity(new_cells: DataFrame, known_cells: DataFrame) -> DataFrame
 
 def _feature_counts(cells: DataFrame, ids: list[str]) -> DataFrame:
     value = F.col("value")
-    features = F.posexplode(F.array(*format_features(value), clean_text(value)))
+    features = F.posexplode(F.array(*format_features(value_pattern(value)), clean_text(value)))
     distinct_values = cells.groupBy(*ids, "value").count()
     return materialize(
         distinct_values.select(*ids, "count", features.alias("kind", "feature"))

@@ -64,15 +64,14 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], run: Run
     """
     key = [*keys, "source_name"]
     values = [name for name in incoming.columns if name not in key]
+    # Structs compare null fields as equal, and tell an absent row from one with null values.
     held = target.select(
-        *key, F.struct(*values).alias("old"), F.struct("ingestion_timestamp", "run_id").alias("lineage")
-    )
-    sides = held.unionByName(
-        incoming.select(*key, F.struct(*values).alias("new")), allowMissingColumns=True
-    )
-    paired = sides.groupBy(key).agg(
-        *(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new", "lineage"))
+        F.struct(*key).alias("key"),
+        F.struct(*values).alias("old"),
+        F.struct("ingestion_timestamp", "run_id").alias("lineage"),
     )
+    fresh = incoming.select(F.struct(*key).alias("key"), F.struct(*values).alias("new"))
+    paired = held.join(fresh, "key", "full")
     action = (
         F.when(F.isnull("new"), "kept")
         .when(F.isnull("old"), "inserted")
@@ -81,7 +80,7 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], run: Run
     )
     written = F.col("action").isin("inserted", "updated")
     return paired.withColumn("action", action).select(
-        *key,
+        "key.*",
         *(F.coalesce("new", "old")[name].alias(name) for name in values),
         *(
             F.when(written, F.lit(value)).otherwise(F.col("lineage")[name]).alias(name)

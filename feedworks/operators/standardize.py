@@ -10,15 +10,13 @@ from pyspark.sql.types import DateType
 
 from feedworks.config.mapping import EntityMapping
 from feedworks.functions.casts import Typed
-from feedworks.functions.names import column
-from feedworks.operators.conform import conform
+from feedworks.functions.names import column, quoted
+from feedworks.operators.conform import compile_mapping, conform
 from feedworks.operators.dedup import deduplicate
 from feedworks.operators.validation import Rules, is_valid, require_quality
 
 logger = logging.getLogger(__name__)
 
-_ARRIVAL = "_arrival"
-
 
 @dataclass(frozen=True)
 class Treatment:
@@ -51,21 +49,28 @@ def standardize(
     """Conform, validate and deduplicate.
 
     ``within`` names bronze columns, such as ``source_name``, that are kept and extend the key.
+    Only the key is conformed for every row. The other columns pass through deduplication as they
+    were delivered, so no time is spent on cleaning rows that do not survive.
     """
-    sourced = {spec.name for spec in mapping.columns if spec.source in bronze.columns}
-    if mapping.keys and sourced.isdisjoint(mapping.keys):
+    sources = {spec.name: spec.source for spec in mapping.columns if spec.source in bronze.columns}
+    if mapping.keys and sources.keys().isdisjoint(mapping.keys):
         logger.warning("%s: no key column is delivered, so all rows are one", mapping.entity_name)
-
     arrival = [treatment.arrival_column] if treatment.arrival_column else []
-    keep = [*within, *(column(name).alias(_ARRIVAL) for name in arrival)]
-    rows = conform(bronze, mapping, keep=keep, zone=treatment.zone, strict=treatment.strict)
-    if treatment.rules:
-        if treatment.threshold is not None:
-            require_quality(rows, treatment.rules, treatment.threshold)
-        rows = rows.where(is_valid(treatment.rules))
-    if mapping.keys:
-        rows = deduplicate(rows, [*mapping.keys, *within], [F.desc(_ARRIVAL)] if arrival else [])
-    rows = rows.drop(_ARRIVAL)
+    carried = [*within, *arrival, *(sources[name] for name in sources if name not in mapping.keys)]
+    raw = F.struct(*map(quoted, dict.fromkeys(carried))).alias("_raw")
+
+    rows = conform(bronze, mapping, keep=[raw], zone=treatment.zone, strict=treatment.strict)
+    keys = {name: f"_key_{index}" for index, name in enumerate(mapping.keys)}
+    rows = _valid_rows(rows, treatment).select(
+        *(column(name).alias(key) for name, key in keys.items()), "_raw.*"
+    )
+    if keys:
+        latest_first = [column(name).desc() for name in arrival]
+        rows = deduplicate(rows, [*keys.values(), *within], latest_first)
+
+    columns = compile_mapping(bronze.schema, mapping, zone=treatment.zone, strict=treatment.strict)
+    columns |= {name: F.col(key).alias(name) for name, key in keys.items()}
+    rows = rows.select(*within, *columns.values())
     return add_year_month(rows, treatment.calendar_column) if treatment.calendar_column else rows
 
 
@@ -73,3 +78,11 @@ def add_year_month(rows: DataFrame, calendar_column: str) -> DataFrame:
     """Add ``record_year`` and ``record_month`` of a date, or of a time in UTC."""
     day = Typed(column(calendar_column), rows.schema[calendar_column].dataType).to(DateType()).value
     return rows.withColumns({"record_year": F.year(day), "record_month": F.month(day)})
+
+
+def _valid_rows(rows: DataFrame, treatment: Treatment) -> DataFrame:
+    if not treatment.rules:
+        return rows
+    if treatment.threshold is not None:
+        require_quality(rows, treatment.rules, treatment.threshold)
+    return rows.where(is_valid(treatment.rules))

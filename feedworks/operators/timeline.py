@@ -1,87 +1,140 @@
 """Ordered scans within a key, such as histories and as-of matches, that survive a hot key.
 
-A plain window gives all rows of a key to one task. Here the rows are cut into slices of equal size
-along (key, order), and windows run within a slice. Only a key that spans a cut needs more: what it
-carries from slice to slice comes from a summary with at most two rows per slice.
+A plain window gives all rows of a key to one task, which is right for ordinary keys. The rows of
+hot keys are instead cut into slices of equal size along (key, order). Their windows run within a
+slice, and what passes from slice to slice comes from a summary with one row per key and slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedworks.operators.dedup import sort_prefix
 from feedworks.operators.joins import lookup
-from feedworks.runtime import collect_bounded, materialize
+from feedworks.runtime import collect_bounded, counted, materialize
 
+# A key is hot from about this many rows on, provided it also holds this share of all rows.
+HOT_KEY_ROWS = 50_000
+HOT_KEY_SHARE = 1e-4
+
+_SAMPLED_ROWS_OF_A_HOT_KEY = 50
+_SLICES_PER_TASK = 4
+_KEY_HASH = "_key_hash"
 _SLICE = "_slice"
+_WHOLE_KEY = -1
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
+class Scan(NamedTuple):
+    """How to compute one column along a key's order, when that order may be cut into slices."""
+
+    # The result within a slice, given the window over its rows.
+    local: Callable[[WindowSpec], Column]
+    # What a slice tells the others, as an aggregate, given each row's position.
+    summary: Callable[[Column], Column]
+    # What a slice learns, given the summaries' name and the window over the key's slices.
+    carried: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+def previous(value: str) -> Scan:
+    """The last non-null ``value`` among the key's earlier rows."""
+
+    def last_before(name: str, window: WindowSpec) -> Column:
+        return F.last(name, ignorenulls=True).over(window.rowsBetween(*_EARLIER))
+
+    return Scan(
+        local=partial(last_before, value),
+        summary=lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
+        carried=last_before,
+    )
+
+
+def following(value: str) -> Scan:
+    """The ``value``, which is never null, of the key's next row."""
+    return Scan(
+        local=F.lead(value).over,
+        summary=partial(F.min_by, value),
+        carried=lambda name, window: F.lead(name).over(window),
+    )
+
+
+def number() -> Scan:
+    """The row's place within its key, from 1."""
+    return Scan(
+        local=F.row_number().over,
+        summary=lambda _: F.count("*"),
+        carried=lambda name, window: F.sum(name).over(window.rowsBetween(*_EARLIER)),
+        combine=lambda local, carried: (local + F.zeroifnull(carried)).cast("int"),
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Sliced rows. ``order`` must tell the rows of a key apart."""
+    """Rows in ``order`` within their ``keys``. Which keys are hot never changes a result."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    starts_a_slice: Column
+    keys: Sequence[str]
+    order: Sequence[str]
+    has_hot_keys: bool
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int
     ) -> "Timeline":
-        """Slice ``rows``, by default into as many slices as Spark would use for a shuffle."""
-        ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
-        # The cuts come from a sample, so they are written down before anything relies on them.
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        key_hash = F.xxhash64(*keys)
-        first_keys = sliced.groupBy(_SLICE).agg(F.min_by(key_hash, F.struct(*keys)))
-        hashes = {first for _, first in collect_bounded(first_keys, "slices")}
-        return cls(sliced, tuple(keys), tuple(order), key_hash.isin(*hashes))
+        """Find the hot keys of ``rows`` and slice them."""
+        rows, total = counted(rows.withColumn(_KEY_HASH, sort_prefix(keys)))
+        rows = materialize(rows).withColumn(_SLICE, F.lit(_WHOLE_KEY))
+        hot_hashes = _hot_hashes(rows, total(), hot_key_rows)
+        if hot_hashes:
+            is_hot = F.col(_KEY_HASH).isin(hot_hashes)
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranged = rows.where(is_hot).repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
+            # Spark draws the cuts from a sample, so they are stored before anything relies on them.
+            sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+            rows = rows.where(~is_hot).union(sliced)
+        return cls(rows, keys, order, bool(hot_hashes))
 
     def where(self, condition: Column) -> "Timeline":
+        """Leave rows out of the scans that follow."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_previous(self, name: str, value: str) -> "Timeline":
-        """Add the last non-null ``value`` among the key's earlier rows."""
-        position = F.when(F.col(value).isNotNull(), F.struct(*self.order))
-        earlier = F.last(value, ignorenulls=True)
-        carried = earlier.over(self._slices().rowsBetween(*_EARLIER))
-        local = earlier.over(self._within_slice().rowsBetween(*_EARLIER))
-        summary = F.max_by(value, position).alias(value)
-        return self._with(name, F.coalesce(local, "_carried"), summary, carried)
-
-    def with_next(self, name: str, value: str) -> "Timeline":
-        """Add ``value``, which is never null, of the key's next row."""
-        carried = F.lead(value).over(self._slices())
-        local = F.lead(value).over(self._within_slice())
-        summary = F.min_by(value, F.struct(*self.order)).alias(value)
-        return self._with(name, F.coalesce(local, "_carried"), summary, carried)
-
-    def with_number(self, name: str) -> "Timeline":
-        """Number the rows of each key from 1."""
-        carried = F.sum("rows").over(self._slices().rowsBetween(*_EARLIER))
-        local = F.row_number().over(self._within_slice())
-        number = (local + F.zeroifnull("_carried")).cast("int")
-        return self._with(name, number, F.count("*").alias("rows"), carried)
-
-    def to_frame(self) -> DataFrame:
-        return self.rows.drop(_SLICE)
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _with(self, name: str, result: Column, summary: Column, carried: Column) -> "Timeline":
+    def add(self, **scans: Scan) -> "Timeline":
+        """Add a column for each of the named ``scans``."""
         group = [*self.keys, _SLICE]
-        # A key that spans slices starts the later ones, so this has at most two rows per slice.
-        summaries = self.rows.where(self.starts_a_slice).groupBy(group).agg(summary)
-        handover = F.broadcast(summaries.select(*group, carried.alias("_carried")))
-        rows = lookup(self.rows, handover, group).withColumn(name, result).drop("_carried")
-        return replace(self, rows=rows)
+        in_slice = Window.partitionBy(_KEY_HASH, *group).orderBy(*self.order)
+        columns = {name: scan.local(in_slice) for name, scan in scans.items()}
+        rows = self.rows
+        if self.has_hot_keys:
+            # Slices are ranges, so this has fewer rows than there are hot keys and slices together.
+            rows = lookup(rows, F.broadcast(self._carried(scans)), group)
+            columns = {name: scans[name].combine(columns[name], F.col(name)) for name in scans}
+        return replace(self, rows=rows.withColumns(columns))
+
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        position = F.struct(*self.order)
+        summaries = (
+            self.rows.where(F.col(_SLICE) != _WHOLE_KEY)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return summaries.withColumns({name: scans[name].carried(name, slices) for name in scans})
+
+
+def _hot_hashes(rows: DataFrame, total_rows: int, hot_key_rows: int) -> list[int]:
+    """The hashes of the keys that a sample shows to be hot: about 1 / HOT_KEY_SHARE at most."""
+    threshold = max(hot_key_rows, total_rows * HOT_KEY_SHARE)
+    if total_rows < threshold:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
+    counts = rows.sample(fraction, seed=0).groupBy(_KEY_HASH).count()
+    hot = counts.where(F.col("count") >= threshold * fraction)
+    return [key_hash for key_hash, _ in collect_bounded(hot, "hot keys")]
 
 
 def as_of_join(
@@ -91,7 +144,7 @@ def as_of_join(
     event_time: str,
     change_time: str,
     change_order: str,
-    slices: int | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Give each event the other columns of its key's last change at or before its time.
 
@@ -108,10 +161,10 @@ def as_of_join(
         F.struct(*state).alias("_state"),
     )
     # The hash only spreads events that share a key and a time over slices.
-    event_points = events.withColumns({"_is_event": F.lit(True), "_tie": F.xxhash64("*")})
+    event_points = events.withColumns({"_is_event": F.lit(True), "_tie": F.hash(*events.columns)})
     points = event_points.unionByName(change_points, allowMissingColumns=True)
-    timeline = Timeline.of(points, [key], [event_time, "_is_event", "_tie"], slices)
-    matched = timeline.with_previous("_match", "_state").to_frame()
+    timeline = Timeline.of(points, [key], [event_time, "_is_event", "_tie"], hot_key_rows)
+    matched = timeline.add(_match=previous("_state")).rows
     return matched.where("_is_event").select(*events.columns, "_match.*")
 
 
@@ -120,19 +173,19 @@ def versions(
     keys: Sequence[str],
     time: str,
     tracked: Sequence[str],
-    slices: int | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Turn one state per key and time into numbered versions with validity periods.
 
     A version starts whenever a ``tracked`` column changes, null counting as a value.
     ``valid_to`` is the next version's ``valid_from``, and null for the current one.
     """
-    points = states.select(*keys, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"))
-    timeline = Timeline.of(points, keys, ["valid_from"], slices).with_previous("before", "state")
-    starts = timeline.rows.where(~F.equal_null("state", "before")).drop("before")
+    state = F.struct(*tracked).alias("state")
+    points = states.select(*keys, F.col(time).alias("valid_from"), state)
     periods = (
-        replace(timeline, rows=materialize(starts))
-        .with_number("version_no")
-        .with_next("valid_to", "valid_from")
+        Timeline.of(points, keys, ["valid_from"], hot_key_rows)
+        .add(before=previous("state"))
+        .where(~F.equal_null("state", "before"))
+        .add(version_no=number(), valid_to=following("valid_from"))
     )
-    return periods.to_frame().select(*keys, "version_no", "state.*", "valid_from", "valid_to")
+    return periods.rows.select(*keys, "version_no", "state.*", "valid_from", "valid_to")

@@ -3,14 +3,15 @@
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import EntityMapping
-from feedworks.errors import MappingError, RunFailedError
+from feedworks.errors import MappingError, RunFailedError, message_of
 from feedworks.operators.hooks import Hooks, apply_hook
 from feedworks.operators.lineage import Run
 from feedworks.operators.standardize import Treatment, standardize
@@ -66,19 +67,24 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class EntityLoad:
-    """One mapping to apply to one source's bronze rows, under the entity's control row."""
+    """One mapping to apply to one source's bronze rows, under the entity's control row.
+
+    ``replaces_source`` makes it a full load, and ``run_id`` gives it a silver run of its own.
+    """
 
     config: FeedConfig
     config_file: str
     mapping: EntityMapping
     bronze: DataFrame
+    replaces_source: bool = False
+    run_id: str | None = None
 
     def outcome(self, status: str, record_count: int | None = None) -> Outcome:
         source_name, entity_name = self.config.source_name, self.mapping.entity_name
         return Outcome(source_name, self.config_file, entity_name, status, record_count)
 
     def failure(self, error: Exception) -> Outcome:
-        return self.outcome("FAILED")._replace(error=str(error) or repr(error))
+        return self.outcome("FAILED")._replace(error=message_of(error))
 
 
 # What planning makes of a mapping: a load to run, or already the outcome that it cannot run.
@@ -95,14 +101,12 @@ def execute(
     steps: Sequence[Step],
     options: RunOptions = RunOptions(),
     run: Run | None = None,
-    *,
-    full: bool = False,
 ) -> DataFrame:
     """Write the loads among ``steps`` as one run; log, store and return its summary."""
     run = run or Run()
     loads = [step for step in steps if isinstance(step, EntityLoad)]
     outcomes = [step for step in steps if isinstance(step, Outcome)]
-    outcomes += write_entities(warehouse, loads, run, options, full=full)
+    outcomes += write_entities(warehouse, loads, run, options)
     for outcome in outcomes:
         level = logging.WARNING if outcome.error else logging.INFO
         logger.log(level, "Run %s: %s", run.run_id, outcome)
@@ -115,18 +119,12 @@ def execute(
 
 
 def write_entities(
-    warehouse: Warehouse,
-    loads: Sequence[EntityLoad],
-    run: Run,
-    options: RunOptions = RunOptions(),
-    *,
-    full: bool = False,
+    warehouse: Warehouse, loads: Sequence[EntityLoad], run: Run, options: RunOptions = RunOptions()
 ) -> list[Outcome]:
-    """Standardize each load into its entity's silver table; ``full`` drops the source's older runs.
+    """Standardize each load into its entity's silver table.
 
     Loads are checked in order, so the first to reach a new table decides its schema, and are then
-    written side by side. An entity that ``run`` has already published is not written again, which
-    makes it safe to start a stopped run once more.
+    written side by side. The mappings that a source has for one entity are published together.
     """
     outcomes = []
     accepted = defaultdict(list)
@@ -134,33 +132,40 @@ def write_entities(
         try:
             rows = _silver_rows(load, options)
             warehouse.silver(load.mapping.entity_name).accept(rows)
-            accepted[load.config.source_name, load.mapping.entity_name].append((load, rows))
         except Exception as error:
             outcomes.append(load.failure(error))
+        else:
+            target = load.config.source_name, load.mapping.entity_name, load.run_id
+            accepted[target].append((load, rows))
 
-    def write(target: tuple[str, str]) -> list[Outcome]:
-        source_name, entity_name = target
-        silver = warehouse.silver(entity_name)
-        group, frames = zip(*accepted[target])
-        try:
-            if not silver.has_run(source_name, run.run_id):
-                counts = silver.append_all(frames, source_name, run)
-            elif len(frames) == 1:
-                counts = [silver.read_run(source_name, run.run_id).count()]
-            else:
-                counts = [rows.count() for rows in frames]
-            if full:
-                silver.keep_only_run(source_name, run.run_id)
-        except Exception as error:
-            return [load.failure(error) for load in group]
-        return [load.outcome("SUCCESS", count) for load, count in zip(group, counts)]
-
-    due = list(accepted)[: options.max_entities]
-    for written in map_concurrently(warehouse.spark, write, due):
+    groups = list(accepted.values())
+    due = groups[: options.max_entities]
+    for written in map_concurrently(warehouse.spark, partial(_publish, warehouse, run), due):
         outcomes += written
-    for target in list(accepted)[len(due) :]:
-        outcomes += [load.outcome("PENDING") for load, _ in accepted[target]]
-    return outcomes
+    return outcomes + [load.outcome("PENDING") for group in groups[len(due) :] for load, _ in group]
+
+
+def _publish(
+    warehouse: Warehouse, run: Run, group: Sequence[tuple[EntityLoad, DataFrame]]
+) -> list[Outcome]:
+    """Write one entity of one source, unless an earlier attempt at this run already has."""
+    loads, frames = zip(*group)
+    first = loads[0]
+    source_name, silver = first.config.source_name, warehouse.silver(first.mapping.entity_name)
+    run = replace(run, run_id=first.run_id or run.run_id)
+    try:
+        if run.run_id not in silver.run_ids(source_name):
+            counts = silver.append_all(frames, source_name, run)
+        elif len(frames) == 1:
+            counts = [silver.read_run(source_name, run.run_id).count()]
+        else:
+            # Silver does not record which of several mappings a row came from.
+            counts = [rows.count() for rows in frames]
+        if first.replaces_source:
+            silver.keep_only_run(source_name, run.run_id)
+    except Exception as error:
+        return [load.failure(error) for load in loads]
+    return [load.outcome("SUCCESS", count) for load, count in zip(loads, counts)]
 
 
 def _silver_rows(load: EntityLoad, options: RunOptions) -> DataFrame:

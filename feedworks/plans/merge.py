@@ -12,6 +12,8 @@ from feedworks.operators.lineage import Run, add_lineage
 from feedworks.runtime import cached, collect_bounded
 from feedworks.warehouse.table import MAX_PARTITIONS, Table
 
+MAX_FILES_PER_TASK = 16
+
 # Makes a partition's new rows from its current rows and the batch.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -23,17 +25,12 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine) -> None:
     same rows when a batch is applied twice, a merge that stopped midway can simply be run again.
     """
     (partition_column,) = table.partition_by
+    label = F.coalesce(F.col(partition_column).cast("string"), F.lit(""))
     with cached(batch):
-        touched = collect_bounded(
-            batch.select(partition_column).distinct(), "partitions", MAX_PARTITIONS
-        )
-        values = [value for (value,) in touched]
-        if not values:
-            return
-        in_batch = F.col(partition_column).isin(values)
-        if None in values:
-            in_batch |= F.isnull(partition_column)
-        table.put_partitions(combine(table.read().where(in_batch), batch))
+        touched = collect_bounded(batch.select(label).distinct(), "partitions", MAX_PARTITIONS)
+        if touched:
+            held = table.read().where(label.isin([value for (value,) in touched]))
+            table.put_partitions(combine(held, batch), gather=len(touched) > MAX_FILES_PER_TASK)
 
 
 def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:

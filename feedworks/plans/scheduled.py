@@ -1,71 +1,115 @@
-"""The run that a scheduler starts: every full load of one schedule, from files to silver."""
+"""The run that a scheduler starts: every load of one schedule, from delivery to silver."""
 
 from collections import defaultdict
 from collections.abc import Collection
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from feedworks.config import control
 from feedworks.config.control import FeedConfig
-from feedworks.config.mapping import list_mapping_files, read_mapping
+from feedworks.config.mapping import EntityMapping, list_mapping_files, read_mapping
 from feedworks.environment import Environment
-from feedworks.errors import BlankPathError, MappingError, NoFilesError
+from feedworks.errors import (
+    BlankPathError,
+    MappingError,
+    NoMappingsError,
+    SourceError,
+    message_of,
+    status_of,
+)
 from feedworks.functions.names import fingerprint
 from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, Step, execute
+from feedworks.plans.incremental import finished_loads, load_increment
 from feedworks.runtime import map_concurrently
 
 
-def run_full_loads(
+def run_schedule(
     env: Environment,
     schedule_type: str,
     options: RunOptions = RunOptions(),
     source_types: Collection[str] = ("csv", "parquet", "db"),
+    load_types: Collection[str] = ("full", "incremental"),
 ) -> DataFrame:
-    """Run each full-load configuration of a schedule, and return the run summary.
+    """Run each configuration of a schedule, and return the run summary.
 
-    A delivery is landed in bronze once, however many entities read it. It replaces its earlier
-    landing there and the source's rows in silver, so repeating the run adds nothing.
+    A delivery is landed in bronze once, however many entities read it. A full load replaces its
+    earlier landing there and the source's rows in silver. An incremental load adds the rows above
+    its mark, and each entity then takes every increment that it lacks, so one that failed catches
+    up. Either way, repeating the run adds nothing.
     """
     scheduled = control.with_settings(
-        control.configs_by_entity(env.control), schedule_type=schedule_type, load_type="full"
+        control.configs_by_entity(env.control), schedule_type=schedule_type
     )
+    configs = [
+        config
+        for config in control.collect_configs(scheduled)
+        if config.kind in source_types and config.mode in load_types
+    ]
+    by_source = [list(group) for _, group in groupby(configs, attrgetter("source_name"))]
+    planned = map_concurrently(env.spark, partial(_plan_source, env), by_source)
+    return execute(env.warehouse, list(chain.from_iterable(planned)), options)
+
+
+def _plan_source(env: Environment, configs: list[FeedConfig]) -> list[Step]:
     by_delivery = defaultdict(list)
-    for config in control.collect_configs(scheduled):
-        if config.kind in source_types:
-            delivery = config.source_name, config.kind, config.location, env.bronze(config)
-            by_delivery[delivery].append(config)
+    for config in configs:
+        watermark = config.is_incremental and config.watermark_column
+        by_delivery[config.kind, config.location, watermark, env.bronze(config)].append(config)
+    incremental = sum(group[0].is_incremental for group in by_delivery.values())
+
+    steps = []
+    for group in by_delivery.values():
+        try:
+            if group[0].is_incremental and incremental > 1:
+                raise SourceError("A source has one mark, so its incremental rows must agree.")
+            load_ids = _land(env, group[0])
+            steps += [step for config in group for step in _plan_entity(env, config, load_ids)]
+        except Exception as error:
+            steps += [_not_run(config, error) for config in group]
+    return steps
+
 
-    planned = map_concurrently(env.spark, partial(_land, env), by_delivery.values())
-    return execute(env.warehouse, list(chain.from_iterable(planned)), options, full=True)
+def _land(env: Environment, config: FeedConfig) -> list[str]:
+    """Bring a delivery into bronze, and return the bronze loads that silver should then hold."""
+    records = env.read(config)
+    if config.is_incremental:
+        load_increment(env.warehouse, config, records)
+        return finished_loads(env.warehouse, config.source_name)
+    load_id = "full-" + fingerprint(f"{config.source_name} {config.kind} {config.location}")
+    env.bronze(config).append(records, load_id)
+    return [load_id]
 
 
-def _land(env: Environment, configs: list[FeedConfig]) -> list[Step]:
-    """Land the delivery that ``configs`` share, and plan a load for each, or say why not."""
-    delivery = configs[0]
-    load_id = "full-" + fingerprint(f"{delivery.source_name} {delivery.kind} {delivery.location}")
+def _plan_entity(env: Environment, config: FeedConfig, load_ids: list[str]) -> list[Step]:
+    bronze = env.bronze(config)
     try:
-        bronze = env.bronze(delivery)
-        bronze.append(env.read(delivery), load_id)
-        records = bronze.read(load_id)
-        return [_plan(env, config, records) for config in configs]
-    except Exception as error:
-        status = "NO_FILES" if isinstance(error, (BlankPathError, NoFilesError)) else "FAILED"
-        return [_not_run(config, status, str(error)) for config in configs]
+        load = partial(EntityLoad, config, *_mapping_of(env, config, bronze.read().columns))
+    except NoMappingsError as error:
+        return [_not_run(config, error)]
+    if not config.is_incremental:
+        return [load(bronze.read(load_id), replaces_source=True) for load_id in load_ids]
+    # An increment's silver run is named after its bronze load, which shows the ones still missing.
+    held = env.warehouse.silver(config.entity_name).run_ids(config.source_name)
+    return [load(bronze.read(name), run_id=name) for name in load_ids if name not in held]
 
 
-def _plan(env: Environment, config: FeedConfig, records: DataFrame) -> Step:
-    """A load by the first mapping file that is valid, names the entity and fits the records."""
+def _mapping_of(
+    env: Environment, config: FeedConfig, columns: list[str]
+) -> tuple[str, EntityMapping]:
+    """The first mapping file that is valid, names the entity and reads any of the ``columns``."""
     for file in list_mapping_files(env.files, config.mapping_config_path):
         try:
             mapping = read_mapping(env.files, file, require_sections=env.require_sections)
         except MappingError:
             continue
-        if mapping.entity_name == config.entity_name and mapping.reads_any(records.columns):
-            return EntityLoad(config, file.path, mapping, records)
-    return _not_run(config, "NO_MAPPING", f"No usable mapping at {config.mapping_config_path}.")
+        if mapping.entity_name == config.entity_name and mapping.reads_any(columns):
+            return file.path, mapping
+    raise NoMappingsError(f"There is no usable mapping at {config.mapping_config_path!r}.")
 
 
-def _not_run(config: FeedConfig, status: str, error: str) -> Outcome:
-    return Outcome(config.source_name, None, config.entity_name, status, error=error)
+def _not_run(config: FeedConfig, error: Exception) -> Outcome:
+    status = "NO_FILES" if isinstance(error, BlankPathError) else status_of(error)
+    return Outcome(config.source_name, None, config.entity_name, status, error=message_of(error))

@@ -1,7 +1,7 @@
 """CSV deliveries, each file read by its own header."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +26,7 @@ def read_csv(
     files: FileStore,
     paths: list[str],
     *,
+    expected: Sequence[str] = (),
     rename: Callable[[str], str] = str,
     path_column: str | None = None,
 ) -> DataFrame:
@@ -33,15 +34,16 @@ def read_csv(
 
     Spark alone would apply the first file's header to all files, by position. Here the files that
     share a header share a scan, and a column is null in the files that lack it. Empty and missing
-    fields are null and surplus fields are dropped. ``rename`` maps header names to column names,
-    and ``path_column`` names an extra column for each row's file.
+    fields are null and surplus fields are dropped. The ``expected`` columns come first and exist
+    even if no file has them. ``rename`` maps header names to column names, and ``path_column``
+    names an extra column for each row's file.
     """
     layouts = {
         header: ([rename(name) for name in header_names(header)], group)
         for header, group in sorted(group_by_header(files, paths).items())
     }
     spellings = {name for names, _ in layouts.values() for name in names}
-    columns = _column_names(spellings, reserved=path_column)
+    columns = _column_names([*expected, *sorted(spellings, reverse=True)], reserved=path_column)
     origin = [files.path_column().alias(path_column)] if path_column else []
 
     def scan(names: list[str], group: list[str]) -> DataFrame:
@@ -54,17 +56,18 @@ def read_csv(
         return records.select(*origin, *fields)
 
     scans = [scan(names, group) for names, group in layouts.values()]
-    if not scans:
-        # Without a header there are no records, but a table needs at least one column.
-        return local_frame(files.spark, [], f"{quoted(path_column or 'file_path')} string")
+    certain = [path_column, *expected] if path_column else expected
+    if certain or not scans:
+        # Files without a header have no columns, but a table needs at least one.
+        scans.insert(0, local_frame(files.spark, [], text_schema(certain or ["file_path"]).toDDL()))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
-def _column_names(spellings: set[str], reserved: str | None) -> dict[str, str]:
-    """A column name per header name. Tables ignore case, so ``postal`` displaces ``Postal``."""
+def _column_names(spellings: list[str], reserved: str | None) -> dict[str, str]:
+    """A column name per header name. Tables ignore case, so only its first spelling keeps it."""
     taken = {"", (reserved or "").lower()}
     columns = {}
-    for name in sorted(spellings, reverse=True):
+    for name in dict.fromkeys(spellings):
         columns[name] = disambiguated(name) if name.lower() in taken else name
         taken.add(name.lower())
     return columns

@@ -1,6 +1,7 @@
 """Choosing the reader that a control row asks for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,26 +17,29 @@ def read_parquet(files: FileStore, paths: list[str]) -> DataFrame:
     return files.spark.read.option("mergeSchema", True).parquet(*files.reader_paths(paths))
 
 
-FILE_READERS = {"csv": read_csv, "parquet": read_parquet}
-
-
 def read_source(
-    config: FeedConfig, files: FileStore, databases: Mapping[str, DatabaseTable] | None = None
+    config: FeedConfig,
+    files: FileStore,
+    databases: Mapping[str, DatabaseTable] | None = None,
+    csv_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The records that a control row points at.
 
     A ``db`` source is readable only if ``databases`` has an entry under its name, which keeps
-    credentials out of the control table.
+    credentials out of the control table. Files whose suffix names another format are left out.
     """
     if not config.location:
         raise BlankPathError(f"Source {config.source_name!r} has a blank source_path.")
     if config.kind == "db" and config.source_name in (databases or {}):
         return databases[config.source_name].read(files.spark)
-    if config.kind not in FILE_READERS:
+    readers = {"csv": partial(read_csv, expected=csv_columns), "parquet": read_parquet}
+    if config.kind not in readers:
         raise UnsupportedSourceTypeError(
             f"No reader is set up for type {config.source_type!r} of source {config.source_name!r}."
         )
-    paths = [file.path for file in files.list_files(config.location)]
+    other_formats = tuple(f".{kind}" for kind in readers if kind != config.kind)
+    listed = files.list_files(config.location)
+    paths = [file.path for file in listed if not file.path.lower().endswith(other_formats)]
     if not paths:
         raise NoFilesError(f"Source {config.source_name!r} has no files at {config.location}.")
-    return FILE_READERS[config.kind](files, paths)
+    return readers[config.kind](files, paths)

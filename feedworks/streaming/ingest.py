@@ -6,23 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.functions.names import fingerprint
+from feedworks.runtime import collect_bounded
 from feedworks.sources.csv_files import text_schema
 from feedworks.sources.files import FileStore
 from feedworks.streaming.running import for_each_batch
 from feedworks.warehouse.bronze import BronzeTable
 
+_NAMES_WITH_WILDCARDS = r"*{\[,\],\{,\},\*,\?,\\}*"
 
-def watch_csv_folder(files: FileStore, folder: str, columns: Sequence[str]) -> DataFrame:
-    """A stream of ``file_path`` and the files' fields, taken by position as ``columns``."""
-    (location,) = files.reader_paths([folder])
-    records = files.spark.readStream.csv(location, text_schema(columns), header=True)
-    return records.select(files.path_column().alias("file_path"), "*")
 
+def ingest_folder(
+    files: FileStore, folder: str, columns: Sequence[str], bronze: BronzeTable, checkpoint: str
+) -> DataStreamWriter:
+    """Append each arriving CSV file once: its ``file_path``, and its fields by position.
+
+    Every batch is one load of the bronze table, so a replayed batch replaces its own load.
+    """
+    schema = text_schema(columns)
 
-def append_to_bronze(records: DataFrame, bronze: BronzeTable, checkpoint: str) -> DataStreamWriter:
-    """Append each batch as one load. A replayed batch replaces its own load, and no other."""
+    def with_origin(records: DataFrame) -> DataFrame:
+        return records.select(files.path_column().alias("file_path"), "*")
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        # Beside a name such as "a[1].csv", Spark's file stream reads the batch's other files twice.
+        if files.find(folder, _NAMES_WITH_WILDCARDS):
+            paths = collect_bounded(batch.select("file_path").distinct(), "files in a batch")
+            locations = files.reader_paths(path for (path,) in paths)
+            batch = with_origin(files.spark.read.csv(locations, schema, header=True))
         bronze.append(batch, load_id=f"stream-{fingerprint(checkpoint)}-{batch_id}")
 
+    (location,) = files.reader_paths([folder])
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = files.spark.readStream.option("maxFileAge", "36500d")
+    records = with_origin(reader.csv(location, schema, header=True))
+    bronze.create(records.schema)
     return for_each_batch(records, checkpoint, append)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.config.mapping import EntityMapping
-from feedworks.operators.dedup import latest_per_key
-from feedworks.operators.joins import lookup
+from feedworks.operators.conform import conform
+from feedworks.operators.dedup import latest_per_key, new_keys_only
 from feedworks.operators.lineage import Run, add_lineage
-from feedworks.operators.standardize import standardize
 from feedworks.plans.merge import merge_into, merge_latest
 from feedworks.runtime import map_concurrently
 from feedworks.streaming.running import for_each_batch, sum_once, with_batch_id
@@ -73,10 +72,10 @@ def append_new_keys(
 
     def append(batch: DataFrame, mapping: EntityMapping, run: Run) -> None:
         silver = warehouse.silver(mapping.entity_name)
-        keys = ["source_name", *mapping.keys]
-        rows = standardize(batch, mapping, within=["source_name"])
+        rows = conform(batch, mapping, keep=[F.col("source_name").alias("_source")])
+        rows = rows.withColumn("source_name", F.col("_source")).drop("_source")
         silver.accept(rows)
-        unseen = lookup(rows, silver.read().select(keys), keys, "anti")
+        unseen = new_keys_only(rows, silver.read(), ["source_name", *mapping.keys])
         silver.table.put_partitions(add_lineage(unseen, run))
 
     def fan_out(batch: DataFrame, _batch_id: int) -> None:

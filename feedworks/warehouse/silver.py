@@ -48,12 +48,12 @@ class SilverTable:
 
     def keep_only_run(self, source_name: str, run_id: str) -> None:
         """Take out every other run of the source."""
-        runs = self.table.partitions({"source_name": source_name})
-        self.table.drop_partitions(run for run in runs if (run["run_id"] or "") != run_id)
+        others = self.run_ids(source_name) - {run_id}
+        self.table.drop_partitions({"source_name": source_name, "run_id": old} for old in others)
 
-    def has_run(self, source_name: str, run_id: str) -> bool:
-        """Whether the run has been published, which it is only once all its rows are written."""
-        return bool(self.table.partitions({"source_name": source_name, "run_id": run_id}))
+    def run_ids(self, source_name: str) -> set[str]:
+        """The source's runs. A run is among them only once all its rows are written."""
+        return {run["run_id"] or "" for run in self.table.partitions({"source_name": source_name})}
 
     def read_run(self, source_name: str, run_id: str) -> DataFrame:
         in_run = (F.col("source_name") == source_name) & (F.col("run_id") == run_id)

@@ -27,6 +27,7 @@ MAX_PARTITIONS = 1_000_000
 
 # How Spark spells a null or empty partition value in folder names and listings.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ROUTE = "split_route"
 
 # Loads that run side by side must not create or widen the same table at the same time.
 SCHEMA_LOCK = threading.RLock()
@@ -109,14 +110,16 @@ class Table:
             self.point_at(folder)
         return counts
 
-    def put_partitions(self, rows: DataFrame) -> int:
+    def put_partitions(self, rows: DataFrame, *, gather: bool = False) -> int:
         """Replace the partitions in which ``rows`` fall, each atomically, and leave the others.
 
-        Rebalancing gathers a small partition into one file and splits a large one among tasks.
+        Every task writes a file for each partition that it has rows of. Where those are many,
+        ``gather`` spends a shuffle to put a small partition in one file and split a large one.
         """
         self.accept(rows.schema)
         folder = self.new_folder()
-        count = self._write(rows.hint("rebalance", *self.partition_by), folder, self.partition_by)
+        arranged = rows.hint("rebalance", *self.partition_by) if gather else rows
+        count = self._write(arranged, folder, self.partition_by)
         written = FileStore(self.spark).find(folder, "/".join("*=*" for _ in self.partition_by))
         self._publish({f"{folder}/{path}": _parse(path) for path in written}, self.partitions())
         return count
@@ -179,16 +182,16 @@ def put_split(rows: DataFrame, route: Column, targets: Sequence[tuple[Table, lis
         for name in names:
             routes[name].append(position)
     values = [
-        F.when(F.col("route").isin(positions), column(name)).alias(name)
+        F.when(F.col(_ROUTE).isin(positions), column(name)).alias(name)
         for name, positions in routes.items()
     ]
     first, _ = targets[0]
     folder = first.new_folder()
-    routed = rows.withColumn("route", route).select("route", *values)
-    routed.write.save(folder, first.file_format, partitionBy="route")
+    routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *values)
+    routed.write.save(folder, first.file_format, partitionBy=_ROUTE)
     for position, (table, _) in enumerate(targets):
-        FileStore(table.spark).make_folder(f"{folder}/route={position}")
-        table.point_at(f"{folder}/route={position}")
+        FileStore(table.spark).make_folder(f"{folder}/{_ROUTE}={position}")
+        table.point_at(f"{folder}/{_ROUTE}={position}")
 
 
 def _signature(schema: StructType) -> set[str]:
