@@ -1,7 +1,9 @@
 """Comparing results with DuckDB's and with expected rows, whatever their order."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +56,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, rows(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if ``frame`` has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
