@@ -114,6 +114,7 @@ def _options(args: argparse.Namespace) -> RunOptions:
         rules={entity_name: amount_rules(amount) for entity_name, amount in args.gate},
         calendar_columns=dict(args.year_month),
         hooks=STOCK_HOOKS,
+        all_mapping_paths=True,
         strict=args.strict,
     )
 

@@ -1,10 +1,9 @@
 """The control table, which lists the feeds and says how each is loaded."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -172,32 +171,38 @@ def with_settings(configs: DataFrame, **settings: str) -> DataFrame:
 
 def collect_configs(configs: DataFrame) -> list[FeedConfig]:
     """Control rows as values, in source and entity order."""
-    rows = collect_bounded(configs.select(CONTROL_SCHEMA.names), "control rows")
-    ordered = sorted(rows, key=lambda row: (row.source_name, row.entity_name or ""))
-    return [FeedConfig(**row.asDict()) for row in ordered]
+    return _as_configs(collect_bounded(configs, "control rows"))
 
 
-def entity_configs(control: DataFrame, source_name: str) -> dict[str, FeedConfig]:
-    """A source's configuration by entity name, with a warning for each row that is passed over."""
-    configs = {}
-    for row in _rows_of_source(_contests, control, source_name):
-        candidates = row.pop("candidates")
-        config = FeedConfig(**row)
-        if config.entity_name is None:
-            logger.warning("%s: skipped %d rows without an entity name", source_name, candidates)
+def source_configs(control: DataFrame, source_name: str) -> list[FeedConfig]:
+    """A source's winning rows in entity order, with a warning for rows that are passed over.
+
+    The first starts the source's run. A row without an entity name is used only if no row has one.
+    """
+    name = (source_name or "").strip()
+    if not name:
+        raise ValueError("A source name is required.")
+    winners = collect_bounded(_contests(active_configs(control, name)), "control rows")
+    if not winners:
+        raise ConfigNotFoundError(f"Source {name!r} has no active control row.")
+    used = []
+    for row in winners:
+        if row.entity_name is None and len(winners) > 1:
+            logger.warning("%s: skipped %d rows without an entity name", name, row.candidates)
             continue
-        if candidates > 1:
-            logger.warning(
-                "%s: %d rows are active for %s; version %s is used",
-                source_name,
-                candidates,
-                config.entity_name,
-                config.config_version,
-            )
-        configs[config.entity_name] = config
-    if not configs:
+        if row.candidates > 1:
+            message = "%s: %d rows are active for %s; version %s is used"
+            logger.warning(message, name, row.candidates, row.entity_name, row.config_version)
+        used.append(row)
+    return _as_configs(used)
+
+
+def entity_configs(control: DataFrame, source_name: str) -> dict[str, FeedConfig]:
+    """A source's configuration by entity name."""
+    configs = source_configs(control, source_name)
+    if configs[0].entity_name is None:
         raise ConfigNotFoundError(f"No active row of source {source_name!r} names an entity.")
-    return configs
+    return {config.entity_name: config for config in configs}
 
 
 def entity_config(control: DataFrame, source_name: str, entity_name: str) -> FeedConfig:
@@ -210,12 +215,11 @@ def entity_config(control: DataFrame, source_name: str, entity_name: str) -> Fee
 
 def starting_config(control: DataFrame, source_name: str) -> FeedConfig:
     """The row that starts a source's run."""
-    (row,) = _rows_of_source(starting_configs, control, source_name)
-    return FeedConfig(**row)
+    return source_configs(control, source_name)[0]
 
 
 def audit_control(control: DataFrame) -> DataFrame:
-    """Count, per source and problem, the active rows that would fail, be skipped or be ambiguous."""
+    """Per source and problem, the active rows that would fail, be skipped or be ambiguous."""
     entity = null_if_empty(stripped(F.col("entity_name")))
     rows = active_configs(control).withColumn(
         "rivals", F.count(entity).over(Window.partitionBy("source_name", entity))
@@ -254,13 +258,6 @@ def _precedence() -> list[Column]:
     return [F.length(version).desc(), version.desc(), *map(F.asc_nulls_last, settings)]
 
 
-def _rows_of_source(
-    resolve: Callable[[DataFrame], DataFrame], control: DataFrame, source_name: str
-) -> list[dict]:
-    name = (source_name or "").strip()
-    if not name:
-        raise ValueError("A source name is required.")
-    rows = collect_bounded(resolve(active_configs(control, name)), "control rows")
-    if not rows:
-        raise ConfigNotFoundError(f"Source {name!r} has no active control row.")
-    return [row.asDict() for row in rows]
+def _as_configs(rows: list[Row]) -> list[FeedConfig]:
+    ordered = sorted(rows, key=lambda row: (row.source_name, row.entity_name or ""))
+    return [FeedConfig(**{name: row[name] for name in CONTROL_SCHEMA.names}) for row in ordered]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.config.control import collect_configs, configs_by_entity
-from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, read_table, stock_mapping
+from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, read_feed, read_table, stock_mapping
 from feedworks.jobs.sandbox import LAST_DELIVERY_WINS, Sandbox
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import deduplicate
@@ -64,7 +64,7 @@ def conform_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=[F.lit(BROKER_SOURCE).alias("source_name"), F.col("booking_id").alias("row_id")],
     )
     delivered = conform(
-        sandbox.table("carrier_feed"), stock_mapping("carrier_sales"), keep=["source_name", "row_id"]
+        read_feed(spark, data_dir), stock_mapping("carrier_sales"), keep=["source_name", "row_id"]
     )
     sales = deduplicate(
         booked.unionByName(delivered), [*mapping.keys, "source_name"], prefer=[F.desc("row_id")]

@@ -14,6 +14,8 @@ from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import latest_per_key
 from feedworks.plans.merge import HashBuckets
+from feedworks.sources.files import FileStore
+from feedworks.sources.readers import leaves_cores_idle
 
 # The columns that the CSV vendors deliver, in their usual order.
 VENDOR_COLUMNS = [
@@ -62,6 +64,15 @@ DRIFTING_SOURCE = "tarnwick_life"
 BROKER_SOURCE = "sundrel_broker"
 DATABASE_SOURCE = "brenmoor_db"
 
+# The zones in which the vendors write their wall times. The others write UTC.
+SOURCE_ZONES = {
+    "velmora_crm": "America/New_York",
+    "tarnwick_life": "America/New_York",
+    "ostrela_auto": "Europe/Berlin",
+    "quillby_home": "Asia/Kolkata",
+    "zembrook_pet": "utc",
+}
+
 CODE_COLUMNS = ["cust_id", "policy_id", "prod_id"]
 SALE_KEY = ["source_name", "product_id", "transaction_date"]
 CUSTOMER_DETAILS = ["customer_name", "phone_number", "postal_code"]
@@ -85,6 +96,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier feed for a job that works on every value, shared out if its file is not."""
+    feed = read_table(spark, data_dir, "carrier_feed")
+    if leaves_cores_idle(FileStore(spark), table_path(data_dir, "carrier_feed")):
+        return feed.repartition(spark.sparkContext.defaultParallelism, "row_id")
+    return feed
+
+
 def periods(time_column: str, cuts: Sequence[datetime]) -> list[Column]:
     """A condition for each of the periods into which ``cuts`` divide all of time."""
     time = F.col(time_column)

@@ -9,6 +9,7 @@ from feedworks.jobs.extract import (
     conformed,
     conformed_changes,
     latest_sales,
+    read_feed,
     read_table,
 )
 from feedworks.jobs.sandbox import Sandbox
@@ -25,7 +26,7 @@ _USABLE_PHONE = r"^(?!(\d)\1*+$)\d{7}"
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write sale counts and totals per source and month, each resent sale at its last amount."""
     sandbox = Sandbox(spark, data_dir)
-    sales = add_year_month(latest_sales(sandbox.table("carrier_feed")), "transaction_date")
+    sales = add_year_month(latest_sales(read_feed(spark, data_dir)), "transaction_date")
     amount = F.col("sales_amount")
     months = sales.groupBy("source_name", "record_year", "record_month").agg(
         F.count("*").alias("sale_count"),
@@ -43,7 +44,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The three entities are stacked and aggregated, not joined, so a group account stays spread out.
     """
     sandbox = Sandbox(spark, data_dir)
-    feed, customer = sandbox.table("carrier_feed"), ["source_name", "customer_id"]
+    feed, customer = read_feed(spark, data_dir), ["source_name", "customer_id"]
     policies = latest_per_key(conformed(feed, "policies"), ["policy_id", "source_name"], ["row_id"])
     sales = latest_sales(feed, "customer_id")
     facts = (
@@ -84,7 +85,7 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each delivered sale to the state that its policy had when it was sold."""
-    sales = conformed(read_table(spark, data_dir, "carrier_feed"), "customer_sales")
+    sales = conformed(read_feed(spark, data_dir), "customer_sales")
     changes = conformed_changes(read_table(spark, data_dir, "policy_changes"))
     matched = as_of_join(
         sales.selectExpr("row_id", "policy_id", "transaction_date AS sold_at").distinct(),
@@ -119,5 +120,5 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that names a customer, standardized."""
-    rows = conformed(read_table(spark, data_dir, "carrier_feed"), "customers")
+    rows = conformed(read_feed(spark, data_dir), "customers")
     return rows.where("customer_id != ''")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.delimited import split_fields
 from feedworks.functions.paths import folder_of
 from feedworks.functions.text import clean_text, null_if_empty, value_pattern
-from feedworks.jobs.extract import VENDOR_COLUMNS, periods
+from feedworks.jobs.extract import VENDOR_COLUMNS, periods, read_feed
 from feedworks.jobs.sandbox import Sandbox
 from feedworks.operators import majority
 from feedworks.operators.lines import file_headers, line_cells
@@ -43,7 +43,7 @@ def learn_semantic_types(
     The model is saved as the table ``models.semantic_types``, for use on other feeds.
     """
     sandbox = Sandbox(spark, data_dir)
-    earlier, later = _split(sandbox.table("carrier_feed"), list(SEMANTIC_LABELS), training_ends)
+    earlier, later = _split(read_feed(spark, data_dir), list(SEMANTIC_LABELS), training_ends)
     model = _semantic_type_model(sandbox, earlier)
     predicted = _with_semantic_type(_labelled_cells(later), model, "predicted_type")
     return predicted.select("row_id", "column_name", "semantic_type", "predicted_type")
@@ -52,7 +52,7 @@ def learn_semantic_types(
 def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a semantic type for each column of the unmapped vendors, by a vote of its values."""
     sandbox = Sandbox(spark, data_dir)
-    model = _semantic_type_model(sandbox, sandbox.table("carrier_feed"))
+    model = _semantic_type_model(sandbox, read_feed(spark, data_dir))
     values = _new_vendor_cells(sandbox.table("landing_lines"))
     predicted = _with_semantic_type(values, model, "semantic_type")
     votes = predicted.groupBy("source_name", "column_name", "semantic_type").count()
@@ -72,7 +72,7 @@ def learn_missing_category(
     features = [clean_text(F.col(name)) for name in products]
     earlier, later = (
         rows.withColumn("category", null_if_empty(clean_text(F.col("sub_category"))))
-        for rows in _split(sandbox.table("carrier_feed"), [*products, "sub_category"], training_ends)
+        for rows in _split(read_feed(spark, data_dir), [*products, "sub_category"], training_ends)
     )
     model = sandbox.warehouse.table("models", "categories")
     model.put(majority.fit(earlier, features, "category"))
@@ -92,7 +92,7 @@ def draft_vendor_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     ``resembles`` and how closely, and the path and ``content`` of the draft.
     """
     sandbox = Sandbox(spark, data_dir)
-    known = cells(sandbox.table("carrier_feed"), [], VENDOR_COLUMNS).dropna()
+    known = cells(read_feed(spark, data_dir), [], VENDOR_COLUMNS).dropna()
     scores = column_similarity(_new_vendor_cells(sandbox.table("landing_lines")), known)
     templates = drafting.templates(sandbox.table("mapping_files"), VENDOR_COLUMNS)
     return drafting.draft_mappings(scores, templates, sandbox.files)

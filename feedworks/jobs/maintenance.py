@@ -17,6 +17,7 @@ from feedworks.jobs.extract import (
     conformed_changes,
     latest_sales,
     periods,
+    read_feed,
     read_table,
     stock_mapping,
 )
@@ -88,7 +89,7 @@ def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     table.put_partitions(merge.as_upsert_target(current.drop("copies", "first_seen")))
 
     incoming = standardize(
-        sandbox.table("carrier_feed"),
+        read_feed(spark, data_dir),
         stock_mapping("customers"),
         Treatment(arrival_column="row_id"),
         within=["source_name"],
@@ -120,7 +121,7 @@ def backfill_month(
     Returns the table's sale count and total per source and month.
     """
     sandbox = Sandbox(spark, data_dir)
-    feed, months = sandbox.table("carrier_feed"), ["record_year", "record_month"]
+    feed, months = read_feed(spark, data_dir), ["record_year", "record_month"]
     table = sandbox.warehouse.table("silver", "sales_by_month", partition_by=months)
 
     def sales_of(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from feedworks.config.control import active_configs, with_settings
 from feedworks.functions.numbers import is_finite, parse_money
 from feedworks.functions.text import clean_text
 from feedworks.functions.times import parse_instant, utc_month
-from feedworks.jobs.extract import CODE_COLUMNS, VENDOR_COLUMNS, read_table
+from feedworks.jobs.extract import CODE_COLUMNS, VENDOR_COLUMNS, read_feed, read_table
 from feedworks.operators import monitoring, profiling
 from feedworks.operators.validation import amount_rules, is_valid
 
@@ -27,13 +27,13 @@ def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, exact distinct values and lengths of every raw column of every source."""
-    feed = read_table(spark, data_dir, "carrier_feed")
+    feed = read_feed(spark, data_dir)
     return profiling.column_profile(feed, "source_name", VENDOR_COLUMNS)
 
 
 def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which each source writes phones, postal codes, dates and money."""
-    feed = read_table(spark, data_dir, "carrier_feed")
+    feed = read_feed(spark, data_dir)
     columns = ["phone", "postal", "start_date", "sales_amt", "transaction_date"]
     return profiling.format_profile(feed, "source_name", columns)
 
@@ -42,20 +42,20 @@ def candidate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows deduplication would keep under each combination of candidate key columns."""
     candidates = {name: clean_text(F.col(name)) for name in CODE_COLUMNS}
     candidates["transaction_date"] = parse_instant(F.col("transaction_date"))
-    feed = read_table(spark, data_dir, "carrier_feed")
+    feed = read_feed(spark, data_dir)
     rows = feed.select("row_id", "source_name", *candidates).distinct().withColumns(candidates)
     return profiling.key_profile(rows, "source_name", list(candidates))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every raw column's distinct values, per source and over all sources."""
-    feed = read_table(spark, data_dir, "carrier_feed")
+    feed = read_feed(spark, data_dir)
     return profiling.approx_cardinality(feed, "source_name", VENDOR_COLUMNS)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of amounts per source and delivery month, to notice a change of units."""
-    amounts = read_table(spark, data_dir, "carrier_feed").select(
+    amounts = read_feed(spark, data_dir).select(
         "source_name",
         utc_month(F.col("delivered_at")).alias("delivery_month"),
         parse_money(F.col("sales_amt")).alias("amount"),
@@ -71,7 +71,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The cleaned codes that hold a large share of bronze, such as group accounts."""
-    feed = read_table(spark, data_dir, "carrier_feed")
+    feed = read_feed(spark, data_dir)
     codes = feed.select([clean_text(F.col(name)).alias(name) for name in CODE_COLUMNS])
     return profiling.frequent_values(codes, CODE_COLUMNS, share)
 
@@ -79,7 +79,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each source's valid and rejected rows, to check by eye."""
     rows = (
-        read_table(spark, data_dir, "carrier_feed")
+        read_feed(spark, data_dir)
         .select("row_id", "source_name", "sales_amt")
         .distinct()
         .withColumn("sales_amount", parse_money(F.col("sales_amt")))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from feedworks.config.control import entity_config, starting_config
 from feedworks.environment import Environment
-from feedworks.jobs.extract import MAIN_SOURCE
+from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, SOURCE_ZONES, landing_folder
 from feedworks.jobs.sandbox import ARRIVAL, Sandbox
+from feedworks.operators.hooks import STOCK_HOOKS
 from feedworks.operators.lineage import LINEAGE_COLUMNS, Run
 from feedworks.operators.profiling import describe_columns
+from feedworks.operators.validation import amount_rules
 from feedworks.plans import standardize
 from feedworks.plans.entities import EntityLoad, RunOptions, write_entities
+from feedworks.plans.ingest import Ingested
 from feedworks.plans.scheduled import run_schedule
 from feedworks.runtime import collect_bounded, local_frame, map_concurrently
 
@@ -86,10 +89,20 @@ def load_source_end_to_end(
     sandbox.land_csv_files(config.location)
     sandbox.land_mapping_files()
     ingested, summary = standardize.load_source(env, source_name, entity_name=config.entity_name)
-    tables = [("bronze", config.source_name, ingested.bronze.read())]
-    tables += [("silver", *named) for named in _written_tables(env, summary).items()]
-    counts = [rows.agg(F.lit(layer), F.lit(name), F.count("*")) for layer, name, rows in tables]
-    return _stacked(spark, counts, "layer string, table_name string, record_count long")
+    return _table_sizes(env, config.source_name, ingested, summary)
+
+
+def load_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the broker's Parquet files through bronze to its silver entities, and count each table.
+
+    Its mappings meet numbers and times instead of text, and the latest booking of a key survives.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.land_broker_files(landing_folder(BROKER_SOURCE))
+    sandbox.land_mapping_files()
+    env = sandbox.environment()
+    options = RunOptions(arrival_column="booking_id", all_mapping_paths=True)
+    return _table_sizes(env, BROKER_SOURCE, *standardize.load_source(env, BROKER_SOURCE, options))
 
 
 def run_daily_loads(
@@ -113,6 +126,25 @@ def run_daily_loads(
     )
 
 
+def standardize_with_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize every source with all that its control rows ask for, and return the summary.
+
+    Sales are shifted from the source's zone, validated, gated on the configured threshold and
+    given their year and month. Every entity then passes through the hook that its row names.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.land_mapping_files()
+    options = replace(
+        IN_ARRIVAL_ORDER,
+        zones=SOURCE_ZONES,
+        rules={"sales_transactions": amount_rules()},
+        calendar_columns={"sales_transactions": "transaction_date"},
+        hooks=STOCK_HOOKS,
+    )
+    sources = sandbox.bronze_views()
+    return standardize.standardize_all(sandbox.environment(), options, sources=sources)
+
+
 def _with_bronze_and_mappings(sandbox: Sandbox, source_name: str) -> Environment:
     env = sandbox.environment()
     config = starting_config(env.control, source_name)
@@ -133,6 +165,15 @@ def _written_tables(env: Environment, summary: DataFrame) -> dict[str, DataFrame
     return {name: env.warehouse.silver(name).read() for name in names}
 
 
+def _table_sizes(
+    env: Environment, source_name: str, ingested: Ingested, summary: DataFrame
+) -> DataFrame:
+    tables = [("bronze", source_name, ingested.bronze.read())]
+    tables += [("silver", *named) for named in _written_tables(env, summary).items()]
+    counts = [rows.agg(F.lit(layer), F.lit(name), F.count("*")) for layer, name, rows in tables]
+    return _stacked(env.spark, counts, "layer string, table_name string, record_count long")
+
+
 def _stacked(spark: SparkSession, frames: list[DataFrame], ddl: str) -> DataFrame:
     """The rows of all ``frames``, which may be none, under the names of ``ddl``."""
     return reduce(DataFrame.union, frames, local_frame(spark, [], ddl))

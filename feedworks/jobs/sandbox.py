@@ -130,13 +130,12 @@ class Sandbox:
 
     def replay(
         self,
-        name: str,
+        rows: DataFrame,
         time_column: str,
         restarts: Sequence[datetime],
         writers: Callable[[DataFrame], Sequence[DataStreamWriter]],
     ) -> None:
-        """Let a table arrive as a stream of files, stopping and resuming at each of ``restarts``."""
-        rows = self.table(name)
+        """Let ``rows`` arrive as a stream of files that stops and resumes at ``restarts``."""
         period = sum((F.col(time_column) >= moment).cast("int") for moment in restarts)
         rows.withColumn("period", period).write.parquet(
             self.files.location("/held"), partitionBy="period"

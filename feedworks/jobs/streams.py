@@ -16,6 +16,7 @@ from feedworks.jobs.extract import (
     conformed,
     conformed_changes,
     landing_folder,
+    read_feed,
     stock_mapping,
 )
 from feedworks.jobs.sandbox import Sandbox
@@ -63,7 +64,7 @@ def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales = conformed(bronze, "sales_transactions").select(*columns, month)
         return [silver.upsert_latest(sales, table, SALE_KEY, ["row_id"], sandbox.checkpoint)]
 
-    sandbox.replay("carrier_feed", "delivered_at", RESTARTS, writers)
+    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
     return table.read().select(columns)
 
 
@@ -75,7 +76,7 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     def writers(bronze: DataFrame) -> list[DataStreamWriter]:
         return [silver.append_new_keys(bronze, sandbox.warehouse, mappings, sandbox.checkpoint)]
 
-    sandbox.replay("carrier_feed", "delivered_at", RESTARTS, writers)
+    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
     customers, policies, sales = (
         sandbox.warehouse.silver(name).read().select("source_name", F.lit(name).alias("entity_name"))
         for name in ENTITIES
@@ -96,7 +97,7 @@ def stream_merge_policy_changes(
         keys = ["policy_id"]
         return [silver.merge_counted_changes(changes, table, keys, CHANGE_ORDER, sandbox.checkpoint)]
 
-    sandbox.replay("policy_changes", "committed_at", RESTARTS, writers)
+    sandbox.replay(sandbox.table("policy_changes"), "committed_at", RESTARTS, writers)
     return table.read().drop("batch_id", buckets.column)
 
 
@@ -108,7 +109,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales = conformed(bronze, "sales_transactions")
         return [totals.keep_daily_sales(sales, sandbox.warehouse, sandbox.checkpoint)]
 
-    sandbox.replay("carrier_feed", "delivered_at", RESTARTS, writers)
+    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
     return totals.daily_sales_table(sandbox.warehouse).read().drop("year", "batch_id")
 
 
@@ -123,5 +124,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             bronze, mapping, amount_rules(), limits, sandbox.warehouse, sandbox.checkpoint
         )
 
-    sandbox.replay("carrier_feed", "delivered_at", RESTARTS, writers)
+    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
     return totals.daily_quality_table(sandbox.warehouse).read().drop("valid_share", "year")

@@ -1,15 +1,15 @@
 """Groups of records that are linked, directly or through others, by a shared value."""
 
-from collections.abc import Iterable
+from collections.abc import Hashable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import lookup
-from feedworks.runtime import local_frame, materialize
+from feedworks.runtime import collect_bounded, local_frame, materialize, materialize_counting
 
-# A contracted graph with at most this many links is finished without further Spark jobs.
-MAX_LOCAL_LINKS = 20_000
+# Once contraction has left at most this many links, more Spark jobs would cost more than they do.
+MAX_LOCAL_LINKS = 10_000
 
 
 def linked_groups(
@@ -20,15 +20,15 @@ def linked_groups(
     Members that share a non-null ``link`` value are in one group. Each is tied only to the least
     holder of the value, so a value with n holders gives n - 1 links, not all their pairs.
     """
-    holders = materialize(pairs.select(F.col(member).alias("node"), link).distinct())
-    linking = holders.dropna(subset=link)
+    holders = materialize(pairs.select(member, link).toDF("node", "link").distinct())
     shared = (
-        linking.groupBy(link)
+        holders.dropna()
+        .groupBy("link")
         .agg(F.min("node").alias("other"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = lookup(linking, shared, [link], "inner").select("node", "other").where("node != other")
-    labels = materialize(_component_labels(links, max_local_links))
+    links = lookup(holders, shared, ["link"], "inner").where("node != other")
+    labels = _component_labels(materialize(links.select("node", "other")), max_local_links)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -47,39 +47,35 @@ def _component_labels(links: DataFrame, max_local_links: int, depth: int = 0) ->
     graph by a constant share whatever its shape, so even a chain needs only logarithmically many
     steps (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions").
     """
-    if depth == 0:
-        links = materialize(links)
     neighbours = links.selectExpr(
         "stack(4, node, other, other, node, node, node, other, other) AS (node, other)"
     )
-    priority = F.struct(F.xxhash64("other", F.lit(depth)), "other")
-    leaders = materialize(neighbours.groupBy("node").agg(F.min_by("other", priority).alias("leader")))
-
-    ends = links.join(leaders.toDF("node", "left"), "node").join(
-        leaders.toDF("other", "right"), "other"
-    )
-    contracted = materialize(
-        ends.where("left != right")
-        .select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other"))
+    leader = F.min_by("other", F.struct(F.xxhash64("other", F.lit(depth)), "other"))
+    leaders = materialize(neighbours.groupBy("node").agg(leader.alias("leader")))
+    contracted, remaining = materialize_counting(
+        links.join(leaders.toDF("node", "one_end"), "node")
+        .join(leaders.toDF("other", "other_end"), "other")
+        .where("one_end != other_end")
+        .selectExpr("greatest(one_end, other_end) AS node", "least(one_end, other_end) AS other")
         .distinct()
     )
-    if contracted.count() > max_local_links:
-        labels = _component_labels(contracted, max_local_links, depth + 1)
+    if remaining > max_local_links:
+        labels = materialize(_component_labels(contracted, max_local_links, depth + 1))
     else:
-        node_type = links.schema["node"].dataType.simpleString()
-        roots = _roots(contracted.collect()).items()
-        labels = local_frame(links.sparkSession, roots, f"node {node_type}, label {node_type}")
+        roots = _roots(collect_bounded(contracted, "links", max_local_links))
+        labels = local_frame(links.sparkSession, roots.items(), contracted.schema.toDDL())
     inherited = leaders.join(labels.toDF("leader", "label"), "leader", "left")
     return inherited.select("node", F.coalesce("label", "leader").alias("label"))
 
 
-def _roots(links: Iterable[tuple]) -> dict:
+def _roots(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, Hashable]:
     """Union-find over a few links."""
     parent = {}
 
-    def root(node):
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for node, other in links:

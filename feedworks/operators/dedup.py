@@ -45,8 +45,8 @@ def latest_per_key(
     if not aggregates and not fits_hash_table:
         return first_per_key(rows, keys, [column(name).desc() for name in version])
     order = F.struct(*map(quoted, version)) if len(version) > 1 else column(version[0])
-    picked = {field.name: F.max_by(column(field.name), order) for field in values} | aggregates
-    return rows.groupBy(*map(quoted, keys)).agg(*(value.alias(n) for n, value in picked.items()))
+    picked = {field.name: F.max_by(column(field.name), order) for field in values}
+    return _aggregated(rows, keys, picked | aggregates)
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
@@ -78,8 +78,12 @@ def best_record(
 ) -> DataFrame:
     """Per key, each text field from the latest row in which it is not null or only spaces."""
     filled = {name: F.max_by(name, F.when(F.trim(name) != "", F.col(version))) for name in fields}
-    values = [value.alias(name) for name, value in (filled | aggregates).items()]
-    return rows.groupBy(sort_prefix([key]).alias("_prefix"), key).agg(*values).drop("_prefix")
+    return _aggregated(rows, [key], filled | aggregates)
+
+
+def _aggregated(rows: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    groups = rows.groupBy(sort_prefix(keys).alias("_prefix"), *map(quoted, keys))
+    return groups.agg(*(value.alias(name) for name, value in values.items())).drop("_prefix")
 
 
 def _sortable(name: str, data_type: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.times import HOUR_MICROS, micros_between, utc_day
+from feedworks.runtime import materialize
 
 
 def freshness(deliveries: DataFrame, sources: DataFrame, max_age_hours: int = 24) -> DataFrame:
@@ -17,12 +18,14 @@ def freshness(deliveries: DataFrame, sources: DataFrame, max_age_hours: int = 24
     days = deliveries.groupBy("source_name", utc_day(F.col("delivered_at")).alias("day")).agg(
         F.max("delivered_at").alias("last_delivery")
     )
-    now = deliveries.agg(F.max("delivered_at")).scalar()
-    delivered = days.groupBy("source_name").agg(
-        F.max("last_delivery").alias("last_delivery"),
-        F.min("day").alias("first_day"),
-        F.count("*").alias("delivery_days"),
+    delivered = materialize(
+        days.groupBy("source_name").agg(
+            F.max("last_delivery").alias("last_delivery"),
+            F.min("day").alias("first_day"),
+            F.count("*").alias("delivery_days"),
+        )
     )
+    now = delivered.agg(F.max("last_delivery")).scalar()
     age = micros_between(F.col("last_delivery"), F.col("now"))
     status = (
         F.when(age.isNull(), "NO_DATA")

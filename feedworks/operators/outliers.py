@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import is_finite
 from feedworks.operators.joins import lookup
-from feedworks.runtime import materialize
+from feedworks.runtime import materialize, materialize_counting
 
 # Keeps a value that lies exactly on a limit from being dropped by floating-point error.
 _TOLERANCE = 1e-12
@@ -32,12 +32,11 @@ def clipped_limits(rows: DataFrame, group: str, amount: str, deviations: float =
     )
     settled = []
     while True:
-        progress = Observation()
         state = _next_state(values, open_groups, group, deviations)
-        state = materialize(state.observe(progress, F.count_if(~F.col("settled")).alias("open")))
+        state, still_open = materialize_counting(state, ~F.col("settled"))
         settled.append(state.where("settled"))
         open_groups = state.where("NOT settled")
-        if not progress.get["open"]:
+        if not still_open:
             break
     return reduce(DataFrame.union, settled).select(
         group,
@@ -52,25 +51,18 @@ def _next_state(values: DataFrame, state: DataFrame, group: str, deviations: flo
     """Measure the values that each group still keeps, and narrow the range to keep next."""
     kept = lookup(values, state, [group], "inner").where("value BETWEEN keep_from AND keep_to")
     # Moments are taken about the last mean, so that a small spread does not cancel out.
-    offset, weight = F.col("value") - F.col("mean"), F.col("weight")
-    drift = F.sum(weight * offset) / F.sum(weight)
-    variance = F.sum(weight * offset * offset) / F.sum(weight) - drift * drift
-    measured = kept.groupBy(group).agg(
-        F.max("total_rows").alias("total_rows"),
-        F.sum(weight).alias("kept_rows"),
-        (F.max("mean") + drift).alias("mean"),
-        (deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("reach"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
+    moments = kept.groupBy(group, "total_rows", "mean").agg(
+        F.expr("sum(weight) AS kept_rows"),
+        F.expr("sum(weight * (value - mean)) / sum(weight) AS drift"),
+        F.expr("sum(weight * pow(value - mean, 2)) / sum(weight) AS square"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
     )
-    least, greatest = F.col("least"), F.col("greatest")
-    reach = F.when(least < greatest, F.col("reach")).otherwise(0.0)
-    low, high = F.col("mean") - reach - _TOLERANCE, F.col("mean") + reach + _TOLERANCE
-    return measured.withColumns(
-        {
-            "reach": reach,
-            "keep_from": F.greatest(least, low),
-            "keep_to": F.least(greatest, high),
-            "settled": (least == greatest) | ((least >= low) & (greatest <= high)),
-        }
+    deviation = F.expr("if(lowest = highest, 0, sqrt(greatest(square - drift * drift, 0)))")
+    spread = moments.withColumns({"mean": F.expr("mean + drift"), "reach": deviation * deviations})
+    return spread.selectExpr(
+        "*",
+        f"greatest(lowest, mean - reach - {_TOLERANCE}) AS keep_from",
+        f"least(highest, mean + reach + {_TOLERANCE}) AS keep_to",
+        "keep_from = lowest AND keep_to = highest AS settled",
     )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from feedworks.functions.names import column, quoted
 from feedworks.functions.text import value_pattern
 from feedworks.operators.joins import lookup
+from feedworks.runtime import materialize
 
 # 2^14 registers per sketch give a standard error of about 0.8 percent.
 _SKETCH_PRECISION = 14
+_TASKS_PER_MERGE = 1000
 
 
 def cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -68,15 +70,15 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 def format_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Every ``pattern`` in which a group writes a column, with its share and least example."""
     group = [by, "column_name"]
-    patterns = (
+    patterns = materialize(
         cells(rows, [by], columns)
         .dropna(subset="value")
         .groupBy(value_pattern(F.col("value")).alias("pattern"), *group)
         .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
     )
-    filled = rows.groupBy(by).agg(*(F.count(column(name)).alias(name) for name in columns))
-    share = F.col("row_count") / F.col("value")
-    return lookup(patterns, cells(filled, [by], columns), group).select(
+    totals = patterns.groupBy(group).agg(F.sum("row_count").alias("total"))
+    share = F.col("row_count") / F.col("total")
+    return lookup(patterns, totals, group).select(
         *group, "pattern", "row_count", share.alias("share"), "example"
     )
 
@@ -103,7 +105,8 @@ def key_profile(rows: DataFrame, by: str, candidates: Sequence[str]) -> DataFram
 def approx_cardinality(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Estimated distinct values per group and column, and over all groups, where ``by`` is null.
 
-    One pass builds a HyperLogLog sketch per group, and the overall figure merges those.
+    One pass builds HyperLogLog sketches. They are merged in two steps, so that no task has to take
+    a sketch from every block of a large table.
     """
 
     def summary(name: str) -> Column:
@@ -112,7 +115,9 @@ def approx_cardinality(rows: DataFrame, by: str, columns: Sequence[str]) -> Data
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
         return F.struct(F.count(value).alias("values"), sketch.alias("sketch")).alias(name)
 
-    sketches = cells(rows.groupBy(by).agg(*map(summary, columns)), [by], columns)
+    shard = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    shards = rows.withColumn("_shard", shard).groupBy(by, "_shard").agg(*map(summary, columns))
+    sketches = cells(shards, [by], columns)
     return sketches.groupingSets([[by, "column_name"], ["column_name"]], by, "column_name").agg(
         F.sum("value.values").alias("value_count"),
         F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("distinct_estimate"),
@@ -137,7 +142,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     second pass counts only those, so the column's many rare values are never shuffled.
     """
     hashed = rows.select([F.xxhash64(column(name)).alias(name) for name in columns])
-    candidates = {item for items in hashed.freqItems(list(columns), share / 2).first() for item in items}
+    candidates = set().union(*hashed.freqItems(list(columns), share / 2).first())
     candidate = F.when(F.xxhash64("value").isin(*candidates), F.struct("value"))
     counts = cells(rows, [], columns).groupBy("column_name", candidate.alias("candidate")).count()
     totals = counts.withColumn("total_rows", F.sum("count").over(Window.partitionBy("column_name")))

@@ -5,25 +5,30 @@ shorter name of a pair into n pieces: two edits can spoil only two of them, and
 in the longer name too. What lies before the first spoilt piece starts both names, what lies after
 the second ends both, and what lies between has moved by at most one character. Each choice of two
 pieces thus gives a signature, every true pair shares one, and the edit distance is computed only
-for names that do. Nothing is capped, and the work per name is linear in its length.
+for names that do.
+
+More pieces mean more signatures per name, but fewer names that share one by chance. Each block is
+cut as finely as it takes for its signatures to be rare, so no pair ever has to be left out.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import lookup
-from feedworks.runtime import materialize
+from feedworks.runtime import materialize, materialize_counting
 
 MAX_EDITS = 2
+PIECE_COUNTS = (3, 6, 12, 20)
+# A block is cut more finely if its average signature is shared by more names than this.
+MAX_SHARING = 30
 
-# Into how many pieces to cut names, by the least number of distinct names in their block. More
-# pieces mean more signatures per name, each of which fewer other names share by chance.
-PIECES_BY_BLOCK_SIZE = {2: 3, 200: 5, 20_000: 8}
-
-# The ways in which two edits can lengthen a name, and how far the first moves what follows it.
-_SAME_ALIGNMENT = [(0, 0)]
+# How much two edits can lengthen a name, and how far the first then moves what follows it.
+_UNEDITED = [(0, 0)]
 _ALIGNMENTS = [
     (growth, shift)
     for growth in range(MAX_EDITS + 1)
@@ -33,19 +38,19 @@ _ALIGNMENTS = [
 
 
 def similar_pairs(
-    records: DataFrame,
-    record_id: str,
-    name: str,
-    block: str,
-    pieces_by_block_size: dict[int, int] = PIECES_BY_BLOCK_SIZE,
+    records: DataFrame, record_id: str, name: str, block: str, max_sharing: float = MAX_SHARING
 ) -> DataFrame:
-    """The lesser ``record_id``, the greater as ``other_id``, ``block`` and ``edits`` of each pair."""
-    members = materialize(records.select(record_id, name, block).toDF("id", "name", "block").dropna())
-    names = members.groupBy("block", "name").agg(F.count("*").alias("holders"))
-    repeated = names.where("holders > 1").selectExpr("block", "name", "name", "0")
-    matches = _near_names(names.drop("holders"), pieces_by_block_size).union(repeated)
-    pairs = matches.join(members, ["block", "name"]).join(
-        members.toDF("other_id", "other_name", "block"), ["block", "other_name"]
+    """Per pair: the lesser ``record_id``, the greater as ``other_id``, ``block`` and ``edits``."""
+    members = records.select(record_id, name, block).toDF("id", "name", "block")
+    members = materialize(members.dropna())
+    names = members.groupBy("block", "name").count()
+    matches = [
+        _near_names(group, pieces) for pieces, group in _by_piece_count(names, max_sharing)
+    ] + [names.where("count > 1").selectExpr("block", "name", "name", "0")]
+    pairs = (
+        reduce(DataFrame.union, matches)
+        .join(members, ["block", "name"])
+        .join(members.toDF("other_id", "other_name", "block"), ["block", "other_name"])
     )
     return pairs.where("edits > 0 OR id < other_id").select(
         F.least("id", "other_id").alias(record_id),
@@ -55,19 +60,30 @@ def similar_pairs(
     )
 
 
-def _near_names(names: DataFrame, pieces_by_block_size: dict[int, int]) -> DataFrame:
+def _by_piece_count(names: DataFrame, max_sharing: float) -> Iterator[tuple[int, DataFrame]]:
+    """Each piece count that is needed, with the names of the blocks for which it is enough."""
+    for pieces in PIECE_COUNTS[:-1]:
+        holders = _signatures(names, pieces, _UNEDITED).groupBy("signature", "block").count()
+        sharing = F.sum(F.pow("count", 2)) / F.sum("count")
+        blocks = holders.groupBy("block").agg(
+            (F.sum("count") / comb(pieces, 2)).alias("names"),
+            (sharing > max_sharing).alias("crowded"),
+        )
+        blocks, crowded = materialize_counting(blocks.where("names > 1"), F.col("crowded"))
+        yield pieces, lookup(names, blocks.where("NOT crowded"), ["block"], "inner")
+        if not crowded:
+            return
+        names = lookup(names, blocks.where("crowded").select("block"), ["block"], "inner")
+    yield PIECE_COUNTS[-1], names
+
+
+def _near_names(names: DataFrame, pieces: int) -> DataFrame:
     """Each pair of different names of a block that are at most ``MAX_EDITS`` apart, once."""
-    pieces = F.lit(None)
-    for least_names, count in sorted(pieces_by_block_size.items()):
-        pieces = F.when(F.count("*") >= least_names, count).otherwise(pieces)
-    blocks = names.groupBy("block").agg(pieces.alias("pieces")).dropna()
-    cut = lookup(names, blocks, ["block"], "inner")
-    piece_counts = set(pieces_by_block_size.values())
-
-    shorter = _signatures(cut, piece_counts, _SAME_ALIGNMENT)
-    longer = _signatures(cut, piece_counts, _ALIGNMENTS).withColumnRenamed("name", "other_name")
+    shorter = _signatures(names, pieces, _UNEDITED)
+    longer = _signatures(names, pieces, _ALIGNMENTS).withColumnRenamed("name", "other_name")
     return (
-        shorter.join(longer, ["signature", "block"])
+        # Spark underestimates exploded rows, and must not broadcast them on that estimate.
+        shorter.join(longer.hint("merge"), ["signature", "block"])
         .where("(length(name), name) < (length(other_name), other_name)")
         .select("block", "name", "other_name")
         .withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS))
@@ -76,31 +92,20 @@ def _near_names(names: DataFrame, pieces_by_block_size: dict[int, int]) -> DataF
     )
 
 
-def _signatures(
-    names: DataFrame, piece_counts: set[int], alignments: list[tuple[int, int]]
-) -> DataFrame:
+def _signatures(names: DataFrame, pieces: int, alignments: list[tuple[int, int]]) -> DataFrame:
     """Per name, the signatures of the names it could have come from under ``alignments``."""
-    layouts = F.coalesce(
-        *(F.when(F.col("pieces") == count, _layouts(count, alignments)) for count in piece_counts)
-    )
-    length = F.length("name") - F.col("growth")
-
-    def start(piece: Column) -> Column:
-        return (length * piece / F.col("pieces")).cast("int")
-
-    def part(first: Column, end: Column, moved: Column | int) -> Column:
-        return F.substring("name", start(first) + moved + 1, start(end) - start(first))
-
-    first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        part(F.lit(0), first, 0),
-        part(first + 1, second, F.col("shift")),
-        part(second + 1, F.col("pieces"), F.col("growth")),
-    )
-    return names.select("*", F.inline(layouts)).select("block", "name", signature.alias("signature"))
+    length = "(length(name) - growth)"
+
+    def part(first_piece: str, end_piece: str, moved: str) -> str:
+        start, end = (f"int({length} * ({piece}) / {pieces})" for piece in (first_piece, end_piece))
+        return f"substr(name, {start} + {moved} + 1, {end} - {start})"
+
+    before = part("0", "first", "0")
+    between = part("first + 1", "second", "shift")
+    after = part("second + 1", str(pieces), "growth")
+    signature = f"xxhash64({length}, first, second, {before}, {between}, {after}) AS signature"
+    laid_out = names.select("block", "name", F.inline(_layouts(pieces, alignments)))
+    return laid_out.selectExpr("block", "name", signature)
 
 
 def _layouts(pieces: int, alignments: list[tuple[int, int]]) -> Column:
@@ -110,5 +115,5 @@ def _layouts(pieces: int, alignments: list[tuple[int, int]]) -> Column:
         for first, second in combinations(range(pieces), 2)
         for growth, shift in alignments
     }
-    values = ", ".join(map(str, sorted(layouts)))
-    return F.expr(f"array({values})").cast("array<struct<first:int,second:int,growth:int,shift:int>>")
+    values = F.expr(f"array({', '.join(map(str, sorted(layouts)))})")
+    return values.cast("array<struct<first: int, second: int, growth: int, shift: int>>")

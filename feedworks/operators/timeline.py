@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.dedup import sort_prefix
 from feedworks.operators.joins import lookup
-from feedworks.runtime import collect_bounded, counted, materialize
+from feedworks.runtime import collect_bounded, materialize, materialize_counting
 
 # A key is hot from about this many rows on, provided it also holds this share of all rows.
 HOT_KEY_ROWS = 50_000
@@ -87,9 +87,9 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int
     ) -> "Timeline":
         """Find the hot keys of ``rows`` and slice them."""
-        rows, total = counted(rows.withColumn(_KEY_HASH, sort_prefix(keys)))
-        rows = materialize(rows).withColumn(_SLICE, F.lit(_WHOLE_KEY))
-        hot_hashes = _hot_hashes(rows, total(), hot_key_rows)
+        rows, total = materialize_counting(rows.withColumn(_KEY_HASH, sort_prefix(keys)))
+        rows = rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
+        hot_hashes = _hot_hashes(rows, total, hot_key_rows)
         if hot_hashes:
             is_hot = F.col(_KEY_HASH).isin(hot_hashes)
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

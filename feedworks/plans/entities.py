@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import EntityMapping
-from feedworks.errors import MappingError, RunFailedError, message_of
+from feedworks.errors import MappingError, RunFailedError, message_of, status_of
 from feedworks.operators.hooks import Hooks, apply_hook
 from feedworks.operators.lineage import Run
 from feedworks.operators.standardize import Treatment, standardize
 from feedworks.operators.validation import Rules
-from feedworks.runtime import local_frame, map_concurrently
+from feedworks.runtime import local_frame, map_concurrently, run_concurrently
 from feedworks.warehouse.layout import Warehouse
 from feedworks.warehouse.table import Table
 
@@ -39,6 +39,8 @@ class RunOptions:
             row's ``data_quality_threshold``.
         calendar_columns: By entity, the column from which to derive year and month.
         hooks: The hooks that control rows may name. None ignores those names.
+        all_mapping_paths: In the run of one source, take the mapping path of every entity's row,
+            not only that of its starting row. Needed where each row names a file of its own.
         strict: Fail an entity on a value that does not fit its type.
         max_entities: Stop after this many entities, to inspect them before resuming the run.
         raise_on_error: Raise at the end of the run if any part of it failed.
@@ -49,6 +51,7 @@ class RunOptions:
     rules: Mapping[str, Rules] = field(default_factory=dict)
     calendar_columns: Mapping[str, str] = field(default_factory=dict)
     hooks: Hooks | None = None
+    all_mapping_paths: bool = False
     strict: bool = False
     max_entities: int | None = None
     raise_on_error: bool = False
@@ -64,6 +67,16 @@ class Outcome(NamedTuple):
     record_count: int | None = None
     error: str | None = None
 
+    @classmethod
+    def of_error(
+        cls,
+        error: Exception,
+        source_name: str,
+        config_file: str | None = None,
+        entity_name: str | None = None,
+    ) -> "Outcome":
+        return cls(source_name, config_file, entity_name, status_of(error), None, message_of(error))
+
 
 @dataclass(frozen=True)
 class EntityLoad:
@@ -84,7 +97,8 @@ class EntityLoad:
         return Outcome(source_name, self.config_file, entity_name, status, record_count)
 
     def failure(self, error: Exception) -> Outcome:
-        return self.outcome("FAILED")._replace(error=message_of(error))
+        source_name, entity_name = self.config.source_name, self.mapping.entity_name
+        return Outcome.of_error(error, source_name, self.config_file, entity_name)
 
 
 # What planning makes of a mapping: a load to run, or already the outcome that it cannot run.
@@ -123,14 +137,15 @@ def write_entities(
 ) -> list[Outcome]:
     """Standardize each load into its entity's silver table.
 
-    Loads are checked in order, so the first to reach a new table decides its schema, and are then
-    written side by side. The mappings that a source has for one entity are published together.
+    Gates and writes run side by side. Schemas are checked in order, so the first load to reach a
+    new table decides its schema. A source's mappings for one entity are published together.
     """
     outcomes = []
     accepted = defaultdict(list)
-    for load in loads:
+    prepared = run_concurrently(warehouse.spark, partial(_silver_rows, options=options), loads)
+    for load, preparation in zip(loads, prepared):
         try:
-            rows = _silver_rows(load, options)
+            rows = preparation.result()
             warehouse.silver(load.mapping.entity_name).accept(rows)
         except Exception as error:
             outcomes.append(load.failure(error))

@@ -12,14 +12,7 @@ from feedworks.config import control
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import EntityMapping, list_mapping_files, read_mapping
 from feedworks.environment import Environment
-from feedworks.errors import (
-    BlankPathError,
-    MappingError,
-    NoMappingsError,
-    SourceError,
-    message_of,
-    status_of,
-)
+from feedworks.errors import BlankPathError, MappingError, NoMappingsError, SourceError
 from feedworks.functions.names import fingerprint
 from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, Step, execute
 from feedworks.plans.incremental import finished_loads, load_increment
@@ -111,5 +104,5 @@ def _mapping_of(
 
 
 def _not_run(config: FeedConfig, error: Exception) -> Outcome:
-    status = "NO_FILES" if isinstance(error, BlankPathError) else status_of(error)
-    return Outcome(config.source_name, None, config.entity_name, status, error=message_of(error))
+    outcome = Outcome.of_error(error, config.source_name, entity_name=config.entity_name)
+    return outcome._replace(status="NO_FILES") if isinstance(error, BlankPathError) else outcome

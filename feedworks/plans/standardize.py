@@ -4,7 +4,7 @@ Every entry point returns the run summary: ``source_name``, ``config_file``, ``e
 ``status``, ``record_count`` and ``error``.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 from itertools import groupby
 from operator import attrgetter
 
@@ -14,7 +14,7 @@ from feedworks.config import control
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import list_mapping_files, read_mapping
 from feedworks.environment import Environment
-from feedworks.errors import MappingError, NoMappingsError
+from feedworks.errors import NoMappingsError
 from feedworks.operators.lineage import Run
 from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, Step, execute
 from feedworks.plans.ingest import Ingested, ingest_source
@@ -33,18 +33,16 @@ def standardize_source(
     The mappings are the files that the path of the source's starting control row covers. A blank
     name, or a source without an active row, a mapping path or a JSON file there, is an error.
     """
-    start = control.starting_config(env.control, source_name)
-    mapping_files = list_mapping_files(env.files, start.mapping_config_path)
+    configs = control.source_configs(env.control, source_name)
+    start = configs[0]
+    mapping_files = _mapping_files(env, configs if options.all_mapping_paths else [start])
     if not mapping_files:
         raise NoMappingsError(
             f"Source {start.source_name!r} has no JSON file at its mapping_config_path, "
             f"{start.mapping_config_path!r}."
         )
     rows = env.bronze(start).read() if bronze is None else bronze
-    needs_configs = options.rules or options.hooks is not None
-    configs = control.entity_configs(env.control, source_name) if needs_configs else {}
-    steps = _plan(env, start.source_name, configs, mapping_files, rows)
-    return execute(env.warehouse, steps, options, run)
+    return execute(env.warehouse, _plan(env, configs, mapping_files, rows), options, run)
 
 
 def attempt_source(
@@ -58,8 +56,7 @@ def attempt_source(
     try:
         return standardize_source(env, source_name, options, run, bronze)
     except NoMappingsError as error:
-        outcome = Outcome(source_name, None, None, error.status, error=str(error))
-        return execute(env.warehouse, [outcome], options, run)
+        return execute(env.warehouse, [Outcome.of_error(error, source_name)], options, run)
 
 
 def standardize_all(
@@ -68,7 +65,7 @@ def standardize_all(
     run: Run | None = None,
     sources: Collection[str] | None = None,
 ) -> DataFrame:
-    """Append the given ``sources``, or all that have a bronze table, to the shared silver tables."""
+    """Append the given ``sources``, or all that have a bronze table, to silver."""
     return execute(env.warehouse, plan_sources(env, sources), options, run)
 
 
@@ -90,32 +87,38 @@ def load_source(
 def plan_sources(env: Environment, sources: Collection[str] | None = None) -> list[Step]:
     """A step per source and mapping file that the path of any of its entities covers."""
     steps = []
-    configs = control.collect_configs(control.configs_by_entity(env.control))
-    for source_name, group in groupby(configs, attrgetter("source_name")):
-        by_entity = {config.entity_name: config for config in group}
-        bronze = env.bronze(by_entity[min(by_entity)])
+    winners = control.collect_configs(control.configs_by_entity(env.control))
+    for source_name, group in groupby(winners, attrgetter("source_name")):
+        configs = list(group)
+        bronze = env.bronze(configs[0])
         is_wanted = bronze.table.exists() if sources is None else source_name in sources
-        if is_wanted:
-            paths = {config.mapping_config_path for config in by_entity.values()}
-            covered = {file for path in paths for file in list_mapping_files(env.files, path)}
-            steps += _plan(env, source_name, by_entity, sorted(covered), bronze.read())
+        try:
+            if is_wanted:
+                steps += _plan(env, configs, _mapping_files(env, configs), bronze.read())
+        except Exception as error:
+            steps.append(Outcome.of_error(error, source_name))
     return steps
 
 
+def _mapping_files(env: Environment, configs: list[FeedConfig]) -> list[StoredFile]:
+    paths = {config.mapping_config_path for config in configs}
+    return sorted({file for path in paths for file in list_mapping_files(env.files, path)})
+
+
 def _plan(
-    env: Environment,
-    source_name: str,
-    configs: Mapping[str, FeedConfig],
-    mapping_files: Iterable[StoredFile],
-    bronze: DataFrame,
+    env: Environment, configs: list[FeedConfig], mapping_files: list[StoredFile], bronze: DataFrame
 ) -> list[Step]:
+    source_name = configs[0].source_name
+    by_entity = {config.entity_name: config for config in configs}
     steps = []
     for file in mapping_files:
         try:
             mapping = read_mapping(env.files, file, require_sections=env.require_sections)
-        except MappingError as error:
-            steps.append(Outcome(source_name, file.path, None, "FAILED", error=str(error)))
+        except Exception as error:
+            steps.append(Outcome.of_error(error, source_name, file.path))
         else:
-            config = configs.get(mapping.entity_name, FeedConfig(source_name))
+            # A row without an entity name configures its source as a whole.
+            general = by_entity.get(None, FeedConfig(source_name))
+            config = by_entity.get(mapping.entity_name, general)
             steps.append(EntityLoad(config, file.path, mapping, bronze))
     return steps

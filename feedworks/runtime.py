@@ -3,13 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,11 +55,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """``rows`` with a counter attached, and a function that reads it after the next action."""
+def counted(rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """``rows`` with a counter attached, and a function that reads it after the next action.
+
+    It counts all rows, or ``only`` those that meet a condition.
+    """
     observation = Observation()
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-    return observed, lambda: observation.get["rows"]
+    counter = F.count_if(F.lit(True) if only is None else only).alias("rows")
+    return rows.observe(observation, counter), lambda: observation.get["rows"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -74,6 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, with the rows ``counted`` in the same pass."""
+    rows, count = counted(rows, only)
+    return materialize(rows), count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
@@ -98,10 +107,19 @@ def local_frame(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(schema)), schema)
 
 
+def run_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Future[Result]]:
+    """Run independent work side by side, so that a small load leaves no executor idle.
+
+    Returns when all of it has ended, with each item's result or error.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent work side by side, so that a small load leaves no executor idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+    """The results of ``run_concurrently``, or its first error."""
+    return [future.result() for future in run_concurrently(spark, work, items)]

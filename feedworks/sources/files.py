@@ -109,6 +109,16 @@ class FileStore:
             unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
             return next((line for line in unmarked if line.strip(LINE_PADDING)), None)
 
+    def row_group_sizes(self, path: str) -> list[int]:
+        """The rows in each row group of a Parquet file, from its footer; none for a folder."""
+        system, location = self._resolve(self.location(path))
+        if not system.isFile(location):
+            return []
+        parquet = self._java("org.apache.parquet.hadoop")
+        file = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups()]
+
     def write_text(self, path: str, content: str) -> None:
         """Create a small file. An existing file is an error, and is never replaced."""
         system, location = self._resolve(self.location(path))

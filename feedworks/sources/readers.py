@@ -11,12 +11,25 @@ from feedworks.sources.csv_files import read_csv
 from feedworks.sources.database import DatabaseTable
 from feedworks.sources.files import FileStore
 
+LARGE_ROW_GROUP = 250_000
+
 
 def read_parquet(files: FileStore, paths: list[str]) -> DataFrame:
     """Read files with their stored schemas, keeping columns that only some of them have."""
     return files.spark.read.option("mergeSchema", True).parquet(*files.reader_paths(paths))
 
 
+def leaves_cores_idle(files: FileStore, path: str) -> bool:
+    """Whether ``path`` is one Parquet file whose row groups are large, and too few for the cores.
+
+    A row group is read by a single task, so such a file is worth a shuffle before heavy work on
+    each row. A table of many files, as any large one is, never is.
+    """
+    sizes = files.row_group_sizes(path)
+    cores = files.spark.sparkContext.defaultParallelism
+    return max(sizes, default=0) >= LARGE_ROW_GROUP and 2 * len(sizes) <= cores
+
+
 def read_source(
     config: FeedConfig,
     files: FileStore,

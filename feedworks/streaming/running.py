@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedworks.plans.merge import merge_into
+from feedworks.warehouse.table import Table
+
 
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
@@ -32,6 +35,26 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
+def fold_batch(
+    table: Table,
+    batch: DataFrame,
+    batch_id: int,
+    summarize: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Add a batch to a table of running figures.
+
+    ``summarize`` reduces the batch to one row per key. ``add_up`` then makes one row of each key's
+    stored and new one, using ``sum_once`` and keeping the greater ``batch_id``.
+    """
+
+    def combine(held: DataFrame, rows: DataFrame) -> DataFrame:
+        return add_up(held.unionByName(with_batch_id(summarize(rows), batch_id)))
+
+    table.accept(with_batch_id(summarize(batch), batch_id).schema)
+    merge_into(table, batch, combine)
+
+
 def sum_once(name: str, counter: str) -> Column:
     """Aggregate over a key's stored row and its new one: their sum, unless it was added before.
 

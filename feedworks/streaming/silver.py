@@ -14,9 +14,9 @@ from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import latest_per_key, new_keys_only
 from feedworks.operators.lineage import Run, add_lineage
-from feedworks.plans.merge import merge_into, merge_latest
+from feedworks.plans.merge import merge_latest
 from feedworks.runtime import map_concurrently
-from feedworks.streaming.running import for_each_batch, sum_once, with_batch_id
+from feedworks.streaming.running import fold_batch, for_each_batch, sum_once
 from feedworks.warehouse.layout import Warehouse
 from feedworks.warehouse.table import Table
 
@@ -42,20 +42,15 @@ def merge_counted_changes(
     Each row records the last batch that it has counted, so a replayed batch adds nothing.
     """
 
-    def combine(held: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(
-            held.unionByName(new),
-            keys,
-            version,
-            change_count=sum_once("change_count", counter="change_count"),
-            batch_id=F.max("batch_id"),
-        )
+    def summarize(batch: DataFrame) -> DataFrame:
+        return latest_per_key(batch, keys, version, change_count=F.count("*"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        count = sum_once("change_count", counter="change_count")
+        return latest_per_key(rows, keys, version, change_count=count, batch_id=F.max("batch_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, keys, version, change_count=F.count("*"))
-        tagged = with_batch_id(latest, batch_id)
-        table.accept(tagged.schema)
-        merge_into(table, tagged, combine)
+        fold_batch(table, batch, batch_id, summarize, add_up)
 
     return for_each_batch(changes, checkpoint, merge)
 
@@ -82,4 +77,6 @@ def append_new_keys(
         run = Run()
         map_concurrently(warehouse.spark, lambda mapping: append(batch, mapping, run), mappings)
 
-    return for_each_batch(bronze, checkpoint, fan_out)
+    # Columns are not pruned within a batch, so the stream itself reads only the mapped ones.
+    needed = {"source_name", *(spec.source for mapping in mappings for spec in mapping.columns)}
+    return for_each_batch(bronze.drop(*set(bronze.columns) - needed), checkpoint, fan_out)

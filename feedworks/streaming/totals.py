@@ -9,11 +9,14 @@ from feedworks.functions.numbers import finite_sum
 from feedworks.functions.times import HOUR_MICROS, micros_between, utc_day
 from feedworks.operators.conform import conform
 from feedworks.operators.validation import Rules, flag_rows, is_valid, judge, valid_counts
-from feedworks.plans.merge import merge_into, merge_latest
-from feedworks.streaming.running import for_each_batch, sum_once, with_batch_id
+from feedworks.plans.merge import merge_latest
+from feedworks.runtime import cached
+from feedworks.streaming.running import fold_batch, for_each_batch, sum_once, with_batch_id
 from feedworks.warehouse.layout import Warehouse
 from feedworks.warehouse.table import Table
 
+_SALES_DAY = ["source_name", "sale_day", "year"]
+
 
 def daily_sales_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "daily_sales", partition_by=["year"])
@@ -30,11 +33,7 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 def keep_daily_sales(
     sales: DataFrame, warehouse: Warehouse, checkpoint: str, late_after_hours: int = 48
 ) -> DataStreamWriter:
-    """Keep totals per source and transaction day, counting each ``row_id`` once.
-
-    A table of the rows counted so far recognizes a retried append however late it comes. Ids rise
-    with arrival, so a batch reads only the part of that table within its own range of ids.
-    """
+    """Keep totals per source and transaction day, counting each ``row_id`` once."""
     totals = daily_sales_table(warehouse)
     counted = warehouse.table("audit", "counted_sales", partition_by=["batch_id"])
     delay = micros_between(F.col("transaction_date"), F.col("delivered_at"))
@@ -46,33 +45,10 @@ def keep_daily_sales(
         "sales_amount",
     )
 
-    def add_up(held: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [
-            sum_once(name, counter="row_count").alias(name)
-            for name in ("row_count", "late_rows", "total_amount")
-        ]
-        days = held.unionByName(new).groupBy("source_name", "sale_day", "year")
-        return days.agg(*sums, F.max("batch_id").alias("batch_id"))
-
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counted.accept(with_batch_id(batch, batch_id).schema)
-        in_range = F.col("row_id").between(*batch.agg(F.min("row_id"), F.max("row_id")).first())
-        seen = counted.read().where((F.col("batch_id") < batch_id) & in_range)
-        unseen = batch.distinct().join(seen, "row_id", "anti")
-        counted.put(with_batch_id(unseen, batch_id), {"batch_id": batch_id})
-
-        additions = (
-            counted.read()
-            .where((F.col("batch_id") == batch_id) & F.isnotnull("sale_day"))
-            .groupBy("source_name", "sale_day", F.year("sale_day").alias("year"), "batch_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if("is_late").alias("late_rows"),
-                finite_sum(F.col("sales_amount")).alias("total_amount"),
-            )
-        )
-        totals.accept(additions.schema)
-        merge_into(totals, additions, add_up)
+        dated = _first_arrivals(batch, batch_id, counted).dropna(subset="sale_day")
+        by_year = dated.withColumn("year", F.year("sale_day"))
+        fold_batch(totals, by_year, batch_id, _day_totals, _summed_day_totals)
 
     return for_each_batch(rows, checkpoint, count_batch)
 
@@ -93,7 +69,8 @@ def monitor_quality(
     keys = ["source_name", "delivery_day"]
     counts = valid_counts(conform(bronze, mapping, keep=keep), rules, keys)
     with_raw = conform(bronze, mapping, keep=[*keep, F.struct("*").alias("raw")])
-    rejected = flag_rows(with_raw.where(~is_valid(rules)), rules).select(*keys, "failed_rules", "raw")
+    invalid = with_raw.where(~is_valid(rules))
+    rejected = flag_rows(invalid, rules).select(*keys, "failed_rules", "raw")
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         quarantine_table(warehouse).put(with_batch_id(batch, batch_id), {"batch_id": batch_id})
@@ -107,3 +84,33 @@ def monitor_quality(
         for_each_batch(rejected, f"{checkpoint}/quarantine", quarantine),
         for_each_batch(counts, f"{checkpoint}/figures", update_figures).outputMode("update"),
     ]
+
+
+def _day_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(_SALES_DAY).agg(
+        F.count("*").alias("row_count"),
+        F.count_if("is_late").alias("late_rows"),
+        finite_sum(F.col("sales_amount")).alias("total_amount"),
+    )
+
+
+def _summed_day_totals(totals: DataFrame) -> DataFrame:
+    sums = [
+        sum_once(name, counter="row_count").alias(name)
+        for name in ("row_count", "late_rows", "total_amount")
+    ]
+    return totals.groupBy(_SALES_DAY).agg(*sums, F.max("batch_id").alias("batch_id"))
+
+
+def _first_arrivals(batch: DataFrame, batch_id: int, counted: Table) -> DataFrame:
+    """Add to ``counted``, and return, the rows whose ``row_id`` no earlier batch brought.
+
+    This recognizes a retried append however late it comes. Ids rise with arrival, so file
+    statistics let a batch skip the part of the table that is outside its own range of ids.
+    """
+    with cached(with_batch_id(batch, batch_id)) as rows:
+        counted.accept(rows.schema)
+        in_range = F.col("row_id").between(*rows.agg(F.min("row_id"), F.max("row_id")).first())
+        seen = counted.read().where((F.col("batch_id") < batch_id) & in_range)
+        counted.put(rows.distinct().join(seen, "row_id", "anti"), {"batch_id": batch_id})
+    return counted.read().where(F.col("batch_id") == batch_id)

@@ -10,7 +10,8 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from datetime import datetime
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedworks.errors import SchemaMismatchError
 from feedworks.functions.names import column, quoted, sql_literal
-from feedworks.runtime import collect_bounded, counted
+from feedworks.runtime import collect_bounded, counted, local_frame
 from feedworks.sources.files import FileStore
 
 Partition = Mapping[str, object]
@@ -100,8 +101,8 @@ class Table:
         if set(partition) != set(self.partition_by):
             raise ValueError(f"A write to {self.name} must give values for {self.partition_by}.")
         for rows in frames:
-            implied = {name: F.lit(partition[name]) for name in partition if name not in rows.columns}
-            self.accept(rows.withColumns(implied).schema)
+            absent = [name for name in partition if name not in rows.columns]
+            self.accept(rows.withColumns({name: F.lit(partition[name]) for name in absent}).schema)
         folder = self.new_folder()
         counts = [self._write(rows.drop(*partition), folder) for rows in frames]
         if partition:
@@ -144,6 +145,21 @@ class Table:
         if clauses := ", ".join(map(_clause, partitions)):
             self._alter(f"DROP IF EXISTS {clauses}")
 
+    def superseded_files(self, written_before: datetime) -> DataFrame:
+        """``path`` and ``length`` of the files in the table's folder that it no longer reads.
+
+        These are what an operator can delete. ``written_before`` must lie before the start of any
+        load that is still running, since its files are not published yet.
+        """
+        listing = self.spark.read.option("recursiveFileLookup", True).load(self.folder, "binaryFile")
+        in_use = [(urlparse(uri).path,) for uri in self.spark.table(self.name).inputFiles()]
+        return (
+            listing.where(F.col("modificationTime") < written_before)
+            .withColumn("uri_path", F.expr("parse_url(_metadata.file_path, 'PATH')"))
+            .join(local_frame(self.spark, in_use, "uri_path string"), "uri_path", "anti")
+            .select("path", "length")
+        )
+
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
         rows, count = counted(rows)
         rows.write.save(folder, self.file_format, "append", list(partition_by) or None)
@@ -189,9 +205,12 @@ def put_split(rows: DataFrame, route: Column, targets: Sequence[tuple[Table, lis
     folder = first.new_folder()
     routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *values)
     routed.write.save(folder, first.file_format, partitionBy=_ROUTE)
+    files = FileStore(first.spark)
     for position, (table, _) in enumerate(targets):
-        FileStore(table.spark).make_folder(f"{folder}/{_ROUTE}={position}")
-        table.point_at(f"{folder}/{_ROUTE}={position}")
+        written, own = f"{folder}/{_ROUTE}={position}", table.new_folder()
+        files.make_folder(written)
+        files.move(written, own)
+        table.point_at(own)
 
 
 def _signature(schema: StructType) -> set[str]:

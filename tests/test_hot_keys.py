@@ -61,8 +61,8 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
     assert slices.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 1000
 
 
-@pytest.mark.parametrize("pieces", [{2: 3}, {2: 5}, {2: 3, 100: 8}])
-def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, pieces):
+@pytest.mark.parametrize("max_sharing", [0, 7, 10**6])
+def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sharing):
     def mistyped(name):
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(name) + 1)
@@ -79,7 +79,7 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, pieces)
         if block == other_block and (edits := brute_force.edit_distance(name, other_name)) <= 2
     ]
     frame = local_frame(spark, people, "id int, name string, block string")
-    assert_rows(similar_pairs(frame, "id", "name", "block", pieces), expected)
+    assert_rows(similar_pairs(frame, "id", "name", "block", max_sharing), expected)
 
 
 @pytest.mark.parametrize("max_local_links", [0, 10**6])

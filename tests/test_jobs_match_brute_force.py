@@ -8,7 +8,8 @@ import pytest
 
 from feedworks.jobs import quality, runs
 from feedworks.jobs.configuration_sql import CONFIGS_BY_ENTITY, MAPPING_VERDICTS
-from feedworks.jobs.extract import MAIN_SOURCE
+from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE
+from feedworks.jobs.quality_sql import SOURCE_VERDICTS
 from tests import brute_force
 from tests.comparing import assert_rows, records, rows, run_sql
 
@@ -83,6 +84,41 @@ def test_files_reach_every_entity(spark, data_dir, main_mappings):
     assert_rows(runs.load_source_end_to_end(spark, data_dir), expected)
 
 
+def test_typed_files_reach_every_entity(spark, generated_dir):
+    bookings = brute_force.table(generated_dir, "broker_feed")
+    customers = {brute_force.clean(row["holder_ref"]) for row in bookings}
+    sales = {(brute_force.clean(row["plan_code"]), row["booked_at"]) for row in bookings}
+    assert_rows(
+        runs.load_typed_source(spark, generated_dir),
+        [
+            ("bronze", BROKER_SOURCE, len(bookings)),
+            ("silver", "customers", len(customers)),
+            ("silver", "sales_transactions", len(sales)),
+        ],
+    )
+
+
+def test_gates_and_unknown_hooks_keep_sources_out(spark, data_dir):
+    gates = {row["source_name"]: row for row in records(run_sql(data_dir, SOURCE_VERDICTS))}
+    hooks = {
+        (row["source_name"], row["entity_name"]): (row["transformation_module"] or "").strip()
+        for row in records(run_sql(data_dir, CONFIGS_BY_ENTITY))
+    }
+    reasons = set()
+    for line in records(runs.standardize_with_gates(spark, data_dir)):
+        is_sales, gate = line["entity_name"] == "sales_transactions", gates[line["source_name"]]
+        if is_sales and not gate["passed"]:
+            reasons.add("gate")
+            assert f"Only {gate['valid_rows']:,} of" in line["error"]
+        elif hooks.get((line["source_name"], line["entity_name"]), "") not in ("", "mask_contacts"):
+            reasons.add("hook")
+            assert "not among those registered" in line["error"]
+        elif is_sales:
+            reasons.add("none")
+            assert 0 < line["record_count"] <= gate["valid_rows"]
+    assert reasons == {"gate", "hook", "none"}
+
+
 def test_repeated_daily_loads_leave_one_copy(spark, data_dir, mappings):
     usable = sorted({path: document for _, path, document in mappings if document}.items())
     expected = []

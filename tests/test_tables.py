@@ -1,6 +1,7 @@
 """Writing, replacing and merging tables, also when a job stops midway."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,15 @@ def test_a_rollback_takes_out_one_run_and_deletes_no_file(warehouse, values, tmp
     assert set(tmp_path.rglob("*.parquet")) == stored
 
 
+def test_only_files_that_the_table_no_longer_reads_are_superseded(spark, warehouse):
+    table = warehouse.table("gold", "numbers", partition_by=["part"])
+    for batch in ([(1, "a +%é"), (2, "b #/é")], [(3, "a +%é")]):
+        table.put_partitions(local_frame(spark, batch, "v int, part string"))
+    (superseded,) = table.superseded_files(datetime(9000, 1, 1, tzinfo=UTC)).collect()
+    assert_rows(spark.read.parquet(superseded.path), [(1,)])
+    assert table.superseded_files(datetime(2000, 1, 1, tzinfo=UTC)).isEmpty()
+
+
 def test_bronze_gains_columns_and_keeps_spellings_apart(spark, warehouse):
     bronze = warehouse.bronze("acme")
     bronze.append(local_frame(spark, [("1", "2")], "a string, postal string"))
