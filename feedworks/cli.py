@@ -124,7 +124,8 @@ def _lines(report: DataFrame) -> Report:
 
 
 def _ingested(result: ingest.Ingested) -> dict:
-    return {"table": result.bronze.table.name, "record_count": result.record_count, "mark": result.mark}
+    table = result.bronze.table.name
+    return {"table": table, "record_count": result.record_count, "mark": result.mark}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--env", default="dev", help="environment, and prefix of its namespaces")
     parser.add_argument("--catalog", help="the environment's own catalog, instead of a prefix")
     parser.add_argument("--files-root", default="", help="folder below which configured paths lie")
-    parser.add_argument("--databases", type=Path, help="JSON file of DatabaseTable fields by source")
+    parser.add_argument("--databases", type=Path, help="JSON file of database tables by source")
     parser.add_argument("--allow-missing-sections", action="store_true", help="in mapping files")
 
     options = argparse.ArgumentParser(add_help=False)
@@ -144,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         ("--gate", ("ENTITY", "AMOUNT"), "drop invalid amounts and apply the quality threshold"),
         ("--year-month", ("ENTITY", "DATE"), "derive record_year and record_month"),
     ]:
-        options.add_argument(flag, nargs=2, action="append", default=[], metavar=names, help=purpose)
+        options.add_argument(
+            flag, nargs=2, action="append", default=[], metavar=names, help=purpose
+        )
 
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

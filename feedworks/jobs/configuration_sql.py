@@ -34,7 +34,8 @@ _CATALOG = f"""{CONFIGS}, {_DOCUMENTS}, source_files AS (
         defaults[target] AS default_value, semantics[target] AS semantic_type,
         coalesce(list_contains(key_names, target), false) AS is_key
     FROM (
-        FROM entries UNION ALL FROM declared ANTI JOIN entries USING (source_name, file_path, target)
+        FROM entries
+        UNION ALL FROM declared ANTI JOIN entries USING (source_name, file_path, target)
     ) JOIN source_files USING (source_name, file_path)
 )"""
 
@@ -45,7 +46,8 @@ SELECT * REPLACE (
     coalesce((SELECT arg_min(o.source_path, rule_no) FROM control_overrides o
               WHERE env = 'dev' AND o.source_name = c.source_name), c.source_path) AS source_path,
     coalesce((SELECT arg_min(o.mapping_config_path, rule_no) FROM control_overrides o
-              WHERE env = 'dev' AND o.source_name = c.source_name AND o.entity_name = c.entity_name),
+              WHERE env = 'dev' AND o.source_name = c.source_name
+                  AND o.entity_name = c.entity_name),
              c.mapping_config_path) AS mapping_config_path)
 FROM control_table c
 """
@@ -109,8 +111,8 @@ FROM source_files WHERE source_name IN (SELECT source_name FROM carrier_feed)
 SCHEMA_CONFLICTS = f"""
 WITH {_CATALOG}, typed AS (
     SELECT *, count(DISTINCT config_file) OVER (PARTITION BY entity_name) AS entity_files,
-        if(lower(data_type) IN ('str', 'varchar'), 'string', coalesce(lower(data_type), 'undeclared'))
-            AS type_name
+        if(lower(data_type) IN ('str', 'varchar'), 'string',
+           coalesce(lower(data_type), 'undeclared')) AS type_name
     FROM catalog WHERE entity_name IS NOT NULL
         AND target_column NOT IN ('source_name', 'ingestion_timestamp', 'run_id')
 )

@@ -77,14 +77,16 @@ def conform_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_transform(spark: SparkSession, data_dir: str, hooks: Hooks = STOCK_HOOKS) -> DataFrame:
     """Load each source's customers through the hook that its control row names.
 
-    A source whose hook is not among ``hooks`` fails, is reported in the run summary and has no rows.
+    A source whose hook is not among ``hooks`` has no rows, and fails in the run summary.
     """
     sandbox = Sandbox(spark, data_dir)
     feed, mapping = sandbox.table("carrier_feed"), stock_mapping("customers")
     configs = configs_by_entity(sandbox.table("control_table")).where("entity_name = 'customers'")
+    bronze = {name: feed.where(feed.source_name == name) for name in sandbox.delivering_sources()}
     loads = [
-        EntityLoad(config, "customers.json", mapping, feed.where(feed.source_name == config.source_name))
-        for config in collect_configs(configs.join(sandbox.delivering_sources(), "source_name"))
+        EntityLoad(config, "customers.json", mapping, bronze[config.source_name])
+        for config in collect_configs(configs)
+        if config.source_name in bronze
     ]
     silver = sandbox.warehouse.silver(mapping.entity_name)
     silver.accept(conform(feed, mapping))

@@ -1,6 +1,15 @@
 """The results of the entity jobs, as DuckDB SQL. A run's own id and time are left out."""
 
-from feedworks.jobs.shared_sql import CONFIGS, CUSTOMERS, FEED, SALES, blank, cleaned, first_per, utc
+from feedworks.jobs.shared_sql import (
+    CONFIGS,
+    CUSTOMERS,
+    FEED,
+    SALES,
+    blank,
+    cleaned,
+    first_per,
+    utc,
+)
 
 SILVER_CUSTOMERS = f"""
 WITH {FEED}, {CUSTOMERS} SELECT * FROM customers WHERE source_name = 'velmora_crm'
@@ -55,7 +64,8 @@ CUSTOMERS_AFTER_HOOKS = f"""
 WITH {FEED}, {CUSTOMERS}, {CONFIGS}
 SELECT source_name, customer_id, customer_name,
     if(transformation_module = 'mask_contacts',
-       repeat('*', length(phone_number) - 4) || right(phone_number, 4), phone_number) AS phone_number,
+       repeat('*', length(phone_number) - 4) || right(phone_number, 4),
+       phone_number) AS phone_number,
     postal_code
 FROM customers JOIN configs USING (source_name)
 WHERE entity_name = 'customers'

@@ -120,7 +120,8 @@ def stock_mapping(name: str) -> EntityMapping:
 
 def conformed(feed: DataFrame, mapping_name: str) -> DataFrame:
     """Every carrier feed row under a stock mapping, with its id, source and delivery time."""
-    return conform(feed, stock_mapping(mapping_name), keep=["row_id", "source_name", "delivered_at"])
+    arrival = ["row_id", "source_name", "delivered_at"]
+    return conform(feed, stock_mapping(mapping_name), keep=arrival)
 
 
 def latest_sales(feed: DataFrame, *details: str) -> DataFrame:

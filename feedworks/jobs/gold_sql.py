@@ -35,12 +35,14 @@ WITH {FEED}, states AS (
         lag(details) OVER (PARTITION BY source_name, customer_id ORDER BY delivered_at)
 )
 SELECT source_name, customer_id, (row_number() OVER history)::INT AS version_no, customer_name,
-    phone_number, postal_code, delivered_at AS valid_from, lead(delivered_at) OVER history AS valid_to
+    phone_number, postal_code, delivered_at AS valid_from,
+    lead(delivered_at) OVER history AS valid_to
 FROM starts WINDOW history AS (PARTITION BY source_name, customer_id ORDER BY delivered_at)
 """
 
 _LAST_FILLED = ", ".join(
-    f"arg_max({name}, row_id) FILTER (trim({name}, ' ') <> '') AS {name}" for name in CUSTOMER_DETAILS
+    f"arg_max({name}, row_id) FILTER (trim({name}, ' ') <> '') AS {name}"
+    for name in CUSTOMER_DETAILS
 )
 
 GOLDEN_CUSTOMERS = f"""

@@ -39,7 +39,7 @@ WITH {CONFIGS}, {RECORDS}, sources AS (
     FROM starts s
 ), counted AS (
     SELECT *,
-        CASE WHEN kind = 'parquet' AND path IN ('/landing/sundrel_broker', '/landing/sundrel_broker/')
+        CASE WHEN kind = 'parquet' AND rtrim(path, '/') = '/landing/sundrel_broker'
                  THEN (SELECT count(*) FROM broker_feed)
              WHEN kind = 'csv' AND EXISTS (FROM landing_lines WHERE {covers("path", "file_path")})
                  THEN (SELECT count(*) FROM records WHERE {covers("path", "file_path")})
@@ -69,7 +69,8 @@ WITH files AS (
     FROM landing_lines GROUP BY file_path
 ), compared AS (
     SELECT *, first_value(file_path) OVER (
-        PARTITION BY regexp_extract(file_path, '^.*/'), lines ORDER BY landed, file_path) AS original
+        PARTITION BY regexp_extract(file_path, '^.*/'), lines ORDER BY landed, file_path
+    ) AS original
     FROM files
 )
 SELECT file_path, if(landed < '2025-01-04', 1, 2) AS run_no,

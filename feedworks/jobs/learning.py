@@ -126,8 +126,9 @@ def _with_semantic_type(values: DataFrame, model: DataFrame, name: str) -> DataF
 
 
 def _new_vendor_cells(lines: DataFrame) -> DataFrame:
-    """The values of the files whose header has no known name; a file's folder names its source."""
-    is_known = F.arrays_overlap(split_fields(F.col("header")), F.lit(VENDOR_COLUMNS))
+    """The values of the files whose header is mostly unknown; a file's folder names its source."""
+    names = split_fields(F.col("header"))
+    is_known = 2 * F.size(F.array_intersect(names, F.lit(VENDOR_COLUMNS))) >= F.size(names)
     source_name = F.substring_index(folder_of(F.col("file_path")), "/", -1)
     headers = file_headers(lines).where(~is_known).withColumn("source_name", source_name)
     return line_cells(lines, headers, ["source_name"])

@@ -45,7 +45,8 @@ WITH {PRIOR}, runs AS (
     FROM runs JOIN earlier ON earlier.source_name = runs.source_name
         AND earlier.run_id = previous_run_id
 ), paired AS (
-    SELECT source_name, run_id, customer_id, max(now) AS now, max(was) AS was FROM sides GROUP BY ALL
+    SELECT source_name, run_id, customer_id, max(now) AS now, max(was) AS was
+    FROM sides GROUP BY ALL
 )
 SELECT source_name, run_id, run_at, previous_run_id,
     count(*) FILTER (was IS NULL) AS added, count(*) FILTER (now IS NULL) AS removed,

@@ -86,5 +86,5 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int
         .withColumn("is_valid", is_valid(amount_rules()))
     )
     strata = ["source_name", "is_valid"]
-    sample = profiling.stratified_sample(rows, strata, "row_id", size, seed)
-    return sample.select(*strata, "sample_no", "stratum_rows", "row_id", "sales_amt", "sales_amount")
+    drawn = profiling.stratified_sample(rows, strata, "row_id", size, seed)
+    return drawn.select(*strata, "sample_no", "stratum_rows", "row_id", "sales_amt", "sales_amount")

@@ -19,7 +19,8 @@ FROM expected LEFT JOIN feed USING (source_name) GROUP BY source_name, now
 
 DAILY_VOLUMES = f"""
 WITH {FEED}, counts AS (
-    SELECT source_name, delivered_at::DATE AS delivery_day, count(*) AS records FROM feed GROUP BY ALL
+    SELECT source_name, delivered_at::DATE AS delivery_day, count(*) AS records
+    FROM feed GROUP BY ALL
 ), calendar AS (
     SELECT source_name,
         unnest(generate_series(min(delivery_day), max(delivery_day), INTERVAL 1 DAY))::DATE
@@ -70,8 +71,8 @@ WITH {FEED}, once AS (
     FROM once GROUP BY source_name, CUBE (customer_id, policy_id, product_id, sold_at)
 )
 SELECT source_name,
-    array_to_string(list_where(['cust_id', 'policy_id', 'prod_id', 'transaction_date'], chosen), ',')
-        AS key_columns,
+    list_where(['cust_id', 'policy_id', 'prod_id', 'transaction_date'], chosen)
+        .array_to_string(',') AS key_columns,
     sum(size)::BIGINT AS row_count, count(*) AS key_count, max(size) AS largest_group,
     sum(if(true IN list_where(is_null, chosen), size, 0))::BIGINT AS null_key_rows
 FROM combinations WHERE true IN chosen GROUP BY ALL
@@ -85,5 +86,6 @@ WITH {FEED}, codes AS (
 )
 SELECT column_name, key_value, count(*) AS row_estimate,
     (SELECT count(*) FROM carrier_feed) AS total_rows
-FROM codes GROUP BY column_name, key_value HAVING 100 * count(*) >= (SELECT count(*) FROM carrier_feed)
+FROM codes GROUP BY column_name, key_value
+HAVING 100 * count(*) >= (SELECT count(*) FROM carrier_feed)
 """

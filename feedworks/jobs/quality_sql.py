@@ -1,14 +1,6 @@
 """The results of the quality jobs, as DuckDB SQL."""
 
-from feedworks.jobs.shared_sql import (
-    CONFIGS,
-    FEED,
-    POLICIES,
-    RECORDS,
-    cleaned,
-    number,
-    utc,
-)
+from feedworks.jobs.shared_sql import CONFIGS, FEED, POLICIES, RECORDS, cleaned, number, utc
 
 ROW_VERDICTS = f"""
 WITH {FEED}, checked AS (
@@ -25,7 +17,8 @@ WITH {FEED}, {CONFIGS}, counts AS (
     FROM feed GROUP BY ALL
 )
 SELECT counts.*, valid_rows / total_rows AS valid_share, threshold,
-    threshold IS NULL OR valid_share >= threshold AS passed, if(passed, valid_rows, 0) AS rows_written
+    threshold IS NULL OR valid_share >= threshold AS passed,
+    if(passed, valid_rows, 0) AS rows_written
 FROM counts LEFT JOIN thresholds USING (source_name)
 """
 
@@ -45,15 +38,16 @@ WITH {FEED}, cells AS (
         unnest(['sales_amt', 'transaction_date', 'qty', 'start_date', 'auto_renew']) AS column_name,
         unnest([raw.sales_amt, raw.transaction_date, raw.qty, raw.start_date, raw.auto_renew])
             AS written,
-        unnest([amount IS NULL, sold_at IS NULL, quantity IS NULL, start_day IS NULL, renews IS NULL])
-            AS is_null
+        unnest([amount IS NULL, sold_at IS NULL, quantity IS NULL, start_day IS NULL,
+                renews IS NULL]) AS is_null
     FROM feed
 ), counted AS (
     SELECT source_name, column_name, written, count(written) AS present,
         count(written) FILTER (is_null) AS lost
     FROM cells GROUP BY ALL
 )
-SELECT source_name, column_name, sum(present)::BIGINT AS present_rows, sum(lost)::BIGINT AS lost_rows,
+SELECT source_name, column_name, sum(present)::BIGINT AS present_rows,
+    sum(lost)::BIGINT AS lost_rows,
     first(written ORDER BY lost DESC, written) FILTER (lost > 0) AS top_lost_value,
     max(lost) AS top_lost_rows
 FROM counted GROUP BY ALL
@@ -99,7 +93,8 @@ WITH {FEED}, versions AS (
     SELECT source_name,
         unnest(['product_category', 'sales_amount', 'transaction_date', 'quantity']) AS column_name,
         unnest([category IS NULL, old_amount IS NULL, sold_at IS NULL, false]) AS old_null,
-        unnest([category IS NULL, new_amount IS NULL, sold_at IS NULL, quantity IS NULL]) AS new_null,
+        unnest([category IS NULL, new_amount IS NULL, sold_at IS NULL, quantity IS NULL])
+            AS new_null,
         unnest([raw.sub_category = category, old_amount = new_amount,
                 if(sold_at IS NULL, NULL, iso['zone'] <> ''), quantity = 1]) AS equal
     FROM versions
@@ -116,7 +111,8 @@ WITH {FEED}, {POLICIES}, known AS (
     FROM (SELECT customer_id FROM feed UNION SELECT customer_id FROM prior_customers)
     WHERE customer_id <> ''
 )
-SELECT policy_id, customer_id, if(customer_id <> '', 'UNKNOWN_CUSTOMER', 'NO_CUSTOMER_ID') AS problem
+SELECT policy_id, customer_id,
+    if(customer_id <> '', 'UNKNOWN_CUSTOMER', 'NO_CUSTOMER_ID') AS problem
 FROM policies ANTI JOIN known USING (customer_id) WHERE NOT is_deleted
 """
 

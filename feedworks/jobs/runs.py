@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.config.control import entity_config, starting_config
+from feedworks.config.control import entity_config
 from feedworks.environment import Environment
 from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, SOURCE_ZONES, landing_folder
 from feedworks.jobs.sandbox import ARRIVAL, Sandbox
@@ -26,9 +26,8 @@ IN_ARRIVAL_ORDER = RunOptions(arrival_column=ARRIVAL)
 def standardize_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each usable mapping file of a source, and describe every silver column it wrote."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.land_mapping_files()
-    steps = standardize.plan_sources(sandbox.environment(), sandbox.bronze_views([MAIN_SOURCE]))
-    loads = [step for step in steps if isinstance(step, EntityLoad)]
+    env = sandbox.after_ingestion(sandbox.delivering_sources() & {MAIN_SOURCE})
+    loads = [step for step in standardize.plan_sources(env) if isinstance(step, EntityLoad)]
 
     def write_and_describe(load: EntityLoad) -> DataFrame | None:
         # A run per file keeps apart the rows of two files that fill one entity.
@@ -52,7 +51,7 @@ def standardize_source(
     spark: SparkSession, data_dir: str, source_name: str = MAIN_SOURCE
 ) -> DataFrame:
     """Fan a source's bronze table out to all its entities under one run id; return the summary."""
-    env = _with_bronze_and_mappings(Sandbox(spark, data_dir), source_name)
+    env = Sandbox(spark, data_dir).after_ingestion([source_name.strip()])
     summary = standardize.attempt_source(env, source_name, IN_ARRIVAL_ORDER)
     return _by_file(summary).drop("source_name")
 
@@ -60,15 +59,13 @@ def standardize_source(
 def standardize_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize every source into shared silver tables, refusing schemas that do not fit them."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.land_mapping_files()
-    sources = sandbox.bronze_views()
-    summary = standardize.standardize_all(sandbox.environment(), IN_ARRIVAL_ORDER, sources=sources)
-    return _by_file(summary).drop("error")
+    env = sandbox.after_ingestion(sandbox.delivering_sources())
+    return _by_file(standardize.standardize_all(env, IN_ARRIVAL_ORDER)).drop("error")
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, stop_after: int = 1) -> DataFrame:
     """Stop a run after its first entity, start it again, and count what silver then holds."""
-    env = _with_bronze_and_mappings(Sandbox(spark, data_dir), MAIN_SOURCE)
+    env = Sandbox(spark, data_dir).after_ingestion([MAIN_SOURCE])
     run = Run()
     for options in (replace(IN_ARRIVAL_ORDER, max_entities=stop_after), IN_ARRIVAL_ORDER):
         summary = standardize.attempt_source(env, MAIN_SOURCE, options, run)
@@ -133,7 +130,7 @@ def standardize_with_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     given their year and month. Every entity then passes through the hook that its row names.
     """
     sandbox = Sandbox(spark, data_dir)
-    sandbox.land_mapping_files()
+    env = sandbox.after_ingestion(sandbox.delivering_sources())
     options = replace(
         IN_ARRIVAL_ORDER,
         zones=SOURCE_ZONES,
@@ -141,16 +138,7 @@ def standardize_with_gates(spark: SparkSession, data_dir: str) -> DataFrame:
         calendar_columns={"sales_transactions": "transaction_date"},
         hooks=STOCK_HOOKS,
     )
-    sources = sandbox.bronze_views()
-    return standardize.standardize_all(sandbox.environment(), options, sources=sources)
-
-
-def _with_bronze_and_mappings(sandbox: Sandbox, source_name: str) -> Environment:
-    env = sandbox.environment()
-    config = starting_config(env.control, source_name)
-    sandbox.bronze_view(config.source_name, config.target_table)
-    sandbox.land_mapping_files()
-    return env
+    return standardize.standardize_all(env, options)
 
 
 def _by_file(summary: DataFrame) -> DataFrame:

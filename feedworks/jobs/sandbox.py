@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from urllib.parse import unquote, urlparse
 
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedworks.config.control import collect_configs, starting_configs
 from feedworks.environment import Environment
 from feedworks.functions.names import quoted, sql_literal
 from feedworks.functions.paths import is_covered_by
@@ -30,7 +30,7 @@ LAST_DELIVERY_WINS = Treatment(arrival_column=ARRIVAL)
 
 
 class Sandbox:
-    """Its own namespaces and its own folder below the cluster's shared one. Rows go in unchanged."""
+    """Has its own namespaces, and its own folder below the shared one. Rows go in unchanged."""
 
     def __init__(self, spark: SparkSession, data_dir: str, env_name: str = "dev") -> None:
         self.spark = spark
@@ -44,9 +44,11 @@ class Sandbox:
         """One table of the extract."""
         return read_table(self.spark, self.data_dir, name)
 
-    def delivering_sources(self) -> DataFrame:
-        """The names of the sources that have rows in the carrier feed."""
-        return self.table("carrier_feed").select("source_name").distinct()
+    def delivering_sources(self) -> set[str]:
+        """The sources of the control table that have rows in the carrier feed."""
+        delivering = self.table("carrier_feed").select("source_name").distinct()
+        configured = delivering.join(self.table("control_table"), "source_name")
+        return {row.source_name for row in collect_bounded(configured, "control rows")}
 
     def environment(self, databases: dict[str, DatabaseTable] | None = None) -> Environment:
         """The sandbox as loads see it, driven by the extract's control table."""
@@ -101,26 +103,23 @@ class Sandbox:
         self.table("policy_changes").write.option("batchsize", 10_000).jdbc(url, name)
         return DatabaseTable(url, name, split_column='"change_id"')
 
-    def bronze_view(self, source_name: str, target_table: str | None = None) -> BronzeTable:
+    def bronze_view(self, source_name: str) -> BronzeTable:
         """Give a source's carrier feed rows the name of its bronze table, without copying them."""
         feed = quoted(table_path(self.data_dir, "carrier_feed"))
-        bronze = self.warehouse.bronze(source_name, target_table)
+        bronze = self.warehouse.bronze(source_name)
         bronze.table.create_view(
             f"SELECT row_id AS {ARRIVAL}, * EXCEPT (row_id, source_name, delivered_at) "
             f"FROM parquet.{feed} WHERE source_name = {sql_literal(source_name)}"
         )
         return bronze
 
-    def bronze_views(self, only: Collection[str] | None = None) -> list[str]:
-        """A ``bronze_view`` for each configured source of the carrier feed; returns their names."""
-        delivering = self.delivering_sources()
-        if only is not None:
-            delivering = delivering.where(F.col("source_name").isin(*only))
-        starts = starting_configs(self.table("control_table"))
-        configs = collect_configs(starts.join(delivering, "source_name"))
-        for config in configs:
-            self.bronze_view(config.source_name, config.target_table)
-        return [config.source_name for config in configs]
+    def after_ingestion(self, source_names: Iterable[str]) -> Environment:
+        """An environment with the mapping files, and a ``bronze_view`` for each of the sources."""
+        self.land_mapping_files()
+        map_concurrently(self.spark, self.bronze_view, source_names)
+        env = self.environment()
+        by_source_name = env.control.withColumn("target_table", F.lit(None).cast("string"))
+        return replace(env, control=by_source_name)
 
     def prior_customers(self) -> SilverTable:
         """The shared silver customers table, holding the earlier runs."""

@@ -69,7 +69,8 @@ FEED = f"""feed AS (
         {postal(cleaned("postal"))} AS postal_code,
         {cleaned("raw.policy_id")} AS policy_id,
         {cleaned("raw.product_id")} AS policy_product_id,
-        try_cast(regexp_extract({stripped("start_date")}, '{_LEADING_DAY}', 1) AS DATE) AS start_day,
+        try_cast(regexp_extract({stripped("start_date")}, '{_LEADING_DAY}', 1) AS DATE)
+            AS start_day,
         try_cast(regexp_extract({stripped("transaction_date")}, '{_LEADING_DAY}', 1) AS DATE)
             AS written_day,
         {cleaned("prod_id")} AS product_id,

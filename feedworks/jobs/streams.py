@@ -1,6 +1,7 @@
 """The continuous loads. Each replays its input in batches, with a stop and restart between them."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed three silver entities from one stream, adding only new keys; count each source's rows."""
+    """Feed three silver entities from one stream, adding only new keys, and count their rows."""
     sandbox = Sandbox(spark, data_dir)
     mappings = [stock_mapping(name) for name in ENTITIES]
 
@@ -77,12 +78,13 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         return [silver.append_new_keys(bronze, sandbox.warehouse, mappings, sandbox.checkpoint)]
 
     sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
-    customers, policies, sales = (
-        sandbox.warehouse.silver(name).read().select("source_name", F.lit(name).alias("entity_name"))
+    tables = [
+        sandbox.warehouse.silver(name).read().withColumn("entity_name", F.lit(name))
         for name in ENTITIES
-    )
-    written = customers.union(policies).union(sales)
-    return written.groupBy("source_name", "entity_name").agg(F.count("*").alias("record_count"))
+    ]
+    group = ["source_name", "entity_name"]
+    written = reduce(DataFrame.union, (rows.select(group) for rows in tables))
+    return written.groupBy(group).agg(F.count("*").alias("record_count"))
 
 
 def stream_merge_policy_changes(
@@ -94,8 +96,8 @@ def stream_merge_policy_changes(
 
     def writers(stream: DataFrame) -> list[DataStreamWriter]:
         changes = buckets.assign(conformed_changes(stream).drop("policy_start_date"))
-        keys = ["policy_id"]
-        return [silver.merge_counted_changes(changes, table, keys, CHANGE_ORDER, sandbox.checkpoint)]
+        keys, checkpoint = ["policy_id"], sandbox.checkpoint
+        return [silver.merge_counted_changes(changes, table, keys, CHANGE_ORDER, checkpoint)]
 
     sandbox.replay(sandbox.table("policy_changes"), "committed_at", RESTARTS, writers)
     return table.read().drop("batch_id", buckets.column)

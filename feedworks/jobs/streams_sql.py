@@ -27,7 +27,8 @@ WITH {FEED}, counts AS (
         count(DISTINCT row(product_id, sold_at)) AS sales_transactions
     FROM feed GROUP BY source_name
 )
-SELECT * FROM counts UNPIVOT (record_count FOR entity_name IN (customers, policies, sales_transactions))
+SELECT * FROM counts
+UNPIVOT (record_count FOR entity_name IN (customers, policies, sales_transactions))
 """
 
 POLICY_STATES = f"WITH {POLICIES} SELECT * EXCLUDE (policy_start_date) FROM policies"

@@ -44,7 +44,7 @@ def freshness(deliveries: DataFrame, sources: DataFrame, max_age_hours: int = 24
 
 
 def volume_anomalies(deliveries: DataFrame, days_before: int = 7, factor: int = 3) -> DataFrame:
-    """Each day of each source, quiet ones included, judged against the median of the days before."""
+    """Each day of each source, quiet ones included, against the median of the days before."""
     day = F.col("delivery_day")
     in_order = Window.partitionBy("source_name").orderBy(day)
     counts = deliveries.groupBy(

@@ -51,7 +51,7 @@ def valid_counts(rows: DataFrame, rules: Rules, by: Sequence[Column | str] = ())
     )
 
 
-def judge(counts: DataFrame) -> DataFrame:
+def with_verdict(counts: DataFrame) -> DataFrame:
     """Add ``valid_share`` and ``passed`` to ``valid_counts`` that have a ``threshold``.
 
     A group without a threshold or without rows passes.
@@ -63,7 +63,8 @@ def judge(counts: DataFrame) -> DataFrame:
 
 def require_quality(rows: DataFrame, rules: Rules, threshold: float) -> None:
     """Raise unless at least ``threshold`` of the rows are valid. Reads only the rules' columns."""
-    verdict = judge(valid_counts(rows, rules).withColumn("threshold", F.lit(threshold))).first()
+    counts = valid_counts(rows, rules).withColumn("threshold", F.lit(threshold))
+    verdict = with_verdict(counts).first()
     if not verdict.passed:
         raise QualityGateError(
             f"Only {verdict.valid_rows:,} of {verdict.total_rows:,} rows are valid, "

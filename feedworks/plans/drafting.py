@@ -3,8 +3,9 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.config.mapping import EntityMapping
@@ -23,10 +24,23 @@ _DRAFT_SCHEMA = (
 )
 
 
-def templates(documents: DataFrame, known_columns: Collection[str]) -> dict[str, str]:
-    """Per entity, the mapping document that most files agree on, among those that fit the feeds."""
+class Template(NamedTuple):
+    """An existing mapping, parsed and as written."""
+
+    mapping: EntityMapping
+    content: str
+
+
+class _Match(NamedTuple):
+    vendor_column: str | None
+    known_column: str
+    similarity: float | None
+
+
+def templates(documents: DataFrame, known_columns: Collection[str]) -> list[Template]:
+    """Per entity, the mapping that most files agree on, among those that fit the known feeds."""
     files = documents.where(is_json_file(F.col("file_path"))).select("file_path", "content")
-    uses, texts = Counter(), {}
+    uses, contents = Counter(), {}
     for _, content in sorted(collect_bounded(files, "mapping files")):
         try:
             mapping = EntityMapping.from_json(content)
@@ -34,51 +48,58 @@ def templates(documents: DataFrame, known_columns: Collection[str]) -> dict[str,
             continue
         if mapping.entity_name and mapping.reads_any(known_columns):
             uses[mapping] += 1
-            texts.setdefault(mapping, content)
-    return {mapping.entity_name: texts[mapping] for mapping, _ in reversed(uses.most_common())}
+            contents.setdefault(mapping, content)
+    by_entity = {}
+    for mapping, _ in uses.most_common():
+        by_entity.setdefault(mapping.entity_name, Template(mapping, contents[mapping]))
+    return list(by_entity.values())
 
 
-def draft_mappings(scores: DataFrame, by_entity: dict[str, str], drafts: FileStore) -> DataFrame:
+def draft_mappings(scores: DataFrame, models: list[Template], drafts: FileStore) -> DataFrame:
     """Write a draft per new source and template, and return one row per drafted column.
 
     ``scores`` is a ``column_similarity``, whose size depends only on the number of columns. A
-    template is used if all its key columns are recognized. A target without a match stays in the
-    draft as a declared column, and has a null ``source_column`` here.
+    template is used if all its key columns are recognized. A target without a match keeps its type
+    and default in the draft, and has a null ``source_column`` here.
     """
     by_source = defaultdict(list)
-    for score in collect_bounded(scores.where(F.col("similarity") >= MIN_SIMILARITY), "column pairs"):
-        by_source[score.source_name].append(score)
-
-    report = []
-    for source_name, candidates in sorted(by_source.items()):
-        for entity_name, template in sorted(by_entity.items()):
-            document = json.loads(template)
-            targets = document["column_mappings"]
-            matches = _best_matches(score for score in candidates if score.known_column in targets)
-            unmatched = {target for known, target in targets.items() if known not in matches}
-            if not matches or unmatched & set(EntityMapping.from_json(template).keys):
-                continue
-            document["column_mappings"] = {
-                matches[known].vendor_column: target
-                for known, target in targets.items()
-                if known in matches
-            }
-            path = f"/{catalog_identifier(source_name)}/{catalog_identifier(entity_name)}.json"
-            content = json.dumps(document, indent=2, ensure_ascii=False)
-            drafts.write_text(path, content)
-            for known, target in targets.items():
-                _, vendor_column, _, similarity = matches.get(known, (None,) * 4)
-                report.append(
-                    (source_name, entity_name, target, vendor_column, known, similarity, path, content)
-                )
+    plausible = scores.where(F.col("similarity") >= MIN_SIMILARITY)
+    for source_name, *match in collect_bounded(plausible, "column pairs"):
+        by_source[source_name].append(_Match(*match))
+    report = [
+        line
+        for source_name, candidates in by_source.items()
+        for template in models
+        for line in _write_draft(drafts, source_name, template, candidates)
+    ]
     return local_frame(scores.sparkSession, report, _DRAFT_SCHEMA)
 
 
-def _best_matches(scores: Iterable[Row]) -> dict[str, Row]:
-    """Pair known and vendor columns one to one, the most similar first."""
-    matches, taken = {}, set()
-    for score in sorted(scores, key=lambda s: (-s.similarity, s.known_column, s.vendor_column)):
-        if score.known_column not in matches and score.vendor_column not in taken:
-            matches[score.known_column] = score
-            taken.add(score.vendor_column)
-    return matches
+def _write_draft(
+    drafts: FileStore, source_name: str, template: Template, candidates: list[_Match]
+) -> list[tuple]:
+    entity_name = template.mapping.entity_name
+    sources = {spec.name: spec.source for spec in template.mapping.columns if spec.source}
+    best = _one_to_one(match for match in candidates if match.known_column in sources.values())
+    renames = {best[known].vendor_column: name for name, known in sources.items() if known in best}
+    if not renames or not (sources.keys() & template.mapping.keys) <= set(renames.values()):
+        return []
+
+    document = json.loads(template.content) | {"column_mappings": renames}
+    content = json.dumps(document, indent=2, ensure_ascii=False)
+    path = f"/{catalog_identifier(source_name)}/{catalog_identifier(entity_name)}.json"
+    drafts.write_text(path, content)
+    return [
+        (source_name, entity_name, name, *best.get(known, _Match(None, known, None)), path, content)
+        for name, known in sources.items()
+    ]
+
+
+def _one_to_one(candidates: Iterable[_Match]) -> dict[str, _Match]:
+    """By known column, its match. The most similar pairs go first, and no column is used twice."""
+    best, taken = {}, set()
+    for match in sorted(candidates, key=lambda candidate: (-candidate.similarity, candidate)):
+        if match.known_column not in best and match.vendor_column not in taken:
+            best[match.known_column] = match
+            taken.add(match.vendor_column)
+    return best

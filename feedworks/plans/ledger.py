@@ -45,7 +45,8 @@ def ingest_new_files(warehouse: Warehouse, files: FileStore, arrivals: DataFrame
     new = arrivals.join(ledger.read(), "file_path", "anti").withColumn("run_no", F.lit(run_no))
     if paths := _paths(new):
         fingerprints = file_fingerprints(read_numbered_lines(files, paths))
-        entries = materialize(_judged(new.join(fingerprints, "file_path", "left"), ledger.read()))
+        examined = new.join(fingerprints, "file_path", "left")
+        entries = materialize(_new_entries(examined, ledger.read()))
         _load(warehouse, files, _paths(entries.where("status = 'LOADED'")), run_no)
     ledger.put(entries, {"run_no": run_no})
     return ledger.read()
@@ -56,7 +57,7 @@ def _paths(listing: DataFrame) -> list[str]:
     return sorted(path for (path,) in rows)
 
 
-def _judged(new: DataFrame, ledger: DataFrame) -> DataFrame:
+def _new_entries(new: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries for ``new`` files: the first with its content in a folder is the original."""
     content = ["folder", "fingerprint"]
     folder = folder_of(F.col("file_path"))

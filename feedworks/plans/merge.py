@@ -33,7 +33,9 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine) -> None:
             table.put_partitions(combine(held, batch), gather=len(touched) > MAX_FILES_PER_TASK)
 
 
-def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+def merge_latest(
+    table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> None:
     """Keep the row with the greatest ``version`` per key, in whatever order batches arrive."""
     table.accept(batch.schema)
     merge_into(table, batch, lambda held, new: latest_per_key(held.unionByName(new), keys, version))

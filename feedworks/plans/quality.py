@@ -10,7 +10,7 @@ from feedworks.config.control import configs_by_entity
 from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.lines import classify_lines
-from feedworks.operators.validation import Rules, flag_rows, is_valid, judge, valid_counts
+from feedworks.operators.validation import Rules, flag_rows, is_valid, valid_counts, with_verdict
 from feedworks.warehouse.table import Table, put_split
 
 logger = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def quarantine_invalid_rows(
 
 
 def quarantine_malformed(lines: DataFrame, well_formed: Table, quarantine: Table) -> None:
-    """Split the record lines of CSV files into those that fit their header and those that do not."""
+    """Split the record lines of CSV files into those that fit their header and the rest."""
     classified = classify_lines(lines)
     targets = [
         (quarantine, classified.columns),
@@ -61,7 +61,7 @@ def write_passing_sources(
     The verdicts are stored first, and no row of a failing source is written.
     """
     counts = valid_counts(rows, rules, ["source_name"])
-    verdicts.put(judge(counts.join(limits, "source_name", "left")))
+    verdicts.put(with_verdict(counts.join(limits, "source_name", "left")))
     for failed in verdicts.read().where("NOT passed").toLocalIterator():
         logger.warning(
             "%s is not loaded: %.4f of its rows are valid, and it needs %s",

@@ -4,7 +4,6 @@ Every entry point returns the run summary: ``source_name``, ``config_file``, ``e
 ``status``, ``record_count`` and ``error``.
 """
 
-from collections.abc import Collection
 from itertools import groupby
 from operator import attrgetter
 
@@ -60,13 +59,10 @@ def attempt_source(
 
 
 def standardize_all(
-    env: Environment,
-    options: RunOptions = RunOptions(),
-    run: Run | None = None,
-    sources: Collection[str] | None = None,
+    env: Environment, options: RunOptions = RunOptions(), run: Run | None = None
 ) -> DataFrame:
-    """Append the given ``sources``, or all that have a bronze table, to silver."""
-    return execute(env.warehouse, plan_sources(env, sources), options, run)
+    """Append every active source that has a bronze table to the shared silver tables."""
+    return execute(env.warehouse, plan_sources(env), options, run)
 
 
 def load_source(
@@ -84,16 +80,15 @@ def load_source(
     return ingested, attempt_source(env, source_name, options, bronze=ingested.records())
 
 
-def plan_sources(env: Environment, sources: Collection[str] | None = None) -> list[Step]:
-    """A step per source and mapping file that the path of any of its entities covers."""
+def plan_sources(env: Environment) -> list[Step]:
+    """A step per ingested source and mapping file that the path of any of its entities covers."""
     steps = []
     winners = control.collect_configs(control.configs_by_entity(env.control))
     for source_name, group in groupby(winners, attrgetter("source_name")):
         configs = list(group)
         bronze = env.bronze(configs[0])
-        is_wanted = bronze.table.exists() if sources is None else source_name in sources
         try:
-            if is_wanted:
+            if bronze.table.exists():
                 steps += _plan(env, configs, _mapping_files(env, configs), bronze.read())
         except Exception as error:
             steps.append(Outcome.of_error(error, source_name))

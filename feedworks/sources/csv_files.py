@@ -94,10 +94,10 @@ def group_by_header(
 def read_numbered_lines(files: FileStore, paths: list[str]) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text`` of every line, blank ones included.
 
-    A large file is still read by many tasks: a first pass counts the lines of each block, and the
-    second numbers them from their block's offset.
+    A large file is still read by many tasks, and lines are numbered from their block's offset.
     """
-    lines = _scan_lines(files, paths)
+    # A second scan could cut the files differently if executors had come or gone in between.
+    lines = materialize(_scan_lines(files, paths))
     blocks = lines.groupBy("file_path", "block").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
@@ -111,7 +111,7 @@ def read_numbered_lines(files: FileStore, paths: list[str]) -> DataFrame:
 
 
 def _scan_lines(files: FileStore, paths: list[str]) -> DataFrame:
-    """Lines with a ``position`` that counts up within a block, alike in every task attempt."""
+    """Lines with a ``position`` that counts up within their ``block`` of the file."""
     return files.spark.read.text(files.reader_paths(paths)).select(
         files.path_column().alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -8,7 +8,7 @@ from feedworks.config.mapping import EntityMapping
 from feedworks.functions.numbers import finite_sum
 from feedworks.functions.times import HOUR_MICROS, micros_between, utc_day
 from feedworks.operators.conform import conform
-from feedworks.operators.validation import Rules, flag_rows, is_valid, judge, valid_counts
+from feedworks.operators.validation import Rules, flag_rows, is_valid, valid_counts, with_verdict
 from feedworks.plans.merge import merge_latest
 from feedworks.runtime import cached
 from feedworks.streaming.running import fold_batch, for_each_batch, sum_once, with_batch_id
@@ -76,7 +76,7 @@ def monitor_quality(
         quarantine_table(warehouse).put(with_batch_id(batch, batch_id), {"batch_id": batch_id})
 
     def update_figures(changed_days: DataFrame, _batch_id: int) -> None:
-        figures = judge(changed_days.join(thresholds, "source_name", "left"))
+        figures = with_verdict(changed_days.join(thresholds, "source_name", "left"))
         by_year = figures.withColumn("year", F.year("delivery_day"))
         merge_latest(daily_quality_table(warehouse), by_year, keys, version=["total_rows"])
 

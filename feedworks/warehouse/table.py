@@ -151,7 +151,7 @@ class Table:
         These are what an operator can delete. ``written_before`` must lie before the start of any
         load that is still running, since its files are not published yet.
         """
-        listing = self.spark.read.option("recursiveFileLookup", True).load(self.folder, "binaryFile")
+        listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         in_use = [(urlparse(uri).path,) for uri in self.spark.table(self.name).inputFiles()]
         return (
             listing.where(F.col("modificationTime") < written_before)

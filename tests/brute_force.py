@@ -146,7 +146,8 @@ def clipped(amounts: list[float]) -> tuple[int, int, float, float]:
         mean, reach = statistics.fmean(kept), 3 * statistics.pstdev(kept)
         inside = [value for value in kept if abs(value - mean) <= reach + 1e-12]
         if len(inside) == len(kept):
-            return len(kept), len(amounts) - len(kept), math.exp(mean - reach), math.exp(mean + reach)
+            dropped = len(amounts) - len(kept)
+            return len(kept), dropped, math.exp(mean - reach), math.exp(mean + reach)
         kept = inside
 
 
@@ -155,5 +156,6 @@ def edit_distance(one: str, other: str) -> int:
     for row, char in enumerate(one, 1):
         above, costs = costs, [row]
         for place, other_char in enumerate(other):
-            costs.append(min(above[place] + (char != other_char), above[place + 1] + 1, costs[-1] + 1))
+            replaced = above[place] + (char != other_char)
+            costs.append(min(replaced, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]

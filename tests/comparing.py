@@ -35,7 +35,7 @@ def in_order(tuples) -> list[tuple]:
     """Sorted with nulls first, and by floats last, since those may differ in their last digits."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, "" if isinstance(value, float) else str(value)) for value in row]
+        exact = [(cell is not None, "" if isinstance(cell, float) else str(cell)) for cell in row]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(tuples, key=key)
@@ -49,9 +49,9 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """``result`` has the columns, types and rows that ``sql`` gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
+    """``actual`` has the columns, types and rows that ``sql`` gives."""
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, rows(expected))
 

@@ -13,11 +13,14 @@ from feedworks.jobs.extract import SCHEMAS, VENDOR_COLUMNS, table_path
 from feedworks.runtime import local_frame
 from tests.samples import CUSTOMERS, POLICIES, SALES, control_frame, document
 
-SOURCES = ["velmora_crm"] * 4 + ["tarnwick_life", "ostrela_auto", "Velmora_CRM", "", "o'k ${x}/=%+é"]
+ODD_SOURCES = ["Velmora_CRM", "", "o'k ${x}/=%+é"]
+SOURCES = ["velmora_crm"] * 4 + ["tarnwick_life", "ostrela_auto", *ODD_SOURCES]
+PLAIN_CODES = [f"C{number}" for number in range(4, 30)]
+NEAR_NAMES = ["Ann O'Neil", "ann oneill", "Anne Neil"]
 
 VALUES = {
-    "cust_id": [None, "", "???", " C1 ", "c#1", "C1", "\tC2", "İ3", *(f"C{n}" for n in range(4, 30))],
-    "cust_name": [None, "", "  ", "李", "Ann O'Neil", "ann oneill", "Anne Neil", 'Jo "X", Jr', "a", "b"],
+    "cust_id": [None, "", "???", " C1 ", "c#1", "C1", "\tC2", "İ3", *PLAIN_CODES],
+    "cust_name": [None, "", "  ", "李", *NEAR_NAMES, 'Jo "X", Jr', "a", "b"],
     "phone": [None, "n/a", "000-000-0000", "123", *(f"({n}) 555-0100" for n in range(400))],
     "postal": [None, "00000", " k1a 0b1 ", "K1A0B1", "02139-4307", "#12", "\N{NO-BREAK SPACE}"],
     "policy_id": [None, "", "P1", " p1", "P#1", "P2", "P3", "P4", "P9"],
@@ -107,7 +110,10 @@ def _landing_lines(chance: random.Random) -> list[tuple]:
         "velmora_crm/f.csv": ["Postal,cust_id,,qty,qty", *records(5, drifted)],
         "velmora_crm/old/a.csv": first,
         "tarnwick_life/a.csv": first,
-        "tarnwick_life/b.csv": ['Postal,CUST.ID,"agent,code",postal,file_path', *records(6, drifted)],
+        "tarnwick_life/b.csv": [
+            'Postal,CUST.ID,"agent,code",postal,file_path',
+            *records(6, drifted),
+        ],
         "ostrela_auto/abba.csv": ["cust_id", "a", "b", "b", "a"],
         "ostrela_auto/baab.csv": ["cust_id", "b", "a", "a", "b"],
         "newcomer/a.csv": ['Acct No.,"Tel, Home"', *records(60, ["cust_id", "phone"])],
@@ -200,7 +206,9 @@ _CONTROL_ROWS = [
     _config("tarnwick_life", "customers", transformation_module=" ", target_table=" raw.Life "),
     _config("tarnwick_life", "policies", source_path="/landing/tarnwick_life/b.csv"),
     _config("tarnwick_life", "sales_transactions", load_type=" FULL ", data_quality_threshold=0.99),
-    _config("ostrela_auto", "customers", source_type=" CSV ", transformation_module="Mask_Contacts"),
+    _config(
+        "ostrela_auto", "customers", source_type=" CSV ", transformation_module="Mask_Contacts"
+    ),
     _config("", "customers", source_path="/landing/ostrela_auto/abba.csv"),
     _config("o'k ${x}/=%+é", "customers", source_path="/landing/tarnwick_life"),
     _config("wrong_format", "customers", source_type="parquet", source_path="/landing/velmora_crm"),

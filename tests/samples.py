@@ -41,3 +41,13 @@ SALES = document(
     primary_keys=["product_id", "transaction_date"],
     semantic_types={"sales_amount": "currency", "transaction_date": "date"},
 )
+
+ACME = FeedConfig(
+    "acme",
+    "customers",
+    source_type="csv",
+    source_path="/in",
+    load_type="full",
+    mapping_config_path="/m",
+    schedule_type="daily",
+)

@@ -9,9 +9,8 @@ from pathlib import Path
 import pytest
 
 import feedworks
-from feedworks import FeedConfig
 from feedworks.cli import main
-from tests.samples import CUSTOMERS, control_frame
+from tests.samples import ACME, CUSTOMERS, control_frame
 
 
 @pytest.fixture
@@ -19,10 +18,7 @@ def site(spark, files, tmp_path):
     """The arguments that name a site with one source, whose control records lie in ``control``."""
     files.write_text("/in/a.csv", "cust_id\nC1\nc1\nC2\n")
     files.write_text("/m/customers.json", json.dumps(CUSTOMERS))
-    config = FeedConfig(
-        "acme", "customers", "csv", "/in", None, "full", mapping_config_path="/m", schedule_type="daily"
-    )
-    control_frame(spark, config).write.parquet(str(tmp_path / "control"))
+    control_frame(spark, ACME).write.parquet(str(tmp_path / "control"))
     return ["--root", str(tmp_path / "tables"), "--files-root", files.root, "--env", "cli"]
 
 

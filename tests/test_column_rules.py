@@ -19,7 +19,7 @@ from tests.comparing import records
 
 def applied(spark, function, values) -> list:
     frame = local_frame(spark, [(value,) for value in values], "value string")
-    return [row["result"] for row in records(frame.select(function(F.col("value")).alias("result")))]
+    return [row["result"] for row in records(frame.withColumn("result", function(F.col("value"))))]
 
 
 def in_new_york(value):

@@ -58,7 +58,9 @@ def test_a_row_without_an_entity_can_start_a_run_but_configures_none(spark):
 
 def test_defaults_are_listed_as_written_and_any_spark_type_is_known(spark):
     configs = control_frame(spark, FeedConfig("acme", "fees", mapping_config_path="/m"))
-    fees = document("fees", {"a": "fee"}, data_types={"fee": "DECIMAL(6,2)"}, default_values={"fee": 0})
+    fees = document(
+        "fees", {"a": "fee"}, data_types={"fee": "DECIMAL(6,2)"}, default_values={"fee": 0}
+    )
     content = json.dumps(fees).replace('"fee": 0', '"fee": 1.50')
     documents = local_frame(spark, [("/m/fees.json", content)], "file_path string, content string")
     assert mapping_catalog.column_catalog(configs, documents).first().default_value == "1.50"

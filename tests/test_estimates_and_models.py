@@ -47,7 +47,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
         amount = brute_force.money(row["sales_amt"])
         if amount is not None and math.isfinite(amount):
             groups[row["source_name"], row["delivered_at"].date().replace(day=1)].append(amount)
-    for source_name, month, count, *found in rows(profiles.approx_amount_quantiles(spark, data_dir)):
+    quantiles = profiles.approx_amount_quantiles(spark, data_dir)
+    for source_name, month, count, *found in rows(quantiles):
         amounts = sorted(groups.pop((source_name, month)))
         assert count == len(amounts) and found == sorted(found)
         for share, amount in zip((0.01, 0.5, 0.99), found):
@@ -156,7 +157,8 @@ def test_a_new_vendors_semantic_types_are_recognized(spark, generated_dir):
 
 
 def test_drafts_are_valid_mappings_with_the_right_columns(spark, generated_dir):
-    contents = {row["content"] for row in records(learning.draft_vendor_mapping(spark, generated_dir))}
+    drafted = learning.draft_vendor_mapping(spark, generated_dir)
+    contents = {row["content"] for row in records(drafted)}
     drafts = {
         mapping.entity_name: [spec.source for spec in mapping.columns if spec.source]
         for mapping in map(EntityMapping.from_json, contents)
@@ -167,7 +169,7 @@ def test_drafts_are_valid_mappings_with_the_right_columns(spark, generated_dir):
 
 
 def test_no_entity_is_drafted_without_its_key(spark, odd_dir):
-    drafts = learning.draft_vendor_mapping(spark, odd_dir)
+    drafts = learning.draft_vendor_mapping(spark, odd_dir).where("source_name = 'newcomer'")
     keyed = drafts.where("entity_name IN ('customers', 'sales_transactions')")
     assert_rows(
         keyed.select("source_name", "target_column", "source_column"),

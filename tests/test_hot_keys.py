@@ -66,7 +66,8 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sha
     def mistyped(name):
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(name) + 1)
-            name = name[:place] + chance.choice(["", "a", "é"]) + name[place + chance.randrange(2) :]
+            typed, skipped = chance.choice(["", "a", "é"]), chance.randrange(2)
+            name = name[:place] + typed + name[place + skipped :]
         return name
 
     short = ["".join(letters) for size in range(5) for letters in product("ab", repeat=size)]
@@ -103,7 +104,8 @@ def test_clipping_at_its_edges(spark):
         None: [10.0] * 200 + [11.0] * 200 + [20.0, 1e3, 1e9],
     }
     amounts = [(name, amount) for name in groups for amount in [*groups[name], 0.0, -1.0, None]]
-    limits = clipped_limits(local_frame(spark, amounts, "name string, amount double"), "name", "amount")
+    frame = local_frame(spark, amounts, "name string, amount double")
+    limits = clipped_limits(frame, "name", "amount")
     assert_rows(limits, [(name, *brute_force.clipped(groups[name])) for name in groups])
 
 

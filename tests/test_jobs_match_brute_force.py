@@ -17,7 +17,7 @@ from tests.comparing import assert_rows, records, rows, run_sql
 @pytest.fixture(scope="module")
 def mappings(data_dir):
     """Source, path and document of each configured mapping; the document is None if unusable."""
-    files = {file["file_path"]: file["content"] for file in brute_force.table(data_dir, "mapping_files")}
+    files = dict(rows(run_sql(data_dir, "SELECT file_path, content FROM mapping_files")))
     return [
         (source_name, path, json.loads(files[path]) if verdict == "OK" else None)
         for source_name, path, verdict in sorted(rows(run_sql(data_dir, MAPPING_VERDICTS)))
@@ -64,8 +64,8 @@ def test_the_first_mapping_of_an_entity_decides_its_shared_schema(spark, data_di
     for source_name, path, document in mappings:
         types = document and brute_force.silver_types(document)
         if document and schemas.setdefault(document["entity_name"], types) == types:
-            count = len(brute_force.standardize(brute_force.bronze(data_dir, source_name), document))
-            expected.append((source_name, path, document["entity_name"], "SUCCESS", count))
+            silver = brute_force.standardize(brute_force.bronze(data_dir, source_name), document)
+            expected.append((source_name, path, document["entity_name"], "SUCCESS", len(silver)))
         else:
             expected.append((source_name, path, None, "FAILED", None))
     assert_rows(runs.standardize_all_sources(spark, data_dir), expected)

@@ -22,6 +22,7 @@ from feedworks.jobs import (
     streams,
     streams_sql,
 )
+from feedworks.runtime import run_concurrently
 from tests.comparing import assert_matches_sql, rows
 
 EXPECTED = {
@@ -99,14 +100,23 @@ EXPECTED_BESIDE_THE_RUN = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The selected jobs, run side by side: that is quicker, and shows that they keep apart."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = list({item.callspec.params["job"] for item in selected})
+    finished = run_concurrently(spark, lambda job: job(spark, data_dir).toArrow(), jobs)
+    return dict(zip(jobs, finished))
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+def test_job_matches_its_sql(outcomes, data_dir, job):
+    assert_matches_sql(outcomes[job].result(), data_dir, EXPECTED[job])
 
 
 @pytest.mark.parametrize("job", EXPECTED_BESIDE_THE_RUN)
-def test_entity_matches_its_sql_and_carries_one_run(spark, data_dir, job):
-    silver, run = job(spark, data_dir), ["ingestion_timestamp", "run_id"]
-    assert_matches_sql(silver.drop(*run), data_dir, EXPECTED_BESIDE_THE_RUN[job])
-    (lineage,) = rows(silver.select(run).distinct())
-    assert silver.columns[-2:] == run and None not in lineage
+def test_entity_matches_its_sql_and_carries_one_run(outcomes, data_dir, job):
+    silver, run = outcomes[job].result(), ["ingestion_timestamp", "run_id"]
+    assert_matches_sql(silver.drop_columns(run), data_dir, EXPECTED_BESIDE_THE_RUN[job])
+    (lineage,) = set(rows(silver.select(run)))
+    assert silver.column_names[-2:] == run and None not in lineage

@@ -16,7 +16,7 @@ from feedworks.plans.incremental import load_increment, marks_table
 from feedworks.plans.ledger import ingest_new_files, ledger_table
 from feedworks.sources.csv_files import read_csv, read_numbered_lines
 from tests.comparing import assert_rows, records, rows
-from tests.samples import CUSTOMERS, SALES, control_frame
+from tests.samples import ACME, CUSTOMERS, SALES, control_frame
 from tests.stopping import catalog_fails, stopped_at
 
 # The customers and their numbers are made up for the tests.
@@ -25,10 +25,6 @@ DELIVERY = """n,cust_id,phone,prod_id,sales_amt,transaction_date
 2,c1,555-0199,P2,waived,2024-02-01
 """
 
-ACME = FeedConfig(
-    "acme", "customers", "csv", "/in", load_type="full", mapping_config_path="/m", schedule_type="daily"
-)
-
 
 @pytest.fixture
 def environment(spark, warehouse, files):
@@ -202,4 +198,5 @@ def test_well_formed_lines_are_kept_beside_the_quarantine(warehouse, files):
     good, bad = warehouse.table("bronze", "lines"), warehouse.table("quarantine", "lines")
     quality.quarantine_malformed(read_numbered_lines(files, ["/in.csv"]), good, bad)
     assert_rows(good.read(), [("/in.csv", 2, '"1,2",')])
-    assert_rows(bad.read().select("line_no", "reason"), [(4, "TOO_FEW_FIELDS"), (5, "REPEATED_HEADER")])
+    reasons = bad.read().select("line_no", "reason")
+    assert_rows(reasons, [(4, "TOO_FEW_FIELDS"), (5, "REPEATED_HEADER")])

@@ -48,7 +48,7 @@ def test_column_rules_are_one_generated_stage(spark, generated_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
-        gold.customer_summary,
+        gold.resolve_customer_identities,
         gold.sales_with_policy_state,
         gold.similar_customers,
         profiles.feed_freshness,
@@ -57,7 +57,8 @@ def test_column_rules_are_one_generated_stage(spark, generated_dir, job):
 )
 def test_joins_are_equi_joins_that_need_no_broadcast(spark, settings, generated_dir, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(job(spark, generated_dir)))
+    plan = plan_of(job(spark, generated_dir))
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
 def test_the_mark_reaches_the_parquet_scan(spark, generated_dir):

@@ -56,11 +56,15 @@ def test_files_that_are_split_among_tasks(files, settings):
     paths = list(contents)
 
     numbered = [(path, *line) for path in paths for line in enumerate(contents[path], 1)]
-    assert_rows(read_numbered_lines(files, paths), numbered)
     by_header = {"n": ["/in/a b.csv", "/in/d.csv"], "m": ["/in/c.csv"]}
     assert group_by_header(files, paths) == by_header
     assert group_by_header(files, paths, max_files_to_peek=0) == by_header
 
+    lines = read_numbered_lines(files, paths)
+    assert_rows(lines, numbered)
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    assert_rows(lines.select("*"), numbered)
+
 
 BEYOND_THE_FIRST_BLOCK = pytest.mark.xfail(
     strict=True, reason="Spark's CSV reader looks for a header only in a file's first block"

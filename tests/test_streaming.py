@@ -76,7 +76,8 @@ def test_a_replayed_batch_is_not_counted_again(sales, warehouse, checkpoint, run
     changes = sales.select("product_id", "row_id", F.col("product_id").alias("part"))
     writer = silver.merge_counted_changes(changes, table, ["product_id"], ["row_id"], checkpoint)
     run_with_a_stop([writer], table, after=1)
-    assert_rows(table.read().select("product_id", "row_id", "change_count"), [("a", 5, 3), ("b", 7, 4)])
+    counts = table.read().select("product_id", "row_id", "change_count")
+    assert_rows(counts, [("a", 5, 3), ("b", 7, 4)])
 
 
 def test_a_stop_between_entities_repeats_no_key(bronze, warehouse, checkpoint, run_with_a_stop):

@@ -145,7 +145,8 @@ def test_an_upsert_stamps_only_the_rows_it_changes(spark, warehouse):
 
     def upsert(run_id, *incoming):
         frame = local_frame(spark, incoming, "source_name string, k int, v string")
-        return merge.upsert_run(table, frame, ["k"], Run(run_id)).select("k", "v", "run_id", "action")
+        merged = merge.upsert_run(table, frame, ["k"], Run(run_id))
+        return merged.select("k", "v", "run_id", "action")
 
     upsert("first", ("a", None, "x"), ("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x"))
     assert_rows(
