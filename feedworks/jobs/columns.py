@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedworks.config.mapping import EntityMapping
 from feedworks.functions.numbers import parse_money
 from feedworks.functions.times import parse_instant, zone_of
-from feedworks.jobs.extract import SOURCE_ZONES, read_feed, read_table, stock_mapping
+from feedworks.jobs.extract import SOURCE_ZONES, read_table, stock_mapping
 from feedworks.operators.conform import conform, project
 
 
@@ -55,7 +55,7 @@ def apply_semantic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ISO-like transaction times as UTC instants, with null for every other form."""
-    feed = read_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", parse_instant(F.col("transaction_date")).alias("parsed_at"))
 
 
@@ -64,16 +64,16 @@ def convert_to_utc(
 ) -> DataFrame:
     """Shift each source's wall times from its own zone to UTC, across clock changes."""
     instant = parse_instant(F.col("transaction_date"), zone_of(F.col("source_name"), zones))
-    feed = read_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", "source_name", instant.alias("utc_at"))
 
 
 def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read money that is written with dollar signs and thousands separators."""
-    feed = read_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", parse_money(F.col("sales_amt")).alias("sales_amount"))
 
 
 def _apply(spark: SparkSession, data_dir: str, **sections: dict[str, str]) -> DataFrame:
-    feed = read_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "carrier_feed")
     return conform(feed, EntityMapping.from_document(sections), keep=["row_id"])

@@ -73,6 +73,7 @@ SOURCE_ZONES = {
     "zembrook_pet": "utc",
 }
 
+ARRIVAL_COLUMNS = ["row_id", "source_name", "delivered_at"]
 CODE_COLUMNS = ["cust_id", "policy_id", "prod_id"]
 SALE_KEY = ["source_name", "product_id", "transaction_date"]
 CUSTOMER_DETAILS = ["customer_name", "phone_number", "postal_code"]
@@ -97,7 +98,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carrier feed for a job that works on every value, shared out if its file is not."""
+    """The carrier feed for a job that parses and groups it, shared out if its file is not."""
     feed = read_table(spark, data_dir, "carrier_feed")
     if leaves_cores_idle(FileStore(spark), table_path(data_dir, "carrier_feed")):
         return feed.repartition(spark.sparkContext.defaultParallelism, "row_id")
@@ -120,8 +121,7 @@ def stock_mapping(name: str) -> EntityMapping:
 
 def conformed(feed: DataFrame, mapping_name: str) -> DataFrame:
     """Every carrier feed row under a stock mapping, with its id, source and delivery time."""
-    arrival = ["row_id", "source_name", "delivered_at"]
-    return conform(feed, stock_mapping(mapping_name), keep=arrival)
+    return conform(feed, stock_mapping(mapping_name), keep=ARRIVAL_COLUMNS)
 
 
 def latest_sales(feed: DataFrame, *details: str) -> DataFrame:

@@ -24,6 +24,8 @@ from feedworks.warehouse.bronze import BronzeTable
 from feedworks.warehouse.layout import Warehouse
 from feedworks.warehouse.silver import SilverTable
 
+Writers = Callable[[DataFrame], Sequence[DataStreamWriter]]
+
 # What the bronze views call row_id, so that no mapping takes it for a vendor's column.
 ARRIVAL = "bronze_row_id"
 LAST_DELIVERY_WINS = Treatment(arrival_column=ARRIVAL)
@@ -128,11 +130,7 @@ class Sandbox:
         return silver
 
     def replay(
-        self,
-        rows: DataFrame,
-        time_column: str,
-        restarts: Sequence[datetime],
-        writers: Callable[[DataFrame], Sequence[DataStreamWriter]],
+        self, rows: DataFrame, time_column: str, restarts: Sequence[datetime], writers: Writers
     ) -> None:
         """Let ``rows`` arrive as a stream of files that stops and resumes at ``restarts``."""
         period = sum((F.col(time_column) >= moment).cast("int") for moment in restarts)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.functions.times import utc_month
 from feedworks.jobs.extract import (
+    ARRIVAL_COLUMNS,
     CHANGE_ORDER,
     MAIN_SOURCE,
     POLICY_BUCKETS,
@@ -20,7 +21,7 @@ from feedworks.jobs.extract import (
     read_feed,
     stock_mapping,
 )
-from feedworks.jobs.sandbox import Sandbox
+from feedworks.jobs.sandbox import Sandbox, Writers
 from feedworks.operators.validation import amount_rules
 from feedworks.plans.merge import HashBuckets
 from feedworks.plans.quality import thresholds
@@ -30,6 +31,7 @@ from feedworks.streaming.running import catch_up
 
 RESTARTS = (datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 9, 1, tzinfo=UTC))
 ENTITIES = ("customers", "policies", "sales_transactions")
+SALE_COLUMNS = ["prod_id", "sub_category", "sales_amt", "transaction_date"]
 
 
 def stream_ingest_files(
@@ -65,7 +67,7 @@ def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales = conformed(bronze, "sales_transactions").select(*columns, month)
         return [silver.upsert_latest(sales, table, SALE_KEY, ["row_id"], sandbox.checkpoint)]
 
-    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
+    _replay_feed(sandbox, SALE_COLUMNS, writers)
     return table.read().select(columns)
 
 
@@ -77,7 +79,7 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     def writers(bronze: DataFrame) -> list[DataStreamWriter]:
         return [silver.append_new_keys(bronze, sandbox.warehouse, mappings, sandbox.checkpoint)]
 
-    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
+    _replay_feed(sandbox, VENDOR_COLUMNS, writers)
     tables = [
         sandbox.warehouse.silver(name).read().withColumn("entity_name", F.lit(name))
         for name in ENTITIES
@@ -111,7 +113,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales = conformed(bronze, "sales_transactions")
         return [totals.keep_daily_sales(sales, sandbox.warehouse, sandbox.checkpoint)]
 
-    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
+    _replay_feed(sandbox, SALE_COLUMNS, writers)
     return totals.daily_sales_table(sandbox.warehouse).read().drop("year", "batch_id")
 
 
@@ -126,5 +128,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             bronze, mapping, amount_rules(), limits, sandbox.warehouse, sandbox.checkpoint
         )
 
-    sandbox.replay(read_feed(spark, data_dir), "delivered_at", RESTARTS, writers)
+    _replay_feed(sandbox, VENDOR_COLUMNS, writers)
     return totals.daily_quality_table(sandbox.warehouse).read().drop("valid_share", "year")
+
+
+def _replay_feed(sandbox: Sandbox, vendor_columns: list[str], writers: Writers) -> None:
+    feed = read_feed(sandbox.spark, sandbox.data_dir).select(*ARRIVAL_COLUMNS, *vendor_columns)
+    sandbox.replay(feed, "delivered_at", RESTARTS, writers)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -37,6 +38,11 @@ class FileStore:
             raise ValueError(f"The path {path!r} leads out of {self.root}.")
         return f"{self.root}/{path.removeprefix('/')}" if self.root else path
 
+    def absolute(self, location: str) -> str:
+        """``location`` with its scheme and full path."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def reader_paths(self, paths: Iterable[str]) -> list[str]:
         """Locations for a Spark reader, which would otherwise expand ``*``, ``[`` and the like."""
         return [_without_wildcards(self.location(path)) for path in paths]
@@ -45,8 +51,7 @@ class FileStore:
         """For rows of a file scan: the path, as configuration spells it, of their file."""
         # The scan reports a URI, in which a plus sign is not a space.
         uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        prefix = self._qualified(self.root) if self.root else ""
-        return F.substr(F.url_decode(uri), F.lit(len(prefix) + 1))
+        return F.substr(F.url_decode(uri), F.lit(len(self._root_prefix) + 1))
 
     def list_files(self, path: str) -> list[StoredFile]:
         """The file called ``path``, or the files directly in that folder, in name order.
@@ -56,10 +61,9 @@ class FileStore:
         system, location = self._resolve(self.location(path))
         if not system.exists(location):
             return []
-        prefix = self._qualified(self.root) if self.root else ""
         return sorted(
             StoredFile(
-                status.getPath().toString().removeprefix(prefix),
+                status.getPath().toString().removeprefix(self._root_prefix),
                 status.getLen(),
                 status.getModificationTime(),
             )
@@ -71,7 +75,7 @@ class FileStore:
         """The paths below ``folder`` that match a wildcard ``pattern``, relative to it."""
         location = self.location(folder)
         system, wanted = self._resolve(f"{_without_wildcards(location)}/{pattern}")
-        prefix = self._qualified(location) + "/"
+        prefix = self.absolute(location) + "/"
         matches = system.globStatus(wanted) or []
         return [status.getPath().toString().removeprefix(prefix) for status in matches]
 
@@ -138,6 +142,10 @@ class FileStore:
         if system.exists(new) or not system.rename(old, new):
             raise OSError(f"Cannot move {path} to {new_path}.")
 
+    @cached_property
+    def _root_prefix(self) -> str:
+        return self.absolute(self.root).removesuffix("/") if self.root else ""
+
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self.spark._jvm, class_name)
 
@@ -145,10 +153,6 @@ class FileStore:
         path = self._java("org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _qualified(self, location: str) -> str:
-        system, path = self._resolve(location)
-        return system.makeQualified(path).toString()
-
 
 def _without_wildcards(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from feedworks.functions.names import catalog_identifier, quoted
+from feedworks.sources.files import FileStore
 from feedworks.warehouse.bronze import LOAD_ID, BronzeTable
 from feedworks.warehouse.silver import RUN_PARTITION, SilverTable
 from feedworks.warehouse.table import Table
@@ -33,7 +35,7 @@ class Warehouse:
         return Table(
             self.spark,
             name=".".join(map(quoted, parts)),
-            folder="/".join([self.root, *map(catalog_identifier, parts)]),
+            folder="/".join([self._absolute_root, *map(catalog_identifier, parts)]),
             partition_by=tuple(partition_by),
             file_format=self.file_format,
         )
@@ -54,3 +56,8 @@ class Warehouse:
     def silver(self, entity_name: str) -> SilverTable:
         """The table that all sources of an entity share."""
         return SilverTable(self.table("silver", entity_name, RUN_PARTITION))
+
+    @cached_property
+    def _absolute_root(self) -> str:
+        """A catalog would resolve a relative folder differently from a writer."""
+        return FileStore(self.spark).absolute(self.root)

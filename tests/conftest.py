@@ -52,7 +52,7 @@ def data_dir(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "tables"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+    return Warehouse(spark, str(tmp_path / "my tables"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import json
 import os
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,25 @@ def test_commands_report_as_json_lines(spark, files, site, tmp_path, capsys):
     assert (code, finding["status"], finding["file_path"]) == (1, "BAD_MAPPING", "/m/cut.json")
 
 
+def test_an_hourly_database_source_adds_only_new_rows(spark, site, tmp_path, capsys):
+    url = f"jdbc:derby:{tmp_path}/database;create=true"
+    databases = tmp_path / "databases.json"
+    databases.write_text(json.dumps({"acme": {"url": url, "table": "holders"}}))
+    hourly = replace(
+        ACME, source_type="db", load_type="incremental", watermark_column="id", schedule_type="hour"
+    )
+    control_frame(spark, hourly).write.parquet(str(tmp_path / "hourly"))
+    arguments = [*site, "--env", "hourly", "--databases", str(databases)]
+    main([*arguments, "register", str(tmp_path / "hourly")], spark)
+
+    for start, end in [(0, 3), (3, 5), (5, 5)]:
+        holders = spark.range(start, end).selectExpr("id", "concat('C', id) AS cust_id")
+        holders.write.jdbc(url, "holders", mode="append")
+        assert main([*arguments, "schedule", "hour"], spark) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [json.loads(line)["record_count"] for line in lines] == [1, 3, 2]
+
+
 def test_a_run_is_remembered_by_the_next_process(site, tmp_path):
     def process(*commands) -> list[int]:
         calls = "; ".join(f"main({[*site, *command]})" for command in commands)

@@ -7,7 +7,7 @@ import pytest
 
 import feedworks
 from feedworks import EntityMapping, Environment, FeedConfig, Run, RunOptions
-from feedworks.errors import NoMappingsError, RunFailedError, SourceError
+from feedworks.errors import NoFilesError, NoMappingsError, RunFailedError, SourceError
 from feedworks.operators.hooks import STOCK_HOOKS
 from feedworks.operators.validation import amount_rules, sale_rules
 from feedworks.plans import quality
@@ -55,6 +55,24 @@ def test_ingesting_twice_appends_twice(environment):
     assert outcomes(feedworks.standardize_all(env)) == BOTH_LOADED
 
 
+def test_only_a_source_with_declared_columns_may_deliver_nothing(environment):
+    env = environment(source_path="/absent")
+    with pytest.raises(NoFilesError):
+        feedworks.ingest_source(env, "acme")
+    assert not env.warehouse.bronze("acme").table.exists()
+    assert feedworks.ingest_source(replace(env, csv_columns=["cust_id"]), "acme").record_count == 0
+
+
+def test_one_row_for_a_whole_source_and_a_mapping_without_all_sections(spark, environment, files):
+    brief = {name: section for name, section in SALES.items() if name != "default_values"}
+    files.write_text("/brief.json", json.dumps(brief))
+    row = FeedConfig("acme", None, "csv", "/in", mapping_config_path="/brief.json")
+    env = replace(environment(), control=control_frame(spark, row))
+    assert outcomes(feedworks.load_source(env, "acme")[1]) == [(None, "FAILED", None)]
+    lenient = replace(env, require_sections=False)
+    assert outcomes(feedworks.load_source(lenient, "acme")[1]) == [BOTH_LOADED[1]]
+
+
 def test_a_failing_source_writes_nothing_and_stops_no_other(spark, environment, files):
     # Deliberately not a Parquet file.
     files.write_text("/broken/part.parquet", "garbage")

@@ -4,6 +4,8 @@ import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from feedworks import DatabaseTable, FeedConfig, FileStore
@@ -11,7 +13,7 @@ from feedworks.errors import BlankPathError, NoFilesError, UnsupportedSourceType
 from feedworks.plans.incremental import above_mark
 from feedworks.runtime import local_frame
 from feedworks.sources.csv_files import group_by_header, read_csv, read_numbered_lines
-from feedworks.sources.readers import read_source
+from feedworks.sources.readers import LARGE_ROW_GROUP, leaves_cores_idle, read_source
 from tests.comparing import assert_rows, plan_of
 
 
@@ -85,6 +87,15 @@ def test_parquet_files_may_differ_in_their_columns(spark, files):
     assert_rows(records.select("a", "b"), [(1, None), (None, 1)])
 
 
+def test_only_a_file_of_few_large_row_groups_leaves_cores_idle(spark, tmp_path):
+    numbers = pa.table({"n": range(LARGE_ROW_GROUP)})
+    pq.write_table(numbers, tmp_path / "whole")
+    pq.write_table(numbers, tmp_path / "split", row_group_size=1000)
+    store = FileStore(spark, str(tmp_path))
+    assert leaves_cores_idle(store, "/whole") == (spark.sparkContext.defaultParallelism > 1)
+    assert not leaves_cores_idle(store, "/split") and not leaves_cores_idle(store, "/")
+
+
 def test_a_store_neither_leaves_its_root_nor_replaces_a_file(files):
     files.write_text("/a", "first")
     files.write_text("/b", "second")

@@ -1,5 +1,6 @@
 """Writing, replacing and merging tables, also when a job stops midway."""
 
+import os
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -29,6 +30,14 @@ def test_a_table_can_be_rebuilt_from_its_own_rows(warehouse, values, file_format
     assert all(path.endswith(file_format) for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("folder", ["relative", "100% é#"])
+def test_a_root_may_be_relative_or_oddly_named(warehouse, values, tmp_path, folder):
+    odd = replace(warehouse, root=os.path.relpath(tmp_path / folder) + "/")
+    odd.table("gold", "whole").put(values(1))
+    odd.bronze("acme").append(values(2))
+    assert_rows(odd.table("gold", "whole").read().union(odd.bronze("acme").read()), [(1,), (2,)])
+
+
 def test_a_write_that_fails_leaves_no_row(spark, warehouse):
     silver = warehouse.silver("things")
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('bad row')) AS v")
