@@ -10,10 +10,11 @@ import pytest
 
 from feedworks import DatabaseTable, FeedConfig, FileStore
 from feedworks.errors import BlankPathError, NoFilesError, UnsupportedSourceTypeError
-from feedworks.plans.incremental import above_mark
+from feedworks.plans.incremental import above_mark, load_increment
 from feedworks.runtime import local_frame
 from feedworks.sources.csv_files import group_by_header, read_csv, read_numbered_lines
 from feedworks.sources.readers import LARGE_ROW_GROUP, leaves_cores_idle, read_source
+from feedworks.warehouse.bronze import BronzeTable
 from tests.comparing import assert_rows, plan_of
 
 
@@ -108,6 +109,28 @@ def test_a_store_neither_leaves_its_root_nor_replaces_a_file(files):
     assert Path(files.location("/a")).read_text() == "first"
 
 
+def test_rows_that_arrive_during_a_load_wait_for_the_next(spark, warehouse, tmp_path, monkeypatch):
+    url = f"jdbc:derby:{tmp_path}/database;create=true"
+    config, append = FeedConfig("acme", watermark_column="id"), BronzeTable.append
+
+    def insert(stamp):
+        spark.range(stamp, stamp + 1).write.jdbc(url, "changes", mode="append")
+
+    def append_while_the_source_changes(*arguments):
+        # Connections share no snapshot: one may already see row 3 while another has missed row 2.
+        insert(3)
+        count = append(*arguments)
+        insert(2)
+        return count
+
+    insert(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(BronzeTable, "append", append_while_the_source_changes)
+        load_increment(warehouse, config, DatabaseTable(url, "changes").read(spark))
+    load_increment(warehouse, config, DatabaseTable(url, "changes").read(spark))
+    assert_rows(warehouse.bronze("acme").read(), [(1,), (2,), (3,)])
+
+
 @pytest.mark.parametrize("connections", [1, 4])
 def test_the_mark_reaches_the_database_over_any_number_of_connections(spark, tmp_path, connections):
     url = f"jdbc:derby:{tmp_path}/database;create=true"
