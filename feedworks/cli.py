@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.config import control, mapping_catalog
 from feedworks.environment import Environment
+from feedworks.errors import ConfigNotFoundError, SourceError, message_of, status_of
 from feedworks.operators.hooks import STOCK_HOOKS
 from feedworks.operators.lineage import Run
 from feedworks.operators.validation import amount_rules
@@ -31,7 +32,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     # Tables, marks and the progress of runs must outlive the process, so they need a metastore.
     spark = spark or session_builder().enableHiveSupport().getOrCreate()
     prefix = "" if args.catalog else f"{args.env}_"
-    report = args.command(Warehouse(spark, args.root, prefix, args.catalog), args)
+    try:
+        report = args.command(Warehouse(spark, args.root, prefix, args.catalog), args)
+    except (ConfigNotFoundError, SourceError) as error:
+        report = [{"status": status_of(error), "error": message_of(error)}]
     for line in report:
         print(json.dumps(line, ensure_ascii=False))
     return int(any(line.get("status", "SUCCESS") != "SUCCESS" for line in report))
@@ -72,10 +76,8 @@ def _standardize(warehouse: Warehouse, args: argparse.Namespace) -> Report:
     """Append the bronze table of one source, or of every one, to silver."""
     env, run = _environment(warehouse, args), Run(args.run_id) if args.run_id else Run()
     if args.source is None:
-        summary = standardize.standardize_all(env, _options(args), run)
-    else:
-        summary = standardize.standardize_source(env, args.source, _options(args), run)
-    return [{"run_id": run.run_id} | line for line in _lines(summary)]
+        return _lines(standardize.standardize_all(env, _options(args), run))
+    return _lines(standardize.standardize_source(env, args.source, _options(args), run))
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> Report:

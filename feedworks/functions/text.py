@@ -9,7 +9,7 @@ ASCII_WHITE_SPACE = string.whitespace
 
 # The characters that survive cleaning: a-z, 0-9, _ @ . - and ASCII white space. They are listed
 # one by one because the JVM tests a list with a single lookup, but ranges one after another.
-_KEPT_CHARACTERS = string.ascii_lowercase + string.digits + r"_@.\- \t\n\x0B\f\r"
+_KEPT_CHARACTERS = r"abcdefghijklmnopqrstuvwxyz0123456789_@.\- \t\n\x0B\f\r"
 
 # The words that vendors use for yes and for no.
 YES_WORDS = ("true", "t", "yes", "y", "1")

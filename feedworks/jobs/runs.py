@@ -53,14 +53,14 @@ def standardize_source(
     """Fan a source's bronze table out to all its entities under one run id; return the summary."""
     env = Sandbox(spark, data_dir).after_ingestion([source_name.strip()])
     summary = standardize.attempt_source(env, source_name, IN_ARRIVAL_ORDER)
-    return _by_file(summary).drop("source_name")
+    return _by_file(summary).drop("source_name", "run_id")
 
 
 def standardize_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize every source into shared silver tables, refusing schemas that do not fit them."""
     sandbox = Sandbox(spark, data_dir)
     env = sandbox.after_ingestion(sandbox.delivering_sources())
-    return _by_file(standardize.standardize_all(env, IN_ARRIVAL_ORDER)).drop("error")
+    return _by_file(standardize.standardize_all(env, IN_ARRIVAL_ORDER)).drop("error", "run_id")
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, stop_after: int = 1) -> DataFrame:
@@ -138,7 +138,7 @@ def standardize_with_gates(spark: SparkSession, data_dir: str) -> DataFrame:
         calendar_columns={"sales_transactions": "transaction_date"},
         hooks=STOCK_HOOKS,
     )
-    return standardize.standardize_all(env, options)
+    return standardize.standardize_all(env, options).drop("run_id")
 
 
 def _by_file(summary: DataFrame) -> DataFrame:

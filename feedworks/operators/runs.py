@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.operators.dedup import latest_per_key
+from feedworks.operators.dedup import latest_per_key, sort_prefix
 from feedworks.operators.lineage import Run
 from feedworks.runtime import materialize
 
@@ -27,7 +27,7 @@ def run_changes(silver: DataFrame, keys: Sequence[str], compared: Sequence[str])
 
     A key comes at most once per run, so its window holds no more rows than its source has runs.
     """
-    run = ["source_name", "run_id"]
+    run, key = ["source_name", "run_id"], ["source_name", *keys]
     run_order = Window.partitionBy("source_name").orderBy("run_at", "run_id")
     runs = materialize(
         silver.groupBy(run)
@@ -35,7 +35,7 @@ def run_changes(silver: DataFrame, keys: Sequence[str], compared: Sequence[str])
         .withColumn("previous_run_id", F.lag("run_id").over(run_order))
         .withColumn("previous_rows", F.lag("rows", default=0).over(run_order))
     )
-    key_order = Window.partitionBy(*keys, "source_name").orderBy("run_at", "run_id")
+    key_order = Window.partitionBy(sort_prefix(key), *key).orderBy("run_at", "run_id")
     state = F.struct(*compared)
     rows = silver.join(runs, run).select(
         *runs.columns,
@@ -65,13 +65,14 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], run: Run
     key = [*keys, "source_name"]
     values = [name for name in incoming.columns if name not in key]
     # Structs compare null fields as equal, and tell an absent row from one with null values.
+    identity = [sort_prefix(key).alias("prefix"), F.struct(*key).alias("key")]
     held = target.select(
-        F.struct(*key).alias("key"),
+        *identity,
         F.struct(*values).alias("old"),
         F.struct("ingestion_timestamp", "run_id").alias("lineage"),
     )
-    fresh = incoming.select(F.struct(*key).alias("key"), F.struct(*values).alias("new"))
-    paired = held.join(fresh, "key", "full")
+    fresh = incoming.select(*identity, F.struct(*values).alias("new"))
+    paired = held.join(fresh, ["prefix", "key"], "full")
     action = (
         F.when(F.isnull("new"), "kept")
         .when(F.isnull("old"), "inserted")

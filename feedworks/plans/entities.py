@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import EntityMapping
@@ -129,7 +130,7 @@ def execute(
     errors = [outcome.error for outcome in outcomes if outcome.error]
     if errors and options.raise_on_error:
         raise RunFailedError(f"Run {run.run_id}: {' '.join(errors)}")
-    return summary
+    return summary.withColumn("run_id", F.lit(run.run_id))
 
 
 def write_entities(

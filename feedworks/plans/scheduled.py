@@ -31,7 +31,8 @@ def run_schedule(
     A delivery is landed in bronze once, however many entities read it. A full load replaces its
     earlier landing there and the source's rows in silver. An incremental load adds the rows above
     its mark, and each entity then takes every increment that it lacks, so one that failed catches
-    up. Either way, repeating the run adds nothing.
+    up. Either way, repeating the run adds nothing. In silver, an increment's ``run_id`` is the name
+    of its bronze load, such as ``acme-7``.
     """
     scheduled = control.with_settings(
         control.configs_by_entity(env.control), schedule_type=schedule_type
@@ -84,7 +85,6 @@ def _plan_entity(env: Environment, config: FeedConfig, load_ids: list[str]) -> l
         return [_not_run(config, error)]
     if not config.is_incremental:
         return [load(bronze.read(load_id), replaces_source=True) for load_id in load_ids]
-    # An increment's silver run is named after its bronze load, which shows the ones still missing.
     held = env.warehouse.silver(config.entity_name).run_ids(config.source_name)
     return [load(bronze.read(name), run_id=name) for name in load_ids if name not in held]
 

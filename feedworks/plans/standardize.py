@@ -1,7 +1,7 @@
 """Bronze to silver, driven by the control table and the mapping files.
 
 Every entry point returns the run summary: ``source_name``, ``config_file``, ``entity_name``,
-``status``, ``record_count`` and ``error``.
+``status``, ``record_count``, ``error`` and ``run_id``.
 """
 
 from itertools import groupby

@@ -5,6 +5,7 @@ key, and lets a batch be reduced before its shuffle, which Spark's streaming ded
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import latest_per_key, new_keys_only
+from feedworks.operators.joins import narrowed_to
 from feedworks.operators.lineage import Run, add_lineage
 from feedworks.plans.merge import merge_latest
 from feedworks.runtime import map_concurrently
@@ -27,7 +29,7 @@ def upsert_latest(
     """Keep one row per key, that with the greatest ``version``, with the lineage of its batch."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # The lineage settles which of two copies is kept, so that its columns stay together.
+        # Copies of a row differ only in their lineage, which therefore settles their tie.
         order = [*version, "ingestion_timestamp", "run_id"]
         merge_latest(table, add_lineage(batch, Run()), keys, order)
 
@@ -65,17 +67,17 @@ def append_new_keys(
     if keyless := [mapping.entity_name for mapping in mappings if not mapping.keys]:
         raise ValueError(f"These entities have no key by which to tell new rows: {keyless}.")
 
-    def append(batch: DataFrame, mapping: EntityMapping, run: Run) -> None:
+    def append(batch: DataFrame, batch_rows: int, run: Run, mapping: EntityMapping) -> None:
         silver = warehouse.silver(mapping.entity_name)
         rows = conform(batch, mapping, keep=[F.col("source_name").alias("_source")])
         rows = rows.withColumn("source_name", F.col("_source")).drop("_source")
         silver.accept(rows)
-        unseen = new_keys_only(rows, silver.read(), ["source_name", *mapping.keys])
+        keys = ["source_name", *mapping.keys]
+        unseen = new_keys_only(rows, narrowed_to(silver.read(), rows, batch_rows, keys), keys)
         silver.table.put_partitions(add_lineage(unseen, run))
 
     def fan_out(batch: DataFrame, _batch_id: int) -> None:
-        run = Run()
-        map_concurrently(warehouse.spark, lambda mapping: append(batch, mapping, run), mappings)
+        map_concurrently(warehouse.spark, partial(append, batch, batch.count(), Run()), mappings)
 
     # Columns are not pruned within a batch, so the stream itself reads only the mapped ones.
     needed = {"source_name", *(spec.source for mapping in mappings for spec in mapping.columns)}

@@ -8,6 +8,7 @@ from feedworks.config.mapping import EntityMapping
 from feedworks.functions.numbers import finite_sum
 from feedworks.functions.times import HOUR_MICROS, micros_between, utc_day
 from feedworks.operators.conform import conform
+from feedworks.operators.joins import narrowed_to
 from feedworks.operators.validation import Rules, flag_rows, is_valid, valid_counts, with_verdict
 from feedworks.plans.merge import merge_latest
 from feedworks.runtime import cached
@@ -110,7 +111,8 @@ def _first_arrivals(batch: DataFrame, batch_id: int, counted: Table) -> DataFram
     """
     with cached(with_batch_id(batch, batch_id)) as rows:
         counted.accept(rows.schema)
-        in_range = F.col("row_id").between(*rows.agg(F.min("row_id"), F.max("row_id")).first())
-        seen = counted.read().where((F.col("batch_id") < batch_id) & in_range)
+        lowest, highest, size = rows.selectExpr("min(row_id)", "max(row_id)", "count(*)").first()
+        earlier = (F.col("batch_id") < batch_id) & F.col("row_id").between(lowest, highest)
+        seen = narrowed_to(counted.read().where(earlier), rows, size, ["row_id"])
         counted.put(rows.distinct().join(seen, "row_id", "anti"), {"batch_id": batch_id})
     return counted.read().where(F.col("batch_id") == batch_id)

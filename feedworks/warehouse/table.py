@@ -1,8 +1,8 @@
 """A catalog table that is changed by writing first and publishing afterwards.
 
 Every write goes to a new folder. Only when it is complete does one catalog statement point the
-table, or a partition, at it. So readers never see half a write, a stopped job leaves the table as
-it was, a table can be rebuilt from its own rows, and no file is ever overwritten or deleted.
+table, or a partition, at it. So readers never see half a write, a stopped job leaves each
+partition old or new, a table can be rebuilt from its own rows, and no file is ever deleted.
 """
 
 import threading
@@ -189,7 +189,7 @@ class Table:
 def put_split(rows: DataFrame, route: Column, targets: Sequence[tuple[Table, list[str]]]) -> None:
     """Fill several unpartitioned tables, each with its own columns, in one pass over ``rows``.
 
-    ``route`` gives each row the position of its table among ``targets``.
+    ``route`` must give each row the position of its table among ``targets``.
     """
     for table, names in targets:
         table.accept(rows.select(*map(quoted, names)).schema)

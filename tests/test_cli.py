@@ -39,6 +39,8 @@ def test_commands_report_as_json_lines(spark, files, site, tmp_path, capsys):
     assert run("rollback", "customers", "acme", "first") == (0, [{"rows_removed": 2}])
     assert counts("schedule", "daily") == (0, [2])
 
+    complaint = "Source 'nobody' has no active control row."
+    assert run("load", "nobody") == (1, [{"status": "FAILED", "error": complaint}])
     files.write_text("/m/cut.json", "{")
     assert counts("load", "acme") == (1, [3, None, 2])
     code, (finding,) = run("check")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators.components import linked_groups
-from feedworks.operators.joins import lookup
+from feedworks.operators.joins import MAX_BROADCAST_KEYS, lookup, narrowed_to
 from feedworks.operators.outliers import clipped_limits
 from feedworks.operators.similarity import similar_pairs
 from feedworks.operators.timeline import Timeline, as_of_join, versions
@@ -121,3 +121,10 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, settings):
     joined = lookup(frame, frame.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_only_a_batch_of_a_checked_size_narrows_its_history(spark):
+    history = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    batch = local_frame(spark, [(None,), (5,), (5,), (-1,)], "key long")
+    assert_rows(narrowed_to(history, batch, 4, ["key"]), [(None,), (5,)])
+    assert narrowed_to(history, batch, MAX_BROADCAST_KEYS + 1, ["key"]) is history

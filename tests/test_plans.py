@@ -61,6 +61,13 @@ def test_joins_are_equi_joins_that_need_no_broadcast(spark, settings, generated_
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
+def test_reading_one_run_lists_only_its_partition(spark, warehouse):
+    silver = warehouse.silver("things")
+    for run_id in ("first", "second", "third"):
+        silver.append(spark.range(1), "acme", Run(run_id))
+    assert "InMemoryFileIndex(1 paths)" in plan_of(silver.read_run("acme", "second"))
+
+
 def test_the_mark_reaches_the_parquet_scan(spark, generated_dir):
     changes = read_table(spark, generated_dir, "policy_changes")
     assert "GreaterThan(updated_at" in plan_of(above_mark(changes, "updated_at", "2024-06-30"))

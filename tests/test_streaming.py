@@ -45,13 +45,20 @@ def checkpoint(tmp_path):
 
 
 @pytest.fixture
-def run_with_a_stop(spark, tmp_path):
-    """A function that streams both batches, stopping within the second and resuming twice."""
+def deliver(spark, tmp_path):
+    """A function that lets rows arrive in bronze."""
 
-    def deliver(batch):
+    def write(batch):
         frame = local_frame(spark, [row + DELIVERED for row in batch], SCHEMA)
         frame.write.parquet(str(tmp_path / "bronze"), mode="append")
 
+    return write
+
+
+@pytest.fixture
+def run_with_a_stop(deliver):
+    """A function that streams both batches, stopping within the second and resuming twice."""
+
     def run(writers, table, after=0):
         deliver(FIRST)
         catch_up(*writers)
@@ -97,6 +104,19 @@ def test_daily_totals_count_each_row_id_once(sales, warehouse, checkpoint, run_w
     )
 
 
+def test_a_small_batch_after_a_long_history(bronze, sales, warehouse, checkpoint, deliver):
+    customers = EntityMapping.from_document(CUSTOMERS)
+    writers = [
+        silver.append_new_keys(bronze, warehouse, [customers], f"{checkpoint}/keys"),
+        totals.keep_daily_sales(sales, warehouse, f"{checkpoint}/totals"),
+    ]
+    for row_ids in (range(100), [0, 100]):
+        deliver([(row_id, f"C{row_id}", "A", "1", "2024-01-01") for row_id in row_ids])
+        catch_up(*writers)
+    assert warehouse.silver("customers").read().count() == 101
+    assert_rows(totals.daily_sales_table(warehouse).read().select("row_count"), [(101,)])
+
+
 @pytest.mark.parametrize("stopping", [totals.daily_quality_table, totals.quarantine_table])
 def test_the_monitor_loses_and_repeats_no_row(
     spark, bronze, warehouse, checkpoint, run_with_a_stop, stopping
