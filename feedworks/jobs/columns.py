@@ -11,12 +11,19 @@ from feedworks.operators.conform import conform, project
 
 
 def project_mapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape the broker's typed feed: select, rename and add columns, and fill defaults."""
+    """Give the broker's bookings a mapping's shape while leaving their values alone.
+
+    Columns are renamed all at once, so two can swap names. Absent ones are added, and defaults take
+    the place of null and NaN.
+    """
     return project(read_table(spark, data_dir, "broker_feed"), stock_mapping("broker_bookings"))
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert raw text to declared types, with null for a value that does not fit."""
+    """Read quantities, plain amounts and start days, so that one bad value stops no load.
+
+    One row per feed row, with null wherever the text is not of the declared type.
+    """
     return _apply(
         spark,
         data_dir,
@@ -26,7 +33,11 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the columns that a mapping declares as text, and leave the undeclared one alone."""
+    """Make spellings of one code or name equal, in the columns declared as text.
+
+    One row per feed row. ``sub_category`` has no declared type and shows that such a column is
+    kept.
+    """
     return _apply(
         spark,
         data_dir,
@@ -36,7 +47,10 @@ def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_semantic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize columns by their semantic types. Unknown types and absent columns are skipped."""
+    """Bring phones, postal codes, yes/no words, money and times into one form each.
+
+    One row per feed row. A semantic type without a rule, or for an absent column, has no effect.
+    """
     semantic_types = {
         "phone": "phone",
         "postal": "POSTAL",
@@ -54,7 +68,11 @@ def apply_semantic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ISO-like transaction times as UTC instants, with null for every other form."""
+    """Turn each row's transaction time into the instant ``parsed_at``.
+
+    Text without an offset is UTC. Slashed dates are ambiguous, so like impossible ones they are
+    null.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", parse_instant(F.col("transaction_date")).alias("parsed_at"))
 
@@ -62,14 +80,20 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_to_utc(
     spark: SparkSession, data_dir: str, zones: dict[str, str] = SOURCE_ZONES
 ) -> DataFrame:
-    """Shift each source's wall times from its own zone to UTC, across clock changes."""
+    """Put the transaction times of vendors in different ``zones`` on one clock.
+
+    One row per feed row, with the instant ``utc_at``. Text that has an offset is not shifted again.
+    """
     instant = parse_instant(F.col("transaction_date"), zone_of(F.col("source_name"), zones))
     feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", "source_name", instant.alias("utc_at"))
 
 
 def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read money that is written with dollar signs and thousands separators."""
+    """Turn each row's money text into the number ``sales_amount``.
+
+    Dollar signs and commas are dropped. Other currencies, brackets and words give null.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     return feed.select("row_id", parse_money(F.col("sales_amt")).alias("sales_amount"))
 

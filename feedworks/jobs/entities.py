@@ -21,24 +21,38 @@ logger = logging.getLogger(__name__)
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one cleaned row per customer, the last delivered, to silver."""
+    """Build the main source's silver customers, and return that table.
+
+    Codes that clean alike are one customer, whose details are those of the last delivery.
+    """
     return _load_entity(Sandbox(spark, data_dir), "customers")
 
 
 def standardize_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed, cleaned row per policy, the last delivered, to silver."""
+    """Build the main source's silver policies, and return that table.
+
+    Each policy is as last delivered. An unreadable start date is null and does not cost the row.
+    """
     return _load_entity(Sandbox(spark, data_dir), "policies")
 
 
 def standardize_sales_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one row per product and transaction time to silver, with parsed money and defaults."""
+    """Build the main source's silver sales, and return that table.
+
+    A sale is a product at an instant, however either is spelt, and is as last delivered. Currency
+    and quantity, which the feed does not state, take the mapping's defaults.
+    """
     return _load_entity(Sandbox(spark, data_dir), "sales_transactions")
 
 
 def standardize_product_days(
     spark: SparkSession, data_dir: str, derive_year_month: bool = True
 ) -> DataFrame:
-    """Write the last valid sale per product and day to silver, with its year and month."""
+    """Build a silver table of each product's last valid sale of each day, and return it.
+
+    A missing amount counts as 0. Unreadable and negative ones are rejected before duplicates are
+    removed, so they never hide a good row.
+    """
     treatment = replace(
         LAST_DELIVERY_WINS,
         rules=amount_rules(),
@@ -48,14 +62,21 @@ def standardize_product_days(
 
 
 def deduplicate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one whole row per source and customer code. The key's ``region`` is not delivered."""
+    """Reduce the feed to one whole row per source and customer code as written.
+
+    The configured key also names ``region``, which the feed lacks and which is therefore ignored.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     rows = feed.select("source_name", "cust_id", "row_id", "cust_name", "policy_id", "sales_amt")
     return deduplicate(rows, ["source_name", "cust_id", "region"])
 
 
 def conform_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the text feeds and the broker's typed feed into one silver sales table."""
+    """Let analysts query the text feeds and the broker's typed feed as one sales table.
+
+    Each layout has its own mapping. Returns one row per source, product and time, as last
+    delivered.
+    """
     sandbox = Sandbox(spark, data_dir)
     mapping = stock_mapping("broker_sales")
     booked = conform(
@@ -75,9 +96,10 @@ def conform_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_transform(spark: SparkSession, data_dir: str, hooks: Hooks = STOCK_HOOKS) -> DataFrame:
-    """Load each source's customers through the hook that its control row names.
+    """Give single sources their own treatment, such as masked phone numbers, by configuration.
 
-    A source whose hook is not among ``hooks`` has no rows, and fails in the run summary.
+    Returns the silver customers after the hook that each source's control row names. A source whose
+    hook is not among ``hooks`` has no rows, and fails in the run summary.
     """
     sandbox = Sandbox(spark, data_dir)
     feed, mapping = sandbox.table("carrier_feed"), stock_mapping("customers")

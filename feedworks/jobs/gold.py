@@ -24,7 +24,11 @@ _USABLE_PHONE = r"^(?!(\d)\1*+$)\d{7}"
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write sale counts and totals per source and month, each resent sale at its last amount."""
+    """Build the gold table of sales per source and UTC month, and return it.
+
+    A resent sale counts once, at its last amount. ``priced_count`` and ``total_amount`` cover the
+    finite amounts, and sales without a time form a row with a null month.
+    """
     sandbox = Sandbox(spark, data_dir)
     sales = add_year_month(latest_sales(read_feed(spark, data_dir)), "transaction_date")
     amount = F.col("sales_amount")
@@ -39,7 +43,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each customer's number of policies and sales, money and last sale.
+    """Build the gold table of each source's customers with their policies, sales and money.
 
     The three entities are stacked and aggregated, not joined, so a group account stays spread out.
     """
@@ -64,7 +68,10 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's name and contact details over time, as versions with validity periods."""
+    """Tell what a customer's name and contact details were at any time.
+
+    One row per source, customer and version, valid from one delivery until the next that differs.
+    """
     customer = ["source_name", "customer_id"]
     rows = _customer_rows(spark, data_dir)
     states = latest_per_key(rows, ["delivered_at", *customer], ["row_id"])
@@ -72,7 +79,10 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One best record per customer over all sources, each field from its last filled delivery."""
+    """Combine what all sources know of a customer into one record.
+
+    Each field is the last that was delivered filled, so a later blank erases nothing.
+    """
     return best_record(
         _customer_rows(spark, data_dir),
         "customer_id",
@@ -84,7 +94,11 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_with_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each delivered sale to the state that its policy had when it was sold."""
+    """Expose sales that were booked on a policy which did not exist at the time.
+
+    One row per delivered sale, with the policy's last change before it. ``policy_state`` is LIVE,
+    DELETED or UNKNOWN.
+    """
     sales = conformed(read_feed(spark, data_dir), "customer_sales")
     changes = conformed_changes(read_table(spark, data_dir, "policy_changes"))
     matched = as_of_join(
@@ -102,14 +116,22 @@ def sales_with_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double registrations: customer ids with one postal code and nearly the same name."""
+    """Find people who seem to be registered twice under different ids.
+
+    One row per pair of customers with the same real postal code and names at most two ``edits``
+    apart.
+    """
     customers = latest_per_key(_customer_rows(spark, data_dir), ["customer_id"], ["row_id"])
     is_real = F.col("customer_name").rlike("[a-z]") & F.col("postal_code").rlike("[1-9]")
     return similar_pairs(customers.where(is_real), "customer_id", "customer_name", "postal_code")
 
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that shared phone numbers link, directly or through others."""
+    """Join customer ids into identities through the phone numbers that they have shared.
+
+    One row per customer, with the least id of its identity and how many customers that has. Links
+    count through any number of other customers.
+    """
     number = F.col("phone_number")
     pairs = _customer_rows(spark, data_dir).select(
         "customer_id", F.when(number.rlike(_USABLE_PHONE), number).alias("number")

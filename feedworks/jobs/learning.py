@@ -38,9 +38,10 @@ SEMANTIC_LABELS = {
 def learn_semantic_types(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Learn semantic types from the formats of earlier values, and label each later value.
+    """Train a model that tells a value's semantic type from its format, and try it on later rows.
 
-    The model is saved as the table ``models.semantic_types``, for use on other feeds.
+    One row per value delivered from ``training_ends`` on, with its true and predicted type. The
+    model is saved as the table ``models.semantic_types``, for use on other feeds.
     """
     sandbox = Sandbox(spark, data_dir)
     earlier, later = _split(read_feed(spark, data_dir), list(SEMANTIC_LABELS), training_ends)
@@ -50,7 +51,10 @@ def learn_semantic_types(
 
 
 def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a semantic type for each column of the unmapped vendors, by a vote of its values."""
+    """Suggest the ``semantic_types`` section for vendors that nobody has mapped yet.
+
+    One row per vendor and column: the type that most of its values have, and their ``agreement``.
+    """
     sandbox = Sandbox(spark, data_dir)
     model = _semantic_type_model(sandbox, read_feed(spark, data_dir))
     values = _new_vendor_cells(sandbox.table("landing_lines"))
@@ -62,10 +66,10 @@ def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_missing_category(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Learn categories from earlier sales, and predict one for each later sale.
+    """Predict the category of later sales from earlier ones, to fill gaps and question slips.
 
     The product sold decides. For one that is new, the policy's product does, and failing that the
-    commonest category. The accuracy on the later sales is logged.
+    commonest category. One row per later sale; the accuracy on them is logged.
     """
     sandbox = Sandbox(spark, data_dir)
     products = ["prod_id", "product_id"]

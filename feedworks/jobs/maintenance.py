@@ -34,7 +34,10 @@ MIDYEAR = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def append_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a run, stamped with lineage, to a silver table that other runs and sources fill."""
+    """Add one source's new run to the shared customers table, and return the whole table.
+
+    Earlier rows stay as they are, so a known customer gains a row that its lineage tells apart.
+    """
     sandbox = Sandbox(spark, data_dir)
     silver = sandbox.prior_customers()
     run = Run("Run#2025-01", NEW_YEAR)
@@ -43,7 +46,10 @@ def append_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_load(spark: SparkSession, data_dir: str, source_name: str = MAIN_SOURCE) -> DataFrame:
-    """Replace one source's rows in a shared silver table by a fresh run, and no other source's."""
+    """Make a fresh run the only customers of its source, and return the whole shared table.
+
+    Customers that the source no longer sends disappear, and other sources lose nothing.
+    """
     sandbox = Sandbox(spark, data_dir)
     silver = sandbox.prior_customers()
     run = Run("full-2025-01", NEW_YEAR)
@@ -57,7 +63,10 @@ def rollback_run(
     source_name: str = DRIFTING_SOURCE,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Undo one run of a source, by default its latest, and return the rest of the table."""
+    """Withdraw a bad run, by default the source's latest, and return the remaining customers.
+
+    The number of rows withdrawn is logged.
+    """
     silver = Sandbox(spark, data_dir).prior_customers()
     if run_id is None:
         run_id = silver.latest_run_id(source_name)
@@ -68,7 +77,10 @@ def rollback_run(
 
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current row per source and customer out of a table that every run appended to."""
+    """Boil the runs of the customers table down to each customer's current row.
+
+    Returns one row per source and customer, with its ``copies`` and when it was ``first_seen``.
+    """
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.warehouse.table("silver", "current_customers")
     table.put(compact(sandbox.table("prior_customers"), ["customer_id"]))
@@ -76,13 +88,21 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every past run: the customers it added, changed and lost against the run before."""
+    """Show how much each past run really changed, which makes a cut-off delivery stand out.
+
+    One row per source and run, with the customers added, removed, changed and unchanged since
+    ``previous_run_id``.
+    """
     customers = read_table(spark, data_dir, "prior_customers")
     return run_changes(customers, ["customer_id"], CUSTOMER_DETAILS)
 
 
 def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge freshly standardized customers into the current ones, and tell what became of each."""
+    """Bring a table of current customers up to date with the feed, deleting nobody.
+
+    One row per source and customer. ``action`` is inserted, updated, unchanged, or kept if the feed
+    does not have the customer.
+    """
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.warehouse.table("silver", "current_customers", partition_by=["source_name"])
     current = compact(sandbox.table("prior_customers"), ["customer_id"])
@@ -101,9 +121,10 @@ def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_policy_changes(
     spark: SparkSession, data_dir: str, buckets: merge.HashBuckets = POLICY_BUCKETS
 ) -> DataFrame:
-    """Merge the policy changes into silver a quarter at a time, and return the live policies.
+    """Apply the database's changes to silver a quarter at a time, and return the live policies.
 
-    A deleted policy stays in the table, flagged, so that a late older change cannot revive it.
+    The change with the latest ``updated_at`` decides, whenever it arrives. A deleted policy stays
+    in the table, flagged, so that a late older change cannot revive it.
     """
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
@@ -116,9 +137,10 @@ def merge_policy_changes(
 def backfill_month(
     spark: SparkSession, data_dir: str, year: int = 2024, month: int = 6
 ) -> DataFrame:
-    """Store the sales known at midyear by month, then rebuild one month from all deliveries.
+    """Take late and corrected sales into one month, without rewriting any other.
 
-    Returns the table's sale count and total per source and month.
+    The table starts with the sales known at midyear. Returns its count and total per source and
+    month after the rebuild.
     """
     sandbox = Sandbox(spark, data_dir)
     feed, months = read_feed(spark, data_dir), ["record_year", "record_month"]

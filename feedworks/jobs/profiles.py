@@ -13,7 +13,11 @@ from feedworks.operators.validation import amount_rules, is_valid
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each daily CSV source: when it last delivered, the days it missed, and if it is late."""
+    """Tell which of the daily CSV sources have gone quiet.
+
+    One row per source, with its last delivery and missed days. ``status`` is FRESH, NO_DATA, or
+    LATE after 24 hours.
+    """
     configs = active_configs(read_table(spark, data_dir, "control_table"))
     daily = with_settings(configs, source_type="csv", schedule_type="daily")
     feed = read_table(spark, data_dir, "carrier_feed")
@@ -21,25 +25,40 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a source delivered far more or far fewer records than usual."""
+    """Spot replayed and cut-off deliveries by their size.
+
+    One row per source and day. ``verdict`` is HIGH or LOW beyond three times or a third of the
+    median of the week before, else NORMAL, and null in a source's first week.
+    """
     return monitoring.volume_anomalies(read_table(spark, data_dir, "carrier_feed"))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, exact distinct values and lengths of every raw column of every source."""
+    """Show what each source really puts in each raw column, before a mapping relies on it.
+
+    One row per source and column, with its nulls, blanks, exact distinct values and extreme
+    lengths.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     return profiling.column_profile(feed, "source_name", VENDOR_COLUMNS)
 
 
 def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which each source writes phones, postal codes, dates and money."""
+    """Show which formats the rules for phones, postal codes, dates and money are up against.
+
+    One row per source, column and ``pattern``, such as ``$999.99``, with its share and an example.
+    """
     feed = read_feed(spark, data_dir)
     columns = ["phone", "postal", "start_date", "sales_amt", "transaction_date"]
     return profiling.format_profile(feed, "source_name", columns)
 
 
 def candidate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows deduplication would keep under each combination of candidate key columns."""
+    """Compare possible primary keys by how much deduplication on each would merge.
+
+    One row per source and set of ``key_columns``, with its distinct keys, its largest group and its
+    rows with a null in the key.
+    """
     candidates = {name: clean_text(F.col(name)) for name in CODE_COLUMNS}
     candidates["transaction_date"] = parse_instant(F.col("transaction_date"))
     feed = read_feed(spark, data_dir)
@@ -48,13 +67,19 @@ def candidate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every raw column's distinct values, per source and over all sources."""
+    """Count distinct values to within a few percent, without shuffling the values.
+
+    One row per source and raw column, and one per column with a null source for all together.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     return profiling.approx_cardinality(feed, "source_name", VENDOR_COLUMNS)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of amounts per source and delivery month, to notice a change of units."""
+    """Make it visible when a vendor's amounts jump, as after a change to cents.
+
+    One row per source and delivery month, with the estimated 1st, 50th and 99th percentiles.
+    """
     amounts = read_table(spark, data_dir, "carrier_feed").select(
         "source_name",
         utc_month(F.col("delivered_at")).alias("delivery_month"),
@@ -70,14 +95,20 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The cleaned codes that hold a large share of bronze, such as group accounts."""
+    """Name the group accounts and placeholders that would be merged into a single row.
+
+    One row per column and cleaned code that fills at least ``share`` of the feed, with its rows.
+    """
     feed = read_table(spark, data_dir, "carrier_feed")
     codes = feed.select([clean_text(F.col(name)).alias(name) for name in CODE_COLUMNS])
     return profiling.frequent_values(codes, CODE_COLUMNS, share)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of each source's valid and rejected rows, to check by eye."""
+    """Pick ``size`` valid and ``size`` rejected rows per source for a check by eye.
+
+    Each shows the amount as written and as parsed. The same ``seed`` picks the same rows.
+    """
     rows = (
         read_feed(spark, data_dir)
         .select("row_id", "source_name", "sales_amt")

@@ -24,7 +24,10 @@ IN_ARRIVAL_ORDER = RunOptions(arrival_column=ARRIVAL)
 
 
 def standardize_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each usable mapping file of a source, and describe every silver column it wrote."""
+    """Run whatever mapping files the main source has, and show what each produced.
+
+    One row per usable file and silver column, with the rows, nulls and distinct values written.
+    """
     sandbox = Sandbox(spark, data_dir)
     env = sandbox.after_ingestion(sandbox.delivering_sources() & {MAIN_SOURCE})
     loads = [step for step in standardize.plan_sources(env) if isinstance(step, EntityLoad)]
@@ -50,21 +53,32 @@ def standardize_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_source(
     spark: SparkSession, data_dir: str, source_name: str = MAIN_SOURCE
 ) -> DataFrame:
-    """Fan a source's bronze table out to all its entities under one run id; return the summary."""
+    """Fill all of a source's silver entities in one run, which a broken mapping does not end.
+
+    One row per mapping file: SUCCESS with its entity and ``record_count``, or FAILED with an
+    ``error``. A source without mapping files has no rows here; it fails in the run summary table.
+    """
     env = Sandbox(spark, data_dir).after_ingestion([source_name.strip()])
     summary = standardize.attempt_source(env, source_name, IN_ARRIVAL_ORDER)
     return _by_file(summary).drop("source_name", "run_id")
 
 
 def standardize_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize every source into shared silver tables, refusing schemas that do not fit them."""
+    """Fill the silver tables that all delivering sources share, in one run.
+
+    One row per source and mapping file. A file fails if it is faulty, or if its columns or types
+    differ from those of the first file that reached its table.
+    """
     sandbox = Sandbox(spark, data_dir)
     env = sandbox.after_ingestion(sandbox.delivering_sources())
     return _by_file(standardize.standardize_all(env, IN_ARRIVAL_ORDER)).drop("error", "run_id")
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, stop_after: int = 1) -> DataFrame:
-    """Stop a run after its first entity, start it again, and count what silver then holds."""
+    """Interrupt a run after ``stop_after`` entities, and finish it under the same run id.
+
+    One row per entity, with the rows and distinct run ids that its table then holds.
+    """
     env = Sandbox(spark, data_dir).after_ingestion([MAIN_SOURCE])
     run = Run()
     for options in (replace(IN_ARRIVAL_ORDER, max_entities=stop_after), IN_ARRIVAL_ORDER):
@@ -79,7 +93,10 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, stop_after: int = 1)
 def load_source_end_to_end(
     spark: SparkSession, data_dir: str, source_name: str = MAIN_SOURCE, env_name: str = "dev"
 ) -> DataFrame:
-    """Take a vendor's CSV files through bronze to every silver entity, and count each table."""
+    """Load a CSV vendor from nothing but its name: files to bronze, and bronze to silver.
+
+    One row per table written, with its ``layer`` and the number of rows that it holds.
+    """
     sandbox = Sandbox(spark, data_dir, env_name)
     env = sandbox.environment()
     config = entity_config(env.control, source_name, "sales_transactions")
@@ -90,9 +107,9 @@ def load_source_end_to_end(
 
 
 def load_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the broker's Parquet files through bronze to its silver entities, and count each table.
+    """Load the broker like any other vendor, though its mappings meet numbers and times.
 
-    Its mappings meet numbers and times instead of text, and the latest booking of a key survives.
+    One row per table written, with its ``layer`` and the number of rows that it holds.
     """
     sandbox = Sandbox(spark, data_dir)
     sandbox.land_broker_files(landing_folder(BROKER_SOURCE))
@@ -105,7 +122,11 @@ def load_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_loads(
     spark: SparkSession, data_dir: str, schedule_type: str = "daily", times: int = 2
 ) -> DataFrame:
-    """Run a schedule's full CSV loads repeatedly, and count each source's rows in silver after."""
+    """Run a schedule's full CSV loads ``times`` over, as a scheduler's retry would.
+
+    One row per source and entity: SUCCESS with the source's rows in silver afterwards, or else
+    NO_FILES, NO_MAPPING or FAILED.
+    """
     sandbox = Sandbox(spark, data_dir)
     sandbox.land_csv_files()
     sandbox.land_mapping_files()

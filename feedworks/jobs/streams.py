@@ -37,7 +37,10 @@ SALE_COLUMNS = ["prod_id", "sub_category", "sales_amt", "transaction_date"]
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, source_name: str = MAIN_SOURCE, batches: int = 3
 ) -> DataFrame:
-    """Watch a source's landing folder, and append each arriving CSV file to bronze exactly once."""
+    """Land a source's CSV files in bronze as they appear, each once however often the job restarts.
+
+    Returns the bronze table: every record with its file.
+    """
     sandbox = Sandbox(spark, data_dir)
     folder = landing_folder(source_name)
     sandbox.land_csv_files(folder, FileStore(spark, sandbox.files.location("/held")))
@@ -54,9 +57,10 @@ def stream_ingest_files(
 
 
 def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver at one row per sale as bronze rows arrive; corrections replace earlier amounts.
+    """Keep a silver table of sales correct while rows and corrections flow in, and return it.
 
-    Silver is stored by month of sale, so a batch rewrites only the months that it has sales in.
+    The highest ``row_id`` of a sale wins, whenever it arrives. The table is stored by month of
+    sale, so a batch rewrites only the months that it has sales in.
     """
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.warehouse.table("silver", "current_sales", partition_by=["sale_month"])
@@ -72,7 +76,10 @@ def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed three silver entities from one stream, adding only new keys, and count their rows."""
+    """Add customers, policies and sales to silver the first time that a stream shows them.
+
+    One row per source and entity, with the rows in its table at the end.
+    """
     sandbox = Sandbox(spark, data_dir)
     mappings = [stock_mapping(name) for name in ENTITIES]
 
@@ -92,7 +99,10 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_policy_changes(
     spark: SparkSession, data_dir: str, buckets: HashBuckets = POLICY_BUCKETS
 ) -> DataFrame:
-    """Keep every policy's state, deleted or not, current from changes that arrive out of order."""
+    """Follow the database's changes, in whatever order they come, and return the policies.
+
+    One row per policy, deleted or not, from its latest change, with its ``change_count``.
+    """
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
 
@@ -106,7 +116,10 @@ def stream_merge_policy_changes(
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep totals per source and transaction day, ignoring retried appends and taking late rows."""
+    """Keep a gold table of sales per source and transaction day up to date, and return it.
+
+    A retried append counts once. A late row counts on its own day, and among its ``late_rows``.
+    """
     sandbox = Sandbox(spark, data_dir)
 
     def writers(bronze: DataFrame) -> list[DataStreamWriter]:
@@ -118,7 +131,10 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine invalid rows as they arrive, and flag each delivery day below its threshold."""
+    """Notice within a batch that a source's quality has dropped, and quarantine the bad rows.
+
+    One row per source and delivery day, with its counts and whether it ``passed`` its threshold.
+    """
     sandbox = Sandbox(spark, data_dir)
     mapping = stock_mapping("sales_transactions")
     limits = thresholds(sandbox.table("control_table"), mapping.entity_name)

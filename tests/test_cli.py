@@ -11,6 +11,7 @@ import pytest
 
 import feedworks
 from feedworks.cli import main
+from feedworks.jobs.__main__ import main as job_main
 from tests.samples import ACME, CUSTOMERS, control_frame
 
 
@@ -66,6 +67,15 @@ def test_an_hourly_database_source_adds_only_new_rows(spark, site, tmp_path, cap
     assert [json.loads(line)["record_count"] for line in lines] == [1, 3, 2]
 
 
+def test_jobs_can_be_listed_explained_and_run(spark, generated_dir, tmp_path, capsys):
+    job_main([])
+    assert "monthly_sales: Build the gold table" in capsys.readouterr().out
+    job_main(["monthly_sales"])
+    assert "A resent sale counts once" in capsys.readouterr().out
+    job_main(["parse_currency", generated_dir, "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).columns == ["row_id", "sales_amount"]
+
+
 def test_a_run_is_remembered_by_the_next_process(site, tmp_path):
     def process(*commands) -> list[int]:
         calls = "; ".join(f"main({[*site, *command]})" for command in commands)

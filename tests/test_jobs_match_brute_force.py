@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedworks.jobs import quality, runs
-from feedworks.jobs.configuration_sql import CONFIGS_BY_ENTITY, MAPPING_VERDICTS
+from feedworks.jobs.configuration_sql import CONFIGS_BY_ENTITY, MAPPING_VERDICTS, STARTING_CONFIGS
 from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE
 from feedworks.jobs.quality_sql import SOURCE_VERDICTS
 from tests import brute_force
@@ -29,6 +29,14 @@ def main_mappings(mappings):
     return {path: document for source, path, document in mappings if source == MAIN_SOURCE}
 
 
+@pytest.fixture(scope="module")
+def run_mappings(data_dir, main_mappings):
+    """Those of the main source's mappings that the path of its starting row covers."""
+    starts = {row["source_name"]: row for row in records(run_sql(data_dir, STARTING_CONFIGS))}
+    folder = starts[MAIN_SOURCE]["mapping_config_path"]
+    return {path: main_mappings[path] for path in main_mappings if brute_force.covers(folder, path)}
+
+
 def rows_per_entity(bronze: list[dict], documents: dict) -> Counter:
     counts = Counter()
     for document in filter(None, documents.values()):
@@ -46,13 +54,13 @@ def test_each_written_column_is_described(spark, data_dir, main_mappings):
     assert_rows(runs.standardize_entity(spark, data_dir), expected)
 
 
-def test_a_source_run_reports_every_mapping_file(spark, data_dir, main_mappings):
+def test_a_source_run_reports_every_mapping_file(spark, data_dir, run_mappings):
     bronze = brute_force.bronze(data_dir, MAIN_SOURCE)
     expected = [
         (path, document["entity_name"], "SUCCESS", len(brute_force.standardize(bronze, document)))
         if document
         else (path, None, "FAILED", None)
-        for path, document in main_mappings.items()
+        for path, document in run_mappings.items()
     ]
     summary = runs.standardize_source(spark, data_dir)
     assert_rows(summary.drop("error"), expected)
@@ -71,15 +79,15 @@ def test_the_first_mapping_of_an_entity_decides_its_shared_schema(spark, data_di
     assert_rows(runs.standardize_all_sources(spark, data_dir), expected)
 
 
-def test_a_resumed_run_writes_each_entity_once(spark, data_dir, main_mappings):
-    counts = rows_per_entity(brute_force.bronze(data_dir, MAIN_SOURCE), main_mappings)
+def test_a_resumed_run_writes_each_entity_once(spark, data_dir, run_mappings):
+    counts = rows_per_entity(brute_force.bronze(data_dir, MAIN_SOURCE), run_mappings)
     expected = [(entity_name, count, 1) for entity_name, count in counts.items()]
     assert_rows(runs.resume_stopped_run(spark, data_dir), expected)
 
 
-def test_files_reach_every_entity(spark, data_dir, main_mappings):
+def test_files_reach_every_entity(spark, data_dir, run_mappings):
     bronze = brute_force.csv_records(data_dir, f"/landing/{MAIN_SOURCE}")
-    expected = [("silver", *count) for count in rows_per_entity(bronze, main_mappings).items()]
+    expected = [("silver", *count) for count in rows_per_entity(bronze, run_mappings).items()]
     expected.append(("bronze", MAIN_SOURCE, len(bronze)))
     assert_rows(runs.load_source_end_to_end(spark, data_dir), expected)
 
