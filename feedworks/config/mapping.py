@@ -103,7 +103,7 @@ class EntityMapping:
 
 def list_mapping_files(files: FileStore, path: str | None) -> list[StoredFile]:
     """The ``.json`` files, in any letter case, that a mapping path covers."""
-    listed = files.list_files(path) if path else []
+    listed = files.list_files(path, with_hidden=True) if path else []
     return [file for file in listed if file.path.lower().endswith(".json")]
 
 

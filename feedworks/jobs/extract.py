@@ -13,7 +13,6 @@ from feedworks.config.control import CONTROL_SCHEMA
 from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import latest_per_key
-from feedworks.plans.merge import HashBuckets
 from feedworks.sources.files import FileStore
 from feedworks.sources.readers import leaves_cores_idle
 
@@ -79,7 +78,6 @@ SALE_KEY = ["source_name", "product_id", "transaction_date"]
 CUSTOMER_DETAILS = ["customer_name", "phone_number", "postal_code"]
 # A policy's deciding change is the greatest in these columns.
 CHANGE_ORDER = ["updated_at", "change_id"]
-POLICY_BUCKETS = HashBuckets("policy_id", 8)
 
 QUARTER_STARTS = [datetime(2024, month, 1, tzinfo=UTC) for month in (4, 7, 10)]
 

@@ -12,7 +12,6 @@ from feedworks.jobs.extract import (
     CUSTOMER_DETAILS,
     DRIFTING_SOURCE,
     MAIN_SOURCE,
-    POLICY_BUCKETS,
     QUARTER_STARTS,
     conformed_changes,
     latest_sales,
@@ -118,18 +117,18 @@ def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("source_name", "customer_id", *CUSTOMER_DETAILS, "action")
 
 
-def merge_policy_changes(
-    spark: SparkSession, data_dir: str, buckets: merge.HashBuckets = POLICY_BUCKETS
-) -> DataFrame:
+def merge_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the database's changes to silver a quarter at a time, and return the live policies.
 
     The change with the latest ``updated_at`` decides, whenever it arrives. A deleted policy stays
     in the table, flagged, so that a late older change cannot revive it.
     """
     sandbox = Sandbox(spark, data_dir)
+    changes = sandbox.table("policy_changes")
+    buckets = merge.HashBuckets.for_rows("policy_id", changes.count())
     table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
     for in_quarter in periods("committed_at", QUARTER_STARTS):
-        batch = conformed_changes(sandbox.table("policy_changes").where(in_quarter))
+        batch = conformed_changes(changes.where(in_quarter))
         merge.merge_latest(table, buckets.assign(batch), ["policy_id"], CHANGE_ORDER)
     return table.read().where("NOT is_deleted").drop("is_deleted", buckets.column)
 

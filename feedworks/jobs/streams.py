@@ -12,7 +12,6 @@ from feedworks.jobs.extract import (
     ARRIVAL_COLUMNS,
     CHANGE_ORDER,
     MAIN_SOURCE,
-    POLICY_BUCKETS,
     SALE_KEY,
     VENDOR_COLUMNS,
     conformed,
@@ -96,14 +95,14 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy(group).agg(F.count("*").alias("record_count"))
 
 
-def stream_merge_policy_changes(
-    spark: SparkSession, data_dir: str, buckets: HashBuckets = POLICY_BUCKETS
-) -> DataFrame:
+def stream_merge_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the database's changes, in whatever order they come, and return the policies.
 
     One row per policy, deleted or not, from its latest change, with its ``change_count``.
     """
     sandbox = Sandbox(spark, data_dir)
+    history = sandbox.table("policy_changes")
+    buckets = HashBuckets.for_rows("policy_id", history.count())
     table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
 
     def writers(stream: DataFrame) -> list[DataStreamWriter]:
@@ -111,7 +110,7 @@ def stream_merge_policy_changes(
         keys, checkpoint = ["policy_id"], sandbox.checkpoint
         return [silver.merge_counted_changes(changes, table, keys, CHANGE_ORDER, checkpoint)]
 
-    sandbox.replay(sandbox.table("policy_changes"), "committed_at", RESTARTS, writers)
+    sandbox.replay(history, "committed_at", RESTARTS, writers)
     return table.read().drop("batch_id", buckets.column)
 
 

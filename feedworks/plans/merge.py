@@ -14,6 +14,11 @@ from feedworks.warehouse.table import MAX_PARTITIONS, Table
 
 MAX_FILES_PER_TASK = 16
 
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS = 4
+# Publishing a merge takes a catalog statement for each bucket that it touched.
+MAX_BUCKETS = 4096
+
 # Makes a partition's new rows from its current rows and the batch.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,6 +56,11 @@ class HashBuckets:
     key: str
     count: int
 
+    @classmethod
+    def for_rows(cls, key: str, expected_rows: int) -> "HashBuckets":
+        """Enough buckets for a small batch to leave most of such a table alone."""
+        return cls(key, min(max(expected_rows // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
+
     @property
     def column(self) -> str:
         return f"bucket_of_{self.count}"

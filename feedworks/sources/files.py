@@ -1,5 +1,6 @@
 """Files on any storage that Spark can read, addressed by the paths that configuration uses."""
 
+import posixpath
 import re
 from collections.abc import Iterable
 from contextlib import closing
@@ -24,6 +25,11 @@ class StoredFile(NamedTuple):
     size: int
     modified_millis: int
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers skip it, as a marker or an unfinished upload."""
+        return posixpath.basename(self.path).startswith(("_", "."))
+
 
 @dataclass(frozen=True)
 class FileStore:
@@ -53,23 +59,21 @@ class FileStore:
         uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
         return F.substr(F.url_decode(uri), F.lit(len(self._root_prefix) + 1))
 
-    def list_files(self, path: str) -> list[StoredFile]:
-        """The file called ``path``, or the files directly in that folder, in name order.
-
-        Names that start with ``_`` or ``.`` are markers or unfinished uploads, and are left out.
-        """
+    def list_files(self, path: str, *, with_hidden: bool = False) -> list[StoredFile]:
+        """The file called ``path``, or the files directly in that folder, in name order."""
         system, location = self._resolve(self.location(path))
         if not system.exists(location):
             return []
-        return sorted(
+        files = (
             StoredFile(
                 status.getPath().toString().removeprefix(self._root_prefix),
                 status.getLen(),
                 status.getModificationTime(),
             )
             for status in system.listStatus(location)
-            if status.isFile() and not status.getPath().getName().startswith(("_", "."))
+            if status.isFile()
         )
+        return sorted(file for file in files if with_hidden or not file.is_hidden)
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a wildcard ``pattern``, relative to it."""
@@ -86,13 +90,14 @@ class FileStore:
         return listing.select("file_path", F.timestamp_millis("modified").alias("landed_at"))
 
     def read_documents(self, files: list[StoredFile]) -> DataFrame:
-        """``file_path`` and whole ``content`` of each file, empty files included."""
-        empty = [(file.path, "") for file in files if file.size == 0]
-        documents = local_frame(self.spark, empty, "file_path string, content string")
-        filled = self.reader_paths(file.path for file in files if file.size > 0)
-        if not filled:
+        """``file_path`` and whole ``content`` of each small file, also those that a scan skips."""
+        skipped = {file.path for file in files if file.size == 0 or file.is_hidden}
+        contents = [(path, self.read_text(path)) for path in skipped]
+        documents = local_frame(self.spark, contents, "file_path string, content string")
+        locations = self.reader_paths(file.path for file in files if file.path not in skipped)
+        if not locations:
             return documents
-        scan = self.spark.read.text(filled, wholetext=True)
+        scan = self.spark.read.text(locations, wholetext=True)
         return documents.union(scan.select(self.path_column(), "value"))
 
     def read_text(self, path: str) -> str:

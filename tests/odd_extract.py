@@ -269,6 +269,7 @@ _MAPPING_FILES = {
     "/mappings/velmora_crm/list.json": "[{}]",
     "/mappings/velmora_crm/cut.json": '{"entity_name": ',
     "/mappings/velmora_crm/empty.json": "",
+    "/mappings/velmora_crm/_codes.json": json.dumps(document("codes", {"cust_id": "code"})),
     "/mappings/velmora_crm/old/customers.json": json.dumps(CUSTOMERS),
     "/mappings/velmora_crm/customers.json.bak": json.dumps(CUSTOMERS),
 }

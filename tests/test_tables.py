@@ -180,3 +180,8 @@ def test_a_backfill_replaces_one_month_even_by_nothing(spark, warehouse):
         assert_rows(table.read(), [("old", 2024, 5), ("new", 2024, 6)])
     merge.rebuild_month(table, fresh.limit(0), 2024, 6)
     assert_rows(table.read(), [("old", 2024, 5)])
+
+
+def test_the_bucket_count_follows_the_size_within_bounds():
+    counts = [merge.HashBuckets.for_rows("id", rows).count for rows in (0, 10**9, 10**13)]
+    assert counts == [merge.MIN_BUCKETS, 200, merge.MAX_BUCKETS]
