@@ -12,7 +12,7 @@ from feedworks.jobs.sandbox import LAST_DELIVERY_WINS, Sandbox
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import deduplicate
 from feedworks.operators.hooks import STOCK_HOOKS, Hooks
-from feedworks.operators.lineage import LINEAGE_COLUMNS, Run, add_lineage
+from feedworks.operators.lineage import LINEAGE_COLUMNS, Run
 from feedworks.operators.standardize import Treatment, standardize
 from feedworks.operators.validation import amount_rules
 from feedworks.plans.entities import EntityLoad, RunOptions, execute
@@ -91,7 +91,7 @@ def conform_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         booked.unionByName(delivered), [*mapping.keys, "source_name"], prefer=[F.desc("row_id")]
     ).drop("row_id")
     silver = sandbox.warehouse.silver(mapping.entity_name)
-    silver.table.put_partitions(add_lineage(sales, Run()))
+    silver.append_sources(sales, Run())
     return silver.read().select(sales.columns)
 
 

@@ -15,7 +15,7 @@ Rules = Mapping[str, Column]
 
 def amount_rules(amount: str = "sales_amount") -> Rules:
     """The stock rule for money: it is not null, not NaN and at least 0."""
-    return {"amount": F.col(amount).between(0, float("inf"))}
+    return {"amount": F.nanvl(amount, F.lit(-1)) >= 0}
 
 
 def sale_rules() -> Rules:

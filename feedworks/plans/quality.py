@@ -1,7 +1,12 @@
-"""Setting bad rows aside, and keeping bad feeds out."""
+"""Setting bad rows aside, and keeping bad feeds out.
+
+Accepted and quarantined rows go to tables that are partitioned by ``run_id``, so each run adds to
+them and a repeated run replaces only its own rows.
+"""
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,42 +14,58 @@ from pyspark.sql import functions as F
 from feedworks.config.control import configs_by_entity
 from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
+from feedworks.operators.lineage import Run
 from feedworks.operators.lines import classify_lines
 from feedworks.operators.validation import Rules, flag_rows, is_valid, valid_counts, with_verdict
+from feedworks.runtime import collect_bounded, materialize
+from feedworks.warehouse.layout import Warehouse
+from feedworks.warehouse.silver import SilverTable
 from feedworks.warehouse.table import Table, put_split
 
 logger = logging.getLogger(__name__)
 
 
+class CheckedTables(NamedTuple):
+    """Where a check puts the rows that pass, and where it puts the others."""
+
+    accepted: Table
+    quarantine: Table
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, layer: str, name: str) -> "CheckedTables":
+        """The table ``name`` of a layer, and the one of that name in the quarantine layer."""
+        return cls(*(warehouse.table(place, name, ["run_id"]) for place in (layer, "quarantine")))
+
+
 def quarantine_invalid_rows(
     bronze: DataFrame,
     mapping: EntityMapping,
     rules: Rules,
     ids: Sequence[str],
-    valid: Table,
-    quarantine: Table,
+    tables: CheckedTables,
+    run: Run,
 ) -> None:
     """Split a feed in one pass.
 
-    ``valid`` gets the ``ids`` and standardized columns of the rows that pass. ``quarantine`` gets
-    the others' ``ids`` and ``failed_rules``, and as ``raw`` the whole row as it was delivered.
+    An accepted row keeps its ``ids`` and standardized columns. A quarantined one keeps its ``ids``
+    and ``failed_rules``, and as ``raw`` the whole row as it was delivered.
     """
-    rows = conform(bronze, mapping, keep=[*ids, F.struct("*").alias("raw")])
+    rows = flag_rows(conform(bronze, mapping, keep=[*ids, F.struct("*").alias("raw")]), rules)
     targets = [
-        (quarantine, [*ids, "failed_rules", "raw"]),
-        (valid, [*ids, *(spec.name for spec in mapping.columns)]),
+        (tables.quarantine, [*ids, "failed_rules", "raw"]),
+        (tables.accepted, [*ids, *(spec.name for spec in mapping.columns)]),
     ]
-    put_split(flag_rows(rows, rules), F.col("is_valid").cast("int"), targets)
+    put_split(rows, F.col("is_valid").cast("int"), targets, {"run_id": run.run_id})
 
 
-def quarantine_malformed(lines: DataFrame, well_formed: Table, quarantine: Table) -> None:
+def quarantine_malformed(lines: DataFrame, tables: CheckedTables, run: Run) -> None:
     """Split the record lines of CSV files into those that fit their header and the rest."""
     classified = classify_lines(lines)
     targets = [
-        (quarantine, classified.columns),
-        (well_formed, ["file_path", "line_no", "line_text"]),
+        (tables.quarantine, classified.columns),
+        (tables.accepted, ["file_path", "line_no", "line_text"]),
     ]
-    put_split(classified, F.isnull("reason").cast("int"), targets)
+    put_split(classified, F.isnull("reason").cast("int"), targets, {"run_id": run.run_id})
 
 
 def thresholds(control: DataFrame, entity_name: str) -> DataFrame:
@@ -54,20 +75,21 @@ def thresholds(control: DataFrame, entity_name: str) -> DataFrame:
 
 
 def write_passing_sources(
-    rows: DataFrame, rules: Rules, limits: DataFrame, target: Table, verdicts: Table
-) -> None:
-    """Judge each source by its ``thresholds``, then write the valid rows of those that pass.
+    rows: DataFrame, rules: Rules, limits: DataFrame, silver: SilverTable, run: Run
+) -> DataFrame:
+    """Append the valid rows of the sources that meet their ``thresholds``; return all verdicts.
 
-    The verdicts are stored first, and no row of a failing source is written.
+    The verdicts are settled first, and no row of a failing source is written.
     """
     counts = valid_counts(rows, rules, ["source_name"])
-    verdicts.put(with_verdict(counts.join(limits, "source_name", "left")))
-    for failed in verdicts.read().where("NOT passed").toLocalIterator():
+    verdicts = materialize(with_verdict(counts.join(limits, "source_name", "left")))
+    for failed in collect_bounded(verdicts.where("NOT passed"), "configured sources"):
         logger.warning(
             "%s is not loaded: %.4f of its rows are valid, and it needs %s",
             failed.source_name,
             failed.valid_share,
             failed.threshold,
         )
-    passing = verdicts.read().where("passed")
-    target.put(rows.where(is_valid(rules)).join(passing, "source_name", "semi"))
+    passing = rows.where(is_valid(rules)).join(verdicts.where("passed"), "source_name", "semi")
+    silver.append_sources(passing, run)
+    return verdicts

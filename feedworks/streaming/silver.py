@@ -74,7 +74,7 @@ def append_new_keys(
         silver.accept(rows)
         keys = ["source_name", *mapping.keys]
         unseen = new_keys_only(rows, narrowed_to(silver.read(), rows, batch_rows, keys), keys)
-        silver.table.put_partitions(add_lineage(unseen, run))
+        silver.append_sources(unseen, run)
 
     def fan_out(batch: DataFrame, _batch_id: int) -> None:
         map_concurrently(warehouse.spark, partial(append, batch, batch.count(), Run()), mappings)

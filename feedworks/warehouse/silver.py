@@ -37,6 +37,10 @@ class SilverTable:
         stamped = [add_lineage(rows, run, source_name) for rows in frames]
         return self.table.put_all(stamped, {"source_name": source_name, "run_id": run.run_id})
 
+    def append_sources(self, rows: DataFrame, run: Run) -> int:
+        """Like ``append``, for rows of any number of sources that carry their ``source_name``."""
+        return self.table.put_partitions(add_lineage(rows, run))
+
     def replace_source(self, rows: DataFrame, source_name: str, run: Run) -> int:
         """Full load: make ``rows`` the only rows of their source.
 

@@ -84,6 +84,13 @@ class Table:
                 f"only the table has {sorted(held - offered)}."
             )
 
+    def accept_for(self, rows: DataFrame, partition: Partition) -> None:
+        """``accept`` rows that are meant for one partition, and so need not have its columns."""
+        if set(partition) != set(self.partition_by):
+            raise ValueError(f"A write to {self.name} must give values for {self.partition_by}.")
+        absent = [name for name in partition if name not in rows.columns]
+        self.accept(rows.withColumns({name: F.lit(partition[name]) for name in absent}).schema)
+
     def add_columns(self, columns: StructType) -> None:
         """Widen the table. Rows written earlier are null in the new columns."""
         self._alter(f"ADD COLUMNS ({columns.toNullable().toDDL()})")
@@ -98,17 +105,11 @@ class Table:
     def put_all(self, frames: Sequence[DataFrame], partition: Partition | None = None) -> list[int]:
         """Like ``put``, for several frames that are published together or not at all."""
         partition = partition or {}
-        if set(partition) != set(self.partition_by):
-            raise ValueError(f"A write to {self.name} must give values for {self.partition_by}.")
         for rows in frames:
-            absent = [name for name in partition if name not in rows.columns]
-            self.accept(rows.withColumns({name: F.lit(partition[name]) for name in absent}).schema)
+            self.accept_for(rows, partition)
         folder = self.new_folder()
         counts = [self._write(rows.drop(*partition), folder) for rows in frames]
-        if partition:
-            self._publish({folder: partition}, existing=self.partitions(partition))
-        else:
-            self.point_at(folder)
+        self.point_at(folder, partition)
         return counts
 
     def put_partitions(self, rows: DataFrame, *, gather: bool = False) -> int:
@@ -125,9 +126,12 @@ class Table:
         self._publish({f"{folder}/{path}": _parse(path) for path in written}, self.partitions())
         return count
 
-    def point_at(self, folder: str) -> None:
-        """Make the files in ``folder`` the content of an unpartitioned table."""
-        self._alter(f"SET LOCATION {sql_literal(folder)}")
+    def point_at(self, folder: str, partition: Partition) -> None:
+        """Make the files in ``folder`` the content of a partition, or of an unpartitioned table."""
+        if partition:
+            self._publish({folder: partition}, existing=self.partitions(partition))
+        else:
+            self._alter(f"SET LOCATION {sql_literal(folder)}")
 
     def new_folder(self) -> str:
         """A folder of this table that nothing has used yet."""
@@ -186,13 +190,15 @@ class Table:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
 
 
-def put_split(rows: DataFrame, route: Column, targets: Sequence[tuple[Table, list[str]]]) -> None:
-    """Fill several unpartitioned tables, each with its own columns, in one pass over ``rows``.
+def put_split(
+    rows: DataFrame, route: Column, targets: Sequence[tuple[Table, list[str]]], partition: Partition
+) -> None:
+    """Fill one ``partition`` of several tables, each with its own columns, in one pass.
 
     ``route`` must give each row the position of its table among ``targets``.
     """
     for table, names in targets:
-        table.accept(rows.select(*map(quoted, names)).schema)
+        table.accept_for(rows.select(*map(quoted, names)), partition)
     routes = defaultdict(list)
     for position, (_, names) in enumerate(targets):
         for name in names:
@@ -203,14 +209,14 @@ def put_split(rows: DataFrame, route: Column, targets: Sequence[tuple[Table, lis
     ]
     first, _ = targets[0]
     folder = first.new_folder()
-    routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *values)
+    routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *values).drop(*partition)
     routed.write.save(folder, first.file_format, partitionBy=_ROUTE)
     files = FileStore(first.spark)
     for position, (table, _) in enumerate(targets):
         written, own = f"{folder}/{_ROUTE}={position}", table.new_folder()
         files.make_folder(written)
         files.move(written, own)
-        table.point_at(own)
+        table.point_at(own, partition)
 
 
 def _signature(schema: StructType) -> set[str]:

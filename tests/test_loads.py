@@ -14,6 +14,7 @@ from feedworks.plans import quality
 from feedworks.plans.entities import summary_table
 from feedworks.plans.incremental import load_increment, marks_table
 from feedworks.plans.ledger import ingest_new_files, ledger_table
+from feedworks.runtime import local_frame
 from feedworks.sources.csv_files import read_csv, read_numbered_lines
 from tests.comparing import assert_rows, records, rows
 from tests.samples import ACME, CUSTOMERS, SALES, control_frame
@@ -201,20 +202,33 @@ def test_the_ledger_loads_no_file_twice_even_after_a_stop(warehouse, files):
         assert warehouse.bronze("acme").read().count() == 4
 
 
-def test_quarantined_rows_keep_their_raw_values(warehouse, files):
+def test_quarantined_rows_keep_their_raw_values_run_by_run(warehouse, files):
     files.write_text("/in.csv", DELIVERY)
-    valid, rejected = warehouse.table("silver", "sales"), warehouse.table("quarantine", "sales")
+    tables = quality.CheckedTables.of(warehouse, "silver", "sales")
     bronze, mapping = read_csv(files, ["/in.csv"]), EntityMapping.from_document(SALES)
-    quality.quarantine_invalid_rows(bronze, mapping, sale_rules(), ["n"], valid, rejected)
-    assert_rows(valid.read().select("n", "product_id", "sales_amount"), [("1", "p1", 5.0)])
-    kept = rejected.read().select("n", "failed_rules", "raw.prod_id", "raw.sales_amt")
-    assert_rows(kept, [("2", "amount", "P2", "waived")])
+    for run_id in ("a", "b", "b"):
+        quality.quarantine_invalid_rows(bronze, mapping, sale_rules(), ["n"], tables, Run(run_id))
+    valid = tables.accepted.read().select("n", "product_id", "sales_amount", "run_id")
+    assert_rows(valid, [("1", "p1", 5.0, run_id) for run_id in "ab"])
+    kept = tables.quarantine.read().select("n", "failed_rules", "raw.prod_id", "raw.sales_amt")
+    assert_rows(kept, [("2", "amount", "P2", "waived")] * 2)
 
 
 def test_well_formed_lines_are_kept_beside_the_quarantine(warehouse, files):
     files.write_text("/in.csv", 'a,b\n"1,2",\n\n3\na,b\n')
-    good, bad = warehouse.table("bronze", "lines"), warehouse.table("quarantine", "lines")
-    quality.quarantine_malformed(read_numbered_lines(files, ["/in.csv"]), good, bad)
-    assert_rows(good.read(), [("/in.csv", 2, '"1,2",')])
-    reasons = bad.read().select("line_no", "reason")
+    tables = quality.CheckedTables.of(warehouse, "bronze", "lines")
+    quality.quarantine_malformed(read_numbered_lines(files, ["/in.csv"]), tables, Run("a"))
+    assert_rows(tables.accepted.read(), [("/in.csv", 2, '"1,2",', "a")])
+    reasons = tables.quarantine.read().select("line_no", "reason")
     assert_rows(reasons, [(4, "TOO_FEW_FIELDS"), (5, "REPEATED_HEADER")])
+
+
+def test_a_source_below_its_threshold_is_reported_and_keeps_earlier_runs(spark, warehouse, caplog):
+    silver = warehouse.silver("sales")
+    amounts = [("acme", 1.0), ("acme", None)]
+    sales = local_frame(spark, amounts, "source_name string, sales_amount double")
+    for threshold in (0.5, 0.6):
+        limits = local_frame(spark, [("acme", threshold)], "source_name string, threshold double")
+        quality.write_passing_sources(sales, amount_rules(), limits, silver, Run(f"at {threshold}"))
+    assert_rows(silver.read().select("sales_amount", "run_id"), [(1.0, "at 0.5")])
+    assert caplog.text.count("acme is not loaded") == 1

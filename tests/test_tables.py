@@ -118,7 +118,8 @@ def test_bronze_names(warehouse, target_table, name):
 def test_a_split_gives_each_table_its_rows_and_columns(spark, warehouse):
     even, odd, unused = (warehouse.table("gold", name) for name in ("even", "odd", "unused"))
     frame = spark.range(4).selectExpr("id", "id * 10 AS route")
-    put_split(frame, F.col("id") % 2, [(even, ["id"]), (odd, ["route", "id"]), (unused, ["id"])])
+    targets = [(even, ["id"]), (odd, ["route", "id"]), (unused, ["id"])]
+    put_split(frame, F.col("id") % 2, targets, partition={})
     assert_rows(even.read(), [(0,), (2,)])
     assert_rows(odd.read(), [(10, 1), (30, 3)])
     assert_rows(unused.read(), [])
