@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from feedworks.config.mapping import EntityMapping
+from feedworks.errors import MappingError
 from feedworks.functions.casts import Typed
 from feedworks.functions.names import column, quoted
 from feedworks.operators.conform import compile_mapping, conform
@@ -25,7 +26,8 @@ class Treatment:
     Attributes:
         arrival_column: A bronze column; among the rows of a key, the greatest in it survives.
         zone: The time zone in which the source writes wall times.
-        strict: Fail on a value that does not fit its type, instead of making it null.
+        strict: Fail on a value that does not fit its type, instead of making it null, and on
+            rows that have none of the key's source columns.
         rules: Rows that break one are left out before duplicates are, so that an invalid row
             never displaces a valid one.
         threshold: The least share of rows that must pass ``rules``; checking it costs a pass.
@@ -54,7 +56,10 @@ def standardize(
     """
     sources = {spec.name: spec.source for spec in mapping.columns if spec.source in bronze.columns}
     if mapping.keys and sources.keys().isdisjoint(mapping.keys):
-        logger.warning("%s: no key column is delivered, so all rows are one", mapping.entity_name)
+        problem = f"{mapping.entity_name}: no key column is delivered, so all rows are one."
+        if treatment.strict:
+            raise MappingError(problem)
+        logger.warning(problem)
     arrival = [treatment.arrival_column] if treatment.arrival_column else []
     carried = [*within, *arrival, *(sources[name] for name in sources if name not in mapping.keys)]
     raw = F.struct(*map(quoted, dict.fromkeys(carried))).alias("_raw")

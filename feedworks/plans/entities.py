@@ -42,7 +42,7 @@ class RunOptions:
         hooks: The hooks that control rows may name. None ignores those names.
         all_mapping_paths: In the run of one source, take the mapping path of every entity's row,
             not only that of its starting row. Needed where each row names a file of its own.
-        strict: Fail an entity on a value that does not fit its type.
+        strict: Fail an entity on a value that does not fit its type, or if its whole key is absent.
         max_entities: Stop after this many entities, to inspect them before resuming the run.
         raise_on_error: Raise at the end of the run if any part of it failed.
     """

@@ -5,10 +5,10 @@ import re
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +109,7 @@ class FileStore:
     def first_line(self, path: str) -> str | None:
         """The first non-blank line of a plain or compressed file. Nothing after it is read."""
         system, location = self._resolve(self.location(path))
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(system.getConf()).getCodec(location)
+        codec = self._codecs.getCodec(location)
         with closing(system.open(location)) as raw:
             stream = codec.createInputStream(raw) if codec else raw
             characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
@@ -124,7 +123,7 @@ class FileStore:
         if not system.isFile(location):
             return []
         parquet = self._java("org.apache.parquet.hadoop")
-        file = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+        file = parquet.util.HadoopInputFile.fromPath(location, self._settings)
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             return [group.getRowCount() for group in reader.getRowGroups()]
 
@@ -151,12 +150,27 @@ class FileStore:
     def _root_prefix(self) -> str:
         return self.absolute(self.root).removesuffix("/") if self.root else ""
 
-    def _java(self, class_name: str) -> JavaObject:
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _settings(self) -> JavaObject:
+        """Hadoop's settings with the session's on top, as Spark's own readers see them."""
+        return self.spark._jsparkSession.sessionState().newHadoopConf()
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
+    def _java(self, name: str) -> JavaObject:
+        return _java_name(self.spark._jvm, name)
 
     def _resolve(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._java("org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self._settings), path
+
+
+@cache
+def _java_name(jvm: JVMView, name: str) -> JavaObject:
+    """PySpark has no file system API, so this module, and no other, uses Hadoop's directly."""
+    return getattr(jvm, name)
 
 
 def _without_wildcards(location: str) -> str:

@@ -162,6 +162,17 @@ def test_an_incremental_entity_catches_up_after_a_failure(environment, warehouse
     assert_rows(warehouse.silver("customers").read().select("customer_id"), [("c1",), ("c3",)])
 
 
+def test_incremental_rows_of_a_source_cannot_have_different_watermarks(spark, environment):
+    customers = replace(ACME, load_type="incremental", watermark_column="n")
+    sales = replace(customers, entity_name="sales_transactions", watermark_column="prod_id")
+    env = replace(environment(), control=control_frame(spark, customers, sales))
+    assert [status for _, status, _ in outcomes(feedworks.run_schedule(env, "daily"))] == [
+        "FAILED",
+        "FAILED",
+    ]
+    assert not env.warehouse.bronze("acme").table.exists()
+
+
 def test_a_stop_between_write_and_mark_loses_and_repeats_nothing(spark, warehouse):
     config = FeedConfig("acme", watermark_column="id", last_processed_value="7")
     assert load_increment(warehouse, config, spark.range(10)).mark_after == "9"

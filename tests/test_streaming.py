@@ -95,6 +95,12 @@ def test_a_stop_between_entities_repeats_no_key(bronze, warehouse, checkpoint, r
     assert_rows(sales.read().select("sales_amount"), [(10.0,), (-1.0,), (None,)])
 
 
+def test_new_rows_cannot_be_told_without_a_key(bronze, warehouse, checkpoint):
+    keyless = EntityMapping.from_document(CUSTOMERS | {"primary_keys": []})
+    with pytest.raises(ValueError, match="no key"):
+        silver.append_new_keys(bronze, warehouse, [keyless], checkpoint)
+
+
 def test_daily_totals_count_each_row_id_once(sales, warehouse, checkpoint, run_with_a_stop):
     table = totals.daily_sales_table(warehouse)
     run_with_a_stop([totals.keep_daily_sales(sales, warehouse, checkpoint)], table, after=1)

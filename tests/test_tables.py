@@ -115,6 +115,13 @@ def test_bronze_names(warehouse, target_table, name):
     assert replace(warehouse, prefix="dev_").bronze("acme", target_table).table.name == name
 
 
+def test_tables_can_be_named_with_their_catalog(warehouse, values):
+    silver = replace(warehouse, catalog="spark_catalog").silver("things")
+    for number in (1, 2):
+        silver.replace_source(values(number), "acme", Run())
+    assert_rows(warehouse.silver("things").read().select("v"), [(2,)])
+
+
 def test_a_split_gives_each_table_its_rows_and_columns(spark, warehouse):
     even, odd, unused = (warehouse.table("gold", name) for name in ("even", "odd", "unused"))
     frame = spark.range(4).selectExpr("id", "id * 10 AS route")
@@ -143,6 +150,14 @@ def test_a_merge_rewrites_only_touched_partitions_and_survives_a_stop(spark, war
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+def test_a_merge_into_many_partitions_gathers_each_in_one_file(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    buckets = merge.HashBuckets("id", merge.MAX_FILES_PER_TASK + 1)
+    table = warehouse.table("silver", "things", partition_by=[buckets.column])
+    merge.merge_latest(table, buckets.assign(spark.range(2000)), ["id"], ["id"])
+    assert (table.read().count(), len(table.read().inputFiles())) == (2000, buckets.count)
+
+
 def test_a_table_refuses_another_bucket_count(warehouse, values):
     table = warehouse.table("silver", "things", partition_by=[merge.HashBuckets("v", 2).column])
     table.accept(merge.HashBuckets("v", 2).assign(values()).schema)
