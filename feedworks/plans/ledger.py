@@ -33,9 +33,9 @@ def ledger_table(warehouse: Warehouse) -> Table:
 def ingest_new_files(warehouse: Warehouse, files: FileStore, arrivals: DataFrame) -> DataFrame:
     """Load the CSV files of ``arrivals`` that the ledger lacks, and return the whole ledger.
 
-    ``arrivals`` has one ``file_path`` and ``landed_at`` per file. A file goes to the bronze table
-    named after its folder, unless its lines equal those of an earlier file there. The ledger is
-    written last, and a run that stopped before that is replaced by the next.
+    ``arrivals`` has one row per file, as ``FileStore.arrivals`` gives them. A file goes to the
+    bronze table named after its folder, unless its lines equal those of an earlier file there. The
+    ledger is written last, and a run that stopped before that is replaced by the next.
     """
     ledger = ledger_table(warehouse)
     entries = local_frame(warehouse.spark, [], _LEDGER_SCHEMA)
@@ -45,8 +45,7 @@ def ingest_new_files(warehouse: Warehouse, files: FileStore, arrivals: DataFrame
     new = arrivals.join(ledger.read(), "file_path", "anti").withColumn("run_no", F.lit(run_no))
     if paths := _paths(new):
         fingerprints = file_fingerprints(read_numbered_lines(files, paths))
-        examined = new.join(fingerprints, "file_path", "left")
-        entries = materialize(_new_entries(examined, ledger.read()))
+        entries = materialize(_new_entries(_with_fingerprints(new, fingerprints), ledger.read()))
         _load(warehouse, files, _paths(entries.where("status = 'LOADED'")), run_no)
     ledger.put(entries, {"run_no": run_no})
     return ledger.read()
@@ -57,6 +56,13 @@ def _paths(listing: DataFrame) -> list[str]:
     return sorted(path for (path,) in rows)
 
 
+def _with_fingerprints(new: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """Only an empty file may lack one: files that missed theirs would all look like one resent."""
+    complaint = F.concat(F.lit("Arrivals must be spelt as the store lists them: "), "file_path")
+    run_no = F.coalesce("run_no", F.raise_error(complaint))
+    return new.join(fingerprints, "file_path", "full").withColumn("run_no", run_no)
+
+
 def _new_entries(new: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries for ``new`` files: the first with its content in a folder is the original."""
     content = ["folder", "fingerprint"]

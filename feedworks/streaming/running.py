@@ -47,9 +47,13 @@ def fold_batch(
     ``summarize`` reduces the batch to one row per key. ``add_up`` then makes one row of each key's
     stored and new one, using ``sum_once`` and keeping the greater ``batch_id``.
     """
+    # A stream that started over would count every row a second time.
+    refusal = F.raise_error(f"{table.name} is ahead of the stream's checkpoint.")
+    checked_id = F.when(F.col("batch_id") > batch_id, refusal).otherwise(F.col("batch_id"))
 
     def combine(held: DataFrame, rows: DataFrame) -> DataFrame:
-        return add_up(held.unionByName(with_batch_id(summarize(rows), batch_id)))
+        stored = held.withColumn("batch_id", checked_id)
+        return add_up(stored.unionByName(with_batch_id(summarize(rows), batch_id)))
 
     table.accept(with_batch_id(summarize(batch), batch_id).schema)
     merge_into(table, batch, combine)

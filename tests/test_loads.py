@@ -213,6 +213,15 @@ def test_the_ledger_loads_no_file_twice_even_after_a_stop(warehouse, files):
         assert warehouse.bronze("acme").read().count() == 4
 
 
+def test_the_ledger_refuses_paths_that_it_cannot_match_with_their_lines(warehouse, files):
+    files.write_text("/acme/a.csv", "v\n1\n")
+    files.write_text("/acme/b.csv", "v\n2\n")
+    relative = files.arrivals(["/acme"]).selectExpr("substr(file_path, 2) file_path", "landed_at")
+    with pytest.raises(Exception, match="must be spelt"):
+        ingest_new_files(warehouse, files, relative)
+    assert ledger_table(warehouse).read().isEmpty()
+
+
 def test_quarantined_rows_keep_their_raw_values_run_by_run(warehouse, files):
     files.write_text("/in.csv", DELIVERY)
     tables = quality.CheckedTables.of(warehouse, "silver", "sales")

@@ -1,6 +1,7 @@
 """Continuous loads under late, repeated and out-of-order rows, and stops within a batch."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,17 @@ def test_a_replayed_batch_is_not_counted_again(sales, warehouse, checkpoint, run
     assert_rows(counts, [("a", 5, 3), ("b", 7, 4)])
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(sales, warehouse, checkpoint, deliver):
+    table = warehouse.table("silver", "products", partition_by=["product_id"])
+    writer = partial(silver.merge_counted_changes, sales, table, ["product_id"], ["row_id"])
+    for batch in (FIRST, SECOND):
+        deliver(batch)
+        catch_up(writer(checkpoint))
+    with pytest.raises(Exception, match="ahead of the stream's checkpoint"):
+        catch_up(writer(f"{checkpoint}-new"))
+    assert_rows(table.read().select("change_count"), [(3,), (4,)])
+
+
 def test_a_stop_between_entities_repeats_no_key(bronze, warehouse, checkpoint, run_with_a_stop):
     mappings = [EntityMapping.from_document(CUSTOMERS), SALES_MAPPING]
     customers, sales = (warehouse.silver(mapping.entity_name) for mapping in mappings)
