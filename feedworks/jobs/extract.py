@@ -99,7 +99,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier feed for a job that parses and groups it, shared out if its file is not."""
     feed = read_table(spark, data_dir, "carrier_feed")
     if leaves_cores_idle(FileStore(spark), table_path(data_dir, "carrier_feed")):
-        return feed.repartition(spark.sparkContext.defaultParallelism, "row_id")
+        return feed.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return feed
 
 

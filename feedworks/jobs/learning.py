@@ -44,7 +44,7 @@ def learn_semantic_types(
     model is saved as the table ``models.semantic_types``, for use on other feeds.
     """
     sandbox = Sandbox(spark, data_dir)
-    earlier, later = _split(read_feed(spark, data_dir), list(SEMANTIC_LABELS), training_ends)
+    earlier, later = _split(sandbox.table("carrier_feed"), list(SEMANTIC_LABELS), training_ends)
     model = _semantic_type_model(sandbox, earlier)
     predicted = _with_semantic_type(_labelled_cells(later), model, "predicted_type")
     return predicted.select("row_id", "column_name", "semantic_type", "predicted_type")
@@ -72,11 +72,11 @@ def learn_missing_category(
     commonest category. One row per later sale; the accuracy on them is logged.
     """
     sandbox = Sandbox(spark, data_dir)
-    products = ["prod_id", "product_id"]
+    feed, products = sandbox.table("carrier_feed"), ["prod_id", "product_id"]
     features = [clean_text(F.col(name)) for name in products]
     earlier, later = (
         rows.withColumn("category", null_if_empty(clean_text(F.col("sub_category"))))
-        for rows in _split(read_feed(spark, data_dir), [*products, "sub_category"], training_ends)
+        for rows in _split(feed, [*products, "sub_category"], training_ends)
     )
     model = sandbox.warehouse.table("models", "categories")
     model.put(majority.fit(earlier, features, "category"))

@@ -3,13 +3,17 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks import Run, Treatment, standardize
 from feedworks.jobs import columns, gold, profiles, quality
-from feedworks.jobs.extract import read_table, stock_mapping
+from feedworks.jobs.extract import read_feed, read_table, stock_mapping
 from feedworks.plans.incremental import above_mark
 from feedworks.runtime import materialize, shared_folder
+from feedworks.sources.readers import LARGE_ROW_GROUP
 from tests.comparing import plan_of
 
 
@@ -68,6 +72,15 @@ def test_reading_one_run_lists_only_its_partition(spark, warehouse):
     assert "InMemoryFileIndex(1 paths)" in plan_of(silver.read_run("acme", "second"))
 
 
+def test_one_large_row_group_is_shared_out_evenly_even_if_its_rows_are_copies(spark, tmp_path):
+    pq.write_table(pa.table({"row_id": [1] * LARGE_ROW_GROUP}), tmp_path / "carrier_feed.parquet")
+    feed = read_feed(spark, str(tmp_path))
+    assert feed.schema == read_table(spark, str(tmp_path), "carrier_feed").schema
+    shares = [row["count"] for row in feed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == LARGE_ROW_GROUP
+    assert max(shares) < 1.1 * LARGE_ROW_GROUP / spark.sparkContext.defaultParallelism
+
+
 def test_the_mark_reaches_the_parquet_scan(spark, generated_dir):
     changes = read_table(spark, generated_dir, "policy_changes")
     assert "GreaterThan(updated_at" in plan_of(above_mark(changes, "updated_at", "2024-06-30"))
