@@ -1,20 +1,13 @@
 """Groups of records that are linked, directly or through others, by a shared value."""
 
-from collections.abc import Hashable, Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import lookup
-from feedworks.runtime import collect_bounded, local_frame, materialize, materialize_counting
-
-# Once contraction has left at most this many links, more Spark jobs would cost more than they do.
-MAX_LOCAL_LINKS = 10_000
+from feedworks.runtime import materialize, materialize_counting
 
 
-def linked_groups(
-    pairs: DataFrame, member: str, link: str, max_local_links: int = MAX_LOCAL_LINKS
-) -> DataFrame:
+def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """Per distinct ``member``: ``group_id``, the least member of its group, and ``group_size``.
 
     Members that share a non-null ``link`` value are in one group. Each is tied only to the least
@@ -28,7 +21,7 @@ def linked_groups(
         .where("holders > 1")
     )
     links = lookup(holders, shared, ["link"], "inner").where("node != other")
-    labels = _component_labels(materialize(links.select("node", "other")), max_local_links)
+    labels = component_labels(materialize(links.select("node", "other")))
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -40,8 +33,8 @@ def linked_groups(
     )
 
 
-def _component_labels(links: DataFrame, max_local_links: int, depth: int = 0) -> DataFrame:
-    """A ``label`` per linked ``node`` that is equal exactly within a connected component.
+def component_labels(links: DataFrame, depth: int = 0) -> DataFrame:
+    """Per ``node`` of the links (``node``, ``other``): a ``label`` for its connected component.
 
     Every node merges into the neighbour, itself included, with the least hash. That shrinks the
     graph by a constant share whatever its shape, so even a chain needs only logarithmically many
@@ -59,25 +52,8 @@ def _component_labels(links: DataFrame, max_local_links: int, depth: int = 0) ->
         .selectExpr("greatest(one_end, other_end) AS node", "least(one_end, other_end) AS other")
         .distinct()
     )
-    if remaining > max_local_links:
-        labels = materialize(_component_labels(contracted, max_local_links, depth + 1))
-    else:
-        roots = _roots(collect_bounded(contracted, "links", max_local_links))
-        labels = local_frame(links.sparkSession, roots.items(), contracted.schema.toDDL())
-    inherited = leaders.join(labels.toDF("leader", "label"), "leader", "left")
+    if not remaining:
+        return leaders.toDF("node", "label")
+    labels = component_labels(contracted, depth + 1).toDF("leader", "label")
+    inherited = lookup(leaders, labels, ["leader"])
     return inherited.select("node", F.coalesce("label", "leader").alias("label"))
-
-
-def _roots(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, Hashable]:
-    """Union-find over a few links."""
-    parent = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for node, other in links:
-        parent[root(node)] = root(other)
-    return {node: root(node) for node in parent}

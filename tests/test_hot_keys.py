@@ -83,8 +83,7 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sha
     assert_rows(similar_pairs(frame, "id", "name", "block", max_sharing), expected)
 
 
-@pytest.mark.parametrize("max_local_links", [0, 10**6])
-def test_chains_stars_and_loners_are_grouped(spark, chance, max_local_links):
+def test_chains_stars_and_loners_are_grouped(spark, chance):
     chain = chance.sample(range(100), 100)
     pairs = [(member, place + step) for place, member in enumerate(chain) for step in (0, 1)]
     pairs += [(member, -1) for member in range(100, 400)] + [(400, None), (401, None), (402, -2)]
@@ -92,7 +91,7 @@ def test_chains_stars_and_loners_are_grouped(spark, chance, max_local_links):
     expected = [(member, 0, 100) for member in chain]
     expected += [(member, 100, 300) for member in range(100, 400)]
     expected += [(member, member, 1) for member in (400, 401, 402)]
-    assert_rows(linked_groups(frame, "member", "link", max_local_links), expected)
+    assert_rows(linked_groups(frame, "member", "link"), expected)
 
 
 def test_clipping_at_its_edges(spark):
