@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.llm.corpus import spare_name
 from feedworks.runtime import materialize
 
 
@@ -59,9 +60,15 @@ class HashBuckets:
         in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
         return cls(materialize(buckets.agg(in_order.alias("buckets"))), count)
 
-    def use(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """``body(bucket)``, where ``bucket(key)`` gives the entries of a key's bucket, or null."""
-        return let(
-            self.stored.scalar(),
-            lambda buckets: body(lambda key: buckets[F.pmod(key, F.lit(self.count)).cast("int")]),
-        )
+    def with_column(
+        self, rows: DataFrame, name: str, body: Callable[[Callable[[Column], Column]], Column]
+    ) -> DataFrame:
+        """``rows`` with ``body(bucket)``; ``bucket(key)`` is the entries of a bucket, or null."""
+        table = spare_name("table")
+
+        def using(buckets: Column) -> Column:
+            return body(lambda key: buckets[F.pmod(key, F.lit(self.count)).cast("int")])
+
+        # The table is named just once, so the projections collapse and no row ever holds a copy.
+        beside_table = rows.withColumn(table, self.stored.scalar())
+        return beside_table.withColumn(name, let(F.col(table), using)).drop(table)
