@@ -1,17 +1,23 @@
 """Everything that a load needs to know about the place where it runs."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.config.control import FeedConfig
+from feedworks.errors import NoFilesError
+from feedworks.sources.csv_files import read_csv
 from feedworks.sources.database import DatabaseTable
 from feedworks.sources.files import FileStore
 from feedworks.sources.readers import read_source
 from feedworks.warehouse.bronze import BronzeTable
 from feedworks.warehouse.layout import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Environment:
@@ -19,6 +25,7 @@ class Environment:
 
     ``csv_columns`` are the columns that every CSV source has, null where a header lacks one.
     Without ``require_sections``, a mapping file may leave out the sections that it does not need.
+    ``watermark_types`` names, by source, the type in which to compare a watermark that is text.
     """
 
     warehouse: Warehouse
@@ -27,14 +34,27 @@ class Environment:
     databases: Mapping[str, DatabaseTable] = field(default_factory=dict)
     csv_columns: Sequence[str] = ()
     require_sections: bool = True
+    watermark_types: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def read(self, config: FeedConfig) -> DataFrame:
-        """The records that a control row points at."""
-        return read_source(config, self.files, self.databases, self.csv_columns)
+    def read(
+        self, config: FeedConfig, *, require_files: bool = True, rename: Callable[[str], str] = str
+    ) -> DataFrame:
+        """The records that a control row points at. ``rename`` maps the names in CSV headers.
+
+        Without ``require_files``, a CSV source with declared columns may have delivered nothing.
+        """
+        csv_reader = partial(read_csv, expected=self.csv_columns, rename=rename)
+        try:
+            return read_source(config, self.files, self.databases, csv_reader)
+        except NoFilesError as error:
+            if require_files or config.kind != "csv" or not self.csv_columns:
+                raise
+            logger.warning("%s", error)
+            return csv_reader(self.files, [])
 
     def bronze(self, config: FeedConfig) -> BronzeTable:
         """The bronze table of a control row; ingestion and standardization both ask here."""

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def disambiguated(name: str) -> str:
     return f"{snake_case(name)[:_MAX_IDENTIFIER_LENGTH]}_{fingerprint(name)}"
 
 
+def storable_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each name. Tables ignore case, so only its first spelling keeps it."""
+    taken, columns = {"", *map(str.lower, reserved)}, {}
+    for name in dict.fromkeys(names):
+        columns[name] = disambiguated(name) if name.lower() in taken else name
+        taken.add(name.lower())
+    return columns
+
+
 def catalog_identifier(name: str) -> str:
     """A table name that catalogs accept. They ignore case, so ``Acme`` must not become ``acme``."""
     is_plain = name == snake_case(name) and 0 < len(name) <= _MAX_IDENTIFIER_LENGTH

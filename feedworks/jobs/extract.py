@@ -13,8 +13,6 @@ from feedworks.config.control import CONTROL_SCHEMA
 from feedworks.config.mapping import EntityMapping
 from feedworks.operators.conform import conform
 from feedworks.operators.dedup import latest_per_key
-from feedworks.sources.files import FileStore
-from feedworks.sources.readers import leaves_cores_idle
 
 # The columns that the CSV vendors deliver, in their usual order.
 VENDOR_COLUMNS = [
@@ -34,12 +32,14 @@ VENDOR_COLUMNS = [
     "notes",
 ]
 
+_LINES = "file_path string, line_no long, line_text string, landed_at timestamp"
+
 SCHEMAS = {
     # Bronze rows of the CSV sources. A higher row_id arrived later; equal ones are copies.
     "carrier_feed": "row_id long, source_name string, delivered_at timestamp, "
     + ", ".join(f"{name} string" for name in VENDOR_COLUMNS),
     # CSV files that are not yet ingested, line by line.
-    "landing_lines": "file_path string, line_no long, line_text string, landed_at timestamp",
+    "landing_lines": _LINES,
     # The typed Parquet delivery of the broker.
     "broker_feed": """booking_id long, holder_ref string, holder_name string, tel string,
         zip string, plan_code string, plan_group string, gross double, units int, ccy string,
@@ -56,6 +56,10 @@ SCHEMAS = {
     "control_overrides": """rule_no long, env string, source_name string, entity_name string,
         source_path string, mapping_config_path string""",
     "mapping_files": "file_path string, content string",
+    # The exports of the incremental CSV source, and the configuration of the hourly loads.
+    "hourly_lines": _LINES,
+    "hourly_control": CONTROL_SCHEMA,
+    "hourly_mappings": "file_path string, content string",
 }
 
 MAIN_SOURCE = "velmora_crm"
@@ -96,11 +100,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carrier feed for a job that parses and groups it, shared out if its file is not."""
-    feed = read_table(spark, data_dir, "carrier_feed")
-    if leaves_cores_idle(FileStore(spark), table_path(data_dir, "carrier_feed")):
-        return feed.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return feed
+    """The bronze rows of the CSV sources."""
+    return read_table(spark, data_dir, "carrier_feed")
 
 
 def periods(time_column: str, cuts: Sequence[datetime]) -> list[Column]:

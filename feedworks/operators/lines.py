@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.delimited import field_count, split_fields
 from feedworks.runtime import materialize
 
+_PRIME = 2**31 - 1
+# Primitive roots of the prime.
+_BASES = (16_807, 48_271, 69_621, 630_360_016)
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``, its first non-blank line, and that line's number, ``header_no``."""
@@ -51,26 +55,37 @@ def line_cells(lines: DataFrame, headers: DataFrame, ids: Sequence[str]) -> Data
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file: its ``record_count``, and a ``fingerprint`` of its lines in their order.
+    """Per file of ``scan_lines``: a ``fingerprint`` of its lines in their order, in one pass.
 
-    Each line is hashed with its number and the hashes are combined by exclusive or, so the blocks
-    of a large file are fingerprinted in parallel. 180 bits rule out a match by chance.
+    The hashes of the lines are the coefficients of a polynomial. Each block evaluates its own part,
+    which is then shifted by the number of lines before it, so it does not matter where blocks are
+    cut. Four such polynomials give 124 bits.
     """
-    digest = F.sha2(F.concat_ws(":", "line_no", "line_text"), 256)
-    words = [
-        F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("long"))
-        for start in (1, 16, 31)
+    hashed = lines.withColumn("digest", F.sha2("line_text", 256))
+    parts = [
+        F.sum(_shifted(F.xxhash64("digest", F.lit(base)), "position", base)).alias(f"at_{base}")
+        for base in _BASES
     ]
+    blocks = hashed.groupBy("file_path", "block").agg(F.count("*").alias("lines"), *parts)
+    up_to_here = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    values = [F.sum(_shifted(F.col(f"at_{base}"), "before", base)) % _PRIME for base in _BASES]
     return (
-        lines.withColumn("digest", digest)
+        blocks.withColumn("before", up_to_here - F.col("lines"))
         .groupBy("file_path")
-        .agg(
-            F.concat_ws("-", *map(F.hex, words)).alias("fingerprint"),
-            F.greatest(F.count_if(_has_text()) - 1, F.lit(0)).alias("record_count"),
-        )
+        .agg(F.concat_ws("-", *map(F.hex, values)).alias("fingerprint"))
     )
 
 
+def _shifted(value: Column, exponent: str, base: int) -> Column:
+    """``value * base ** exponent`` modulo the prime, by a table of powers for each six bits."""
+    result = F.pmod(value, F.lit(_PRIME))
+    for bit in range(0, 36, 6):
+        powers = ", ".join(str(pow(base, digit << bit, _PRIME)) for digit in range(64))
+        power = F.expr(f"array({powers})[int(shiftright({exponent}, {bit}) % 64)]")
+        result = result * power % _PRIME
+    return result
+
+
 def _has_text() -> Column:
     return F.trim("line_text") != ""
 

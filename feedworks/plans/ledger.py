@@ -6,17 +6,18 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.errors import SourceError
 from feedworks.functions.names import fingerprint
 from feedworks.functions.paths import folder_of
 from feedworks.operators.joins import lookup
 from feedworks.operators.lines import file_fingerprints
-from feedworks.runtime import collect_bounded, local_frame, map_concurrently, materialize
-from feedworks.sources.csv_files import read_csv, read_numbered_lines
+from feedworks.runtime import local_frame, map_concurrently, materialize, stacked
+from feedworks.sources.csv_files import read_csv, scan_lines
 from feedworks.sources.files import FileStore
 from feedworks.warehouse.layout import Warehouse
 from feedworks.warehouse.table import Table
 
-# Spark holds the names of the files that it scans in memory, so one run can take only so many.
+# Spark holds the names of the files that it scans in memory, so a longer backlog takes more runs.
 MAX_FILES_PER_RUN = 1_000_000
 
 _LEDGER_SCHEMA = (
@@ -38,22 +39,33 @@ def ingest_new_files(warehouse: Warehouse, files: FileStore, arrivals: DataFrame
     ledger is written last, and a run that stopped before that is replaced by the next.
     """
     ledger = ledger_table(warehouse)
-    entries = local_frame(warehouse.spark, [], _LEDGER_SCHEMA)
-    ledger.accept(entries.schema)
-    run_no = len(ledger.partitions()) + 1
+    ledger.accept(local_frame(warehouse.spark, [], _LEDGER_SCHEMA).schema)
+    while _run(warehouse, files, arrivals, ledger) == MAX_FILES_PER_RUN:
+        pass
+    return ledger.read()
+
 
-    new = arrivals.join(ledger.read(), "file_path", "anti").withColumn("run_no", F.lit(run_no))
-    if paths := _paths(new):
-        fingerprints = file_fingerprints(read_numbered_lines(files, paths))
-        entries = materialize(_new_entries(_with_fingerprints(new, fingerprints), ledger.read()))
-        _load(warehouse, files, _paths(entries.where("status = 'LOADED'")), run_no)
+def _run(warehouse: Warehouse, files: FileStore, arrivals: DataFrame, ledger: Table) -> int:
+    """Deal with the oldest files that the ledger lacks, and return how many those were."""
+    run_no = len(ledger.partitions()) + 1
+    unseen = arrivals.join(ledger.read(), "file_path", "anti").select("file_path", "landed_at")
+    oldest = unseen.orderBy("landed_at", "file_path").limit(MAX_FILES_PER_RUN).toArrow()
+    entries = local_frame(warehouse.spark, [], _LEDGER_SCHEMA)
+    if paths := oldest["file_path"].to_pylist():
+        new = warehouse.spark.createDataFrame(oldest).withColumn("run_no", F.lit(run_no))
+        fingerprinted = _with_fingerprints(new, file_fingerprints(scan_lines(files, paths)))
+        entries = materialize(_new_entries(fingerprinted, ledger.read()))
+        for path in _paths(entries.where("fingerprint IS NULL")):
+            if files.first_line(path):
+                raise SourceError(f"{path} has lines, but none of them could be read.")
+        counts = _load(warehouse, files, _paths(entries.where("status = 'LOADED'")), run_no)
+        entries = entries.join(counts, "file_path", "left").fillna(0, "record_count")
     ledger.put(entries, {"run_no": run_no})
-    return ledger.read()
+    return len(paths)
 
 
-def _paths(listing: DataFrame) -> list[str]:
-    rows = collect_bounded(listing.select("file_path"), "new files", MAX_FILES_PER_RUN)
-    return sorted(path for (path,) in rows)
+def _paths(entries: DataFrame) -> list[str]:
+    return sorted(entries.select("file_path").toArrow()["file_path"].to_pylist())
 
 
 def _with_fingerprints(new: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -80,19 +92,23 @@ def _new_entries(new: DataFrame, ledger: DataFrame) -> DataFrame:
         "fingerprint",
         F.when(resent, "RESENT").otherwise("LOADED").alias("status"),
         F.when(resent, F.col("original")).alias("same_as"),
-        F.when(resent, 0).otherwise(F.zeroifnull("record_count")).alias("record_count"),
         "run_no",
     )
 
 
-def _load(warehouse: Warehouse, files: FileStore, paths: list[str], run_no: int) -> None:
+def _load(warehouse: Warehouse, files: FileStore, paths: list[str], run_no: int) -> DataFrame:
+    """Append the files to bronze, and count there the records that each has added."""
     by_folder = defaultdict(list)
     for path in paths:
         by_folder[posixpath.dirname(path)].append(path)
 
-    def load_folder(folder: str) -> None:
+    def load_folder(folder: str) -> DataFrame:
         records = read_csv(files, by_folder[folder], path_column="file_path")
         load_id = f"files-{run_no}-{fingerprint(folder)}"
-        warehouse.bronze(posixpath.basename(folder)).append(records, load_id)
+        bronze = warehouse.bronze(posixpath.basename(folder))
+        bronze.append(records, load_id)
+        return bronze.read(load_id).select("file_path")
 
-    map_concurrently(warehouse.spark, load_folder, by_folder)
+    written = map_concurrently(warehouse.spark, load_folder, by_folder)
+    origins = stacked(warehouse.spark, written, "file_path string")
+    return origins.groupBy("file_path").agg(F.count("*").alias("record_count"))

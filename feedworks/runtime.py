@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -107,6 +108,11 @@ def local_frame(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(schema)), schema)
 
 
+def stacked(spark: SparkSession, frames: Iterable[DataFrame], ddl: str) -> DataFrame:
+    """The rows of all ``frames``, which may be none, under the names of ``ddl``."""
+    return reduce(DataFrame.union, frames, local_frame(spark, [], ddl))
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Future[Result]]:

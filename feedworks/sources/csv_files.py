@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedworks.functions.delimited import header_names
-from feedworks.functions.names import disambiguated, quoted
-from feedworks.runtime import collect_bounded, local_frame, map_concurrently, materialize
-from feedworks.sources.files import LINE_PADDING, FileStore
+from feedworks.functions.names import quoted, storable_names
+from feedworks.runtime import local_frame, map_concurrently, materialize, stacked
+from feedworks.sources.files import FileStore, FirstLine
 
-# Up to this many files, opening each one's first line is cheaper than a Spark job over all of them.
-MAX_FILES_TO_PEEK = 10_000
+_LINES = (
+    "file_path string, block long, block_end long, file_size long, position long, line_text string"
+)
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -29,61 +30,51 @@ def read_csv(
     expected: Sequence[str] = (),
     rename: Callable[[str], str] = str,
     path_column: str | None = None,
+    order_column: str | None = None,
+    by_position: bool = False,
 ) -> DataFrame:
     """Read files as untrimmed text, matching their fields by name.
 
     Spark alone would apply the first file's header to all files, by position. Here the files that
     share a header share a scan, and a column is null in the files that lack it. Empty and missing
-    fields are null and surplus fields are dropped. The ``expected`` columns come first and exist
-    even if no file has them. ``rename`` maps header names to column names, and ``path_column``
-    names an extra column for each row's file.
+    fields are null and surplus fields are dropped. Every line after the header that is not just
+    spaces is a record.
+
+    The ``expected`` columns come first and exist even if no file has them; ``by_position`` gives
+    them the fields in order, whatever the header says. ``rename`` maps header names to column
+    names. ``path_column`` names an extra column for each record's file, and ``order_column`` one
+    that sorts the records by file and then by line.
     """
     layouts = {
-        header: ([rename(name) for name in header_names(header)], group)
+        header: (expected if by_position else [*map(rename, header_names(header.text))], group)
         for header, group in sorted(group_by_header(files, paths).items())
     }
+    origins = {path_column: "file_path", order_column: "struct(file_path, block, position)"}
+    origin = [f"{value} AS {quoted(name)}" for name, value in origins.items() if name]
     spellings = {name for names, _ in layouts.values() for name in names}
-    columns = _column_names([*expected, *sorted(spellings, reverse=True)], reserved=path_column)
-    origin = [files.path_column().alias(path_column)] if path_column else []
+    columns = storable_names([*expected, *sorted(spellings, reverse=True)], filter(None, origins))
 
-    def scan(names: list[str], group: list[str]) -> DataFrame:
+    def parsed(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         positions = text_schema(f"field_{index}" for index in range(len(names)))
         fields = [
-            F.expr(f"field_{names.index(name)} AS {quoted(columns[name])}")
+            f"fields.field_{names.index(name)} AS {quoted(columns[name])}"
             for name in dict.fromkeys(names)
         ]
-        records = files.spark.read.csv(files.reader_paths(group), positions, header=True)
-        return records.select(*origin, *fields)
-
-    scans = [scan(names, group) for names, group in layouts.values()]
-    certain = [path_column, *expected] if path_column else expected
-    if certain or not scans:
+        with_fields = lines.withColumn("fields", F.from_csv("line_text", positions.simpleString()))
         # Files without a header have no columns, but a table needs at least one.
-        scans.insert(0, local_frame(files.spark, [], text_schema(certain or ["file_path"]).toDDL()))
+        return with_fields.selectExpr([*origin, *fields] or ["file_path"])
+
+    scans = [parsed(_records(files, group, key), names) for key, (names, group) in layouts.items()]
+    if expected or not scans:
+        scans.insert(0, parsed(local_frame(files.spark, [], _LINES), expected))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
-def _column_names(spellings: list[str], reserved: str | None) -> dict[str, str]:
-    """A column name per header name. Tables ignore case, so only its first spelling keeps it."""
-    taken = {"", (reserved or "").lower()}
-    columns = {}
-    for name in dict.fromkeys(spellings):
-        columns[name] = disambiguated(name) if name.lower() in taken else name
-        taken.add(name.lower())
-    return columns
-
-
-def group_by_header(
-    files: FileStore, paths: list[str], max_files_to_peek: int = MAX_FILES_TO_PEEK
-) -> dict[str, list[str]]:
-    """The files under each distinct header. Files with only blank lines have none."""
-    if len(paths) > max_files_to_peek:
-        lines = _scan_lines(files, paths).where(F.btrim("line_text", F.lit(LINE_PADDING)) != "")
-        headers = lines.groupBy("file_path").agg(
-            F.min_by("line_text", F.struct("block", "position")).alias("header")
-        )
-        groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
-        return dict(collect_bounded(groups, "distinct headers"))
+def group_by_header(files: FileStore, paths: list[str]) -> dict[FirstLine, list[str]]:
+    """The files under each distinct header. Files with only blank lines have none.
+
+    Like listing a file, this takes one small read of it, however large it is.
+    """
     by_header = defaultdict(list)
     for path, header in zip(paths, map_concurrently(files.spark, files.first_line, paths)):
         if header is not None:
@@ -91,30 +82,43 @@ def group_by_header(
     return dict(by_header)
 
 
-def read_numbered_lines(files: FileStore, paths: list[str]) -> DataFrame:
-    """``file_path``, ``line_no`` from 1 and ``line_text`` of every line, blank ones included.
+def scan_lines(files: FileStore, paths: list[str], *, skip_blank: bool = False) -> DataFrame:
+    """``file_path`` and ``line_text`` of each line, and its ``position`` from 0 in its ``block``.
 
-    A large file is still read by many tasks, and lines are numbered from their block's offset.
+    A large file is still read by many tasks. A block is named by its first byte.
     """
-    # A second scan could cut the files differently if executors had come or gone in between.
-    lines = materialize(_scan_lines(files, paths))
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = blocks.select(
-        "file_path", "block", (last_line_no - F.col("last_position")).alias("offset")
-    )
+    reader, scans = files.block_reader(), []
+    for locations, file_path in files.readable(paths):
+        lines = reader.text(locations)
+        kept = lines.where("trim(value) != ''") if skip_blank else lines
+        block, size = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+        # The low 33 bits of the id count the rows of a task.
+        position = F.monotonically_increasing_id() % 2**33
+        scans.append(
+            kept.select(file_path, block, block + size, "_metadata.file_size", position, "value")
+        )
+    return stacked(files.spark, scans, _LINES)
+
+
+def read_numbered_lines(files: FileStore, paths: list[str]) -> DataFrame:
+    """``file_path``, ``line_no`` from 1 and ``line_text`` of every line, blank ones included."""
+    lines = scan_lines(files, paths)
+    blocks = lines.groupBy("file_path", "block").count()
+    up_to_here = F.sum("count").over(Window.partitionBy("file_path").orderBy("block"))
+    offsets = blocks.select("file_path", "block", (up_to_here - F.col("count")).alias("offset"))
     return lines.join(materialize(offsets), ["file_path", "block"]).select(
-        "file_path", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+        "file_path", F.expr("offset + position + 1 AS line_no"), "line_text"
     )
 
 
-def _scan_lines(files: FileStore, paths: list[str]) -> DataFrame:
-    """Lines with a ``position`` that counts up within their ``block`` of the file."""
-    return files.spark.read.text(files.reader_paths(paths)).select(
-        files.path_column().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+def _records(files: FileStore, paths: list[str], header: FirstLine) -> DataFrame:
+    """The non-blank lines but the header. Spark's own CSV reader would also drop lines of tabs.
+
+    A block has the lines that start after its first byte and up to its end. The last block of a
+    compressed file reaches further than its size says.
+    """
+    is_header = (
+        f"position = 0 AND block < {max(header.offset, 1)} "
+        f"AND block_end >= least({header.offset}, file_size)"
     )
+    return scan_lines(files, paths, skip_blank=True).where(f"NOT ({is_header})")

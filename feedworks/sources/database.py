@@ -4,6 +4,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedworks.functions.casts import text
+
+_ALL_ROWS = "1 = 1"
+# How JDBC spells a constant of each kind for any database.
+_CONSTANTS = {
+    T.NumericType: "{}",
+    T.DateType: "{{d '{}'}}",
+    (T.TimestampType, T.TimestampNTZType): "{{ts '{}'}}",
+}
 
 
 @dataclass(frozen=True)
@@ -20,19 +32,41 @@ class DatabaseTable:
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. Spark hands filters on the result to the database."""
-        return self._reader(spark).options(dbtable=self.table, **self._splits(spark)).load()
+    def read(
+        self, spark: SparkSession, watermark_column: str | None = None, mark: str | None = None
+    ) -> DataFrame:
+        """All of the table's rows. Spark hands filters on the result to the database.
+
+        A caller that will keep only the rows above a ``mark`` should name it. The connections then
+        share the range of those rows, which is mostly a sliver at the end of the whole range.
+        """
+        splits = self._splits(spark, self._above(spark, watermark_column, mark))
+        return self._reader(spark).options(dbtable=self.table, **splits).load()
+
+    def _above(self, spark: SparkSession, name: str | None, mark: str | None) -> str:
+        """The database's condition for rows above the mark, if the column is a number or a time."""
+        if mark is None:
+            return _ALL_ROWS
+        columns = self._reader(spark).option("dbtable", self.table).load().schema
+        data_type = next((each.dataType for each in columns if each.name == name), None)
+        form = next((_CONSTANTS[kind] for kind in _CONSTANTS if isinstance(data_type, kind)), None)
+        if form is None:
+            return _ALL_ROWS
+        canonical = text(F.lit(mark)).to(data_type).to(T.StringType()).value
+        (value,) = spark.sql("VALUES (1)").select(canonical).first()
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return f"{dialect.quoteIdentifier(name)} > {form.format(value)}" if value else _ALL_ROWS
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url}
         return spark.read.format("jdbc").options(**options)
 
-    def _splits(self, spark: SparkSession) -> dict[str, str]:
+    def _splits(self, spark: SparkSession, condition: str) -> dict[str, str]:
         if self.split_column is None or self.connections < 2:
             return {}
         extremes = f"MIN({self.split_column}) AS lowest, MAX({self.split_column}) AS highest"
-        bounds = self._reader(spark).option("query", f"SELECT {extremes} FROM {self.table}").load()
+        query = f"SELECT {extremes} FROM {self.table} WHERE {condition}"
+        bounds = self._reader(spark).option("query", query).load()
         lowest, highest = bounds.selectExpr("string(lowest)", "string(highest)").first()
         if lowest is None:
             return {}

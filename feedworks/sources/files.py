@@ -9,13 +9,24 @@ from functools import cache, cached_property
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, JVMView
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.runtime import local_frame
+from feedworks.runtime import local_frame, scratch_path
 
-# Spark's CSV reader skips a line that holds nothing but these: spaces and control characters.
-LINE_PADDING = "".join(map(chr, range(ord(" ") + 1)))
+# What Hadoop, Spark and file managers leave beside data, and uploads that are still under way.
+_MARKER = re.compile(
+    r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc|\.DS_Store|.*\._COPYING_"
+)
+_BLANK_LINES_THEN_LINE = re.compile(rb"(?:\xef\xbb\xbf)?((?: *+[\r\n])*+)([^\r\n]*+)")
+_PEEK_BYTES = 4096
+
+
+class FirstLine(NamedTuple):
+    """A file's first non-blank line, and the bytes of the blank lines before it."""
+
+    text: str
+    offset: int
 
 
 class StoredFile(NamedTuple):
@@ -25,10 +36,10 @@ class StoredFile(NamedTuple):
     size: int
     modified_millis: int
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark's readers skip it, as a marker or an unfinished upload."""
-        return posixpath.basename(self.path).startswith(("_", "."))
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers would pass over the file in silence, because of its name."""
+    return posixpath.basename(path).startswith(("_", "."))
 
 
 @dataclass(frozen=True)
@@ -53,34 +64,56 @@ class FileStore:
         """Locations for a Spark reader, which would otherwise expand ``*``, ``[`` and the like."""
         return [_without_wildcards(self.location(path)) for path in paths]
 
+    def readable(self, paths: Iterable[str]) -> list[tuple[list[str], Column]]:
+        """The files in groups: their ``reader_paths``, and a ``path_column`` for a scan of those.
+
+        A file that ``is_hidden`` is first copied to the shared folder, under a name that is not.
+        """
+        paths = list(paths)
+        plain = self.reader_paths(path for path in paths if not is_hidden(path))
+        staged = [([self._staged(path)], F.lit(path)) for path in paths if is_hidden(path)]
+        return [(plain, self.path_column()), *staged] if plain else staged
+
+    def block_reader(self) -> DataFrameReader:
+        """A reader whose every task gets one block of one file, so that it can count its lines."""
+        block_size = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        settings = {
+            "spark.sql.files.openCostInBytes": block_size,
+            "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        }
+        own_session = self.spark._jsparkSession.cloneSession()
+        return SparkSession(self.spark.sparkContext, own_session, settings).read
+
     def path_column(self) -> Column:
         """For rows of a file scan: the path, as configuration spells it, of their file."""
         # The scan reports a URI, in which a plus sign is not a space.
         uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
         return F.substr(F.url_decode(uri), F.lit(len(self._root_prefix) + 1))
 
-    def list_files(self, path: str, *, with_hidden: bool = False) -> list[StoredFile]:
-        """The file called ``path``, or the files directly in that folder, in name order."""
+    def list_files(self, path: str, names: str | None = None) -> list[StoredFile]:
+        """The file ``path``, or the files directly in that folder, in name order.
+
+        Marker files are left out, and so are those that do not match the wildcards ``names``.
+        """
         system, location = self._resolve(self.location(path))
         if not system.exists(location):
             return []
+        listing = self._matching(path, names) if names else system.listStatus(location)
         files = (
             StoredFile(
                 status.getPath().toString().removeprefix(self._root_prefix),
                 status.getLen(),
                 status.getModificationTime(),
             )
-            for status in system.listStatus(location)
+            for status in listing
             if status.isFile()
         )
-        return sorted(file for file in files if with_hidden or not file.is_hidden)
+        return sorted(file for file in files if not _MARKER.fullmatch(file.path.split("/")[-1]))
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a wildcard ``pattern``, relative to it."""
-        location = self.location(folder)
-        system, wanted = self._resolve(f"{_without_wildcards(location)}/{pattern}")
-        prefix = self.absolute(location) + "/"
-        matches = system.globStatus(wanted) or []
+        prefix = self.absolute(self.location(folder)) + "/"
+        matches = self._matching(folder, pattern)
         return [status.getPath().toString().removeprefix(prefix) for status in matches]
 
     def arrivals(self, paths: Iterable[str]) -> DataFrame:
@@ -91,7 +124,7 @@ class FileStore:
 
     def read_documents(self, files: list[StoredFile]) -> DataFrame:
         """``file_path`` and whole ``content`` of each small file, also those that a scan skips."""
-        skipped = {file.path for file in files if file.size == 0 or file.is_hidden}
+        skipped = {file.path for file in files if file.size == 0 or is_hidden(file.path)}
         contents = [(path, self.read_text(path)) for path in skipped]
         documents = local_frame(self.spark, contents, "file_path string, content string")
         locations = self.reader_paths(file.path for file in files if file.path not in skipped)
@@ -106,26 +139,20 @@ class FileStore:
         with closing(system.open(location)) as stream:
             return stream.readAllBytes().decode()
 
-    def first_line(self, path: str) -> str | None:
-        """The first non-blank line of a plain or compressed file. Nothing after it is read."""
+    def first_line(self, path: str) -> FirstLine | None:
+        """The first line of a plain or compressed file that is not just spaces. It stops there."""
         system, location = self._resolve(self.location(path))
-        codec = self._codecs.getCodec(location)
+        codec, head = self._codecs.getCodec(location), b""
         with closing(system.open(location)) as raw:
             stream = codec.createInputStream(raw) if codec else raw
-            characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-            lines = iter(self._java("java.io.BufferedReader")(characters).readLine, None)
-            unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
-            return next((line for line in unmarked if line.strip(LINE_PADDING)), None)
-
-    def row_group_sizes(self, path: str) -> list[int]:
-        """The rows in each row group of a Parquet file, from its footer; none for a folder."""
-        system, location = self._resolve(self.location(path))
-        if not system.isFile(location):
-            return []
-        parquet = self._java("org.apache.parquet.hadoop")
-        file = parquet.util.HadoopInputFile.fromPath(location, self._settings)
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return [group.getRowCount() for group in reader.getRowGroups()]
+            while more := stream.readNBytes(max(len(head), _PEEK_BYTES)):
+                head += more
+                if _BLANK_LINES_THEN_LINE.match(head).end() < len(head):
+                    break
+        found = _BLANK_LINES_THEN_LINE.match(head)
+        if not found[2].strip(b" "):
+            return None
+        return FirstLine(found[2].decode(errors="replace"), found.start(2) if found[1] else 0)
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small file. An existing file is an error, and is never replaced."""
@@ -146,6 +173,17 @@ class FileStore:
         if system.exists(new) or not system.rename(old, new):
             raise OSError(f"Cannot move {path} to {new_path}.")
 
+    def _matching(self, folder: str, pattern: str) -> Iterable[JavaObject]:
+        system, wanted = self._resolve(f"{_without_wildcards(self.location(folder))}/{pattern}")
+        return system.globStatus(wanted) or []
+
+    def _staged(self, path: str) -> str:
+        """Copy a file to the shared folder, keeping the suffix that tells its compression."""
+        copy = f"{scratch_path(self.spark, 'staged')}/copy{posixpath.splitext(path)[1]}"
+        source, target = self._resolve(self.location(path)), self._resolve(copy)
+        self._java("org.apache.hadoop.fs.FileUtil").copy(*source, *target, False, self._settings)
+        return _without_wildcards(copy)
+
     @cached_property
     def _root_prefix(self) -> str:
         return self.absolute(self.root).removesuffix("/") if self.root else ""

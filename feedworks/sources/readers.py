@@ -1,7 +1,6 @@
 """Choosing the reader that a control row asks for."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,48 +10,41 @@ from feedworks.sources.csv_files import read_csv
 from feedworks.sources.database import DatabaseTable
 from feedworks.sources.files import FileStore
 
-LARGE_ROW_GROUP = 250_000
+FileReader = Callable[[FileStore, list[str]], DataFrame]
 
 
 def read_parquet(files: FileStore, paths: list[str]) -> DataFrame:
     """Read files with their stored schemas, keeping columns that only some of them have."""
-    return files.spark.read.option("mergeSchema", True).parquet(*files.reader_paths(paths))
-
-
-def leaves_cores_idle(files: FileStore, path: str) -> bool:
-    """Whether ``path`` is one Parquet file whose row groups are large, and too few for the cores.
-
-    A row group is read by a single task, so such a file is worth a shuffle before heavy work on
-    each row. A table of many files, as any large one is, never is.
-    """
-    sizes = files.row_group_sizes(path)
-    cores = files.spark.sparkContext.defaultParallelism
-    return max(sizes, default=0) >= LARGE_ROW_GROUP and 2 * len(sizes) <= cores
+    locations = [location for group, _ in files.readable(paths) for location in group]
+    return files.spark.read.option("mergeSchema", True).parquet(*locations)
 
 
 def read_source(
     config: FeedConfig,
     files: FileStore,
     databases: Mapping[str, DatabaseTable] | None = None,
-    csv_columns: Sequence[str] = (),
+    csv_reader: FileReader = read_csv,
 ) -> DataFrame:
-    """The records that a control row points at.
+    """The records that a control row points at: of every file there, whatever its name.
 
     A ``db`` source is readable only if ``databases`` has an entry under its name, which keeps
-    credentials out of the control table. Files whose suffix names another format are left out.
+    credentials out of the control table. A place whose files all have the suffix of another format
+    is an error.
     """
     if not config.location:
         raise BlankPathError(f"Source {config.source_name!r} has a blank source_path.")
     if config.kind == "db" and config.source_name in (databases or {}):
-        return databases[config.source_name].read(files.spark)
-    readers = {"csv": partial(read_csv, expected=csv_columns), "parquet": read_parquet}
+        mark = config.last_processed_value if config.is_incremental else None
+        return databases[config.source_name].read(files.spark, config.watermark_column, mark)
+    readers = {"csv": csv_reader, "parquet": read_parquet}
     if config.kind not in readers:
         raise UnsupportedSourceTypeError(
             f"No reader is set up for type {config.source_type!r} of source {config.source_name!r}."
         )
     other_formats = tuple(f".{kind}" for kind in readers if kind != config.kind)
-    listed = files.list_files(config.location)
-    paths = [file.path for file in listed if not file.path.lower().endswith(other_formats)]
-    if not paths:
-        raise NoFilesError(f"Source {config.source_name!r} has no files at {config.location}.")
+    paths = [file.path for file in files.list_files(config.location)]
+    if all(path.lower().endswith(other_formats) for path in paths):
+        raise NoFilesError(
+            f"Source {config.source_name!r} has no {config.kind} files at {config.location}."
+        )
     return readers[config.kind](files, paths)

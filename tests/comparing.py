@@ -23,7 +23,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries. Times are UTC without a zone, and NaN is the comparable text "NaN"."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    return [{name: plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -67,7 +67,7 @@ def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def _plain(value):
+def plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
     return "NaN" if isinstance(value, float) and math.isnan(value) else value

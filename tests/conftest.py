@@ -31,9 +31,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def generated_dir():
+def extracts_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the extract sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def generated_dir(extracts_dir):
     """The generated extract with about ten thousand feed rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(extracts_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def damaged_dir(extracts_dir):
+    """The generated extract with nulls, repeated rows and repeated keys strewn in."""
+    folder = os.path.join(extracts_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"There is no extract at {folder}.")
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -66,9 +66,12 @@ def write_odd_extract(spark: SparkSession, folder: str, seed: int = 7) -> None:
         "prior_customers": _prior_customers(chance),
         "control_overrides": _OVERRIDES,
         "mapping_files": _MAPPING_FILES.items(),
+        "hourly_lines": _hourly_lines(chance),
+        "hourly_mappings": _HOURLY_MAPPINGS.items(),
     }
     frames = {name: local_frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()}
     frames["control_table"] = control_frame(spark, *_CONTROL_ROWS)
+    frames["hourly_control"] = control_frame(spark, *_HOURLY_CONTROL_ROWS)
     for name, frame in frames.items():
         pq.write_table(frame.toArrow(), table_path(folder, name))
 
@@ -117,6 +120,8 @@ def _landing_lines(chance: random.Random) -> list[tuple]:
         "ostrela_auto/abba.csv": ["cust_id", "a", "b", "b", "a"],
         "ostrela_auto/baab.csv": ["cust_id", "b", "a", "a", "b"],
         "newcomer/a.csv": ['Acct No.,"Tel, Home"', *records(60, ["cust_id", "phone"])],
+        "velmora_crm/_hidden.csv": [HEADER, "\t", "C7"],
+        "velmora_crm/.dotted.csv": [HEADER, "C8"],
     }
     return [
         (f"/landing/{name}", 3 * place + 1, text, datetime(2025, 1, 6 - number % 5, tzinfo=UTC))
@@ -125,6 +130,20 @@ def _landing_lines(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _hourly_lines(chance: random.Random) -> list[tuple]:
+    """No export arrives before the second quarter. Their sequence numbers tie and gain a digit."""
+    lines = []
+    for month, numbers in [(4, ["8", "9", "010", " 10 ", "x", ""]), (8, ["10", "99", "100"] * 9)]:
+        records = [
+            f"{number},{chance.choice(['C1', 'c#1', 'C2'])},{chance.choice(['$9', '10', '', 'x'])}"
+            for number in numbers
+        ]
+        landed_at = datetime(2024, month, 1, tzinfo=UTC)
+        for line in enumerate(["seq_no,cust_id,sales_amt", *records], 1):
+            lines.append((f"/landing/kiosk/{month}.csv", *line, landed_at))
+    return lines
+
+
 def _broker_feed(chance: random.Random) -> list[tuple]:
     def booking() -> tuple:
         text = ("cust_id", "cust_name", "phone", "postal", "prod_id", "sub_category")
@@ -227,6 +246,35 @@ _CONTROL_ROWS = [
     ),
 ]
 
+_HOURLY_CONTROL_ROWS = [
+    _config(
+        source_name,
+        entity_name,
+        load_type=" Incremental",
+        schedule_type="HOURLY",
+        mapping_config_path=f"/mappings/{source_name}/{entity_name}.json",
+        **settings,
+    )
+    for source_name, settings in {
+        "kiosk": {"watermark_column": "seq_no", "last_processed_value": "9"},
+        "database": {"watermark_column": "updated_at", "source_type": "db"},
+    }.items()
+    for entity_name in ("customers", "unmapped")
+]
+
+_HOURLY_MAPPINGS = {
+    f"/mappings/{source_name}/customers.json": json.dumps(
+        document(
+            "customers",
+            {"cust_id": "customer_id", amount: "premium"},
+            data_types={"customer_id": "string", "premium": "decimal(12,2)"},
+            primary_keys=["customer_id"],
+            semantic_types={"premium": "currency"},
+        )
+    )
+    for source_name, amount in [("kiosk", "sales_amt"), ("database", "premium")]
+}
+
 _OVERRIDES = [
     (3, "dev", "velmora_crm", "customers", "/second/", "/first.json"),
     (-1, "dev", "velmora_crm", None, "", None),
@@ -270,6 +318,7 @@ _MAPPING_FILES = {
     "/mappings/velmora_crm/cut.json": '{"entity_name": ',
     "/mappings/velmora_crm/empty.json": "",
     "/mappings/velmora_crm/_codes.json": json.dumps(document("codes", {"cust_id": "code"})),
+    "/mappings/velmora_crm/codes again.json": json.dumps(document("codes", {"qty": "other"})),
     "/mappings/velmora_crm/old/customers.json": json.dumps(CUSTOMERS),
     "/mappings/velmora_crm/customers.json.bak": json.dumps(CUSTOMERS),
 }

@@ -51,3 +51,10 @@ ACME = FeedConfig(
     mapping_config_path="/m",
     schedule_type="daily",
 )
+
+# Six records that Spark's CSV reader would not all see: a lone tab, and files with hidden names.
+EASILY_LOST = {
+    "/lost/a.csv": "v\n1\n\t\n2\n",
+    "/lost/_b.csv": "v\n3\n",
+    "/lost/.c.csv": "v\n4\nv\n",
+}

@@ -4,18 +4,19 @@ import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks import DatabaseTable, FeedConfig, FileStore
 from feedworks.errors import BlankPathError, NoFilesError, UnsupportedSourceTypeError
+from feedworks.operators.lines import file_fingerprints
 from feedworks.plans.incremental import above_mark, load_increment
 from feedworks.runtime import local_frame
-from feedworks.sources.csv_files import group_by_header, read_csv, read_numbered_lines
-from feedworks.sources.readers import LARGE_ROW_GROUP, leaves_cores_idle, read_source
+from feedworks.sources.csv_files import group_by_header, read_csv, read_numbered_lines, scan_lines
+from feedworks.sources.readers import read_source
 from feedworks.warehouse.bronze import BronzeTable
 from tests.comparing import assert_rows, plan_of
+from tests.samples import EASILY_LOST
 
 
 @pytest.mark.parametrize(
@@ -39,9 +40,10 @@ def test_unreadable_sources(files, source_type, source_path, error):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes('﻿a,b\r\n1," x, \\"y\\""\r\n\r\n2\r\n'.encode())
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'\n\t\nb,c,a\n"",3,4,surplus\n'))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'\n \nb,c,a\n"",3,4,surplus\n'))
     (tmp_path / "empty.csv").touch()
-    (tmp_path / "_unfinished.csv").write_text("a\n9\n")
+    (tmp_path / "unfinished.csv._COPYING_").write_text("a\n9\n")
+    (tmp_path / "_SUCCESS").write_text("a\n9\n")
     records = read_source(FeedConfig("acme", None, " CSV ", f" {tmp_path} "), FileStore(spark))
     assert records.columns == ["a", "b", "c"]
     assert_rows(records, [("1", ' x, "y"', None), ("2", None, None), ("4", None, "3")])
@@ -59,9 +61,8 @@ def test_files_that_are_split_among_tasks(files, settings):
     paths = list(contents)
 
     numbered = [(path, *line) for path in paths for line in enumerate(contents[path], 1)]
-    by_header = {"n": ["/in/a b.csv", "/in/d.csv"], "m": ["/in/c.csv"]}
+    by_header = {("n", 700): ["/in/a b.csv"], ("n", 0): ["/in/d.csv"], ("m", 0): ["/in/c.csv"]}
     assert group_by_header(files, paths) == by_header
-    assert group_by_header(files, paths, max_files_to_peek=0) == by_header
 
     lines = read_numbered_lines(files, paths)
     assert_rows(lines, numbered)
@@ -69,12 +70,24 @@ def test_files_that_are_split_among_tasks(files, settings):
     assert_rows(lines.select("*"), numbered)
 
 
-BEYOND_THE_FIRST_BLOCK = pytest.mark.xfail(
-    strict=True, reason="Spark's CSV reader looks for a header only in a file's first block"
-)
+def test_no_file_is_dropped_for_its_name_and_no_record_for_being_a_tab(files):
+    for path, content in (EASILY_LOST | {"/lost/d.parquet": "v\n5\n"}).items():
+        files.write_text(path, content)
+    records = read_source(FeedConfig("acme", None, "csv", "/lost"), files)
+    assert_rows(records, [(value,) for value in "1\t234v5"])
+
+
+def test_a_fingerprint_does_not_depend_on_where_blocks_are_cut(files, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 2000})
+    lines = list(map(str, range(5000)))
+    contents = {"/a": "\n".join(lines), "/b": "\r\n".join(lines), "/c": "\n".join(lines[::-1])}
+    for path, content in contents.items():
+        files.write_text(path, content)
+    found = dict(file_fingerprints(scan_lines(files, list(contents))).collect())
+    assert found["/a"] == found["/b"] != found["/c"]
 
 
-@pytest.mark.parametrize("blank_lines", [400, pytest.param(700, marks=BEYOND_THE_FIRST_BLOCK)])
+@pytest.mark.parametrize("blank_lines", [400, 499, 500, 501, 700])
 def test_a_split_file_loses_only_its_header(files, settings, blank_lines):
     settings({"spark.sql.files.maxPartitionBytes": 500})
     files.write_text("/a.csv", "\n".join([""] * blank_lines + ["n", *map(str, range(900))]))
@@ -88,15 +101,6 @@ def test_parquet_files_may_differ_in_their_columns(spark, files):
     assert_rows(records.select("a", "b"), [(1, None), (None, 1)])
 
 
-def test_only_a_file_of_few_large_row_groups_leaves_cores_idle(spark, tmp_path):
-    numbers = pa.table({"n": range(LARGE_ROW_GROUP)})
-    pq.write_table(numbers, tmp_path / "whole")
-    pq.write_table(numbers, tmp_path / "split", row_group_size=1000)
-    store = FileStore(spark, str(tmp_path))
-    assert leaves_cores_idle(store, "/whole") == (spark.sparkContext.defaultParallelism > 1)
-    assert not leaves_cores_idle(store, "/split") and not leaves_cores_idle(store, "/")
-
-
 def test_a_store_neither_leaves_its_root_nor_replaces_a_file(files):
     files.write_text("/a", "first")
     files.write_text("/b", "second")
@@ -140,3 +144,13 @@ def test_the_mark_reaches_the_database_over_any_number_of_connections(spark, tmp
     newer = above_mark(records, "at", "2024-01-01 00:00:00.000003")
     assert "GreaterThan(at" in plan_of(newer) and newer.rdd.getNumPartitions() == connections
     assert_rows(newer.select("id"), [(n,) for n in range(4, 20)])
+
+
+@pytest.mark.parametrize(("column", "mark"), [("id", "899"), ("at", "2024-01-01 00:00:00.000899")])
+def test_all_connections_share_the_rows_above_the_mark(spark, tmp_path, column, mark):
+    url = f"jdbc:derby:{tmp_path}/database;create=true"
+    changes = [(n, datetime(2024, 1, 1, 0, 0, 0, n, tzinfo=UTC)) for n in range(1000)]
+    local_frame(spark, changes, "id long, at timestamp").write.jdbc(url, "changes")
+    records = DatabaseTable(url, "changes", '"id"', connections=4).read(spark, column, mark)
+    shares = above_mark(records, column, mark).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == 100 and max(row["count"] for row in shares) < 30
