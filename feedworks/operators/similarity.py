@@ -26,6 +26,8 @@ MAX_EDITS = 2
 PIECE_COUNTS = (3, 6, 12, 20)
 # A block is cut more finely if its average signature is shared by more names than this.
 MAX_SHARING = 30
+# Records of one name are paired in tiles of about this many, so that no task gets all their pairs.
+TILE_SIZE = 256
 
 # How much two edits can lengthen a name, and how far the first then moves what follows it.
 _UNEDITED = [(0, 0)]
@@ -47,11 +49,7 @@ def similar_pairs(
     matches = [
         _near_names(group, pieces) for pieces, group in _by_piece_count(names, max_sharing)
     ] + [names.where("count > 1").selectExpr("block", "name", "name", "0")]
-    pairs = (
-        reduce(DataFrame.union, matches)
-        .join(members, ["block", "name"])
-        .join(members.toDF("other_id", "other_name", "block"), ["block", "other_name"])
-    )
+    pairs = _expanded(reduce(DataFrame.union, matches), members, names)
     return pairs.where("edits > 0 OR id < other_id").select(
         F.least("id", "other_id").alias(record_id),
         F.greatest("id", "other_id").alias("other_id"),
@@ -60,6 +58,24 @@ def similar_pairs(
     )
 
 
+def _expanded(matches: DataFrame, members: DataFrame, names: DataFrame) -> DataFrame:
+    """For each pair of matching names, every ``id`` of the one with every ``other_id``."""
+    sizes = names.select("block", "name", F.ceil(F.col("count") / TILE_SIZE).alias("tiles"))
+    tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
+    by_tile = lookup(members, sizes, ["block", "name"]).groupBy("block", "name", tile)
+    tiles = materialize(by_tile.agg(F.collect_list("id").alias("ids")))
+    others = tiles.toDF("block", "other_name", "other_tile", "other_ids")
+    # These rows are small before they expand, so adaptive execution would gather them in one task.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        matches.join(tiles, ["block", "name"])
+        .join(others, ["block", "other_name"])
+        .repartition(tasks, "block", "name", "other_name", "tile", "other_tile")
+        .select("block", "edits", F.explode("ids").alias("id"), "other_ids")
+        .select("block", "edits", "id", F.explode("other_ids").alias("other_id"))
+    )
+
+
 def _by_piece_count(names: DataFrame, max_sharing: float) -> Iterator[tuple[int, DataFrame]]:
     """Each piece count that is needed, with the names of the blocks for which it is enough."""
     for pieces in PIECE_COUNTS[:-1]:

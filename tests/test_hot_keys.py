@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators.components import linked_groups
-from feedworks.operators.joins import MAX_BROADCAST_KEYS, lookup, narrowed_to
+from feedworks.operators.joins import lookup
 from feedworks.operators.outliers import clipped_limits
 from feedworks.operators.similarity import similar_pairs
 from feedworks.operators.timeline import Timeline, as_of_join, versions
@@ -122,8 +122,8 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
-def test_only_a_batch_of_a_checked_size_narrows_its_history(spark):
-    history = spark.range(1000).selectExpr("nullif(id, 0) AS key")
-    batch = local_frame(spark, [(None,), (5,), (5,), (-1,)], "key long")
-    assert_rows(narrowed_to(history, batch, 4, ["key"]), [(None,), (5,)])
-    assert narrowed_to(history, batch, MAX_BROADCAST_KEYS + 1, ["key"]) is history
+def test_the_pairs_of_one_hot_name_are_spread_over_all_tasks(spark):
+    namesakes = spark.range(4000).selectExpr("id", "'ann' AS name", "'k1a' AS block")
+    pairs = similar_pairs(namesakes, "id", "name", "block")
+    shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4000 * 3999 // 2 and len(shares) == 8 and max(shares) < sum(shares) / 4
