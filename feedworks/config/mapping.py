@@ -3,14 +3,16 @@
 import json
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NoReturn
 
 from pyspark.sql.types import DataType
 
 from feedworks.errors import MappingError
 from feedworks.functions.casts import storage_type
+from feedworks.functions.names import disambiguated, storable_names
 from feedworks.functions.semantic import known_semantic_type
+from feedworks.operators.lineage import LINEAGE_COLUMNS
 from feedworks.sources.files import FileStore, StoredFile
 
 # The sections of a complete mapping document.
@@ -23,14 +25,16 @@ SECTIONS = (
     "semantic_types",
 )
 
-MAX_MAPPING_BYTES = 10 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """All that a mapping says about one silver column."""
+    """All that a mapping says about the ``target`` that silver stores as ``name``.
+
+    Tables ignore case, so the two differ for a target that is another spelling of an earlier one.
+    """
 
     name: str
+    target: str
     source: str | None = None
     data_type: DataType | None = None
     default: str | None = None
@@ -77,13 +81,14 @@ class EntityMapping:
             raise MappingError("The mapping has a source column without a target.")
         sources = {target: source for source, target in targets.items()}
         names = [*targets.values(), *(name for name in types | defaults if name not in sources)]
-        uses = Counter(name.lower() for name in names)
-        if repeated := [name for name, count in uses.items() if count > 1]:
+        if repeated := [name for name, count in Counter(names).items() if count > 1]:
             raise MappingError(f"The mapping repeats the targets {', '.join(repeated)}.")
 
+        stored = storable_names([*LINEAGE_COLUMNS, *names])
         columns = tuple(
             ColumnSpec(
-                name,
+                stored[name],
+                target=name,
                 source=sources.get(name),
                 data_type=_declared_type(name, types[name]) if name in types else None,
                 default=defaults.get(name),
@@ -92,10 +97,19 @@ class EntityMapping:
             )
             for name in names
         )
-        keys = tuple(key for key in _names(document, "primary_keys") if key in names)
+        keys = tuple(stored[key] for key in _names(document, "primary_keys") if key in names)
         entity_name = document.get("entity_name")
         return cls(entity_name if isinstance(entity_name, str) else None, columns, keys)
 
+    def reading(self, available: Collection[str]) -> "EntityMapping":
+        """The mapping for a bronze table, which keeps a second spelling under another name."""
+
+        def respelt(spec: ColumnSpec) -> ColumnSpec:
+            is_moved = spec.source is not None and disambiguated(spec.source) in available
+            return replace(spec, source=disambiguated(spec.source)) if is_moved else spec
+
+        return replace(self, columns=tuple(map(respelt, self.columns)))
+
     def reads_any(self, available: Collection[str]) -> bool:
         """Whether any source column is among ``available``. Names match exactly, case included."""
         return any(spec.source in available for spec in self.columns)
@@ -103,7 +117,7 @@ class EntityMapping:
 
 def list_mapping_files(files: FileStore, path: str | None) -> list[StoredFile]:
     """The ``.json`` files, in any letter case, that a mapping path covers."""
-    listed = files.list_files(path, with_hidden=True) if path else []
+    listed = files.list_files(path) if path else []
     return [file for file in listed if file.path.lower().endswith(".json")]
 
 
@@ -111,8 +125,6 @@ def read_mapping(
     files: FileStore, file: StoredFile, *, require_sections: bool = True
 ) -> EntityMapping:
     """Read and check one mapping file."""
-    if file.size > MAX_MAPPING_BYTES:
-        raise MappingError(f"{file.path} is too large for a mapping: {file.size:,} bytes.")
     try:
         text = files.read_text(file.path)
     except UnicodeDecodeError as error:

@@ -3,8 +3,9 @@
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.errors import ParseException
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.functions.numbers import parse_number, parse_whole_number
@@ -65,7 +66,17 @@ class Typed(NamedTuple):
             return parse_whole_number(self.value, target)
         if self.is_text and isinstance(target, T.FractionalType):
             return parse_number(self.value, target)
-        return self.value.try_cast(target)
+        return (self.value if _can_cast(self.data_type, target) else F.lit(None)).try_cast(target)
+
+
+@cache
+def _can_cast(source: T.DataType, target: T.DataType) -> bool:
+    """Whether any value of the one type can fit the other; no date is a number, for example."""
+    try:
+        SparkSession.active().range(0).select(F.lit(None).cast(source).try_cast(target))
+    except AnalysisException:
+        return False
+    return True
 
 
 def text(value: Column) -> Typed:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.delimited import split_fields
+from feedworks.config.mapping_catalog import unmapped_headers
 from feedworks.functions.paths import folder_of
 from feedworks.functions.text import clean_text, null_if_empty, value_pattern
 from feedworks.jobs.extract import VENDOR_COLUMNS, periods, read_feed
@@ -16,6 +16,7 @@ from feedworks.operators.lines import file_headers, line_cells
 from feedworks.operators.matching import column_similarity, format_features
 from feedworks.operators.profiling import cells
 from feedworks.plans import drafting
+from feedworks.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sandbox = Sandbox(spark, data_dir)
     model = _semantic_type_model(sandbox, read_feed(spark, data_dir))
-    values = _new_vendor_cells(sandbox.table("landing_lines"))
+    values = _new_vendor_cells(sandbox)
     predicted = _with_semantic_type(values, model, "semantic_type")
     votes = predicted.groupBy("source_name", "column_name", "semantic_type").count()
     return majority.winners(votes, ["source_name", "column_name"], "semantic_type")
@@ -90,14 +91,14 @@ def learn_missing_category(
 
 
 def draft_vendor_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft mapping files for the vendors whose column names nobody has mapped.
+    """Draft mapping files for the vendors that have no usable mapping yet.
 
     Returns one row per drafted silver column: the vendor's column, the mapped column that it
     ``resembles`` and how closely, and the path and ``content`` of the draft.
     """
     sandbox = Sandbox(spark, data_dir)
     known = cells(sandbox.table("carrier_feed"), [], VENDOR_COLUMNS).dropna()
-    scores = column_similarity(_new_vendor_cells(sandbox.table("landing_lines")), known)
+    scores = column_similarity(_new_vendor_cells(sandbox), known)
     templates = drafting.templates(sandbox.table("mapping_files"), VENDOR_COLUMNS)
     return drafting.draft_mappings(scores, templates, sandbox.files)
 
@@ -129,10 +130,10 @@ def _with_semantic_type(values: DataFrame, model: DataFrame, name: str) -> DataF
     return majority.predict(patterns, model, format_features(F.col("pattern")), name, "none")
 
 
-def _new_vendor_cells(lines: DataFrame) -> DataFrame:
-    """The values of the files whose header is mostly unknown; a file's folder names its source."""
-    names = split_fields(F.col("header"))
-    is_known = 2 * F.size(F.array_intersect(names, F.lit(VENDOR_COLUMNS))) >= F.size(names)
+def _new_vendor_cells(sandbox: Sandbox) -> DataFrame:
+    """The values of all files of the vendors without a usable mapping, named by their folder."""
+    lines = sandbox.table("landing_lines")
     source_name = F.substring_index(folder_of(F.col("file_path")), "/", -1)
-    headers = file_headers(lines).where(~is_known).withColumn("source_name", source_name)
-    return line_cells(lines, headers, ["source_name"])
+    headers = materialize(file_headers(lines).withColumn("source_name", source_name))
+    configuration = sandbox.table("control_table"), sandbox.table("mapping_files")
+    return line_cells(lines, unmapped_headers(*configuration, headers), ["source_name"])

@@ -1,6 +1,6 @@
 """Turning a mapping into one projection of built-in expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
@@ -44,6 +44,12 @@ def conform(
         raise MappingError(f"The mapping does not fit the rows: {error.getMessage()}") from error
 
 
+def with_null_columns(rows: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
+    """``rows`` with a null column for each of the ``fields`` that they lack."""
+    absent = {field.name: field.dataType for field in fields if field.name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def compile_mapping(
     schema: T.StructType, mapping: EntityMapping, *, zone: str | None = None, strict: bool = False
 ) -> dict[str, Column]:

@@ -6,10 +6,8 @@ import pytest
 
 from feedworks import FeedConfig
 from feedworks.config import control, mapping_catalog
-from feedworks.config.mapping import MAX_MAPPING_BYTES, read_mapping
-from feedworks.errors import ConfigNotFoundError, MappingError, TooManyRowsError
+from feedworks.errors import ConfigNotFoundError, TooManyRowsError
 from feedworks.runtime import collect_bounded, local_frame
-from feedworks.sources.files import StoredFile
 from tests.comparing import assert_rows
 from tests.samples import control_frame, document
 
@@ -67,8 +65,6 @@ def test_defaults_are_listed_as_written_and_any_spark_type_is_known(spark):
     assert mapping_catalog.dry_run(configs, documents, ["a"]).first().verdict == "OK"
 
 
-def test_oversized_configuration_is_refused_rather_than_cut(spark, files):
+def test_oversized_configuration_is_refused_rather_than_cut(spark):
     with pytest.raises(TooManyRowsError):
         collect_bounded(spark.range(4), "rows", limit=3)
-    with pytest.raises(MappingError, match="too large"):
-        read_mapping(files, StoredFile("/m.json", MAX_MAPPING_BYTES + 1, 0))

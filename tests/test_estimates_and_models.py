@@ -1,5 +1,6 @@
 """Estimates stay within their bounds, and models hold up on deliveries they have not seen."""
 
+import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -7,7 +8,8 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from feedworks import EntityMapping
+from feedworks import EntityMapping, FeedConfig
+from feedworks.config.mapping_catalog import unmapped_headers
 from feedworks.jobs import learning, profiles
 from feedworks.jobs.extract import VENDOR_COLUMNS
 from feedworks.operators import majority
@@ -15,6 +17,7 @@ from feedworks.operators.profiling import stratified_sample
 from feedworks.runtime import local_frame
 from tests import brute_force
 from tests.comparing import assert_rows, records, rows
+from tests.samples import CUSTOMERS, control_frame, document
 
 
 def commonest(counts: Counter):
@@ -144,7 +147,8 @@ def test_a_prediction_falls_back_from_feature_to_feature(spark):
 
 
 def test_a_new_vendors_semantic_types_are_recognized(spark, generated_dir):
-    proposals = records(learning.propose_semantic_types(spark, generated_dir))
+    of_all_new_vendors = learning.propose_semantic_types(spark, generated_dir)
+    proposals = records(of_all_new_vendors.where("source_name = 'yarrowen_new'"))
     found = {row["column_name"]: row["semantic_type"] for row in proposals}
     assert {name: kind for name, kind in found.items() if kind != "none"} == {
         "Booked On": "date",
@@ -158,7 +162,7 @@ def test_a_new_vendors_semantic_types_are_recognized(spark, generated_dir):
 
 def test_drafts_are_valid_mappings_with_the_right_columns(spark, generated_dir):
     drafted = learning.draft_vendor_mapping(spark, generated_dir)
-    contents = {row["content"] for row in records(drafted)}
+    contents = {row["content"] for row in records(drafted.where("source_name = 'yarrowen_new'"))}
     drafts = {
         mapping.entity_name: [spec.source for spec in mapping.columns if spec.source]
         for mapping in map(EntityMapping.from_json, contents)
@@ -179,3 +183,17 @@ def test_no_entity_is_drafted_without_its_key(spark, odd_dir):
             ("newcomer", "phone_number", "Tel, Home"),
         ],
     )
+
+
+def test_a_vendor_is_new_if_it_has_no_usable_mapping_however_familiar_its_header(spark):
+    configs = [FeedConfig(name, "customers", mapping_config_path=f"/{name}") for name in "abc"]
+    mappings = {"/a/m.json": CUSTOMERS, "/b/m.json": CUSTOMERS | {"data_types": {"x": "money"}}}
+    mappings["/c/m.json"] = document("customers", {"absent": "id"})
+    contents = [(path, json.dumps(content)) for path, content in mappings.items()]
+    headers = [(name, "cust_id,phone,Holder") for name in "abcd"]
+    unmapped = unmapped_headers(
+        control_frame(spark, *configs),
+        local_frame(spark, contents, "file_path string, content string"),
+        local_frame(spark, headers, "source_name string, header string"),
+    )
+    assert_rows(unmapped.select("source_name"), [("b",), ("c",), ("d",)])
