@@ -21,10 +21,14 @@ from feedworks.jobs.extract import (
     stock_mapping,
 )
 from feedworks.jobs.sandbox import LAST_DELIVERY_WINS, Sandbox
+from feedworks.operators.conform import conform
 from feedworks.operators.lineage import Run
 from feedworks.operators.runs import compact, run_changes
 from feedworks.operators.standardize import Treatment, add_year_month, standardize
+from feedworks.operators.validation import amount_rules
 from feedworks.plans import merge
+from feedworks.plans.replay import QuarantinedEntity
+from feedworks.warehouse.merged import MergedTable
 
 logger = logging.getLogger(__name__)
 
@@ -125,12 +129,31 @@ def merge_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sandbox = Sandbox(spark, data_dir)
     changes = sandbox.table("policy_changes")
-    buckets = merge.HashBuckets.for_rows("policy_id", changes.count())
-    table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
+    stored = sandbox.warehouse.table("silver", "policy_states")
+    table = MergedTable.of_latest(stored, ["policy_id"], CHANGE_ORDER)
     for in_quarter in periods("committed_at", QUARTER_STARTS):
-        batch = conformed_changes(changes.where(in_quarter))
-        merge.merge_latest(table, buckets.assign(batch), ["policy_id"], CHANGE_ORDER)
-    return table.read().where("NOT is_deleted").drop("is_deleted", buckets.column)
+        table.merge(conformed_changes(changes.where(in_quarter)))
+    return table.read().where("NOT is_deleted").drop("is_deleted")
+
+
+def replay_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales, then mend their mapping and give the quarantined ones a second chance.
+
+    The mended mapping takes a missing amount as 0. One row per row that ends in silver, as LOADED
+    at first or REPLAYED, or that is still QUARANTINED.
+    """
+    warehouse = Sandbox(spark, data_dir).warehouse
+    entity = QuarantinedEntity(warehouse, amount_rules(), "row_id")
+    first_run, mended = Run(), stock_mapping("sale_amounts_mended")
+    entity.load(read_feed(spark, data_dir), stock_mapping("sale_amounts"), first_run)
+    logger.info("Replayed the quarantine: %s", entity.replay(mended, Run()))
+
+    state = F.when(F.col("run_id") == first_run.run_id, "LOADED").otherwise("REPLAYED")
+    accepted = entity.silver(mended).read().withColumn("state", state)
+    rejected = conform(entity.quarantine(mended).read(), mended, keep=["row_id", "source_name"])
+    shown = ["row_id", "source_name", "state", "product_id", "transaction_date", "sales_amount"]
+    quarantined = rejected.withColumn("state", F.lit("QUARANTINED"))
+    return accepted.select(shown).union(quarantined.select(shown))
 
 
 def backfill_month(

@@ -85,3 +85,18 @@ SELECT source_name, year(sold_at)::INT AS record_year, month(sold_at)::INT AS re
     count(*) AS sale_count, {finite_sum("amount")} AS total_amount
 FROM rebuilt GROUP BY ALL
 """
+
+ROWS_AFTER_REPLAY = f"""
+WITH {FEED}, mended AS (
+    SELECT DISTINCT row_id, source_name,
+        CASE WHEN valid THEN 'LOADED' WHEN raw.sales_amt IS NULL THEN 'REPLAYED'
+             ELSE 'QUARANTINED' END AS state,
+        product_id, sold_at AS transaction_date,
+        if(raw.sales_amt IS NULL, 0, amount) AS sales_amount
+    FROM feed
+)
+SELECT * FROM mended WHERE state = 'QUARANTINED'
+UNION ALL
+SELECT * FROM mended WHERE state <> 'QUARANTINED'
+{first_per("source_name, product_id, transaction_date")}
+"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedworks.functions.times import utc_month
 from feedworks.jobs.extract import (
     ARRIVAL_COLUMNS,
     CHANGE_ORDER,
@@ -22,11 +21,11 @@ from feedworks.jobs.extract import (
 )
 from feedworks.jobs.sandbox import Sandbox, Writers
 from feedworks.operators.validation import amount_rules
-from feedworks.plans.merge import HashBuckets
 from feedworks.plans.quality import thresholds
 from feedworks.sources.files import FileStore
 from feedworks.streaming import ingest, silver, totals
 from feedworks.streaming.running import catch_up
+from feedworks.warehouse.merged import MergedTable
 
 RESTARTS = (datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 9, 1, tzinfo=UTC))
 ENTITIES = ("customers", "policies", "sales_transactions")
@@ -47,28 +46,30 @@ def stream_ingest_files(
     sandbox.files.make_folder(folder)
 
     bronze = sandbox.warehouse.bronze(source_name)
-    writer = ingest.ingest_folder(sandbox.files, folder, VENDOR_COLUMNS, bronze, sandbox.checkpoint)
     for batch in range(batches):
         for path in waiting[batch::batches]:
             sandbox.files.move(path, path.removeprefix("/held"))
-        catch_up(writer)
+        catch_up(
+            ingest.ingest_folder(sandbox.files, folder, VENDOR_COLUMNS, bronze, sandbox.checkpoint)
+        )
     return bronze.read()
 
 
 def stream_standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a silver table of sales correct while rows and corrections flow in, and return it.
 
-    The highest ``row_id`` of a sale wins, whenever it arrives. The table is stored by month of
-    sale, so a batch rewrites only the months that it has sales in.
+    The highest ``row_id`` of a sale wins, whenever it arrives. A batch writes only its own sales.
     """
     sandbox = Sandbox(spark, data_dir)
-    table = sandbox.warehouse.table("silver", "current_sales", partition_by=["sale_month"])
+    # Copies of a row differ only in their lineage, which therefore settles their tie.
+    version = ["row_id", "ingestion_timestamp", "run_id"]
+    stored = sandbox.warehouse.table("silver", "current_sales")
+    table = MergedTable.of_latest(stored, SALE_KEY, version)
     columns = [*SALE_KEY, "product_category", "sales_amount", "row_id"]
 
     def writers(bronze: DataFrame) -> list[DataStreamWriter]:
-        month = utc_month(F.col("transaction_date")).alias("sale_month")
-        sales = conformed(bronze, "sales_transactions").select(*columns, month)
-        return [silver.upsert_latest(sales, table, SALE_KEY, ["row_id"], sandbox.checkpoint)]
+        sales = conformed(bronze, "sales_transactions").select(columns)
+        return [silver.upsert_latest(sales, table, sandbox.checkpoint)]
 
     _replay_feed(sandbox, SALE_COLUMNS, writers)
     return table.read().select(columns)
@@ -83,7 +84,7 @@ def stream_fan_out_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     mappings = [stock_mapping(name) for name in ENTITIES]
 
     def writers(bronze: DataFrame) -> list[DataStreamWriter]:
-        return [silver.append_new_keys(bronze, sandbox.warehouse, mappings, sandbox.checkpoint)]
+        return silver.append_new_keys(bronze, sandbox.warehouse, mappings, sandbox.checkpoint)
 
     _replay_feed(sandbox, VENDOR_COLUMNS, writers)
     tables = [
@@ -101,17 +102,15 @@ def stream_merge_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame
     One row per policy, deleted or not, from its latest change, with its ``change_count``.
     """
     sandbox = Sandbox(spark, data_dir)
-    history = sandbox.table("policy_changes")
-    buckets = HashBuckets.for_rows("policy_id", history.count())
-    table = sandbox.warehouse.table("silver", "policy_states", partition_by=[buckets.column])
+    stored = sandbox.warehouse.table("silver", "policy_states")
+    table = silver.counted_changes(stored, ["policy_id"], CHANGE_ORDER)
 
     def writers(stream: DataFrame) -> list[DataStreamWriter]:
-        changes = buckets.assign(conformed_changes(stream).drop("policy_start_date"))
-        keys, checkpoint = ["policy_id"], sandbox.checkpoint
-        return [silver.merge_counted_changes(changes, table, keys, CHANGE_ORDER, checkpoint)]
+        changes = conformed_changes(stream).drop("policy_start_date")
+        return [silver.merge_counted_changes(changes, table, sandbox.checkpoint)]
 
-    sandbox.replay(history, "committed_at", RESTARTS, writers)
-    return table.read().drop("batch_id", buckets.column)
+    sandbox.replay(sandbox.table("policy_changes"), "committed_at", RESTARTS, writers)
+    return table.read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +125,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return [totals.keep_daily_sales(sales, sandbox.warehouse, sandbox.checkpoint)]
 
     _replay_feed(sandbox, SALE_COLUMNS, writers)
-    return totals.daily_sales_table(sandbox.warehouse).read().drop("year", "batch_id")
+    return totals.daily_sales_table(sandbox.warehouse).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

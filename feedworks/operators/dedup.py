@@ -66,13 +66,6 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] =
     return first_per_key(rows, present, [*prefer, *others]) if others else rows.distinct()
 
 
-def new_keys_only(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of ``rows`` per key that ``held`` lacks. One shuffle both deduplicates and compares."""
-    held_keys = held.select(*map(quoted, keys), F.lit(True).alias("_held"))
-    both = rows.unionByName(held_keys, allowMissingColumns=True)
-    return deduplicate(both, keys, prefer=[F.desc("_held")]).where("_held IS NULL").drop("_held")
-
-
 def best_record(
     rows: DataFrame, key: str, fields: Sequence[str], version: str, **aggregates: Column
 ) -> DataFrame:

@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.names import quoted
-
-# Only eight-byte hashes are broadcast, so this bounds a broadcast whatever the keys hold.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -23,18 +18,3 @@ def lookup(
     renamed = {key: f"_{key}_looked_up" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def narrowed_to(
-    history: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[str]
-) -> DataFrame:
-    """At least those rows of ``history`` whose key is in ``batch``, which has ``batch_rows`` rows.
-
-    A small batch filters a much larger history as it is scanned, so that a join of the two does
-    not shuffle all of it. Otherwise the history is returned whole.
-    """
-    if batch_rows > MAX_BROADCAST_KEYS or history.count() < 10 * batch_rows:
-        return history
-    key_hash = F.xxhash64(*map(quoted, keys))
-    wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
-    return history.join(wanted, key_hash == F.col("_wanted"), "semi")

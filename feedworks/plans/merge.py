@@ -1,7 +1,10 @@
-"""Keeping a table current: only the partitions that a batch touches are read and rewritten."""
+"""Keeping a table current: only the partitions that a batch touches are read and rewritten.
+
+That suits a batch that covers much of its partitions, such as a source's whole delivery. For small
+batches of scattered keys, use ``MergedTable``.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +17,6 @@ from feedworks.warehouse.table import MAX_PARTITIONS, Table
 
 MAX_FILES_PER_TASK = 16
 
-ROWS_PER_BUCKET = 5_000_000
-MIN_BUCKETS = 4
-# Publishing a merge takes a catalog statement for each bucket that it touched.
-MAX_BUCKETS = 4096
-
 # Makes a partition's new rows from its current rows and the batch.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -46,29 +44,6 @@ def merge_latest(
     merge_into(table, batch, lambda held, new: latest_per_key(held.unionByName(new), keys, version))
 
 
-@dataclass(frozen=True)
-class HashBuckets:
-    """Partitions for a table whose key has no natural ones.
-
-    The count is part of the column's name, so a table refuses rows that were bucketed otherwise.
-    """
-
-    key: str
-    count: int
-
-    @classmethod
-    def for_rows(cls, key: str, expected_rows: int) -> "HashBuckets":
-        """Enough buckets for a small batch to leave most of such a table alone."""
-        return cls(key, min(max(expected_rows // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS))
-
-    @property
-    def column(self) -> str:
-        return f"bucket_of_{self.count}"
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, F.pmod(F.xxhash64(self.key), F.lit(self.count)))
-
-
 def upsert_run(table: Table, incoming: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """Merge ``incoming`` into a table of current rows that is partitioned by ``source_name``.
 

@@ -1,18 +1,19 @@
 """A landing folder to bronze, as files arrive."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.functions.names import fingerprint
-from feedworks.runtime import collect_bounded
-from feedworks.sources.csv_files import text_schema
+from feedworks.runtime import MAX_METADATA_ROWS, collect_bounded
+from feedworks.sources.csv_files import read_csv, text_schema
 from feedworks.sources.files import FileStore
-from feedworks.streaming.running import for_each_batch
+from feedworks.streaming.running import batch_name, for_each_batch
 from feedworks.warehouse.bronze import BronzeTable
 
-_NAMES_WITH_WILDCARDS = r"*{\[,\],\{,\},\*,\?,\\}*"
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_folder(
@@ -20,24 +21,41 @@ def ingest_folder(
 ) -> DataStreamWriter:
     """Append each arriving CSV file once: its ``file_path``, and its fields by position.
 
-    Every batch is one load of the bronze table, so a replayed batch replaces its own load.
+    Spark's file stream tells which files are new, and each batch reads them by the same rules as a
+    batch load. Every batch is one load of the bronze table, so a replayed one replaces its own.
+
+    That stream cannot see a name that starts with ``_`` or a dot. Such files are announced to it
+    when the writer is made and after every batch, so they come with the next file or restart.
     """
-    schema = text_schema(columns)
+    notices = FileStore(files.spark, f"{checkpoint}/notices")
 
-    def with_origin(records: DataFrame) -> DataFrame:
-        return records.select(files.path_column().alias("file_path"), "*")
+    def records(paths: list[str]) -> DataFrame:
+        return read_csv(files, paths, expected=columns, path_column="file_path", by_position=True)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # Beside a name such as "a[1].csv", Spark's file stream reads the batch's other files twice.
-        if files.find(folder, _NAMES_WITH_WILDCARDS):
-            paths = collect_bounded(batch.select("file_path").distinct(), "files in a batch")
-            locations = files.reader_paths(path for (path,) in paths)
-            batch = with_origin(files.spark.read.csv(locations, schema, header=True))
-        bronze.append(batch, load_id=f"stream-{fingerprint(checkpoint)}-{batch_id}")
-
-    (location,) = files.reader_paths([folder])
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = files.spark.readStream.option("maxFileAge", "36500d")
-    records = with_origin(reader.csv(location, schema, header=True))
-    bronze.create(records.schema)
-    return for_each_batch(records, checkpoint, append)
+        paths = [path for (path,) in collect_bounded(batch.distinct(), "files in a batch")]
+        bronze.append(records(paths), batch_name(checkpoint, batch_id))
+        _announce_hidden_files(files, folder, notices)
+
+    def arriving(store: FileStore, path: str, file_format: str, schema: str) -> DataFrame:
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_METADATA_ROWS // 2}
+        (location,) = store.reader_paths([path])
+        return files.spark.readStream.load(location, file_format, schema, **options)
+
+    bronze.create(text_schema(["file_path", *columns]))
+    _announce_hidden_files(files, folder, notices)
+    visible = arriving(files, folder, "binaryFile", _LISTING).select(files.path_column())
+    announced = arriving(notices, "given", "text", "value string")
+    return for_each_batch(visible.union(announced), checkpoint, append)
+
+
+def _announce_hidden_files(files: FileStore, folder: str, notices: FileStore) -> None:
+    """Leave one notice, which holds the path, for each file that the stream cannot see."""
+    notices.make_folder("given")
+    given = set(notices.find("given", "*"))
+    for file in files.list_files(folder, names="[_.]*"):
+        if fingerprint(file.path) not in given:
+            draft = f"drafts/{uuid.uuid4().hex}"
+            notices.write_text(draft, file.path)
+            notices.move(draft, f"given/{fingerprint(file.path)}")

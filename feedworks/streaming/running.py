@@ -1,13 +1,12 @@
-"""Starting streams, and counting each of their batches once."""
+"""Starting streams, naming their batches and letting each key through once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedworks.plans.merge import merge_into
-from feedworks.warehouse.table import Table
+from feedworks.functions.names import fingerprint, quoted
 
 
 def for_each_batch(
@@ -30,39 +29,26 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Record the batch that ``rows`` count. This ties their table to the stream's checkpoint."""
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name that a replay of the batch gets again, so that it replaces its own earlier write."""
+    return f"stream-{fingerprint(checkpoint)}-{batch_id}"
 
 
-def fold_batch(
-    table: Table,
-    batch: DataFrame,
-    batch_id: int,
-    summarize: Callable[[DataFrame], DataFrame],
-    add_up: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Add a batch to a table of running figures.
-
-    ``summarize`` reduces the batch to one row per key. ``add_up`` then makes one row of each key's
-    stored and new one, using ``sum_once`` and keeping the greater ``batch_id``.
-    """
-    # A stream that started over would count every row a second time.
-    refusal = F.raise_error(f"{table.name} is ahead of the stream's checkpoint.")
-    checked_id = F.when(F.col("batch_id") > batch_id, refusal).otherwise(F.col("batch_id"))
-
-    def combine(held: DataFrame, rows: DataFrame) -> DataFrame:
-        stored = held.withColumn("batch_id", checked_id)
-        return add_up(stored.unionByName(with_batch_id(summarize(rows), batch_id)))
-
-    table.accept(with_batch_id(summarize(batch), batch_id).schema)
-    merge_into(table, batch, combine)
-
-
-def sum_once(name: str, counter: str) -> Column:
-    """Aggregate over a key's stored row and its new one: their sum, unless it was added before.
+def for_first_arrivals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """Like ``for_each_batch``, with one row of each key that no earlier batch has had.
 
-    In that case both rows have one ``batch_id``, and the stored one has the higher ``counter``.
+    Spark's state store remembers the keys, and a batch looks up only its own. An aggregate is used
+    because it reduces each task's rows before the shuffle, whereas ``dropDuplicates`` would send
+    all rows of a hot key to one task. A key is new if it has been seen at just one batch time.
     """
-    is_one_batch = F.min("batch_id") == F.max("batch_id")
-    return F.when(is_one_batch, F.max_by(name, counter)).otherwise(F.sum(name))
+    timed = stream.withColumns({"_row": F.struct("*"), "_time": F.current_timestamp()})
+    touched = timed.groupBy(*map(quoted, keys)).agg(
+        F.first("_row").alias("_row"), (F.min("_time") == F.max("_time")).alias("_is_new")
+    )
+    rows = touched.where("_is_new").select("_row.*")
+    return for_each_batch(rows, checkpoint, handle).outputMode("update")

@@ -1,84 +1,64 @@
-"""Keeping silver tables current from a stream.
-
-The tables themselves remember what has been seen. That needs no state store that grows with every
-key, and lets a batch be reduced before its shuffle, which Spark's streaming deduplication does not.
-"""
+"""Keeping silver tables current from a stream, at a cost that follows the size of each batch."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.config.mapping import EntityMapping
+from feedworks.functions.names import catalog_identifier
 from feedworks.operators.conform import conform
-from feedworks.operators.dedup import latest_per_key, new_keys_only
-from feedworks.operators.joins import narrowed_to
 from feedworks.operators.lineage import Run, add_lineage
-from feedworks.plans.merge import merge_latest
-from feedworks.runtime import map_concurrently
-from feedworks.streaming.running import fold_batch, for_each_batch, sum_once
+from feedworks.streaming.running import batch_name, for_each_batch, for_first_arrivals
 from feedworks.warehouse.layout import Warehouse
+from feedworks.warehouse.merged import MergedTable
 from feedworks.warehouse.table import Table
 
 
-def upsert_latest(
-    rows: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str], checkpoint: str
-) -> DataStreamWriter:
-    """Keep one row per key, that with the greatest ``version``, with the lineage of its batch."""
+def upsert_latest(rows: DataFrame, table: MergedTable, checkpoint: str) -> DataStreamWriter:
+    """Merge each batch into ``table``, with the lineage of the batch."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        # Copies of a row differ only in their lineage, which therefore settles their tie.
-        order = [*version, "ingestion_timestamp", "run_id"]
-        merge_latest(table, add_lineage(batch, Run()), keys, order)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(add_lineage(batch, Run(batch_name(checkpoint, batch_id))), batch_id)
 
     return for_each_batch(rows, checkpoint, merge)
 
 
-def merge_counted_changes(
-    changes: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str], checkpoint: str
-) -> DataStreamWriter:
-    """Keep each key's deciding change and its ``change_count``.
-
-    Each row records the last batch that it has counted, so a replayed batch adds nothing.
-    """
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return latest_per_key(batch, keys, version, change_count=F.count("*"))
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        count = sum_once("change_count", counter="change_count")
-        return latest_per_key(rows, keys, version, change_count=count, batch_id=F.max("batch_id"))
+def counted_changes(table: Table, keys: Sequence[str], version: Sequence[str]) -> MergedTable:
+    """Each key's change with the greatest ``version``, and its ``change_count``."""
+    return MergedTable.of_latest(table, keys, version, change_count=F.sum("change_count"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(table, batch, batch_id, summarize, add_up)
 
-    return for_each_batch(changes, checkpoint, merge)
+def merge_counted_changes(
+    changes: DataFrame, table: MergedTable, checkpoint: str
+) -> DataStreamWriter:
+    """Keep a table of ``counted_changes`` current. A replayed batch adds nothing."""
+    each_once = changes.withColumn("change_count", F.lit(1).cast("long"))
+    return for_each_batch(each_once, checkpoint, table.merge)
 
 
 def append_new_keys(
     bronze: DataFrame, warehouse: Warehouse, mappings: Sequence[EntityMapping], checkpoint: str
-) -> DataStreamWriter:
-    """Feed several entities from one stream of all sources, adding only keys that silver lacks.
+) -> list[DataStreamWriter]:
+    """A writer per entity, which adds the keys that the stream of all sources has not yet shown.
 
-    An entity that was written before a stop has no new keys left when the batch comes again.
+    Silver is never read. Each writer has its own progress below ``checkpoint``, so a stop between
+    two entities loses and repeats nothing.
     """
     if keyless := [mapping.entity_name for mapping in mappings if not mapping.keys]:
         raise ValueError(f"These entities have no key by which to tell new rows: {keyless}.")
 
-    def append(batch: DataFrame, batch_rows: int, run: Run, mapping: EntityMapping) -> None:
+    def writer(mapping: EntityMapping) -> DataStreamWriter:
         silver = warehouse.silver(mapping.entity_name)
-        rows = conform(batch, mapping, keep=[F.col("source_name").alias("_source")])
+        own_checkpoint = f"{checkpoint}/{catalog_identifier(mapping.entity_name)}"
+        rows = conform(bronze, mapping, keep=[F.col("source_name").alias("_source")])
         rows = rows.withColumn("source_name", F.col("_source")).drop("_source")
         silver.accept(rows)
-        keys = ["source_name", *mapping.keys]
-        unseen = new_keys_only(rows, narrowed_to(silver.read(), rows, batch_rows, keys), keys)
-        silver.append_sources(unseen, run)
 
-    def fan_out(batch: DataFrame, _batch_id: int) -> None:
-        map_concurrently(warehouse.spark, partial(append, batch, batch.count(), Run()), mappings)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            silver.append_sources(batch, Run(batch_name(own_checkpoint, batch_id)))
+
+        return for_first_arrivals(rows, ["source_name", *mapping.keys], own_checkpoint, append)
 
-    # Columns are not pruned within a batch, so the stream itself reads only the mapped ones.
-    needed = {"source_name", *(spec.source for mapping in mappings for spec in mapping.columns)}
-    return for_each_batch(bronze.drop(*set(bronze.columns) - needed), checkpoint, fan_out)
+    return [writer(mapping) for mapping in mappings]

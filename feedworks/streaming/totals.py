@@ -8,19 +8,18 @@ from feedworks.config.mapping import EntityMapping
 from feedworks.functions.numbers import finite_sum
 from feedworks.functions.times import HOUR_MICROS, micros_between, utc_day
 from feedworks.operators.conform import conform
-from feedworks.operators.joins import narrowed_to
 from feedworks.operators.validation import Rules, flag_rows, is_valid, valid_counts, with_verdict
 from feedworks.plans.merge import merge_latest
-from feedworks.runtime import cached
-from feedworks.streaming.running import fold_batch, for_each_batch, sum_once, with_batch_id
+from feedworks.streaming.running import for_each_batch, for_first_arrivals
 from feedworks.warehouse.layout import Warehouse
+from feedworks.warehouse.merged import MergedTable
 from feedworks.warehouse.table import Table
 
-_SALES_DAY = ["source_name", "sale_day", "year"]
+_SALES_DAY = ["source_name", "sale_day"]
 
 
-def daily_sales_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "daily_sales", partition_by=["year"])
+def daily_sales_table(warehouse: Warehouse) -> MergedTable:
+    return MergedTable.of(warehouse.table("gold", "daily_sales"), _summed_day_totals)
 
 
 def daily_quality_table(warehouse: Warehouse) -> Table:
@@ -34,9 +33,8 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 def keep_daily_sales(
     sales: DataFrame, warehouse: Warehouse, checkpoint: str, late_after_hours: int = 48
 ) -> DataStreamWriter:
-    """Keep totals per source and transaction day, counting each ``row_id`` once."""
+    """Keep totals per source and transaction day, counting each ``row_id`` once, however late."""
     totals = daily_sales_table(warehouse)
-    counted = warehouse.table("audit", "counted_sales", partition_by=["batch_id"])
     delay = micros_between(F.col("transaction_date"), F.col("delivered_at"))
     rows = sales.select(
         "row_id",
@@ -44,14 +42,12 @@ def keep_daily_sales(
         utc_day(F.col("transaction_date")).alias("sale_day"),
         (delay > late_after_hours * HOUR_MICROS).alias("is_late"),
         "sales_amount",
-    )
+    ).dropna(subset="sale_day")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = _first_arrivals(batch, batch_id, counted).dropna(subset="sale_day")
-        by_year = dated.withColumn("year", F.year("sale_day"))
-        fold_batch(totals, by_year, batch_id, _day_totals, _summed_day_totals)
+        totals.merge(_day_totals(batch), batch_id)
 
-    return for_each_batch(rows, checkpoint, count_batch)
+    return for_first_arrivals(rows, ["row_id"], checkpoint, count_batch)
 
 
 def monitor_quality(
@@ -74,7 +70,7 @@ def monitor_quality(
     rejected = flag_rows(invalid, rules).select(*keys, "failed_rules", "raw")
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        quarantine_table(warehouse).put(with_batch_id(batch, batch_id), {"batch_id": batch_id})
+        quarantine_table(warehouse).put(batch, {"batch_id": batch_id})
 
     def update_figures(changed_days: DataFrame, _batch_id: int) -> None:
         figures = with_verdict(changed_days.join(thresholds, "source_name", "left"))
@@ -96,23 +92,5 @@ def _day_totals(sales: DataFrame) -> DataFrame:
 
 
 def _summed_day_totals(totals: DataFrame) -> DataFrame:
-    sums = [
-        sum_once(name, counter="row_count").alias(name)
-        for name in ("row_count", "late_rows", "total_amount")
-    ]
-    return totals.groupBy(_SALES_DAY).agg(*sums, F.max("batch_id").alias("batch_id"))
-
-
-def _first_arrivals(batch: DataFrame, batch_id: int, counted: Table) -> DataFrame:
-    """Add to ``counted``, and return, the rows whose ``row_id`` no earlier batch brought.
-
-    This recognizes a retried append however late it comes. Ids rise with arrival, so file
-    statistics let a batch skip the part of the table that is outside its own range of ids.
-    """
-    with cached(with_batch_id(batch, batch_id)) as rows:
-        counted.accept(rows.schema)
-        lowest, highest, size = rows.selectExpr("min(row_id)", "max(row_id)", "count(*)").first()
-        earlier = (F.col("batch_id") < batch_id) & F.col("row_id").between(lowest, highest)
-        seen = narrowed_to(counted.read().where(earlier), rows, size, ["row_id"])
-        counted.put(rows.distinct().join(seen, "row_id", "anti"), {"batch_id": batch_id})
-    return counted.read().where(F.col("batch_id") == batch_id)
+    sums = [F.sum(name).alias(name) for name in ("row_count", "late_rows", "total_amount")]
+    return totals.groupBy(_SALES_DAY).agg(*sums)

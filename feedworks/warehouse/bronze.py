@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedworks.errors import SchemaMismatchError
 from feedworks.functions.names import disambiguated
+from feedworks.operators.conform import with_null_columns
 from feedworks.warehouse.table import SCHEMA_LOCK, Table
 
 LOAD_ID = "bronze_load_id"
@@ -23,10 +25,14 @@ class BronzeTable:
         """Create the table for records with ``schema``, unless it exists."""
         self.table.create(StructType([*schema]).add(LOAD_ID, "string"))
 
-    def read(self, load_id: str | None = None) -> DataFrame:
-        """All records, or those of one load."""
+    def is_foreign(self) -> bool:
+        """Whether another tool made the table, so that it does not tell its loads apart."""
+        return self.table.exists() and LOAD_ID not in self.table.read().columns
+
+    def read(self, *load_ids: str) -> DataFrame:
+        """All records, or those of the given loads."""
         rows = self.table.read()
-        return (rows if load_id is None else rows.where(F.col(LOAD_ID) == load_id)).drop(LOAD_ID)
+        return (rows.where(F.col(LOAD_ID).isin(*load_ids)) if load_ids else rows).drop(LOAD_ID)
 
     def append(self, records: DataFrame, load_id: str | None = None) -> int:
         """Add ``records`` as one load and return their number.
@@ -34,6 +40,8 @@ class BronzeTable:
         Writing a ``load_id`` again replaces that load, so a retry never doubles records.
         """
         with SCHEMA_LOCK:
+            if self.is_foreign():
+                raise SchemaMismatchError(f"{self.table.name} lacks {LOAD_ID}, which names a load.")
             if self.table.exists():
                 records = self._fit(records)
             else:
@@ -52,5 +60,4 @@ class BronzeTable:
         )
         if added := [field for field in records.schema if field.name not in held.names]:
             self.table.add_columns(StructType(added))
-        absent = [field for field in held if field.name not in records.columns]
-        return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
+        return with_null_columns(records, held)

@@ -1,15 +1,18 @@
 """Silver: one table per entity, shared by all sources, with one partition per source and run."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.lineage import Run, add_lineage, lineage_last
-from feedworks.warehouse.table import Table
+from feedworks.warehouse.table import Partition, Table
 
 RUN_PARTITION = ("source_name", "run_id")
+# A partition under this source has no rows. It marks the run that its run_id names as replaced.
+_REPLACED = "(replaced run)"
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,11 @@ class SilverTable:
     table: Table
 
     def read(self) -> DataFrame:
-        return lineage_last(self.table.read())
+        """The rows of all runs that no full load has replaced."""
+        rows = lineage_last(self.table.read())
+        for marker in self._markers():
+            rows = rows.where(~_in_run(*json.loads(marker["run_id"])))
+        return rows
 
     def accept(self, rows: DataFrame) -> None:
         """Create the table for ``rows``, or refuse them if their names or types do not fit it."""
@@ -44,24 +51,36 @@ class SilverTable:
     def replace_source(self, rows: DataFrame, source_name: str, run: Run) -> int:
         """Full load: make ``rows`` the only rows of their source.
 
-        The new run is published before the old ones go, so the source is never without rows.
+        One statement publishes the new run and marks the old ones as replaced. So wherever the load
+        stops, ``read`` shows either the old rows or the new, never both and never neither.
         """
-        count = self.append(rows, source_name, run)
-        self.keep_only_run(source_name, run.run_id)
-        return count
+        return self.replace_source_by_all([rows], source_name, run)[0]
+
+    def replace_source_by_all(
+        self, frames: Sequence[DataFrame], source_name: str, run: Run
+    ) -> list[int]:
+        """Like ``replace_source``, for a run made of several frames."""
+        self.drop_replaced_runs(source_name)
+        markers = [
+            {"source_name": _REPLACED, "run_id": json.dumps([source_name, old])}
+            for old in self.run_ids(source_name) - {run.run_id}
+        ]
+        stamped = [add_lineage(rows, run, source_name) for rows in frames]
+        partition = {"source_name": source_name, "run_id": run.run_id}
+        counts = self.table.put_all(stamped, partition, markers)
+        self._drop_marked(markers)
+        return counts
 
-    def keep_only_run(self, source_name: str, run_id: str) -> None:
-        """Take out every other run of the source."""
-        others = self.run_ids(source_name) - {run_id}
-        self.table.drop_partitions({"source_name": source_name, "run_id": old} for old in others)
+    def drop_replaced_runs(self, source_name: str) -> None:
+        """Finish a full load of the source that stopped after it had published its run."""
+        self._drop_marked([m for m in self._markers() if json.loads(m["run_id"])[0] == source_name])
 
     def run_ids(self, source_name: str) -> set[str]:
         """The source's runs. A run is among them only once all its rows are written."""
         return {run["run_id"] or "" for run in self.table.partitions({"source_name": source_name})}
 
     def read_run(self, source_name: str, run_id: str) -> DataFrame:
-        in_run = (F.col("source_name") == source_name) & (F.col("run_id") == run_id)
-        return self.read().where(in_run)
+        return self.read().where(_in_run(source_name, run_id))
 
     def latest_run_id(self, source_name: str) -> str | None:
         """The source's run with the latest ingestion time, or None if it has no rows."""
@@ -73,3 +92,14 @@ class SilverTable:
         count = self.read_run(source_name, run_id).count()
         self.table.drop_partitions([{"source_name": source_name, "run_id": run_id}])
         return count
+
+    def _markers(self) -> list[Partition]:
+        return self.table.partitions({"source_name": _REPLACED})
+
+    def _drop_marked(self, markers: list[Partition]) -> None:
+        runs = [dict(zip(RUN_PARTITION, json.loads(marker["run_id"]))) for marker in markers]
+        self.table.drop_partitions([*runs, *markers])
+
+
+def _in_run(source_name: str, run_id: str) -> Column:
+    return (F.col("source_name") == source_name) & (F.col("run_id") == run_id)

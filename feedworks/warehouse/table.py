@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedworks.errors import SchemaMismatchError
 from feedworks.functions.names import column, quoted, sql_literal
-from feedworks.runtime import collect_bounded, counted, local_frame
+from feedworks.runtime import collect_bounded, counted
 from feedworks.sources.files import FileStore
 
 Partition = Mapping[str, object]
@@ -63,12 +63,18 @@ class Table:
         location = self.new_folder()
         FileStore(self.spark).make_folder(location)
         clauses.append(f"LOCATION {sql_literal(location)}")
-        self._create_namespace()
+        self.create_namespace()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {' '.join(clauses)}")
 
+    def create_namespace(self) -> None:
+        """Create the namespace of the table, unless it exists."""
+        namespace = self.name.rpartition(".")[0]
+        location = sql_literal(self.folder.rpartition("/")[0])
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+
     def create_view(self, select: str) -> None:
         """Make the name stand for a query instead of files."""
-        self._create_namespace()
+        self.create_namespace()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {select}")
 
     def accept(self, schema: StructType) -> None:
@@ -102,14 +108,22 @@ class Table:
         """
         return self.put_all([rows], partition)[0]
 
-    def put_all(self, frames: Sequence[DataFrame], partition: Partition | None = None) -> list[int]:
-        """Like ``put``, for several frames that are published together or not at all."""
+    def put_all(
+        self,
+        frames: Sequence[DataFrame],
+        partition: Partition | None = None,
+        markers: Iterable[Partition] = (),
+    ) -> list[int]:
+        """Like ``put``, for several frames that are published together or not at all.
+
+        ``markers`` are new partitions without rows, which appear in the same statement.
+        """
         partition = partition or {}
         for rows in frames:
             self.accept_for(rows, partition)
         folder = self.new_folder()
         counts = [self._write(rows.drop(*partition), folder) for rows in frames]
-        self.point_at(folder, partition)
+        self.point_at(folder, partition, markers)
         return counts
 
     def put_partitions(self, rows: DataFrame, *, gather: bool = False) -> int:
@@ -123,13 +137,18 @@ class Table:
         arranged = rows.hint("rebalance", *self.partition_by) if gather else rows
         count = self._write(arranged, folder, self.partition_by)
         written = FileStore(self.spark).find(folder, "/".join("*=*" for _ in self.partition_by))
-        self._publish({f"{folder}/{path}": _parse(path) for path in written}, self.partitions())
+        if folders := {f"{folder}/{path}": _parse(path) for path in written}:
+            shared = set.intersection(*(set(each.items()) for each in folders.values()))
+            self._publish(folders, self.partitions({key: value for key, value in shared if value}))
         return count
 
-    def point_at(self, folder: str, partition: Partition) -> None:
+    def point_at(
+        self, folder: str, partition: Partition, markers: Iterable[Partition] = ()
+    ) -> None:
         """Make the files in ``folder`` the content of a partition, or of an unpartitioned table."""
         if partition:
-            self._publish({folder: partition}, existing=self.partitions(partition))
+            folders = {folder: partition} | {self.new_folder(): marker for marker in markers}
+            self._publish(folders, existing=self.partitions(partition))
         else:
             self._alter(f"SET LOCATION {sql_literal(folder)}")
 
@@ -150,19 +169,32 @@ class Table:
             self._alter(f"DROP IF EXISTS {clauses}")
 
     def superseded_files(self, written_before: datetime) -> DataFrame:
-        """``path`` and ``length`` of the files in the table's folder that it no longer reads.
+        """``path`` and ``length`` of the files in the table's folder that it reads no row from.
 
         These are what an operator can delete. ``written_before`` must lie before the start of any
         load that is still running, since its files are not published yet.
         """
         listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        in_use = [(urlparse(uri).path,) for uri in self.spark.table(self.name).inputFiles()]
-        return (
-            listing.where(F.col("modificationTime") < written_before)
-            .withColumn("uri_path", F.expr("parse_url(_metadata.file_path, 'PATH')"))
-            .join(local_frame(self.spark, in_use, "uri_path string"), "uri_path", "anti")
-            .select("path", "length")
-        )
+        uri_path = F.expr("parse_url(_metadata.file_path, 'PATH')").alias("uri_path")
+        in_use = self.spark.table(self.name).select(uri_path).distinct()
+        old = listing.where(F.col("modificationTime") < written_before)
+        unused = old.select("path", "length", uri_path).join(in_use, "uri_path", "anti")
+        return unused.drop("uri_path")
+
+    def insert(self, rows: DataFrame) -> int:
+        """Append to a table that another tool made, in its own format, and count the rows.
+
+        Columns are matched by name in any case, and are null where ``rows`` lack them. A column
+        that the table lacks is an error. Unlike ``put``, a repeat adds the rows again.
+        """
+        offered = {name.lower(): name for name in rows.columns}
+        held = [name.lower() for name in self.spark.table(self.name).columns]
+        if unknown := [offered[name] for name in offered if name not in held]:
+            raise SchemaMismatchError(f"{self.name} lacks the columns {unknown}.")
+        values = [quoted(offered[name]) if name in offered else "NULL" for name in held]
+        arranged, count = counted(rows.selectExpr(values).toDF(*held))
+        arranged.write.insertInto(self.name)
+        return count()
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
         rows, count = counted(rows)
@@ -184,11 +216,6 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _create_namespace(self) -> None:
-        namespace = self.name.rpartition(".")[0]
-        location = sql_literal(self.folder.rpartition("/")[0])
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-
 
 def put_split(
     rows: DataFrame, route: Column, targets: Sequence[tuple[Table, list[str]]], partition: Partition

@@ -1,10 +1,10 @@
 """Continuous loads under late, repeated and out-of-order rows, and stops within a batch."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedworks import EntityMapping
 from feedworks.operators.conform import conform
@@ -12,8 +12,10 @@ from feedworks.operators.validation import amount_rules
 from feedworks.runtime import local_frame
 from feedworks.streaming import ingest, silver, totals
 from feedworks.streaming.running import catch_up
+from feedworks.warehouse.merged import MergedTable
+from feedworks.warehouse.table import Table
 from tests.comparing import assert_rows
-from tests.samples import CUSTOMERS, SALES
+from tests.samples import CUSTOMERS, EASILY_LOST, SALES
 from tests.stopping import stopped_at
 
 SCHEMA = (
@@ -73,24 +75,24 @@ def run_with_a_stop(deliver):
 
 
 def test_the_highest_row_id_wins_whenever_it_arrives(sales, warehouse, checkpoint, run_with_a_stop):
-    table = warehouse.table("silver", "sales", partition_by=["product_id"])
-    writer = silver.upsert_latest(sales, table, SALES_MAPPING.keys, ["row_id"], checkpoint)
-    run_with_a_stop([writer], table, after=1)
+    version = ["row_id", "run_id"]
+    table = MergedTable.of_latest(warehouse.table("silver", "sales"), SALES_MAPPING.keys, version)
+    run_with_a_stop([silver.upsert_latest(sales, table, checkpoint)], table.table)
     assert_rows(table.read().select("row_id", "sales_amount"), [(5, 10.0), (6, 3.0), (7, None)])
 
 
 def test_a_replayed_batch_is_not_counted_again(sales, warehouse, checkpoint, run_with_a_stop):
-    table = warehouse.table("silver", "products", partition_by=["part"])
-    changes = sales.select("product_id", "row_id", F.col("product_id").alias("part"))
-    writer = silver.merge_counted_changes(changes, table, ["product_id"], ["row_id"], checkpoint)
-    run_with_a_stop([writer], table, after=1)
+    table = silver.counted_changes(warehouse.table("silver", "goods"), ["product_id"], ["row_id"])
+    # The stop comes in the compaction, when the batch itself is already in the table.
+    writer = silver.merge_counted_changes(sales, replace(table, fan_in=2), checkpoint)
+    run_with_a_stop([writer], table.table, after=1)
     counts = table.read().select("product_id", "row_id", "change_count")
     assert_rows(counts, [("a", 5, 3), ("b", 7, 4)])
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(sales, warehouse, checkpoint, deliver):
-    table = warehouse.table("silver", "products", partition_by=["product_id"])
-    writer = partial(silver.merge_counted_changes, sales, table, ["product_id"], ["row_id"])
+    table = silver.counted_changes(warehouse.table("silver", "goods"), ["product_id"], ["row_id"])
+    writer = partial(silver.merge_counted_changes, sales, table)
     for batch in (FIRST, SECOND):
         deliver(batch)
         catch_up(writer(checkpoint))
@@ -102,7 +104,7 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(sales, warehouse, ch
 def test_a_stop_between_entities_repeats_no_key(bronze, warehouse, checkpoint, run_with_a_stop):
     mappings = [EntityMapping.from_document(CUSTOMERS), SALES_MAPPING]
     customers, sales = (warehouse.silver(mapping.entity_name) for mapping in mappings)
-    run_with_a_stop([silver.append_new_keys(bronze, warehouse, mappings, checkpoint)], sales.table)
+    run_with_a_stop(silver.append_new_keys(bronze, warehouse, mappings, checkpoint), sales.table)
     assert_rows(customers.read().select("customer_id"), [(None,), ("c1",), ("c2",)])
     assert_rows(sales.read().select("sales_amount"), [(10.0,), (-1.0,), (None,)])
 
@@ -115,22 +117,24 @@ def test_new_rows_cannot_be_told_without_a_key(bronze, warehouse, checkpoint):
 
 def test_daily_totals_count_each_row_id_once(sales, warehouse, checkpoint, run_with_a_stop):
     table = totals.daily_sales_table(warehouse)
-    run_with_a_stop([totals.keep_daily_sales(sales, warehouse, checkpoint)], table, after=1)
+    run_with_a_stop([totals.keep_daily_sales(sales, warehouse, checkpoint)], table.table)
     assert_rows(
         table.read().select("sale_day", "row_count", "late_rows", "total_amount"),
         [(date(2024, 1, 1), 2, 0, 6.0), (date(2023, 12, 31), 2, 2, 2.0)],
     )
 
 
-def test_a_small_batch_after_a_long_history(bronze, sales, warehouse, checkpoint, deliver):
+def test_a_batch_reads_no_earlier_rows(bronze, sales, warehouse, checkpoint, deliver, monkeypatch):
     customers = EntityMapping.from_document(CUSTOMERS)
     writers = [
-        silver.append_new_keys(bronze, warehouse, [customers], f"{checkpoint}/keys"),
+        *silver.append_new_keys(bronze, warehouse, [customers], f"{checkpoint}/keys"),
         totals.keep_daily_sales(sales, warehouse, f"{checkpoint}/totals"),
     ]
     for row_ids in (range(100), [0, 100]):
         deliver([(row_id, f"C{row_id}", "A", "1", "2024-01-01") for row_id in row_ids])
-        catch_up(*writers)
+        with monkeypatch.context() as patch:
+            patch.delattr(Table, "read")
+            catch_up(*writers)
     assert warehouse.silver("customers").read().count() == 101
     assert_rows(totals.daily_sales_table(warehouse).read().select("row_count"), [(101,)])
 
@@ -162,3 +166,11 @@ def test_a_file_is_ingested_once_across_a_stop(files, warehouse, checkpoint):
     files.write_text("/in/c.csv", "v\n")
     catch_up(writer)
     assert_rows(table.read(), [("/in/a.csv", "1"), ("/in/b.csv", "2")])
+
+
+def test_a_stream_drops_no_file_for_its_name_and_no_tab(files, warehouse, checkpoint):
+    table = warehouse.bronze("acme")
+    for path, content in EASILY_LOST.items():
+        files.write_text(path, content)
+        catch_up(ingest.ingest_folder(files, "/lost", ["v"], table, checkpoint))
+    assert_rows(table.read().groupBy("file_path").count(), zip(EASILY_LOST, (3, 1, 2)))

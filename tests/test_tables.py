@@ -11,6 +11,7 @@ from feedworks import Run
 from feedworks.errors import SchemaMismatchError
 from feedworks.plans import merge
 from feedworks.runtime import local_frame
+from feedworks.warehouse.merged import MergedTable
 from feedworks.warehouse.table import put_split
 from tests.comparing import assert_rows
 from tests.stopping import stopped_at
@@ -67,6 +68,7 @@ def test_a_full_load_replaces_only_its_source_even_after_a_stop(warehouse, value
     silver.append(values(2), "Acme", Run())
     with stopped_at(silver.table, after=1):
         silver.replace_source(values(3), "acme", Run())
+    assert_rows(silver.read().select("source_name", "v"), [("acme", 3), ("Acme", 2)])
     for _ in range(2):
         silver.replace_source(values(3), "acme", Run("again"))
         assert_rows(silver.read().select("source_name", "v"), [("acme", 3), ("Acme", 2)])
@@ -152,17 +154,37 @@ def test_a_merge_rewrites_only_touched_partitions_and_survives_a_stop(spark, war
 
 def test_a_merge_into_many_partitions_gathers_each_in_one_file(spark, warehouse, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    buckets = merge.HashBuckets("id", merge.MAX_FILES_PER_TASK + 1)
-    table = warehouse.table("silver", "things", partition_by=[buckets.column])
-    merge.merge_latest(table, buckets.assign(spark.range(2000)), ["id"], ["id"])
-    assert (table.read().count(), len(table.read().inputFiles())) == (2000, buckets.count)
-
-
-def test_a_table_refuses_another_bucket_count(warehouse, values):
-    table = warehouse.table("silver", "things", partition_by=[merge.HashBuckets("v", 2).column])
-    table.accept(merge.HashBuckets("v", 2).assign(values()).schema)
-    with pytest.raises(SchemaMismatchError):
-        merge.merge_latest(table, merge.HashBuckets("v", 3).assign(values(1)), ["v"], ["v"])
+    parts = merge.MAX_FILES_PER_TASK + 1
+    table = warehouse.table("silver", "things", partition_by=["part"])
+    batch = spark.range(2000).withColumn("part", F.col("id") % parts)
+    merge.merge_latest(table, batch, ["id"], ["id"])
+    assert (table.read().count(), len(table.read().inputFiles())) == (2000, parts)
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, warehouse):
+    merged = MergedTable.of_latest(warehouse.table("silver", "things"), ["id"], ["n"])
+    merged.merge(spark.range(200_000).withColumn("n", F.lit(1)))
+    earlier_files = set(merged.table.read().inputFiles())
+    changes = spark.range(0, 200_000, 400).selectExpr("id", "explode(array(0, 2)) AS n")
+    assert merged.merge(changes) == 500
+    assert merged.table.read().count() == 200_500
+    assert earlier_files < set(merged.table.read().inputFiles())
+    assert_rows(merged.read().groupBy("n").count(), [(1, 199_500), (2, 500)])
+
+
+@pytest.mark.parametrize("statements_before_the_stop", [1, 2])
+def test_compaction_keeps_few_partitions_and_may_stop_anywhere(
+    warehouse, values, statements_before_the_stop
+):
+    table = warehouse.table("gold", "total")
+    total = replace(MergedTable.of(table, lambda rows: rows.selectExpr("int(sum(v)) v")), fan_in=2)
+    total.merge(values(1, 1), batch_id=0)
+    with stopped_at(total.table, statements_before_the_stop):
+        total.merge(values(1, 1), batch_id=1)
+    for batch_id in range(1, 5):
+        total.merge(values(1, 1), batch_id)
+        assert_rows(total.read(), [(2 * batch_id + 2,)])
+    assert [[*span.values()] for span in total.table.partitions()] == [["0", "3"], ["4", "4"]]
 
 
 def test_an_upsert_stamps_only_the_rows_it_changes(spark, warehouse):
@@ -196,8 +218,3 @@ def test_a_backfill_replaces_one_month_even_by_nothing(spark, warehouse):
         assert_rows(table.read(), [("old", 2024, 5), ("new", 2024, 6)])
     merge.rebuild_month(table, fresh.limit(0), 2024, 6)
     assert_rows(table.read(), [("old", 2024, 5)])
-
-
-def test_the_bucket_count_follows_the_size_within_bounds():
-    counts = [merge.HashBuckets.for_rows("id", rows).count for rows in (0, 10**9, 10**13)]
-    assert counts == [merge.MIN_BUCKETS, 200, merge.MAX_BUCKETS]
