@@ -84,7 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     return (
         hopeful.withColumn("tiles", tiles)
         .where(is_leak(covered, F.array_max("tiles.length")))
-        .select("doc_id", "row_key", "item_id", (covered / F.col("size")).alias("coverage"), "tiles")
+        .withColumn("coverage", covered / F.col("size"))
+        .select("doc_id", "row_key", "item_id", "coverage", "tiles")
     )
 
 

@@ -18,7 +18,8 @@ from feedworks.llm.training import prior_logit, sigmoid
 _ROWS_PER_WORD = 3
 _STEM_CHARS = 5
 _PADDING = 0
-_WINDOWS_AT_ONCE = 1 << 13
+# Products this small stay on one thread, so a task does not compete with those beside it.
+_WINDOWS_AT_ONCE = 768
 # With weights on this grid, sums of their products are exact in any order. A text's score is then
 # the same to the last bit, wherever it lies in a batch.
 _GRID = 256
@@ -26,14 +27,14 @@ _GRID = 256
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """The sizes of the network, and how it is trained."""
+    """The sizes of the network, and how it is trained. Few examples get more epochs."""
 
     buckets: int = 1 << 20
     row_size: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    min_steps: int = 600
-    epochs: int = 3
+    steps: int = 600
+    epochs: tuple[int, int] = (3, 60)
     batch_size: int = 32
     learning_rate: float = 0.05
     seed: int = 0
@@ -97,9 +98,10 @@ def train_cnn(encoded: Sequence[np.ndarray], labels: np.ndarray, shape: NetworkS
     is_tap = network.filters.any(axis=2, keepdims=True)
 
     batches = -(-len(encoded) // shape.batch_size)
-    for _ in range(max(shape.epochs, shape.min_steps // batches) if batches else 0):
+    for _ in range(np.clip(shape.steps // batches, *shape.epochs) if batches else 0):
         for batch in np.array_split(chance.permutation(len(encoded)), batches):
-            rows, of_rows, *of_dense = gradients(network, [encoded[i] for i in batch], labels[batch])
+            texts = [encoded[at] for at in batch]
+            rows, of_rows, *of_dense = gradients(network, texts, labels[batch])
             of_dense[0] *= is_tap
             for weights, gradient, square in zip(dense, of_dense, squares):
                 square += gradient**2
@@ -149,9 +151,10 @@ def _initial_network(
     embeddings = np.zeros((shape.buckets, shape.row_size), np.float32)
     embeddings[:, 0] = _leanings(encoded, labels, shape.buckets)
     widths = np.repeat(shape.widths, shape.filters_per_width)
-    filters = chance.normal(0, 0.1, (max(shape.widths), len(widths), _ROWS_PER_WORD, shape.row_size))
+    taps = max(shape.widths)
+    filters = chance.normal(0, 0.1, (taps, len(widths), _ROWS_PER_WORD, shape.row_size))
     filters[..., 0] = chance.uniform(0.05, 0.6, filters.shape[:-1])
-    filters[np.arange(max(shape.widths))[:, None] >= widths] = 0
+    filters[np.arange(taps)[:, None] >= widths] = 0
     return TextCnn(
         shape,
         embeddings,
