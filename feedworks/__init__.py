@@ -8,7 +8,12 @@ from feedworks.operators.standardize import Treatment, standardize
 from feedworks.plans.entities import RunOptions
 from feedworks.plans.ingest import ingest_all, ingest_source
 from feedworks.plans.scheduled import run_schedule
-from feedworks.plans.standardize import load_source, standardize_all, standardize_source
+from feedworks.plans.standardize import (
+    load_by_entity,
+    load_source,
+    standardize_all,
+    standardize_source,
+)
 from feedworks.sources.database import DatabaseTable
 from feedworks.sources.files import FileStore
 from feedworks.warehouse.layout import Warehouse
@@ -25,6 +30,7 @@ __all__ = [
     "Warehouse",
     "ingest_all",
     "ingest_source",
+    "load_by_entity",
     "load_source",
     "run_schedule",
     "standardize",

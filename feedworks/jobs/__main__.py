@@ -11,6 +11,7 @@ from feedworks.jobs import (
     configuration,
     entities,
     gold,
+    hourly,
     ingestion,
     learning,
     maintenance,
@@ -21,7 +22,7 @@ from feedworks.jobs import (
 )
 from feedworks.runtime import session_builder
 
-_LOADING = (configuration, columns, ingestion, entities, runs, maintenance, streams)
+_LOADING = (configuration, columns, ingestion, entities, runs, hourly, maintenance, streams)
 _ANALYSIS = (quality, profiles, gold, learning)
 
 

@@ -19,6 +19,14 @@ FROM records JOIN configs ON {covers(_SOURCE_PATH, "file_path")}
 WHERE source_name = 'velmora_crm' AND entity_name = 'sales_transactions'
 """
 
+EARLIER_AND_APPENDED_RECORDS = f"""
+WITH {RECORDS}
+SELECT {", ".join(VENDOR_COLUMNS)} FROM carrier_feed WHERE source_name = 'ostrela_auto'
+UNION ALL
+SELECT {_fields_by_name(VENDOR_COLUMNS, "[lower(name) FOR name IN names]")}
+FROM records WHERE {covers("'/landing/ostrela_auto/'", "file_path")}
+"""
+
 BROKER_RECORDS = f"SELECT * REPLACE ({utc('booked_at')} AS booked_at) FROM broker_feed"
 
 CHANGES_ABOVE_MARK = f"""

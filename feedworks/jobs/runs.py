@@ -2,49 +2,75 @@
 
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.config.control import entity_config
+from feedworks.config.control import entity_config, entity_configs
 from feedworks.environment import Environment
-from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE, SOURCE_ZONES, landing_folder
+from feedworks.errors import RunFailedError
+from feedworks.functions.paths import is_covered_by
+from feedworks.jobs.extract import (
+    BROKER_SOURCE,
+    DRIFTING_SOURCE,
+    MAIN_SOURCE,
+    SOURCE_ZONES,
+    VENDOR_COLUMNS,
+    landing_folder,
+)
 from feedworks.jobs.sandbox import ARRIVAL, Sandbox
 from feedworks.operators.hooks import STOCK_HOOKS
 from feedworks.operators.lineage import LINEAGE_COLUMNS, Run
 from feedworks.operators.profiling import describe_columns
 from feedworks.operators.validation import amount_rules
 from feedworks.plans import standardize
-from feedworks.plans.entities import EntityLoad, RunOptions, write_entities
+from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, write_entities
 from feedworks.plans.ingest import Ingested
 from feedworks.plans.scheduled import run_schedule
-from feedworks.runtime import collect_bounded, local_frame, map_concurrently
+from feedworks.runtime import collect_bounded, local_frame, map_concurrently, stacked
 
 IN_ARRIVAL_ORDER = RunOptions(arrival_column=ARRIVAL)
+# A source that has silver to itself need not keep to the columns of its first mapping.
+ON_ITS_OWN = replace(IN_ARRIVAL_ORDER, unite_columns=True)
+
+_ENTITY_ROWS = """entity_name string, status string, customer_id string, customer_name string,
+    phone_number string, postal_code string, policy_id string, product_id string,
+    policy_start_date date, product_category string, sales_amount double,
+    transaction_date timestamp, currency string, quantity int, run_id string"""
 
 
 def standardize_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run whatever mapping files the main source has, and show what each produced.
 
     One row per usable file and silver column, with the rows, nulls and distinct values written.
+    Files of one entity need not agree on its columns, so each further one gets a silver layer of
+    its own. A usable file that cannot be written is an error.
     """
     sandbox = Sandbox(spark, data_dir)
     env = sandbox.after_ingestion(sandbox.delivering_sources() & {MAIN_SOURCE})
-    loads = [step for step in standardize.plan_sources(env) if isinstance(step, EntityLoad)]
-
-    def write_and_describe(load: EntityLoad) -> DataFrame | None:
-        # A run per file keeps apart the rows of two files that fill one entity.
-        run = Run()
-        (outcome,) = write_entities(sandbox.warehouse, [load], run, IN_ARRIVAL_ORDER)
+    steps = standardize.plan_sources(env)
+    for step in steps:
+        if isinstance(step, Outcome) and step.status == "FAILED" and step.config_file is None:
+            raise RunFailedError(step.error)
+    parsed = (step for step in steps if isinstance(step, EntityLoad))
+    loads = [load for load in parsed if load.mapping.reads_any(VENDOR_COLUMNS)]
+    entities = [load.mapping.entity_name for load in loads]
+
+    def write_and_describe(number: int) -> DataFrame:
+        load, layer = loads[number], entities[:number].count(entities[number])
+        warehouse = replace(env.warehouse, prefix=env.warehouse.prefix + "further_" * layer)
+        (outcome,) = write_entities(warehouse, [load], Run(), IN_ARRIVAL_ORDER)
         if outcome.error:
-            return None
-        written = sandbox.warehouse.silver(outcome.entity_name).read_run(MAIN_SOURCE, run.run_id)
-        return describe_columns(written.drop(*LINEAGE_COLUMNS)).select(F.lit(load.config_file), "*")
+            raise RunFailedError(f"{load.config_file}: {outcome.error}")
+        written = warehouse.silver(outcome.entity_name).read().drop(*LINEAGE_COLUMNS)
+        targets = {spec.name: spec.target for spec in load.mapping.columns}
+        described = describe_columns(written).replace(targets, subset="column_name")
+        return described.select(F.lit(load.config_file), "*")
 
-    described = map_concurrently(spark, write_and_describe, loads)
-    return _stacked(
+    return stacked(
         spark,
-        [frame for frame in described if frame is not None],
+        map_concurrently(spark, write_and_describe, range(len(loads))),
         "config_file string, column_name string, row_count long, null_count long, "
         "distinct_count long",
     )
@@ -56,10 +82,10 @@ def standardize_source(
     """Fill all of a source's silver entities in one run, which a broken mapping does not end.
 
     One row per mapping file: SUCCESS with its entity and ``record_count``, or FAILED with an
-    ``error``. A source without mapping files has no rows here; it fails in the run summary table.
+    ``error``. A source without an active row, a mapping path or a JSON file there is an error.
     """
     env = Sandbox(spark, data_dir).after_ingestion([source_name.strip()])
-    summary = standardize.attempt_source(env, source_name, IN_ARRIVAL_ORDER)
+    summary = standardize.standardize_source(env, source_name, ON_ITS_OWN)
     return _by_file(summary).drop("source_name", "run_id")
 
 
@@ -81,13 +107,13 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, stop_after: int = 1)
     """
     env = Sandbox(spark, data_dir).after_ingestion([MAIN_SOURCE])
     run = Run()
-    for options in (replace(IN_ARRIVAL_ORDER, max_entities=stop_after), IN_ARRIVAL_ORDER):
-        summary = standardize.attempt_source(env, MAIN_SOURCE, options, run)
+    for options in (replace(ON_ITS_OWN, max_entities=stop_after), ON_ITS_OWN):
+        summary = standardize.standardize_source(env, MAIN_SOURCE, options, run)
     counts = [
         rows.agg(F.lit(entity_name), F.count("*"), F.count_distinct("run_id"))
         for entity_name, rows in _written_tables(env, summary).items()
     ]
-    return _stacked(spark, counts, "entity_name string, record_count long, run_ids long")
+    return stacked(spark, counts, "entity_name string, record_count long, run_ids long")
 
 
 def load_source_end_to_end(
@@ -102,10 +128,41 @@ def load_source_end_to_end(
     config = entity_config(env.control, source_name, "sales_transactions")
     sandbox.land_csv_files(config.location)
     sandbox.land_mapping_files()
-    ingested, summary = standardize.load_source(env, source_name, entity_name=config.entity_name)
+    options = RunOptions(unite_columns=True)
+    ingested, summary = standardize.load_source(env, source_name, options, config.entity_name)
     return _table_sizes(env, config.source_name, ingested, summary)
 
 
+def load_source_by_entity(
+    spark: SparkSession, data_dir: str, source_name: str = DRIFTING_SOURCE
+) -> DataFrame:
+    """Load a CSV vendor that has a mapping file per entity, keeping each key's last delivery.
+
+    Returns the rows of all its silver tables, each with its entity, and null in the columns that
+    the entity lacks. An entity that could not load has one row, with NO_FILES or NO_MAPPING.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    env = sandbox.environment()
+    locations = {config.location for config in entity_configs(env.control, source_name).values()}
+    is_covered = reduce(or_, (is_covered_by(F.col("file_path"), each) for each in locations))
+    sandbox.land_lines(sandbox.table("landing_lines").where(is_covered))
+    sandbox.land_mapping_files()
+    summary = standardize.load_by_entity(env, source_name)
+
+    shape = local_frame(spark, [], _ENTITY_ROWS).schema
+    left_out = summary.where("status != 'SUCCESS'").select("entity_name", "status")
+    loaded = [
+        rows.withColumns({"entity_name": F.lit(entity_name), "status": F.lit("SUCCESS")})
+        for entity_name, rows in _written_tables(env, summary).items()
+    ]
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        values = (F.col(name) if name in rows.columns else F.lit(None) for name in shape.names)
+        return rows.select([value.try_cast(field.dataType) for value, field in zip(values, shape)])
+
+    return stacked(spark, [shaped(rows) for rows in (left_out, *loaded)], _ENTITY_ROWS)
+
+
 def load_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the broker like any other vendor, though its mappings meet numbers and times.
 
@@ -125,19 +182,19 @@ def run_daily_loads(
     """Run a schedule's full CSV loads ``times`` over, as a scheduler's retry would.
 
     One row per source and entity: SUCCESS with the source's rows in silver afterwards, or else
-    NO_FILES, NO_MAPPING or FAILED.
+    NO_FILES, NO_MAPPING or FAILED. A mapping is judged by the names in its source's own headers.
     """
     sandbox = Sandbox(spark, data_dir)
     sandbox.land_csv_files()
     sandbox.land_mapping_files()
-    env = sandbox.environment()
+    env = replace(sandbox.environment(), csv_columns=())
     for _ in range(times):
         summary = run_schedule(env, schedule_type, source_types=["csv"], load_types=["full"])
     counts = [
         rows.groupBy("source_name").agg(F.lit(entity_name), F.count("*"))
         for entity_name, rows in _written_tables(env, summary).items()
     ]
-    held = _stacked(spark, counts, "source_name string, entity_name string, held long")
+    held = stacked(spark, counts, "source_name string, entity_name string, held long")
     record_count = F.when(F.col("status") == "SUCCESS", F.zeroifnull("held"))
     return summary.join(held, ["source_name", "entity_name"], "left").select(
         "source_name", "entity_name", "status", record_count.alias("record_count")
@@ -180,9 +237,4 @@ def _table_sizes(
     tables = [("bronze", source_name, ingested.bronze.read())]
     tables += [("silver", *named) for named in _written_tables(env, summary).items()]
     counts = [rows.agg(F.lit(layer), F.lit(name), F.count("*")) for layer, name, rows in tables]
-    return _stacked(env.spark, counts, "layer string, table_name string, record_count long")
-
-
-def _stacked(spark: SparkSession, frames: list[DataFrame], ddl: str) -> DataFrame:
-    """The rows of all ``frames``, which may be none, under the names of ``ddl``."""
-    return reduce(DataFrame.union, frames, local_frame(spark, [], ddl))
+    return stacked(env.spark, counts, "layer string, table_name string, record_count long")

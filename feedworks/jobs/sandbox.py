@@ -58,14 +58,15 @@ class Sandbox:
         return Environment(self.warehouse, control, self.files, databases or {}, VENDOR_COLUMNS)
 
     def land_csv_files(self, covered_by: str | None = None, store: FileStore | None = None) -> None:
-        """Write the landing lines out as the files they came from: all, or those a path covers.
-
-        A file has one writer, which streams its lines from a sort that may spill.
-        """
-        store = store or self.files
+        """Write the landing lines out as the files they came from: all, or those a path covers."""
         lines = self.table("landing_lines")
         if covered_by is not None:
             lines = lines.where(is_covered_by(F.col("file_path"), covered_by))
+        self.land_lines(lines, store)
+
+    def land_lines(self, lines: DataFrame, store: FileStore | None = None) -> None:
+        """Write lines out as their files. Each has one writer, fed by a sort that may spill."""
+        store = store or self.files
         staging = f"/_unpacked-{uuid.uuid4().hex}"
         (
             lines.repartition("file_path")
@@ -82,9 +83,9 @@ class Sandbox:
 
         map_concurrently(self.spark, name_file, store.find(staging, "file_path=*/part-*"))
 
-    def land_mapping_files(self) -> None:
+    def land_mapping_files(self, table_name: str = "mapping_files") -> None:
         """Write the mapping documents out as files."""
-        documents = collect_bounded(self.table("mapping_files"), "mapping files")
+        documents = collect_bounded(self.table(table_name), "mapping files")
         map_concurrently(self.spark, lambda file: self.files.write_text(*file), documents)
 
     def land_broker_files(self, folder: str) -> None:

@@ -25,6 +25,8 @@ class Treatment:
 
     Attributes:
         arrival_column: A bronze column; among the rows of a key, the greatest in it survives.
+        ties_by_result: Where the arrival does not decide, let the least standardized row survive
+            instead of the least as delivered. Every row must then be cleaned before the shuffle.
         zone: The time zone in which the source writes wall times.
         strict: Fail on a value that does not fit its type, instead of making it null, and on
             rows that have none of the key's source columns.
@@ -40,6 +42,7 @@ class Treatment:
     rules: Rules = field(default_factory=dict)
     threshold: float | None = None
     calendar_column: str | None = None
+    ties_by_result: bool = False
 
 
 def standardize(
@@ -51,15 +54,23 @@ def standardize(
     """Conform, validate and deduplicate.
 
     ``within`` names bronze columns, such as ``source_name``, that are kept and extend the key.
-    Only the key is conformed for every row. The other columns pass through deduplication as they
-    were delivered, so no time is spent on cleaning rows that do not survive.
     """
-    sources = {spec.name: spec.source for spec in mapping.columns if spec.source in bronze.columns}
-    if mapping.keys and sources.keys().isdisjoint(mapping.keys):
+    delivered = {spec.name for spec in mapping.columns if spec.source in bronze.columns}
+    if mapping.keys and delivered.isdisjoint(mapping.keys):
         problem = f"{mapping.entity_name}: no key column is delivered, so all rows are one."
         if treatment.strict:
             raise MappingError(problem)
         logger.warning(problem)
+    survivors = _least_results if treatment.ties_by_result else _least_deliveries
+    rows = survivors(bronze, mapping, treatment, within)
+    return add_year_month(rows, treatment.calendar_column) if treatment.calendar_column else rows
+
+
+def _least_deliveries(
+    bronze: DataFrame, mapping: EntityMapping, treatment: Treatment, within: Sequence[str]
+) -> DataFrame:
+    """Conform only the key of every row, so that no time goes on rows that do not survive."""
+    sources = {spec.name: spec.source for spec in mapping.columns if spec.source in bronze.columns}
     arrival = [treatment.arrival_column] if treatment.arrival_column else []
     carried = [*within, *arrival, *(sources[name] for name in sources if name not in mapping.keys)]
     raw = F.struct(*map(quoted, dict.fromkeys(carried))).alias("_raw")
@@ -75,8 +86,17 @@ def standardize(
 
     columns = compile_mapping(bronze.schema, mapping, zone=treatment.zone, strict=treatment.strict)
     columns |= {name: F.col(key).alias(name) for name, key in keys.items()}
-    rows = rows.select(*within, *columns.values())
-    return add_year_month(rows, treatment.calendar_column) if treatment.calendar_column else rows
+    return rows.select(*within, *columns.values())
+
+
+def _least_results(
+    bronze: DataFrame, mapping: EntityMapping, treatment: Treatment, within: Sequence[str]
+) -> DataFrame:
+    arrival = column(treatment.arrival_column) if treatment.arrival_column else F.lit(0)
+    keep = [*within, arrival.alias("_arrival")]
+    rows = conform(bronze, mapping, keep=keep, zone=treatment.zone, strict=treatment.strict)
+    keys = [*mapping.keys, *within] if mapping.keys else []
+    return deduplicate(_valid_rows(rows, treatment), keys, [F.desc("_arrival")]).drop("_arrival")
 
 
 def add_year_month(rows: DataFrame, calendar_column: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedworks.config.control import FeedConfig
 from feedworks.config.mapping import EntityMapping
 from feedworks.errors import MappingError, RunFailedError, message_of, status_of
+from feedworks.operators.conform import with_null_columns
 from feedworks.operators.hooks import Hooks, apply_hook
 from feedworks.operators.lineage import Run
 from feedworks.operators.standardize import Treatment, standardize
@@ -41,7 +42,9 @@ class RunOptions:
         calendar_columns: By entity, the column from which to derive year and month.
         hooks: The hooks that control rows may name. None ignores those names.
         all_mapping_paths: In the run of one source, take the mapping path of every entity's row,
-            not only that of its starting row. Needed where each row names a file of its own.
+            not only that of its starting row. Entities that no file fills are reported either way.
+        unite_columns: Where a source has several mappings for one entity, give each the columns of
+            the others, as null. By default those that differ from the first are refused.
         strict: Fail an entity on a value that does not fit its type, or if its whole key is absent.
         max_entities: Stop after this many entities, to inspect them before resuming the run.
         raise_on_error: Raise at the end of the run if any part of it failed.
@@ -53,6 +56,7 @@ class RunOptions:
     calendar_columns: Mapping[str, str] = field(default_factory=dict)
     hooks: Hooks | None = None
     all_mapping_paths: bool = False
+    unite_columns: bool = False
     strict: bool = False
     max_entities: int | None = None
     raise_on_error: bool = False
@@ -84,6 +88,7 @@ class EntityLoad:
     """One mapping to apply to one source's bronze rows, under the entity's control row.
 
     ``replaces_source`` makes it a full load, and ``run_id`` gives it a silver run of its own.
+    ``watermark_column`` takes the place of the run's arrival column, with ties going by the result.
     """
 
     config: FeedConfig
@@ -92,6 +97,12 @@ class EntityLoad:
     bronze: DataFrame
     replaces_source: bool = False
     run_id: str | None = None
+    watermark_column: str | None = None
+
+    @property
+    def target(self) -> tuple[str, str | None, str | None]:
+        """The source, entity and run. Loads with one target are published together."""
+        return self.config.source_name, self.mapping.entity_name, self.run_id
 
     def outcome(self, status: str, record_count: int | None = None) -> Outcome:
         source_name, entity_name = self.config.source_name, self.mapping.entity_name
@@ -144,15 +155,18 @@ def write_entities(
     outcomes = []
     accepted = defaultdict(list)
     prepared = run_concurrently(warehouse.spark, partial(_silver_rows, options=options), loads)
+    siblings = defaultdict(list)
+    for load, preparation in zip(loads, prepared):
+        if options.unite_columns and not preparation.exception():
+            siblings[load.target] += preparation.result().schema
     for load, preparation in zip(loads, prepared):
         try:
-            rows = preparation.result()
+            rows = with_null_columns(preparation.result(), siblings[load.target])
             warehouse.silver(load.mapping.entity_name).accept(rows)
         except Exception as error:
             outcomes.append(load.failure(error))
         else:
-            target = load.config.source_name, load.mapping.entity_name, load.run_id
-            accepted[target].append((load, rows))
+            accepted[load.target].append((load, rows))
 
     groups = list(accepted.values())
     due = groups[: options.max_entities]
@@ -171,14 +185,13 @@ def _publish(
     run = replace(run, run_id=first.run_id or run.run_id)
     try:
         if run.run_id not in silver.run_ids(source_name):
-            counts = silver.append_all(frames, source_name, run)
-        elif len(frames) == 1:
-            counts = [silver.read_run(source_name, run.run_id).count()]
+            write = silver.replace_source_by_all if first.replaces_source else silver.append_all
+            counts = write(frames, source_name, run)
         else:
+            silver.drop_replaced_runs(source_name)
             # Silver does not record which of several mappings a row came from.
-            counts = [rows.count() for rows in frames]
-        if first.replaces_source:
-            silver.keep_only_run(source_name, run.run_id)
+            written = frames if len(frames) > 1 else [silver.read_run(source_name, run.run_id)]
+            counts = [rows.count() for rows in written]
     except Exception as error:
         return [load.failure(error) for load in loads]
     return [load.outcome("SUCCESS", count) for load, count in zip(loads, counts)]
@@ -189,14 +202,15 @@ def _silver_rows(load: EntityLoad, options: RunOptions) -> DataFrame:
     if entity_name is None:
         raise MappingError("The mapping names no entity.")
     treatment = Treatment(
-        arrival_column=options.arrival_column,
+        arrival_column=load.watermark_column or options.arrival_column,
+        ties_by_result=load.watermark_column is not None,
         zone=options.zones.get(load.config.source_name),
         strict=options.strict,
         rules=options.rules.get(entity_name, {}),
         threshold=load.config.data_quality_threshold,
         calendar_column=options.calendar_columns.get(entity_name),
     )
-    rows = standardize(load.bronze, load.mapping, treatment)
+    rows = standardize(load.bronze, load.mapping.reading(load.bronze.columns), treatment)
     if options.hooks is None:
         return rows
     return apply_hook(rows, load.config.transformation_module, options.hooks)

@@ -1,23 +1,29 @@
 """The run that a scheduler starts: every load of one schedule, from delivery to silver."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
-from itertools import chain, groupby
-from operator import attrgetter
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from feedworks.config import control
 from feedworks.config.control import FeedConfig
-from feedworks.config.mapping import EntityMapping, list_mapping_files, read_mapping
 from feedworks.environment import Environment
-from feedworks.errors import BlankPathError, MappingError, NoMappingsError, SourceError
+from feedworks.errors import BlankPathError
 from feedworks.functions.names import fingerprint
-from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, Step, execute
-from feedworks.plans.incremental import finished_loads, load_increment
+from feedworks.plans.entities import EntityLoad, RunOptions, Step, execute
+from feedworks.plans.incremental import at_current_mark, load_increment, load_name, watermark_of
+from feedworks.plans.standardize import not_run, plan_entity
 from feedworks.runtime import map_concurrently
 
+logger = logging.getLogger(__name__)
+
+_WATERMARK = "bronze_watermark"
+
 
 def run_schedule(
     env: Environment,
@@ -30,9 +36,14 @@ def run_schedule(
 
     A delivery is landed in bronze once, however many entities read it. A full load replaces its
     earlier landing there and the source's rows in silver. An incremental load adds the rows above
-    its mark, and each entity then takes every increment that it lacks, so one that failed catches
-    up. Either way, repeating the run adds nothing. In silver, an increment's ``run_id`` is the name
-    of its bronze load, such as ``acme-7``.
+    its mark, and each entity then standardizes together all the rows that it has not yet taken, so
+    one that failed catches up; per key, the greatest watermark survives. Either way, repeating the
+    run adds nothing.
+
+    A source has one mark, so its first incremental entity says what is read. A watermark that is
+    text gets its type from the environment, or else from a mapping that declares one. In silver,
+    the ``run_id`` names the last bronze load taken, such as ``acme-7``, so an entity's progress is
+    published together with its rows.
     """
     scheduled = control.with_settings(
         control.configs_by_entity(env.control), schedule_type=schedule_type
@@ -42,67 +53,64 @@ def run_schedule(
         for config in control.collect_configs(scheduled)
         if config.kind in source_types and config.mode in load_types
     ]
-    by_source = [list(group) for _, group in groupby(configs, attrgetter("source_name"))]
-    planned = map_concurrently(env.spark, partial(_plan_source, env), by_source)
+    by_delivery = defaultdict(list)
+    for config in configs:
+        place = config.kind, config.location, config.bronze_name
+        by_delivery[config.source_name, None if config.is_incremental else place].append(config)
+    planned = map_concurrently(env.spark, partial(_plan_delivery, env), by_delivery.values())
     return execute(env.warehouse, list(chain.from_iterable(planned)), options)
 
 
-def _plan_source(env: Environment, configs: list[FeedConfig]) -> list[Step]:
-    by_delivery = defaultdict(list)
-    for config in configs:
-        watermark = config.is_incremental and config.watermark_column
-        by_delivery[config.kind, config.location, watermark, env.bronze(config)].append(config)
-    incremental = sum(group[0].is_incremental for group in by_delivery.values())
-
-    steps = []
-    for group in by_delivery.values():
-        try:
-            if group[0].is_incremental and incremental > 1:
-                raise SourceError("A source has one mark, so its incremental rows must agree.")
-            load_ids = _land(env, group[0])
-            steps += [step for config in group for step in _plan_entity(env, config, load_ids)]
-        except Exception as error:
-            steps += [_not_run(config, error) for config in group]
-    return steps
-
-
-def _land(env: Environment, config: FeedConfig) -> list[str]:
-    """Bring a delivery into bronze, and return the bronze loads that silver should then hold."""
-    records = env.read(config)
-    if config.is_incremental:
-        load_increment(env.warehouse, config, records)
-        return finished_loads(env.warehouse, config.source_name)
-    load_id = "full-" + fingerprint(f"{config.source_name} {config.kind} {config.location}")
-    env.bronze(config).append(records, load_id)
-    return [load_id]
-
-
-def _plan_entity(env: Environment, config: FeedConfig, load_ids: list[str]) -> list[Step]:
-    bronze = env.bronze(config)
+def _plan_delivery(env: Environment, configs: list[FeedConfig]) -> list[Step]:
     try:
-        load = partial(EntityLoad, config, *_mapping_of(env, config, bronze.read().columns))
-    except NoMappingsError as error:
-        return [_not_run(config, error)]
-    if not config.is_incremental:
-        return [load(bronze.read(load_id), replaces_source=True) for load_id in load_ids]
-    held = env.warehouse.silver(config.entity_name).run_ids(config.source_name)
-    return [load(bronze.read(name), run_id=name) for name in load_ids if name not in held]
-
-
-def _mapping_of(
-    env: Environment, config: FeedConfig, columns: list[str]
-) -> tuple[str, EntityMapping]:
-    """The first mapping file that is valid, names the entity and reads any of the ``columns``."""
-    for file in list_mapping_files(env.files, config.mapping_config_path):
-        try:
-            mapping = read_mapping(env.files, file, require_sections=env.require_sections)
-        except MappingError:
-            continue
-        if mapping.entity_name == config.entity_name and mapping.reads_any(columns):
-            return file.path, mapping
-    raise NoMappingsError(f"There is no usable mapping at {config.mapping_config_path!r}.")
-
-
-def _not_run(config: FeedConfig, error: Exception) -> Outcome:
-    outcome = Outcome.of_error(error, config.source_name, entity_name=config.entity_name)
-    return outcome._replace(status="NO_FILES") if isinstance(error, BlankPathError) else outcome
+        return (_plan_increment if configs[0].is_incremental else _plan_full_load)(env, configs)
+    except BlankPathError as error:
+        return [not_run(config, error)._replace(status="NO_FILES") for config in configs]
+    except Exception as error:
+        return [not_run(config, error) for config in configs]
+
+
+def _plan_full_load(env: Environment, configs: list[FeedConfig]) -> list[Step]:
+    first = configs[0]
+    records, bronze = env.read(first), env.bronze(first)
+    loads, left_out = _mapped(env, configs, records)
+    load_id = "full-" + fingerprint(f"{first.source_name} {first.kind} {first.location}")
+    bronze.append(records, load_id)
+    landed = bronze.read(load_id)
+    return left_out + [replace(load, bronze=landed, replaces_source=True) for load in loads]
+
+
+def _plan_increment(env: Environment, configs: list[FeedConfig]) -> list[Step]:
+    first, source_name = configs[0], configs[0].source_name
+    if len({(each.kind, each.location, each.watermark_column) for each in configs}) > 1:
+        logger.warning("%s: its rows disagree; that of %s is used", source_name, first.entity_name)
+    records = env.read(at_current_mark(env.warehouse, first), require_files=False)
+    loads, left_out = _mapped(env, configs, records)
+    text_type = env.watermark_types.get(source_name, _declared_type(loads, first.watermark_column))
+    step = load_increment(env.warehouse, first, records, text_type)
+    watermark = watermark_of(records, first.watermark_column, text_type).value
+
+    def catching_up(load: EntityLoad) -> EntityLoad:
+        taken = env.warehouse.silver(load.config.entity_name).run_ids(source_name)
+        newest_first = (load_name(source_name, run_no) for run_no in range(step.run_no - 1, 0, -1))
+        missed = takewhile(lambda load_id: load_id not in taken, newest_first)
+        rows = env.bronze(first).read(step.load_id, *missed).withColumn(_WATERMARK, watermark)
+        return replace(load, bronze=rows, run_id=step.load_id, watermark_column=_WATERMARK)
+
+    return left_out + [catching_up(load) for load in loads]
+
+
+def _mapped(
+    env: Environment, configs: list[FeedConfig], records: DataFrame
+) -> tuple[list[EntityLoad], list[Step]]:
+    """The loads of the rows that have a mapping for these records, and the outcomes of the rest."""
+    steps = [plan_entity(env, config, records) for config in configs]
+    loads = [step for step in steps if isinstance(step, EntityLoad)]
+    return loads, [step for step in steps if not isinstance(step, EntityLoad)]
+
+
+def _declared_type(loads: list[EntityLoad], source_column: str | None) -> str | None:
+    """The first type other than text that a mapping gives to the column."""
+    specs = (spec for load in loads for spec in load.mapping.columns)
+    types = (spec.data_type for spec in specs if spec.source == source_column)
+    return next((each.simpleString() for each in types if each not in (None, StringType())), None)

@@ -4,6 +4,7 @@ Every entry point returns the run summary: ``source_name``, ``config_file``, ``e
 ``status``, ``record_count``, ``error`` and ``run_id``.
 """
 
+from dataclasses import replace
 from itertools import groupby
 from operator import attrgetter
 
@@ -11,14 +12,18 @@ from pyspark.sql import DataFrame
 
 from feedworks.config import control
 from feedworks.config.control import FeedConfig
-from feedworks.config.mapping import list_mapping_files, read_mapping
+from feedworks.config.mapping import EntityMapping, list_mapping_files, read_mapping
 from feedworks.environment import Environment
-from feedworks.errors import NoMappingsError
+from feedworks.errors import MappingError, NoFilesError, NoMappingsError
 from feedworks.operators.lineage import Run
 from feedworks.plans.entities import EntityLoad, Outcome, RunOptions, Step, execute
 from feedworks.plans.ingest import Ingested, ingest_source
+from feedworks.sources.csv_files import read_csv
 from feedworks.sources.files import StoredFile
 
+# The bronze column that sorts CSV records by file and then by line.
+DELIVERY_ORDER = "bronze_order"
+
 
 def standardize_source(
     env: Environment,
@@ -31,33 +36,13 @@ def standardize_source(
 
     The mappings are the files that the path of the source's starting control row covers. A blank
     name, or a source without an active row, a mapping path or a JSON file there, is an error.
+    An active entity that none of the files fills is named in the summary, as NO_MAPPING.
     """
-    configs = control.source_configs(env.control, source_name)
-    start = configs[0]
-    mapping_files = _mapping_files(env, configs if options.all_mapping_paths else [start])
-    if not mapping_files:
-        raise NoMappingsError(
-            f"Source {start.source_name!r} has no JSON file at its mapping_config_path, "
-            f"{start.mapping_config_path!r}."
-        )
-    rows = env.bronze(start).read() if bronze is None else bronze
+    configs, mapping_files = _source_mappings(env, source_name, options)
+    rows = env.bronze(configs[0]).read() if bronze is None else bronze
     return execute(env.warehouse, _plan(env, configs, mapping_files, rows), options, run)
 
 
-def attempt_source(
-    env: Environment,
-    source_name: str,
-    options: RunOptions = RunOptions(),
-    run: Run | None = None,
-    bronze: DataFrame | None = None,
-) -> DataFrame:
-    """Like ``standardize_source``, but a lack of mappings becomes a failed row of the summary."""
-    try:
-        return standardize_source(env, source_name, options, run, bronze)
-    except NoMappingsError as error:
-        return execute(env.warehouse, [Outcome.of_error(error, source_name)], options, run)
-
-
 def standardize_all(
     env: Environment, options: RunOptions = RunOptions(), run: Run | None = None
 ) -> DataFrame:
@@ -74,10 +59,67 @@ def load_source(
     """From a vendor's delivery through bronze to every silver entity.
 
     ``entity_name`` picks the control row to ingest by. Only the records just ingested are
-    standardized, so the work does not grow with the history that bronze holds.
+    standardized, so the work does not grow with the history that bronze holds. The errors of
+    ``standardize_source`` are raised before anything is ingested.
     """
+    configs, mapping_files = _source_mappings(env, source_name, options)
     ingested = ingest_source(env, source_name, entity_name)
-    return ingested, attempt_source(env, source_name, options, bronze=ingested.records())
+    steps = _plan(env, configs, mapping_files, ingested.records)
+    return ingested, execute(env.warehouse, steps, options)
+
+
+def load_by_entity(
+    env: Environment, source_name: str, options: RunOptions = RunOptions(), run: Run | None = None
+) -> DataFrame:
+    """Load a CSV source whose control rows each name their own mapping, and perhaps own files.
+
+    All those files are landed in bronze once. Per key the last record survives, by file name and
+    then by line. An entity that cannot load is NO_FILES or NO_MAPPING, and stops no other.
+    """
+    run = run or Run()
+    configs = list(control.entity_configs(env.control, source_name).values())
+    locations = {config.location for config in configs if config.location}
+    paths = sorted({file.path for each in locations for file in env.files.list_files(each)})
+    if not paths:
+        error = NoFilesError(f"Source {source_name!r} has no files at {sorted(locations)}.")
+        return execute(env.warehouse, [not_run(config, error) for config in configs], options, run)
+
+    bronze = env.bronze(configs[0])
+    bronze.append(read_csv(env.files, paths, order_column=DELIVERY_ORDER), run.run_id)
+    steps = [plan_entity(env, config, bronze.read(run.run_id)) for config in configs]
+    return execute(env.warehouse, steps, replace(options, arrival_column=DELIVERY_ORDER), run)
+
+
+def entity_mapping(
+    env: Environment, config: FeedConfig, columns: list[str]
+) -> tuple[str, EntityMapping]:
+    """A row's first mapping file that is valid, names its entity and reads any of ``columns``."""
+    faults = []
+    for file in list_mapping_files(env.files, config.mapping_config_path):
+        try:
+            mapping = read_mapping(env.files, file, require_sections=env.require_sections)
+        except MappingError as error:
+            faults.append(f"{file.path}: {error}")
+            continue
+        if mapping.entity_name == config.entity_name:
+            if mapping.reading(columns).reads_any(columns):
+                return file.path, mapping
+            faults.append(f"{file.path}: None of its source columns was delivered.")
+    problem = f"There is no usable mapping at {config.mapping_config_path!r}."
+    raise NoMappingsError(" ".join([problem, *faults]))
+
+
+def plan_entity(env: Environment, config: FeedConfig, bronze: DataFrame) -> Step:
+    """The load of ``bronze`` by a row's ``entity_mapping``, or the outcome that it has none."""
+    try:
+        return EntityLoad(config, *entity_mapping(env, config, bronze.columns), bronze)
+    except NoMappingsError as error:
+        return not_run(config, error)
+
+
+def not_run(config: FeedConfig, error: Exception) -> Outcome:
+    """The outcome of a control row that could not be loaded."""
+    return Outcome.of_error(error, config.source_name, entity_name=config.entity_name)
 
 
 def plan_sources(env: Environment) -> list[Step]:
@@ -95,6 +137,20 @@ def plan_sources(env: Environment) -> list[Step]:
     return steps
 
 
+def _source_mappings(
+    env: Environment, source_name: str, options: RunOptions
+) -> tuple[list[FeedConfig], list[StoredFile]]:
+    configs = control.source_configs(env.control, source_name)
+    start = configs[0]
+    mapping_files = _mapping_files(env, configs if options.all_mapping_paths else [start])
+    if not mapping_files:
+        raise NoMappingsError(
+            f"Source {start.source_name!r} has no JSON file at its mapping_config_path, "
+            f"{start.mapping_config_path!r}."
+        )
+    return configs, mapping_files
+
+
 def _mapping_files(env: Environment, configs: list[FeedConfig]) -> list[StoredFile]:
     paths = {config.mapping_config_path for config in configs}
     return sorted({file for path in paths for file in list_mapping_files(env.files, path)})
@@ -116,4 +172,8 @@ def _plan(
             general = by_entity.get(None, FeedConfig(source_name))
             config = by_entity.get(mapping.entity_name, general)
             steps.append(EntityLoad(config, file.path, mapping, bronze))
-    return steps
+    filled = {step.config for step in steps if isinstance(step, EntityLoad)}
+    # A faulty file already reports a row that has no entity of its own.
+    left_out = [row for row in configs if row not in filled and (row.entity_name or not steps)]
+    error = NoMappingsError("None of the mapping files of this run fills the entity.")
+    return steps + [not_run(config, error) for config in left_out]

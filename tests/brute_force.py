@@ -127,10 +127,15 @@ def covers(path: str | None, file_path: str) -> bool:
 
 def csv_records(data_dir: str, path: str) -> list[dict] | None:
     """The records of the landed files that ``path`` covers, or None if it covers none."""
+    lines = table(data_dir, "landing_lines")
+    return parsed_lines([line for line in lines if covers(path, line["file_path"])])
+
+
+def parsed_lines(numbered: list[dict]) -> list[dict] | None:
+    """The records of some files in the order of their paths and lines, or None without files."""
     by_file = defaultdict(list)
-    for line in sorted(table(data_dir, "landing_lines"), key=lambda line: line["line_no"]):
-        if covers(path, line["file_path"]):
-            by_file[line["file_path"]].append(line["line_text"])
+    for line in sorted(numbered, key=lambda line: (line["file_path"], line["line_no"])):
+        by_file[line["file_path"]].append(line["line_text"])
     records = []
     for lines in by_file.values():
         parsed = list(csv.reader((line for line in lines if line.strip(" ")), escapechar="\\"))

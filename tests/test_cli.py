@@ -64,7 +64,7 @@ def test_an_hourly_database_source_adds_only_new_rows(spark, site, tmp_path, cap
         holders.write.jdbc(url, "holders", mode="append")
         assert main([*arguments, "schedule", "hour"], spark) == 0
     lines = capsys.readouterr().out.splitlines()
-    assert [json.loads(line)["record_count"] for line in lines] == [1, 3, 2]
+    assert [json.loads(line)["record_count"] for line in lines] == [1, 3, 2, 0]
 
 
 def test_jobs_can_be_listed_explained_and_run(spark, generated_dir, tmp_path, capsys):
@@ -91,7 +91,7 @@ def test_a_run_is_remembered_by_the_next_process(site, tmp_path):
         return [json.loads(line)["record_count"] for line in finished.stdout.splitlines()]
 
     run = ["standardize", "acme", "--run-id", "first"]
-    assert process(["register", "control"], ["ingest", "acme"], run) == [1, 3, 2]
+    assert process(["register", "control"], ["ingest", "acme"], run) == [1, 3, 2, 0]
     (tmp_path / "files/in/b.csv").write_text('cust_id,"Holder, Full"\nC3,x\n')
     daily = ["schedule", "daily"]
     assert process(["ingest", "acme"], run, daily, daily) == [4, 2, 3, 3]

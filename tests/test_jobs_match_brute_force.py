@@ -3,15 +3,20 @@
 import json
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
+from feedworks.errors import NoMappingsError, RunFailedError
 from feedworks.jobs import quality, runs
+from feedworks.jobs.columns_sql import UTC_TIMES
 from feedworks.jobs.configuration_sql import CONFIGS_BY_ENTITY, MAPPING_VERDICTS, STARTING_CONFIGS
-from feedworks.jobs.extract import BROKER_SOURCE, MAIN_SOURCE
+from feedworks.jobs.extract import BROKER_SOURCE, DRIFTING_SOURCE, MAIN_SOURCE
 from feedworks.jobs.quality_sql import SOURCE_VERDICTS
+from feedworks.jobs.sandbox import Sandbox
+from feedworks.warehouse.table import Table
 from tests import brute_force
-from tests.comparing import assert_rows, records, rows, run_sql
+from tests.comparing import assert_rows, in_order, plain, records, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -106,25 +111,93 @@ def test_typed_files_reach_every_entity(spark, generated_dir):
     )
 
 
-def test_gates_and_unknown_hooks_keep_sources_out(spark, data_dir):
+def valid_sales(data_dir: str, source_name: str) -> set[tuple]:
+    """The product, time in UTC, year and month of a source's sales that have a valid amount."""
+    in_utc = {row[0]: row[2] for row in rows(run_sql(data_dir, UTC_TIMES))}
+    sales = set()
+    for row in brute_force.feed_once(data_dir):
+        amount, time = brute_force.money(row["sales_amt"]), in_utc[row["row_id"]]
+        if row["source_name"] == source_name and amount is not None and amount >= 0:
+            calendar = (time.year, time.month) if time else (None, None)
+            sales.add((brute_force.clean(row["prod_id"]), time, *calendar))
+    return sales
+
+
+def test_gates_zones_derived_columns_and_hooks_all_take_effect(spark, data_dir, monkeypatch):
     gates = {row["source_name"]: row for row in records(run_sql(data_dir, SOURCE_VERDICTS))}
     hooks = {
         (row["source_name"], row["entity_name"]): (row["transformation_module"] or "").strip()
         for row in records(run_sql(data_dir, CONFIGS_BY_ENTITY))
+        if row["source_name"] in gates
     }
-    reasons = set()
-    for line in records(runs.standardize_with_gates(spark, data_dir)):
-        is_sales, gate = line["entity_name"] == "sales_transactions", gates[line["source_name"]]
-        if is_sales and not gate["passed"]:
-            reasons.add("gate")
-            assert f"Only {gate['valid_rows']:,} of" in line["error"]
-        elif hooks.get((line["source_name"], line["entity_name"]), "") not in ("", "mask_contacts"):
-            reasons.add("hook")
+    sandbox = Sandbox(spark, data_dir)
+    monkeypatch.setattr(runs, "Sandbox", lambda *_: sandbox)
+    summary = records(runs.standardize_with_gates(spark, data_dir))
+    assert hooks.keys() <= {(line["source_name"], line["entity_name"]) for line in summary}
+
+    seen = set()
+    for line in (line for line in summary if line["config_file"]):
+        source_name, is_sales = line["source_name"], line["entity_name"] == "sales_transactions"
+        hook = hooks.get((source_name, line["entity_name"]), "")
+        if is_sales and not gates[source_name]["passed"]:
+            seen.add("gate")
+            assert f"Only {gates[source_name]['valid_rows']:,} of" in line["error"]
+        elif hook not in ("", "mask_contacts"):
+            seen.add("unknown hook")
             assert "not among those registered" in line["error"]
-        elif is_sales:
-            reasons.add("none")
-            assert 0 < line["record_count"] <= gate["valid_rows"]
-    assert reasons == {"gate", "hook", "none"}
+        elif is_sales or hook:
+            seen.add("sales" if is_sales else "mask")
+            silver = records(sandbox.warehouse.silver(line["entity_name"]).read())
+            written = [row for row in silver if row["source_name"] == source_name]
+            if is_sales:
+                assert line["record_count"] == len(written)
+                shown = itemgetter("product_id", "transaction_date", "record_year", "record_month")
+                assert in_order(map(shown, written)) == in_order(valid_sales(data_dir, source_name))
+            else:
+                assert set("".join((row["phone_number"] or "")[:-4] for row in written)) == {"*"}
+    assert seen == {"gate", "unknown hook", "mask", "sales"}
+
+
+def test_each_entity_has_its_own_mapping_and_its_last_record_wins(spark, data_dir, mappings):
+    configs = records(run_sql(data_dir, CONFIGS_BY_ENTITY))
+    configs = [config for config in configs if config["source_name"] == DRIFTING_SOURCE]
+    paths = [config["source_path"].strip() for config in configs]
+    lines = [
+        line
+        for line in brute_force.table(data_dir, "landing_lines")
+        if any(brute_force.covers(path, line["file_path"]) for path in paths)
+    ]
+    usable = {path: document for _, path, document in mappings if document}
+    expected = [
+        row | {"entity_name": config["entity_name"], "status": "SUCCESS"}
+        for config in configs
+        for path, document in usable.items()
+        if brute_force.covers(config["mapping_config_path"], path)
+        and document["entity_name"] == config["entity_name"]
+        for row in brute_force.standardize(brute_force.parsed_lines(lines), document)
+    ]
+    result = runs.load_source_by_entity(spark, data_dir).toArrow()
+    data = result.drop_columns("run_id")
+    assert_rows(data, [tuple(map(plain, map(row.get, data.column_names))) for row in expected])
+    assert len({row["entity_name"] for row in expected}) == 3
+    assert len(set(result["run_id"].to_pylist()) - {None}) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [runs.standardize_source, runs.resume_stopped_run, runs.load_source_end_to_end]
+)
+def test_a_missing_mapping_path_is_an_error_not_an_empty_success(spark, damaged_dir, job):
+    with pytest.raises(NoMappingsError):
+        job(spark, damaged_dir)
+
+
+def test_a_failed_write_of_a_usable_mapping_is_an_error(spark, odd_dir, monkeypatch):
+    def refuse(*_):
+        raise OSError("stopped by the test")
+
+    monkeypatch.setattr(Table, "_write", refuse)
+    with pytest.raises(RunFailedError, match="stopped by the test"):
+        runs.standardize_entity(spark, odd_dir)
 
 
 def test_repeated_daily_loads_leave_one_copy(spark, data_dir, mappings):
@@ -140,6 +213,7 @@ def test_repeated_daily_loads_leave_one_copy(spark, data_dir, mappings):
             for path, document in usable
             if brute_force.covers(config["mapping_config_path"], path)
             and document["entity_name"] == config["entity_name"]
+            and any(record.keys() & document["column_mappings"] for record in bronze or [])
         ]
         if bronze is None:
             outcome = "NO_FILES", None

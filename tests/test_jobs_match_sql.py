@@ -44,6 +44,7 @@ EXPECTED = {
     columns.convert_to_utc: columns_sql.UTC_TIMES,
     columns.parse_currency: columns_sql.PARSED_AMOUNTS,
     ingestion.ingest_csv_source: ingestion_sql.CSV_RECORDS,
+    ingestion.append_existing_table: ingestion_sql.EARLIER_AND_APPENDED_RECORDS,
     ingestion.ingest_parquet_source: ingestion_sql.BROKER_RECORDS,
     ingestion.ingest_database_source: ingestion_sql.CHANGES_ABOVE_MARK,
     ingestion.ingest_active_sources: ingestion_sql.INGESTION_REPORT,
@@ -61,6 +62,7 @@ EXPECTED = {
     maintenance.run_changes_report: maintenance_sql.RUN_CHANGES,
     maintenance.upsert_silver_customers: maintenance_sql.CUSTOMERS_AFTER_UPSERT,
     maintenance.merge_policy_changes: maintenance_sql.LIVE_POLICIES,
+    maintenance.replay_quarantined_rows: maintenance_sql.ROWS_AFTER_REPLAY,
     maintenance.backfill_month: maintenance_sql.MONTHS_AFTER_BACKFILL,
     quality.validate_rows: quality_sql.ROW_VERDICTS,
     quality.quality_threshold: quality_sql.SOURCE_VERDICTS,

@@ -7,17 +7,25 @@ import pytest
 
 import feedworks
 from feedworks import EntityMapping, Environment, FeedConfig, Run, RunOptions
-from feedworks.errors import NoFilesError, NoMappingsError, RunFailedError, SourceError
+from feedworks.config.mapping_catalog import dry_run, read_configured_mappings
+from feedworks.errors import (
+    NoFilesError,
+    NoMappingsError,
+    RunFailedError,
+    SchemaMismatchError,
+    SourceError,
+)
 from feedworks.operators.hooks import STOCK_HOOKS
 from feedworks.operators.validation import amount_rules, sale_rules
 from feedworks.plans import quality
 from feedworks.plans.entities import summary_table
 from feedworks.plans.incremental import load_increment, marks_table
 from feedworks.plans.ledger import ingest_new_files, ledger_table
+from feedworks.plans.replay import QuarantinedEntity
 from feedworks.runtime import local_frame
 from feedworks.sources.csv_files import read_csv, read_numbered_lines
 from tests.comparing import assert_rows, records, rows
-from tests.samples import ACME, CUSTOMERS, SALES, control_frame
+from tests.samples import ACME, CUSTOMERS, EASILY_LOST, SALES, control_frame, document
 from tests.stopping import catalog_fails, stopped_at
 
 # The customers and their numbers are made up for the tests.
@@ -89,8 +97,70 @@ def test_a_source_without_mappings_is_an_error(environment, path):
     env = environment(mapping_config_path=path)
     with pytest.raises(NoMappingsError):
         feedworks.standardize_source(env, "acme")
-    _, summary = feedworks.load_source(env, "acme")
-    assert outcomes(summary) == [(None, "NO_MAPPING", None)]
+    with pytest.raises(NoMappingsError):
+        feedworks.load_source(env, "acme")
+    assert not env.warehouse.bronze("acme").table.exists()
+
+
+def test_an_entity_that_the_run_has_no_file_for_is_named_or_loaded(spark, environment):
+    customers = replace(ACME, mapping_config_path="/m/customers.json")
+    sales = replace(ACME, entity_name="sales_transactions", mapping_config_path="/m/sales.json")
+    env = replace(environment(), control=control_frame(spark, customers, sales))
+    left_out = ("sales_transactions", "NO_MAPPING", None)
+    assert outcomes(feedworks.load_source(env, "acme")[1]) == [BOTH_LOADED[0], left_out]
+    assert outcomes(feedworks.load_by_entity(env, "acme")) == BOTH_LOADED
+
+
+def test_a_source_without_files_is_reported_for_each_entity(environment):
+    summary = feedworks.load_by_entity(environment(source_path=" "), "acme")
+    assert [status for _, status, _ in outcomes(summary)] == ["NO_FILES"] * 2
+
+
+def test_what_the_dry_run_rates_ok_succeeds_in_the_run(environment, files):
+    awkward = {
+        "spellings": document("a", {"cust_id": "id", "phone": "ID", "n": "Run_ID", "prod_id": ""}),
+        "no conversion": document(
+            "b",
+            {"sales_amt": "v", "phone": "w"},
+            data_types={"v": "date", "w": "array<int>"},
+            semantic_types={"v": "currency"},
+        ),
+        "large": document("c", {"n": "n"}) | {"remark": "x" * (11 << 20)},
+    }
+    for name, content in awkward.items():
+        files.write_text(f"/m/{name}.json", json.dumps(content))
+    env = environment()
+    ingested, summary = feedworks.load_source(env, "acme")
+    documents = read_configured_mappings(files, env.control)
+    verdicts = dry_run(env.control, documents, ingested.records.columns)
+    both = verdicts.join(summary, "config_file").select("verdict", "status")
+    assert_rows(both, [("OK", "SUCCESS")] * 5)
+
+
+def test_a_mapping_reads_the_spelling_that_it_names(environment, warehouse, files):
+    files.write_text("/in/second.csv", "Phone\n7\n")
+    files.write_text("/other.json", json.dumps(document("customers", {"Phone": "phone"})))
+    feedworks.load_by_entity(environment(mapping_config_path="/other.json"), "acme")
+    assert_rows(warehouse.silver("customers").read().select("phone"), [(None,), (None,), ("7",)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_table_of_another_tool_is_appended_to_by_name(spark, environment, files, file_format):
+    env = environment(source_path="/plain", target_table="legacy.feed")
+    table = env.warehouse.table("legacy", "feed")
+    table.create_namespace()
+    earlier = local_frame(spark, [("old", "1")], "Zip string, code string")
+    earlier.write.saveAsTable(table.name, file_format)
+    files.write_text("/plain/a.csv", "CODE,zip\n2,x\n")
+    files.write_text("/plain/b.csv", "code\n3\n")
+    assert [feedworks.ingest_source(env, "acme").record_count for _ in range(2)] == [2, 2]
+
+    files.write_text("/plain/c.csv", "code,surprise\n4,y\n")
+    with pytest.raises(SchemaMismatchError, match="surprise"):
+        feedworks.ingest_source(env, "acme")
+    assert spark.table(table.name).columns == ["Zip", "code"]
+    assert_rows(spark.table(table.name), [("old", "1"), *[("x", "2"), (None, "3")] * 2])
+    assert all(path.endswith(file_format) for path in spark.table(table.name).inputFiles())
 
 
 def test_entities_share_a_run_id_that_the_summary_table_keeps(environment, warehouse):
@@ -152,25 +222,38 @@ def test_a_full_load_that_fails_its_gate_keeps_the_earlier_rows(environment, war
 
 def test_an_incremental_entity_catches_up_after_a_failure(environment, warehouse, files):
     env = environment(load_type="incremental", watermark_column="n")
+    env = replace(env, watermark_types={"acme": "int"})
     sales = warehouse.silver("sales_transactions")
     with catalog_fails(sales.table):
         feedworks.run_schedule(env, "daily")
     files.write_text("/in/second.csv", "n,cust_id,prod_id\n2,C9,P9\n3,C3,P3\n")
     feedworks.run_schedule(env, "daily")
-    assert outcomes(feedworks.run_schedule(env, "daily")) == []
+    nothing_new = [("customers", "SUCCESS", 0), ("sales_transactions", "SUCCESS", 0)]
+    assert outcomes(feedworks.run_schedule(env, "daily")) == nothing_new
     assert_rows(sales.read().select("product_id"), [("p1",), ("p2",), ("p3",)])
     assert_rows(warehouse.silver("customers").read().select("customer_id"), [("c1",), ("c3",)])
 
 
-def test_incremental_rows_of_a_source_cannot_have_different_watermarks(spark, environment):
+def test_the_first_entity_gives_a_source_its_one_watermark(spark, environment, caplog):
     customers = replace(ACME, load_type="incremental", watermark_column="n")
     sales = replace(customers, entity_name="sales_transactions", watermark_column="prod_id")
-    env = replace(environment(), control=control_frame(spark, customers, sales))
-    assert [status for _, status, _ in outcomes(feedworks.run_schedule(env, "daily"))] == [
-        "FAILED",
-        "FAILED",
-    ]
-    assert not env.warehouse.bronze("acme").table.exists()
+    control = control_frame(spark, customers, sales)
+    env = replace(environment(), control=control, watermark_types={"acme": "int"})
+    assert outcomes(feedworks.run_schedule(env, "daily")) == BOTH_LOADED
+    assert_rows(marks_table(env.warehouse, "acme").read().select("mark_after"), [("2",)])
+    assert "its rows disagree" in caplog.text
+
+
+def test_a_text_watermark_needs_a_type_and_then_lets_ten_follow_nine(environment, warehouse, files):
+    env = environment(load_type="incremental", watermark_column="n", last_processed_value="9")
+    files.write_text("/in/second.csv", "n,cust_id\n9,C9\n10,C10\n 011 ,C11\nx,C0\n")
+    refused = records(feedworks.run_schedule(env, "daily"))
+    assert len(refused) == 2 and all("needs a type" in line["error"] for line in refused)
+
+    numbered = document("customers", {"n": "number"}, data_types={"number": "int"})
+    files.write_text("/m/a.json", json.dumps(numbered))
+    feedworks.run_schedule(env, "daily")
+    assert_rows(warehouse.silver("customers").read().select("number"), [(10,), (11,)])
 
 
 def test_a_stop_between_write_and_mark_loses_and_repeats_nothing(spark, warehouse):
@@ -213,6 +296,36 @@ def test_the_ledger_loads_no_file_twice_even_after_a_stop(warehouse, files):
         assert warehouse.bronze("acme").read().count() == 4
 
 
+def test_the_ledger_counts_what_it_wrote_whatever_the_files_are_called(
+    warehouse, files, monkeypatch
+):
+    monkeypatch.setattr("feedworks.plans.ledger.MAX_FILES_PER_RUN", 2)
+    for path, content in EASILY_LOST.items():
+        files.write_text(path, content)
+    ledger = ingest_new_files(warehouse, files, files.arrivals(["/lost"]))
+    assert_rows(
+        ledger.select("file_path", "status", "record_count"),
+        [(path, "LOADED", count) for path, count in zip(EASILY_LOST, (3, 1, 2))],
+    )
+    assert warehouse.bronze("lost").read().count() == 6
+
+
+def test_a_replay_that_stopped_loses_no_row_and_a_repeat_changes_none(spark, warehouse):
+    entity = QuarantinedEntity(warehouse, amount_rules(), "n")
+    strict = EntityMapping.from_document(SALES)
+    mended = EntityMapping.from_document(SALES | {"default_values": {"sales_amount": 0}})
+    sales = [(1, "a", None), (2, "a", "5"), (3, "b", "5"), (4, "b", None), (5, "c", "waived")]
+    bronze = local_frame(spark, sales * 2, "n int, prod_id string, sales_amt string")
+    entity.load(bronze.selectExpr("*", "'acme' AS source_name"), strict, Run("first"))
+
+    with stopped_at(entity.quarantine(mended).table):
+        entity.replay(mended, Run("stopped"))
+    assert entity.replay(mended, Run("replay")) == (1, 1, 1)
+    assert entity.replay(mended, Run("again")) == (0, 0, 1)
+    assert_rows(entity.silver(mended).read().select("n", "run_id"), [(2, "first"), (4, "replay")])
+    assert_rows(entity.quarantine(mended).read(), [(5, "c", "waived", "acme")])
+
+
 def test_the_ledger_refuses_paths_that_it_cannot_match_with_their_lines(warehouse, files):
     files.write_text("/acme/a.csv", "v\n1\n")
     files.write_text("/acme/b.csv", "v\n2\n")
