@@ -24,8 +24,8 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 6
-    rounds: int = 80
-    pair_rounds: int = 60
+    cycles: int = 80
+    pair_cycles: int = 60
     learning_rate: float = 0.05
 
 
@@ -77,10 +77,10 @@ def fit_additive_model(
         sums = [np.bincount(cells, weights, term.table.size) for weights in both]
         return np.reshape(sums, (2, *term.table.shape))
 
-    def boost(terms: list[Term], rounds: int, tree: Callable[[np.ndarray], np.ndarray]) -> None:
+    def boost(terms: list[Term], cycles: int, tree: Callable[[np.ndarray], np.ndarray]) -> None:
         """Terms take small steps in turn, so that none claims what it shares with another."""
         placed = [(term, term.cells(rows)) for term in terms]
-        for term, cells in placed * rounds:
+        for term, cells in placed * cycles:
             step = boosting.learning_rate * tree(histogram(term, cells))
             term.table[...] += step
             logits[...] += step.take(cells)
@@ -90,9 +90,9 @@ def fit_additive_model(
         return (sums[0] * _quadrant_tree(sums)).sum()
 
     singles = empty_terms(1, boosting.bins)
-    boost(singles, boosting.rounds, _three_leaf_tree)
+    boost(singles, boosting.cycles, _three_leaf_tree)
     pairs = sorted(empty_terms(2, boosting.pair_bins), key=strength, reverse=True)[: boosting.pairs]
-    boost(pairs, boosting.pair_rounds, _quadrant_tree)
+    boost(pairs, boosting.pair_cycles, _quadrant_tree)
     return AdditiveModel(intercept, singles + pairs)
 
 

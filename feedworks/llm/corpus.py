@@ -47,6 +47,17 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
 
 
+def drawn(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """A repeatable sample: up to ``count`` rows with distinct keys, those of the lowest hashes.
+
+    A filter first leaves about twice as many. A bare top-k would send ``count`` rows from every
+    task to a single one.
+    """
+    share = 2 * (count + 16) / max(rows.count(), 1)
+    likely = rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).dropDuplicates([key])
+    return likely.orderBy(F.xxhash64(key)).limit(count)
+
+
 def join_side(keys: DataFrame) -> DataFrame:
     """Store rows of a few fixed-width columns for a join with the documents.
 

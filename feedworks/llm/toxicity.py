@@ -4,7 +4,6 @@ The network is fitted on a bounded sample of labelled texts. Scoring is then one
 documents without a shuffle. Only the text enters a score; the language chooses the threshold.
 """
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,16 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import text_slices
-from feedworks.llm.corpus import whole_text
+from feedworks.llm.corpus import ids_and_texts
 from feedworks.llm.expressions import constant
 from feedworks.llm.text_cnn import NetworkShape, TextCnn, train_cnn
-from feedworks.llm.training import labelled_sample, scored_by, sigmoid
+from feedworks.llm.training import labelled_sample, scored_by, sigmoid, usable_labels
+from feedworks.runtime import collect_bounded
 
 DEFAULT_THRESHOLD = 0.5
 # A language gets its own threshold if calibration has this many examples of both labels for it.
 MIN_CALIBRATION_EXAMPLES = 10
-_CALIBRATION_EVERY = 4
-_CANDIDATE_THRESHOLDS = np.arange(5, 96) / 100
+_CALIBRATION_EVERY = 5
 
 
 @dataclass(frozen=True)
@@ -52,40 +51,47 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``labelled_sample`` of at most ``max_rows`` texts and ``max_bytes``.
 
-    Thresholds come from a quarter of the sample, as scored by a network that has not seen it. The
-    final network learns from all of the sample. Without any toxic example, nothing is rejected.
+    Thresholds come from all labelled rows of one fifth of the ids, in or beyond the sample, as
+    scored by a network that has seen none of them. The final network learns from the whole sample.
+    Without any toxic example, nothing is rejected.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
-    sample = labelled_sample(rows, labels, max_rows, max_bytes).toArrow().sort_by("row_key")
+    is_aside = F.xxhash64(F.col("doc_id").cast("long")) % _CALIBRATION_EVERY == 0
+    drawn = labelled_sample(ids_and_texts(docs), labels, max_rows, max_bytes)
+    sample = drawn.withColumn("is_aside", is_aside).toArrow().sort_by("row_key")
     encoded = [text for texts in text_slices(sample["text"]) for text in shape.encode(texts)]
-    is_toxic = sample["label"].to_numpy()
-    languages = np.array(sample["lang"].to_pylist(), object)
-
-    is_aside = np.arange(len(encoded)) % _CALIBRATION_EVERY == 0
-    seen, aside = np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
-    examples = Counter(zip(languages[aside], is_toxic[aside]))
-    well_covered = [
-        language
-        for language in set(languages[aside]) - {None}
-        if min(examples[language, 0], examples[language, 1]) >= MIN_CALIBRATION_EXAMPLES
-    ]
-    thresholds = {}
-    if well_covered:
-        trial = train_cnn([encoded[at] for at in seen], is_toxic[seen], shape)
-        for language in sorted(well_covered):
-            own = aside[languages[aside] == language]
-            scores = sigmoid(trial.logits([encoded[at] for at in own]))
-            thresholds[language] = best_threshold(scores, is_toxic[own])
+    is_toxic, seen = sample["label"].to_numpy(), np.flatnonzero(~sample["is_aside"].to_numpy())
+
+    trial = ToxicityModel(train_cnn([encoded[at] for at in seen], is_toxic[seen], shape), {})
+    scored = docs.where(is_aside).select("doc_id", "lang", trial.score().alias("score"))
+    thresholds = calibrate_thresholds(scored.join(usable_labels(labels), "doc_id"))
     return ToxicityModel(train_cnn(encoded, is_toxic, shape), thresholds)
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1, and of several the nearest to ``DEFAULT_THRESHOLD``."""
-    distances = np.abs(_CANDIDATE_THRESHOLDS - DEFAULT_THRESHOLD)
-    candidates = _CANDIDATE_THRESHOLDS[np.argsort(distances, kind="stable")]
-    rejected = scores >= candidates[:, None]
-    f1 = 2 * (rejected @ labels) / np.maximum(rejected.sum(axis=1) + labels.sum(), 1)
-    return float(candidates[f1.argmax()])
+def calibrate_thresholds(examples: DataFrame) -> dict[str, float]:
+    """Per ``lang``, the whole percent of ``score`` that best tells the ``label``, by F1.
+
+    Of equally good ones it takes the nearest to ``DEFAULT_THRESHOLD``, and then the lower. A
+    language needs ``MIN_CALIBRATION_EXAMPLES`` of both labels to get one.
+    """
+    percent = F.floor(100 * F.col("score")).alias("percent")
+    counts = examples.dropna(subset="lang").groupBy("lang", "label", percent).count()
+    is_toxic, is_rejected = F.col("label") == 1, F.col("percent") >= F.col("cut")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    outcomes = (
+        counts.withColumn("cut", F.explode(F.sequence(F.lit(5), F.lit(95))))
+        .groupBy("lang", "cut")
+        .agg(
+            F.try_divide(2 * total(is_toxic & is_rejected), total(is_toxic) + total(is_rejected)),
+            F.least(total(is_toxic), total(~is_toxic)) >= MIN_CALIBRATION_EXAMPLES,
+        )
+        .toDF("lang", "cut", "f1", "has_enough")
+    )
+    preference = F.struct(-F.col("f1"), F.abs(F.col("cut") - 100 * DEFAULT_THRESHOLD), "cut")
+    best = outcomes.where("has_enough").groupBy("lang").agg(F.min_by("cut", preference) / 100)
+    return dict(collect_bounded(best, "languages"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,36 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import text_slices
-from feedworks.llm.corpus import join_side, row_key, whole_text
+from feedworks.llm.corpus import drawn, join_side, row_key, whole_text
+from feedworks.runtime import materialize
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, as text, leaves ``fold`` modulo ``folds``. Null does not."""
+    """Whether the CRC-32 of ``doc_id``, as text, is ``fold`` modulo ``folds``. Null is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` from two columns, an id and a label of 0 or 1.
+
+    Any other label is ignored, and where the labels of an id disagree, 1 wins.
+    """
+    known = labels.toDF("doc_id", "label").where(F.col("label").cast("int").isin(0, 1))
+    return known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None
 ) -> DataFrame:
     """A repeatable sample of the labelled rows of ``docs``, with ``label`` and ``row_key``.
 
-    ``labels`` has two columns, the id and a label of 0 or 1. Any other label, or a null id, is
-    ignored, and where labels of an id disagree, 1 wins. The sample has at most ``max_rows`` whole
-    texts, of at most ``max_bytes`` in all; a text above a tenth of that is not drawn. Rows with
-    equal id and text count once.
+    It has at most ``max_rows`` whole texts with ``usable_labels``, of at most ``max_bytes`` in all;
+    a text above a tenth of that is not drawn. Rows with equal id and text count once, and a null id
+    has no label.
     """
-    known = labels.toDF("doc_id", "label").where(F.col("label").cast("int").isin(0, 1))
-    per_id = known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     keyed = docs.withColumn("row_key", row_key())
     sized = keyed.select("doc_id", "row_key", F.octet_length(whole_text()).alias("size"))
     if max_bytes:
         sized = sized.where(F.col("size") <= max_bytes // 10)
-    drawn = sized.distinct().join(per_id, "doc_id").orderBy("row_key").limit(max_rows)
+    labelled = materialize(sized.distinct().join(usable_labels(labels), "doc_id"))
+    sample = drawn(labelled, "row_key", max_rows)
     if max_bytes:
         # The window sees only the rows drawn.
         so_far = F.sum("size").over(Window.orderBy("row_key"))
-        drawn = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    chosen = keyed.join(join_side(drawn.select("row_key", "label")), "row_key")
+        sample = sample.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    chosen = keyed.join(join_side(sample.select("row_key", "label")), "row_key")
     return chosen.dropDuplicates(["row_key"])
 
 

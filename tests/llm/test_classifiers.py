@@ -14,7 +14,7 @@ from feedworks.llm import jobs, text_cnn
 from feedworks.llm.additive_model import Boosting, fit_additive_model
 from feedworks.llm.quality import FEATURES, fit_quality, score_quality, text_features
 from feedworks.llm.text_cnn import NetworkShape, TextCnn, train_cnn
-from feedworks.llm.toxicity import best_threshold, drop_toxic, fit_toxicity, score_toxicity
+from feedworks.llm.toxicity import calibrate_thresholds, drop_toxic, fit_toxicity, score_toxicity
 from feedworks.llm.training import labelled_sample
 from feedworks.runtime import local_frame
 from tests.comparing import assert_rows, plan_of, records
@@ -107,11 +107,12 @@ def test_wide_filters_learn_the_order_of_words():
     assert accuracy(SMALL) > 0.95 and accuracy(replace(SMALL, widths=(1,))) < 0.65
 
 
-def test_a_threshold_moves_only_as_far_as_it_gains():
-    labels = np.array([0, 0, 1, 1])
-    assert best_threshold(np.array([0.1, 0.2, 0.8, 0.9]), labels) == 0.5
-    assert best_threshold(np.array([0.1, 0.2, 0.3, 0.9]), labels) == 0.3
-    assert best_threshold(np.array([0.1, 0.7, 0.8, 0.9]), labels) == 0.71
+def test_a_threshold_moves_only_as_far_as_it_gains_and_only_with_enough_examples(spark):
+    scores = {"clear": (0.205, 0.805), "shy": (0.205, 0.305), "eager": (0.705, 0.805), None: (0, 1)}
+    examples = [(lang, *pair) for lang in scores for pair in enumerate(scores[lang])] * 10
+    examples += [("rare", 0, 0.1), ("rare", 1, 0.2)] * 9
+    frame = local_frame(spark, examples, "lang string, label int, score double")
+    assert calibrate_thresholds(frame) == {"clear": 0.5, "shy": 0.3, "eager": 0.71}
 
 
 def test_one_word_at_the_end_of_a_long_text_is_found_by_its_language_threshold(spark, toxicity):
