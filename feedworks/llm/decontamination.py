@@ -25,6 +25,7 @@ from feedworks.llm.corpus import (
 )
 from feedworks.llm.hashing import ngram_hashes, word_hashes
 from feedworks.llm.tiling import Tile, greedy_tiles
+from feedworks.operators.joins import lookup
 from feedworks.runtime import materialize
 
 _FILTER_BITS = 1 << 26
@@ -35,17 +36,22 @@ _TILES = "array<struct<item_start: int, text_start: long, length: int>>"
 class Tiling:
     """Tiles have ``min_match`` words or more, and a share of ``min_coverage`` makes a leak.
 
-    So does one tile of ``long_match`` words, however long the item that it comes from.
+    So does one tile of ``long_match`` words, however long the item that it comes from. A seed
+    of more than ``stock_phrase_items`` items is joined sparingly, which does not affect the result.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     long_match: int = 50
+    stock_phrase_items: int = 16
 
     def __post_init__(self) -> None:
         if not (0 < self.min_match <= self.long_match and 0 < self.min_coverage <= 1):
             raise ValueError("Match lengths must be positive, and the coverage a share.")
 
+    def is_leak(self, covered: Column, longest: Column, size: Column) -> Column:
+        return (covered / size >= self.min_coverage) | (longest >= self.long_match)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """Each pair of a document and an item (``item_id``, ``text``) that leaks into it.
@@ -56,34 +62,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     count as the one with the least id, and so do rows with equal id and text.
     """
     items = materialize(_tokenized_items(benchmark, tiling.min_match))
-    item_seeds = materialize(
-        items.select("item", F.size("tokens").alias("size"), F.posexplode("seeds"))
-        .groupBy("item", "size", F.col("col").alias("seed"))
-        .agg(F.min("pos").alias("item_start"))
+    item_seeds = materialize(_item_seeds(items, tiling))
+    doc_seeds = materialize(_document_seeds(docs, _seed_filter(item_seeds), tiling.min_match))
+    leading = materialize(doc_seeds.join(item_seeds.where("leads"), "seed"))
+    following = (
+        leading.select("row_key", "item")
+        .distinct()
+        .join(item_seeds.where("NOT leads"), "item")
+        .join(doc_seeds, ["row_key", "seed"])
     )
-    doc_seeds = _document_seeds(docs, _seed_filter(item_seeds), tiling.min_match)
     pairs = (
-        doc_seeds.join(item_seeds, "seed")
+        leading.unionByName(following)
         .groupBy("row_key", "doc_id", "item", "size")
         .agg(F.sort_array(F.collect_set(F.struct("text_start", "item_start"))).alias("seeds"))
     )
 
-    def is_leak(covered: Column, longest: Column) -> Column:
-        return (covered / F.col("size") >= tiling.min_coverage) | (longest >= tiling.long_match)
-
     def tile(tokens: pa.Array, seeds: pa.Array) -> pa.Array:
         found = (_tile_seeds(a.as_py(), b.as_py(), tiling.min_match) for a, b in zip(tokens, seeds))
         fields = zip(Tile._fields, (pa.int32(), pa.int64(), pa.int32()))
         return pa.array(list(found), pa.list_(pa.struct(fields)))
 
     most_covered = F.size("seeds") * tiling.min_match
-    hopeful = pairs.where(is_leak(most_covered, most_covered)).join(items.drop("seeds"), "item")
+    hopeful = pairs.where(tiling.is_leak(most_covered, most_covered, F.col("size")))
     # Marked so that the optimizer does not tile once for the filter and again for the result.
     tiles = F.arrow_udf(tile, _TILES).asNondeterministic()("tokens", "seeds")
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     return (
-        hopeful.withColumn("tiles", tiles)
-        .where(is_leak(covered, F.array_max("tiles.length")))
+        hopeful.join(items.drop("seeds"), "item")
+        .withColumn("tiles", tiles)
+        .where(tiling.is_leak(covered, F.array_max("tiles.length"), F.col("size")))
         .withColumn("coverage", covered / F.col("size"))
         .select("doc_id", "row_key", "item_id", "coverage", "tiles")
     )
@@ -134,6 +141,29 @@ def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return items.where(F.size("tokens") >= min_match)
 
 
+def _item_seeds(items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each item's distinct seeds, and whether sharing one ``leads`` to a look at the pair.
+
+    A stock phrase of the benchmark would pair all its items with all its documents. It need not
+    lead in an item whose stock phrases alone are too few for a leak, since a leak then shares
+    another seed as well.
+    """
+    places = items.select(
+        "item", F.size("tokens").alias("size"), F.posexplode("seeds").alias("start", "seed")
+    )
+    is_stock = (F.count_distinct("item") > tiling.stock_phrase_items).alias("is_stock")
+    marked = lookup(places, places.groupBy("seed").agg(is_stock), ["seed"])
+    under_seed = F.sequence("start", F.col("start") + (tiling.min_match - 1))
+    under_stock = F.flatten(F.collect_list(F.when(F.col("is_stock"), under_seed)))
+    covered = F.size(F.array_distinct(under_stock))
+    per_item = marked.groupBy("item", "size").agg(
+        tiling.is_leak(covered, covered, F.col("size")).alias("is_mostly_stock")
+    )
+    leads = (F.col("is_mostly_stock") | ~F.col("is_stock")).alias("leads")
+    by_seed = marked.join(per_item, ["item", "size"]).groupBy("item", "size", "seed", leads)
+    return by_seed.agg(F.min("start").alias("item_start"))
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """``_FILTER_BITS`` bits, of which each seed sets one. Spark unites them, 64 at a time."""
     bit = F.col("seed").bitwiseAND(_FILTER_BITS - 1)

@@ -3,6 +3,7 @@
 import random
 from os.path import commonprefix
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,7 +45,8 @@ def test_running_karp_rabin_finds_the_tiles_of_the_definition(item, text, min_ma
     assert greedy_tiles(item, text, min_match) == tiles_by_definition(item, text, min_match)
 
 
-def test_seeds_lose_no_tile_of_any_pair(spark):
+@pytest.mark.parametrize("stock_phrase_items", [2, 16])
+def test_seeds_lose_no_tile_of_any_pair(spark, stock_phrase_items):
     chance = random.Random(2)
     tests = [chance.choices("abcd", k=chance.randrange(3, 25)) for _ in range(8)]
     texts = [chance.choices("abcd", k=chance.randrange(50)) for _ in range(40)]
@@ -55,7 +57,8 @@ def test_seeds_lose_no_tile_of_any_pair(spark):
             if (coverage := sum(tile.length for tile in tiles) / len(item)) >= 0.4:
                 expected.append((doc_id, item_id, [tile._asdict() for tile in tiles], coverage))
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), map(" ".join, tests)
-    leaks = find_leaks(docs, items(spark, benchmark), Tiling(3, 0.4))
+    tiling = Tiling(3, 0.4, stock_phrase_items=stock_phrase_items)
+    leaks = find_leaks(docs, items(spark, benchmark), tiling)
     assert len(expected) > 50
     assert_rows(leaks.select("doc_id", "item_id", "tiles", "coverage"), expected)
 
@@ -73,6 +76,14 @@ def test_reordered_and_respelt_passages_leak_and_stray_phrases_do_not(spark):
     assert_rows(report, [(doc_id, *outcome) for doc_id, outcome in enumerate(outcomes)])
 
 
+def test_a_stock_phrase_counts_in_a_leak_and_alone_only_where_it_is_most_of_an_item(spark):
+    stock = "which of the following is true of"
+    questions = [f"{stock} {prose(number, 12)}" for number in range(40)] + [f"{stock} it"]
+    docs = documents(spark, [(0, f"{stock} zz"), (1, questions[7])])
+    leaks = find_leaks(docs, items(spark, questions)).select("doc_id", "item_id", "coverage")
+    assert_rows(leaks, [(0, 40, 7 / 8), (1, 7, 1.0), (1, 40, 7 / 8)])
+
+
 def test_odd_rows_odd_items_and_empty_tables(spark, odd_docs, no_docs):
     leaked = [LONG_TEXT[-300:], prose("no id", 90), prose("repeated row", 90)]
     benchmark = items(spark, [None, "", "?!", "it s", *leaked])
