@@ -9,6 +9,7 @@ All of it is SQL expressions.
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from feedworks.llm.expressions import constant, let
 from feedworks.runtime import materialize
 from feedworks.sources.files import FileStore
 
+_CHUNK = 256
 _LEDGER_SCHEMA = """blob binary, versions array<string>,
     findings array<struct<version: string, start: long, end: long>>"""
 
@@ -162,13 +164,15 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
         lambda gap, at: (gap["last"] > gap["first"]) | (at == 0) | (at == F.size(secrets)),
     )
 
-    def kept(characters: Column, gap: Column) -> Column:
+    def kept(chunks: Column, gap: Column) -> Column:
         first, count = gap["first"].cast("int"), (gap["last"] - gap["first"]).cast("int")
-        return F.array_join(F.slice(characters, first + 1, count), "")
+        skipped, spanned = ((each / _CHUNK).cast("int") for each in (first, count))
+        around = F.array_join(F.slice(chunks, skipped + 1, spanned + 2), "")
+        return F.substring(around, first % _CHUNK + 1, count)
 
-    # Each substring of a UTF-8 text would count code points from its start again.
-    pieces = let(F.split(text, ""), lambda chars: F.transform(gaps, lambda gap: kept(chars, gap)))
-    return F.array_join(pieces, mask)
+    # Each substring of the whole text would count code points from its start again.
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    return F.array_join(let(chunked, lambda each: F.transform(gaps, partial(kept, each))), mask)
 
 
 def _scanned(pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.comparing import assert_rows, plan_of, records
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents
 
 HEX = "0123456789abcdef" * 2
+FILLERS = ["😀\n" * count for count in range(1, 400)]
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -80,6 +81,7 @@ def test_each_stretch_of_secrets_gets_one_mask(spark, ledger):
         f"{HEX} and {HEX}": "# and #",
         f"password=XYZ{HEX}XYZ, AKIAMADEUPMADEUP0{HEX}": "password=#, #",
         f"<{key}>": "<#>",
+        HEX.join(FILLERS): "#".join(FILLERS),
         "db://user:made-up@host eyJtYWRlIjoidXAifQ.eyJtYWRlIjoidXAifQ.c2ln": "db://user:#@host #",
     }
     result = redact_secrets(documents(spark, enumerate(masked)), ledger, mask="#")
