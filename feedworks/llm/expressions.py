@@ -22,8 +22,8 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of letters and digits of a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The runs of letters, their marks and digits of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def word_ngrams(tokens: Column, n: int) -> Column:

@@ -1,6 +1,7 @@
 """Karp-Rabin hashes of the words and word n-grams of a batch of texts, in numpy."""
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT_CHARS = 1 << 19
-_NOT_IN_A_WORD = re.compile(r"[\W_]")
+_NOT_IN_A_WORD = re.compile(r"[\s,.;，。]")
 
 
 class Ragged(NamedTuple):
@@ -57,7 +58,7 @@ def map_characters(text: str, value_of: Callable[[list[str]], np.ndarray]) -> np
 def word_hashes(texts: Sequence[str], max_chars: int | None = None) -> Ragged:
     """A hash per word, or per its first ``max_chars`` characters.
 
-    A word is a run of letters and digits, and its case does not count.
+    A word is a run of letters, their marks and digits, and its case does not count.
     """
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.intp)]
     for place, segment in _segments(" ".join(texts)):
@@ -83,8 +84,9 @@ def ngram_hashes(words: Ragged, n: int) -> Ragged:
 
 def _letter_values(characters: list[str]) -> np.ndarray:
     """Zero for a character outside words, else a random value that ignores case."""
-    codes = [ord(each.lower()[0]) if each.isalnum() else 0 for each in characters]
-    return mix(np.array(codes, np.uint64))
+    is_in_a_word = [unicodedata.category(each)[0] in "LMN" for each in characters]
+    codes = np.array([ord(each.lower()[0]) for each in characters], np.uint64)
+    return mix(codes * is_in_a_word)
 
 
 def _segments(text: str) -> Iterator[tuple[int, str]]:
