@@ -3,23 +3,26 @@
 1. Copies of a text are counted and go on as one.
 2. Each text is shuffled on the hashes of the bands of its MinHash signature. Texts that share a
    band's bucket are candidates.
-3. Candidates are gathered in tiles of bounded size. A task gets one pair of tiles that share a
-   bucket, and verifies their candidate pairs on the full sets of n-grams.
-4. Tasks pass on link counts and a spanning forest, whose connected components are the classes.
-
-So a group of thousands of near copies is spread over many tasks, and its pairs never become rows.
+3. Each candidate is compared with one leader among those of its buckets. The texts that are so
+   close to their leader that they must be similar to each other form a core, whose pairs need no
+   look. So the work on a tight group of near copies grows only with its size.
+4. Candidates are gathered in tiles of bounded size. A task gets one pair of tiles, and verifies
+   their candidate pairs on the full sets of n-grams.
+5. Tasks pass on link counts and a spanning forest, whose connected components are the classes.
+   The pairs themselves never become rows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.batches import decoded, list_array, slices
+from feedworks.llm.batches import decoded, list_array, slices, text_slices
 from feedworks.llm.corpus import (
     digest,
     ids_and_texts,
@@ -78,7 +81,9 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     one of all its words. A text with no word, such as an empty or null one, is linked only to its
     copies. Every row is returned, also with a null or repeated id. No rows give no rows.
     """
-    return _classified_rows(docs, join).select("doc_id", "class_id", "class_size", "n_links")
+    # Jaccard distance is a metric: two texts within half the limit of a third are within the limit.
+    rows = _classified_rows(docs, join, core_similarity=(1 + join.threshold) / 2)
+    return rows.select("doc_id", "class_id", "class_size", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -86,7 +91,8 @@ def keep_one_per_class(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
     Null ids come last. A tie goes by a hash of the text, and then by the row's other values.
     """
-    rows = _classified_rows(docs, join).select("row_key", "keeper")
+    # Texts that are linked to their leader are in one class, whatever other links they have.
+    rows = _classified_rows(docs, join, core_similarity=join.threshold)
     counts = materialize(rows.groupBy("row_key", "keeper").count())
     is_keeper, is_repeated = F.col("row_key") == F.col("keeper"), F.col("count") > 1
     kept = without_rows(docs, counts.where(~is_keeper | is_repeated).select("row_key"))
@@ -97,26 +103,25 @@ def keep_one_per_class(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     return kept.union(once.select(f"{name}.*"))
 
 
-def _classified_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classified_rows(docs: DataFrame, join: JaccardJoin, core_similarity: float) -> DataFrame:
     """``similarity_classes``, with each ``row_key`` and that of its class's ``keeper``."""
     keyed = ids_and_texts(docs).withColumn("row_key", row_key())
     rows = materialize(_signed(keyed.withColumn("node", digest(F.col("text"))), join))
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "row_key")
     texts = materialize(
-        rows.groupBy("node").agg(
-            F.count("*").alias("copies"),
-            F.min(rank).alias("least"),
-            F.max("shingles").alias("shingles"),
-        )
+        rows.groupBy("node").agg(F.count("*").alias("copies"), F.min(rank).alias("least"))
     )
-    links = materialize(_verified(keyed, texts, _tiled_candidates(rows, texts, join), join))
+    suppliers = texts.select("least.row_key", "node", "copies")
+    members = _bucket_members(rows, suppliers)
+    candidates = _candidates(keyed, suppliers, members, join)
+    links = _links(candidates, _grouped(candidates, join, core_similarity), members, join)
     labels = component_labels(links.where("node != other").select("node", "other"))
     linked = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
     labelled = materialize(texts.join(labels, "node").join(linked, "node"))
     classes = labelled.groupBy("label").agg(
         F.min("least").alias("first"), F.sum("copies").alias("size")
     )
-    near_copies = lookup(labelled, classes, ["label"]).select("node", "first", "size", "linked_rows")
+    near_copies = lookup(labelled, classes, ["label"]).drop("copies", "least")
     first = F.coalesce("first", "least")
     per_text = texts.join(near_copies, "node", "left").select(
         "node",
@@ -156,50 +161,80 @@ def band_hashes(shingles: Ragged, bands: int, rows: int) -> np.ndarray:
     return hashes.T.view(np.int64)
 
 
-def _tiled_candidates(rows: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each text that shares a bucket: its ``tile``, and the ``partners`` tiles in its buckets.
-
-    A text's home is the least hash among its candidates, so near copies mostly have one home.
-    """
-    suppliers = texts.select(F.col("least.row_key").alias("row_key"))
+def _bucket_members(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The texts of each ``bucket`` that has several, and its ``leader``, the one of least rank."""
     signed = rows.where("shingles > 0").dropDuplicates(["row_key"]).join(suppliers, "row_key")
     entries = signed.select("row_key", "shingles", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min(F.xxhash64("row_key")).alias("home"), F.count("*").alias("texts"))
-        .where("texts > 1")
-    )
-    members = materialize(entries.join(join_side(shared.drop("texts")), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min(_rank()).alias("leader"), F.count("*").alias("n"))
+    return materialize(entries.join(join_side(buckets.where("n > 1").drop("n")), "bucket"))
+
+
+def _rank() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("row_key"), 2)
 
+
+def _candidates(
+    keyed: DataFrame, suppliers: DataFrame, members: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """Each ``text`` that shares a bucket, its least ``leader`` and its ``load`` on a tile."""
     load = F.greatest(F.max("shingles") / join.tile_shingles, F.lit(1 / join.tile_texts))
-    homes = members.groupBy("row_key").agg(F.min("home").alias("home"), load.alias("load"))
-    sizes = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("tiles"))
-    tile = F.xxhash64("home", F.pmod(F.hash("row_key"), "tiles")).alias("tile")
-    tiles = materialize(lookup(homes, sizes, ["home"]).select("row_key", tile))
-
-    placed = members.select("row_key", "bucket").join(tiles, "row_key")
-    tiles_of_bucket = placed.groupBy("bucket").agg(F.collect_set("tile").alias("partners"))
-    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    return lookup(placed, tiles_of_bucket, ["bucket"]).groupBy("row_key", "tile").agg(partners)
-
-
-def _verified(keyed: DataFrame, texts: DataFrame, tiled: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its ``linked_rows`` there, and a tree's root."""
-    tiled = materialize(tiled)
-    wanted = keyed.join(join_side(tiled.select("row_key")), "row_key", "semi").drop("doc_id")
-    details = texts.select(F.col("least.row_key").alias("row_key"), "node", "copies")
-    candidates = wanted.dropDuplicates(["row_key"]).join(tiled, "row_key").join(details, "row_key")
-    sent = candidates.withColumn("partner", F.explode("partners")).select(
-        F.least("tile", "partner").alias("low"),
-        F.greatest("tile", "partner").alias("high"),
-        *("tile", "node", "copies", "text"),
+    led = members.groupBy("row_key").agg(F.min("leader").alias("leader"), load.alias("load"))
+    wanted = keyed.drop("doc_id").join(join_side(led.join(suppliers, "row_key")), "row_key")
+    return materialize(wanted.dropDuplicates(["row_key"]))
+
+
+def _grouped(candidates: DataFrame, join: JaccardJoin, core_similarity: float) -> DataFrame:
+    """Each candidate's ``group``: that of its leader's core, which is odd, or that of the rest."""
+
+    def similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(*(chain.from_iterable(text_slices(side)) for side in (texts, others)))
+        shingles = (ngram_hashes(word_hashes(pair), join.ngram) for pair in pairs)
+        return pa.array([jaccard_matrix(both)[0, 1] for both in shingles], pa.float64())
+
+    ranked = candidates.select(_rank().alias("leader"), F.col("text").alias("leading_text"))
+    leaders = ranked.join(candidates.select("leader").distinct(), "leader")
+    similarity = F.arrow_udf(similarities, "double")("text", "leading_text")
+    group = 2 * F.col("leader") + (similarity >= core_similarity).cast("int")
+    beside_leader = lookup(candidates, leaders.dropDuplicates(["leader"]), ["leader"])
+    return materialize(
+        beside_leader.select("row_key", "node", "copies", "load", group.alias("group"))
+    )
+
+
+def _links(
+    candidates: DataFrame, grouped: DataFrame, members: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """Rows of a ``node``, an ``other`` of its class, and a part of its count of ``linked_rows``."""
+    is_core = F.col("group") % 2 == 1
+    groups = materialize(
+        grouped.groupBy("group").agg(
+            F.ceil(F.sum("load")).alias("tiles"),
+            F.sum("copies").alias("rows"),
+            F.min("node").alias("other"),
+        )
+    )
+    placed = grouped.join(groups, "group")
+    in_cores = placed.where(is_core).selectExpr("node", "other", "rows - copies AS linked_rows")
+
+    buckets = members.join(grouped, "row_key").select("row_key", "bucket", "group")
+    met = buckets.select("bucket", F.col("group").alias("partner")).distinct()
+    open_pairs = lookup(buckets, met, ["bucket"]).where(~is_core | F.expr("group != partner"))
+    partners = open_pairs.select("row_key", "partner").distinct()
+    own_tile = F.xxhash64("group", F.pmod(F.hash("row_key"), "tiles")).alias("tile")
+    sent = (
+        partners.join(groups.selectExpr("group AS partner", "tiles"), "partner")
+        .join(placed.select("row_key", own_tile), "row_key")
+        .join(candidates.select("row_key", "node", "copies", "text"), "row_key")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("pair", F.sort_array(F.array("tile", F.xxhash64("partner", "number"))))
+        .selectExpr("pair[0] AS low", "pair[1] AS high", "tile", "node", "copies", "text")
     )
 
     def verify(pair_of_tiles: pa.Table) -> pa.Table:
         return _verify_tiles(pair_of_tiles, join)
 
-    schema = "node binary, other binary, linked_rows long"
-    return sent.groupBy("low", "high").applyInArrow(verify, schema)
+    verified = sent.groupBy("low", "high").applyInArrow(verify, in_cores.schema)
+    return materialize(in_cores.where("linked_rows > 0").union(verified))
 
 
 def _verify_tiles(texts: pa.Table, join: JaccardJoin) -> pa.Table:
