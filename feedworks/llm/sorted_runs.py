@@ -8,6 +8,8 @@ from collections.abc import Iterator, Sequence
 
 import zstandard
 
+_COMPRESSION_LEVEL = 5
+
 # The length of the prefix shared with the string before, the string, and what travels with it.
 Entry = tuple[int, bytes, bytes]
 
@@ -31,7 +33,7 @@ def encode_run(items: Sequence[tuple[bytes, bytes]]) -> bytes:
         lengths.extend((shared, len(payload), len(string) - shared))
         parts += (payload, string[shared:])
         before = string
-    return zstandard.compress(b"".join([lengths.tobytes(), *parts]), 1)
+    return zstandard.compress(b"".join([lengths.tobytes(), *parts]), _COMPRESSION_LEVEL)
 
 
 def decode_run(run: bytes) -> Iterator[Entry]:

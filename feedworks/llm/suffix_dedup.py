@@ -10,6 +10,7 @@
 Bytes are compared throughout; hashes only choose suffixes and tasks.
 """
 
+import math
 import struct
 import zlib
 from bisect import bisect_right
@@ -84,6 +85,10 @@ class _SortPlan:
     lanes: int
     run_size: int
 
+    @property
+    def targets(self) -> int:
+        return (len(self.splitters) + 1) * self.lanes
+
     def target(self, suffix: bytes) -> int:
         key = self.sampler.key(suffix)
         return bisect_right(self.splitters, key) * self.lanes + zlib.crc32(key) % self.lanes
@@ -113,7 +118,7 @@ def _plan(texts: DataFrame, min_length: int, run_bytes: int) -> _SortPlan:
     keys, hot_keys = [], set()
     while samples:
         counts = Counter(sampler.key(suffix) for suffix, _ in samples)
-        hot = {key for key, n in counts.items() if n >= _HOT_SAMPLE_COUNT and sampler.can_halve(key)}
+        hot = {key for key in counts if counts[key] >= _HOT_SAMPLE_COUNT and sampler.can_halve(key)}
         keys += (key for key in counts.elements() if key not in hot)
         hot_keys |= hot
         crowded = (each for each in samples if sampler.key(each[0]) in hot)
@@ -122,7 +127,7 @@ def _plan(texts: DataFrame, min_length: int, run_bytes: int) -> _SortPlan:
     tasks = max(size // run_bytes, texts.sparkSession.sparkContext.defaultParallelism)
     stride = max(len(keys) // tasks, _SAMPLES_PER_RANGE)
     splitters = sorted(keys)[stride::stride]
-    lanes = -(-tasks // (len(splitters) + 1))
+    lanes = math.ceil(tasks / (len(splitters) + 1))
     sampler = SuffixSampler(min_length, frozenset(hot_keys))
     return _SortPlan(sampler, splitters, lanes, run_bytes // max(bytes_per_suffix, 128) + 1)
 
@@ -137,8 +142,11 @@ def _repeated_spans(texts: DataFrame, plan: _SortPlan) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(_merged_spans(batches, sampler), ["row_key", "start", "end"])
 
-    runs = texts.mapInArrow(sort, "target long, run binary, settled binary")
-    return runs.groupBy("target").applyInArrow(merge, "row_key binary, start long, end long")
+    # A task that is repeated after the loss of an executor must cut its runs at the same rows.
+    in_order = texts.sortWithinPartitions("row_key")
+    runs = in_order.mapInArrow(sort, "target long, run binary, settled binary")
+    by_target = runs.repartitionById(plan.targets, F.col("target").cast("int"))
+    return by_target.mapInArrow(merge, "row_key binary, start long, end long")
 
 
 def _sorted_runs(batches: Iterable[pa.RecordBatch], plan: _SortPlan) -> Iterator[pa.RecordBatch]:
@@ -214,7 +222,7 @@ def _batched(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch
 
 
 def _united(spans: str) -> Column:
-    """The maximal spans: with starts and ends sorted apart, one ends where the next starts later."""
+    """The maximal spans. With starts and ends sorted apart, a gap follows an end before a start."""
     starts, ends = F.sort_array(f"{spans}.start"), F.sort_array(f"{spans}.end")
     breaks = F.filter(
         F.arrays_zip(F.array_prepend(ends, -1).alias("end"), starts.alias("start")),
