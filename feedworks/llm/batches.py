@@ -26,6 +26,8 @@ def slices(
     for batch in batches:
         for start, end in spans_by_size(_sizes(batch[column]), budget):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would keep its peak beside the next stage's.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:

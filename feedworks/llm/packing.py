@@ -14,6 +14,7 @@ from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -85,16 +86,18 @@ def pack_documents(
     the result does not depend on how the input is partitioned. No rows give no rows.
     """
     size = docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(size // plan.pool_bytes + 1))
+    pools = size // plan.pool_bytes + 1
 
-    def pack(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids, step_ids = count(key[0].as_py() << 32), count(key[0].as_py() << 32)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 32
+        sequence_ids, step_ids = count(first_id), count(first_id)
         for documents in _in_memory_parts(batches, 4 * plan.pool_bytes):
             for tier, sequences in _steps(_packed_tiers(documents, plan), plan):
                 yield _step_rows(tier, sequences, next(step_ids), sequence_ids, plan.ranks)
 
-    tokens = tokenize(docs, vocabulary_file, end_id, by_word).withColumn("pool", pool)
-    return tokens.groupBy("pool").applyInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
+    pool = F.pmod(F.hash("doc_id", "ids"), F.lit(pools))
+    pooled = tokenize(docs, vocabulary_file, end_id, by_word).repartitionById(pools, pool)
+    return pooled.mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +14,10 @@ from feedworks.llm.batches import decoded, slices
 from feedworks.llm.corpus import ids_and_texts
 
 TOKEN_TYPE = np.dtype("<u4")
-MAX_VOCABULARY_BYTES = 128 << 20
-_MAX_CACHED_BYTES = 160 << 20
-_BYTES_PER_CACHE_ENTRY = 130
+MAX_VOCABULARY_BYTES = 40 << 20
+_MAX_CACHED_BYTES = 40 << 20
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 
 
 def tokenize(docs: DataFrame, vocabulary_file: str, end_id: int, by_word: bool) -> DataFrame:
@@ -46,12 +44,14 @@ def tokenize(docs: DataFrame, vocabulary_file: str, end_id: int, by_word: bool)
 
 
 class _Encoder:
-    """A tokenizer with a bounded memory of the words that it has encoded."""
+    """A tokenizer with a bounded memory of the words that it has encoded.
+
+    That memory is an Arrow table, since Python objects would take five times the room.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         self._vocabulary = vocabulary
-        self._known: dict[bytes, bytes] = {}
-        self._room = _MAX_CACHED_BYTES
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,28 +61,35 @@ class _Encoder:
         return tokenizer
 
     def text_by_text(self, texts: pa.Array) -> pa.Array:
-        each = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
-        return pa.array([np.array(one.ids, TOKEN_TYPE).tobytes() for one in each], pa.binary())
+        return pa.array(list(map(self._encode, decoded(texts))), pa.binary())
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
-        coded = words.values.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        unknown = (at for at, found in enumerate(ids) if found is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            for at, found in zip(places, self._learn([distinct[at] for at in places])):
-                ids[at] = found
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), b"")
-
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        spelt = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        joined = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        ids = [joined[start:end] for start, end in pairwise(cuts.tolist())]
-        if self._room > 0:
-            self._room -= len(joined) + sum(map(len, words)) + _BYTES_PER_CACHE_ENTRY * len(words)
-            self._known.update(zip(words, ids))
-        return ids
+        in_order = words.values.cast(pa.binary())
+        distinct = in_order.unique()
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        learnt = self._learn(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        both = pa.concat_tables([known, learnt]).combine_chunks()
+        ids = both["ids"].take(pc.index_in(in_order, both["word"])).combine_chunks()
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        some = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = pa.chunked_array(list(map(self._encode_words, some)), pa.binary())
+        learnt = pa.table({"word": words, "ids": ids.combine_chunks()})
+        if self._known.nbytes < _MAX_CACHED_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        return learnt
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words as one text, and give each the tokens that start within it."""
+        spelt = decoded(words)
+        encoding = self._tokenizer.encode(" ".join(spelt), add_special_tokens=False)
+        word_starts = np.cumsum([0, *map(len, spelt)]) + np.arange(len(words) + 1)
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        parts = (cuts * TOKEN_TYPE.itemsize).astype(np.int32), np.array(encoding.ids, TOKEN_TYPE)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, parts)])
+
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE).tobytes()
