@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from feedworks.llm.batches import list_array, text_slices
-from feedworks.llm.corpus import ids_and_texts
 from feedworks.llm.hashing import Ragged, map_characters, ngram_hashes, word_hashes
 from feedworks.llm.training import labelled_sample, scored_by
 
@@ -56,7 +55,7 @@ def fit_quality(
         return list_array(np.concatenate(list(map(text_features, text_slices(texts)))))
 
     features = F.arrow_udf(measure, "array<double>")("text").alias("features")
-    sample = labelled_sample(ids_and_texts(docs), labels, max_rows)
+    sample = labelled_sample(docs, labels, max_rows)
     measured = sample.select("row_key", "label", features).toArrow().sort_by("row_key")
     rows = measured["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, measured["label"].to_numpy(), boosting)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import text_slices
-from feedworks.llm.corpus import drawn, join_side, row_key, whole_text
+from feedworks.llm.corpus import drawn, ids_and_texts, join_side, row_key, whole_text
 from feedworks.runtime import materialize
 
 
@@ -29,14 +29,14 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None
 ) -> DataFrame:
-    """A repeatable sample of the labelled rows of ``docs``, with ``label`` and ``row_key``.
+    """A repeatable sample of labelled rows: ``row_key``, ``doc_id``, ``text`` and ``label``.
 
     It has at most ``max_rows`` whole texts with ``usable_labels``, of at most ``max_bytes`` in all;
     a text above a tenth of that is not drawn. Rows with equal id and text count once, and a null id
     has no label.
     """
-    keyed = docs.withColumn("row_key", row_key())
-    sized = keyed.select("doc_id", "row_key", F.octet_length(whole_text()).alias("size"))
+    keyed = ids_and_texts(docs).withColumn("row_key", row_key())
+    sized = keyed.select("doc_id", "row_key", F.octet_length("text").alias("size"))
     if max_bytes:
         sized = sized.where(F.col("size") <= max_bytes // 10)
     labelled = materialize(sized.distinct().join(usable_labels(labels), "doc_id"))
