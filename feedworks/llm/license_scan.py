@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.corpus import whole_text
+from feedworks.llm.corpus import drawn, whole_text
 from feedworks.llm.expressions import HashBuckets, constant, let, word_ngrams, words
 from feedworks.llm.license_templates import FAMILIES, NEAR_MISSES, Family
 from feedworks.runtime import materialize
@@ -170,19 +170,18 @@ def _template_pairs(docs: DataFrame, families: Mapping[str, Family]) -> Column:
 
 def _best_match(tokens: Column, templates: Column) -> Column:
     def shares(pairs: Column) -> Column:
-        return F.transform(templates, lambda own: F.size(F.array_intersect(own, pairs)) / F.size(own))
+        return F.transform(templates, lambda t: F.size(F.array_intersect(t, pairs)) / F.size(t))
 
     return F.array_max(let(F.array_intersect(word_ngrams(tokens, 2), F.flatten(templates)), shares))
 
 
 def _background(docs: DataFrame, families: Mapping[str, Family], count: int) -> DataFrame:
     """The words of ordinary paragraphs, numbered from 0."""
-    text = whole_text()
-    drawn = docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(count).distinct()
-    paragraphs = F.split(text, _PARAGRAPH_BREAK)
-    tokens = words(paragraphs[F.pmod(F.hash(text), F.size(paragraphs))])
+    texts = drawn(docs.select(whole_text().alias("text")), "text", count)
+    paragraphs = F.split("text", _PARAGRAPH_BREAK)
+    tokens = words(paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))])
     templates = F.flatten(_template_pairs(docs, families))
-    ordinary = drawn.where(let(tokens, lambda own: _best_match(own, templates)) < 0.5)
+    ordinary = texts.where(let(tokens, lambda own: _best_match(own, templates)) < 0.5)
     in_order = ordinary.select(tokens.alias("context")).coalesce(1).sortWithinPartitions("context")
     return materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
 
@@ -191,10 +190,11 @@ def _examples(docs: DataFrame, families: Mapping[str, Family], background_docs:
     """``tokens`` and ``label`` of every example, and whether it ``is_aside`` for calibration."""
     background = _background(docs, families, background_docs)
     classes = [family.templates() for family in (NEAR_MISSES, *families.values())]
+    per_template = F.ceil(_EXAMPLES_PER_FAMILY / F.size("templates"))
     variants = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(constant(classes, "array<array<string>>")).alias("label", "templates"))
-        .withColumn("last", F.greatest(F.ceil(_EXAMPLES_PER_FAMILY / F.size("templates")), F.lit(4)))
+        .withColumn("last", F.greatest(per_template, F.lit(4)))
         .select("label", F.explode("templates").alias("template"), "last")
         .select("label", "template", F.explode(F.sequence(F.lit(0), "last")).alias("variant"))
     )
