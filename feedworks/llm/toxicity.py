@@ -1,18 +1,19 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network is fitted on a bounded sample of labelled texts. Scoring is then one pass over the
-documents without a shuffle. Only the text enters a score; the language chooses the threshold.
+documents without a shuffle. Only the text enters a score; a column ``lang`` chooses the threshold.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import text_slices
-from feedworks.llm.corpus import ids_and_texts
 from feedworks.llm.expressions import constant
 from feedworks.llm.text_cnn import NetworkShape, TextCnn, train_cnn
 from feedworks.llm.training import labelled_sample, scored_by, sigmoid, usable_labels
@@ -56,9 +57,8 @@ def fit_toxicity(
     Without any toxic example, nothing is rejected.
     """
     is_aside = F.xxhash64(F.col("doc_id").cast("long")) % _CALIBRATION_EVERY == 0
-    drawn = labelled_sample(ids_and_texts(docs), labels, max_rows, max_bytes)
-    sample = drawn.withColumn("is_aside", is_aside).toArrow().sort_by("row_key")
-    encoded = [text for texts in text_slices(sample["text"]) for text in shape.encode(texts)]
+    drawn = labelled_sample(docs, labels, max_rows, max_bytes).withColumn("is_aside", is_aside)
+    encoded, sample = _fetch_encoded(drawn, shape)
     is_toxic, seen = sample["label"].to_numpy(), np.flatnonzero(~sample["is_aside"].to_numpy())
 
     trial = ToxicityModel(train_cnn([encoded[at] for at in seen], is_toxic[seen], shape), {})
@@ -67,6 +67,24 @@ def fit_toxicity(
     return ToxicityModel(train_cnn(encoded, is_toxic, shape), thresholds)
 
 
+def _fetch_encoded(sample: DataFrame, shape: NetworkShape) -> tuple[list[np.ndarray], pa.Table]:
+    """The encoded texts in a fixed order, and the other columns. The texts are not kept.
+
+    All share one large block, which goes back to the system after the fit. Thousands of small
+    arrays would stay with the process for as long as it runs.
+    """
+    rows = sample.toArrow()
+    (padding,) = shape.encode([""])
+    most_words = rows["text"].nbytes // 2 + len(rows) * (len(padding) + 1)
+    free, encoded = np.empty_like(padding, shape=(most_words, padding.shape[1])), []
+    for text in (text for texts in text_slices(rows["text"]) for text in shape.encode(texts)):
+        own, free = free[: len(text)], free[len(text) :]
+        own[...] = text
+        encoded.append(own)
+    order = pc.sort_indices(rows["row_key"])
+    return [encoded[at] for at in order.to_pylist()], rows.drop_columns("text").take(order)
+
+
 def calibrate_thresholds(examples: DataFrame) -> dict[str, float]:
     """Per ``lang``, the whole percent of ``score`` that best tells the ``label``, by F1.
 
