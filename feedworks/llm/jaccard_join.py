@@ -109,11 +109,16 @@ def _classified_rows(docs: DataFrame, join: JaccardJoin, core_similarity: float)
     rows = materialize(_signed(keyed.withColumn("node", digest(F.col("text"))), join))
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "row_key")
     texts = materialize(
-        rows.groupBy("node").agg(F.count("*").alias("copies"), F.min(rank).alias("least"))
+        rows.groupBy("node").agg(
+            F.count("*").alias("copies"),
+            F.min(rank).alias("least"),
+            *(F.first(name).alias(name) for name in ("shingles", "buckets")),
+        )
     )
-    suppliers = texts.select("least.row_key", "node", "copies")
-    members = _bucket_members(rows, suppliers)
-    candidates = _candidates(keyed, suppliers, members, join)
+    # From here on, the row with the least id stands for its text.
+    members = _bucket_members(texts.select("least.row_key", "shingles", "buckets"))
+    texts = texts.drop("shingles", "buckets")
+    candidates = _candidates(keyed, texts.select("least.row_key", "node", "copies"), members, join)
     links = _links(candidates, _grouped(candidates, join, core_similarity), members, join)
     labels = component_labels(links.where("node != other").select("node", "other"))
     linked = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
@@ -161,10 +166,10 @@ def band_hashes(shingles: Ragged, bands: int, rows: int) -> np.ndarray:
     return hashes.T.view(np.int64)
 
 
-def _bucket_members(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+def _bucket_members(signed: DataFrame) -> DataFrame:
     """The texts of each ``bucket`` that has several, and its ``leader``, the one of least rank."""
-    signed = rows.where("shingles > 0").dropDuplicates(["row_key"]).join(suppliers, "row_key")
-    entries = signed.select("row_key", "shingles", F.explode("buckets").alias("bucket"))
+    worded = signed.where("shingles > 0")
+    entries = worded.select("row_key", "shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min(_rank()).alias("leader"), F.count("*").alias("n"))
     return materialize(entries.join(join_side(buckets.where("n > 1").drop("n")), "bucket"))
 
@@ -217,9 +222,15 @@ def _links(
     in_cores = placed.where(is_core).selectExpr("node", "other", "rows - copies AS linked_rows")
 
     buckets = members.join(grouped, "row_key").select("row_key", "bucket", "group")
-    met = buckets.select("bucket", F.col("group").alias("partner")).distinct()
-    open_pairs = lookup(buckets, met, ["bucket"]).where(~is_core | F.expr("group != partner"))
-    partners = open_pairs.select("row_key", "partner").distinct()
+    met = buckets.groupBy("bucket").agg(F.collect_set("group").alias("met"))
+    all_met = F.array_distinct(F.flatten(F.collect_list("met")))
+    partners = (
+        lookup(buckets, met, ["bucket"])
+        .groupBy("row_key", "group")
+        .agg(F.explode(all_met).alias("partner"))
+        .where(~is_core | (F.col("group") != F.col("partner")))
+        .drop("group")
+    )
     own_tile = F.xxhash64("group", F.pmod(F.hash("row_key"), "tiles")).alias("tile")
     sent = (
         partners.join(groups.selectExpr("group AS partner", "tiles"), "partner")
