@@ -9,6 +9,7 @@ repeated id is kept as it is, texts of any length are processed whole, and no ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.llm.batches import use_small_batches
 from feedworks.llm.corpus import spare_name
 from feedworks.llm.decontamination import decontaminate
 from feedworks.llm.jaccard_join import keep_one_per_class
@@ -20,16 +21,19 @@ from feedworks.runtime import materialize, scratch_path
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score at or above the threshold of their language."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies, and a repeated row once."""
+    use_small_batches(spark)
     return keep_one_per_class(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -43,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return each piece's ids with its place in a sequence."""
+    use_small_batches(spark)
     return training_pieces(docs)
 
 

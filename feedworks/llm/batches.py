@@ -6,9 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Arrays with an element per character of this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python a few MB at a time, unless the session has a limit of its own.
+
+    By default a batch holds ten thousand texts, and the JVM and Python each keep copies of it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def spans_by_size(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
