@@ -56,7 +56,7 @@ def _run(warehouse: Warehouse, files: FileStore, arrivals: DataFrame, ledger: Ta
         fingerprinted = _with_fingerprints(new, file_fingerprints(scan_lines(files, paths)))
         entries = materialize(_new_entries(fingerprinted, ledger.read()))
         for path in _paths(entries.where("fingerprint IS NULL")):
-            if files.first_line(path):
+            if not files.is_empty(path):
                 raise SourceError(f"{path} has lines, but none of them could be read.")
         counts = _load(warehouse, files, _paths(entries.where("status = 'LOADED'")), run_no)
         entries = entries.join(counts, "file_path", "left").fillna(0, "record_count")

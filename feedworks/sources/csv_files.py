@@ -3,19 +3,26 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedworks.functions.delimited import header_names
 from feedworks.functions.names import quoted, storable_names
-from feedworks.runtime import local_frame, map_concurrently, materialize, stacked
-from feedworks.sources.files import FileStore, FirstLine
+from feedworks.runtime import local_frame, materialize, stacked
+from feedworks.sources.files import FileStore
 
-_LINES = (
-    "file_path string, block long, block_end long, file_size long, position long, line_text string"
-)
+_LINES = "file_path string, block long, position long, line_text string"
+
+
+class Header(NamedTuple):
+    """A file's first non-blank line, and the block of ``scan_lines`` that has it."""
+
+    text: str
+    block: int
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -70,15 +77,18 @@ def read_csv(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
-def group_by_header(files: FileStore, paths: list[str]) -> dict[FirstLine, list[str]]:
+def group_by_header(files: FileStore, paths: list[str]) -> dict[Header, list[str]]:
     """The files under each distinct header. Files with only blank lines have none.
 
-    Like listing a file, this takes one small read of it, however large it is.
+    The executors look for them, and leave each block at its first line however large it is. A file
+    counts as blank only after a scan to its end.
     """
+    firsts = _first_of_each_task(scan_lines(files, paths, skip_blank=True))
+    if unseen := sorted(set(paths) - {line.file_path for line in firsts}):
+        firsts += scan_lines(files, unseen, skip_blank=True).where("position = 0").collect()
     by_header = defaultdict(list)
-    for path, header in zip(paths, map_concurrently(files.spark, files.first_line, paths)):
-        if header is not None:
-            by_header[header].append(path)
+    for path, (first, *_) in groupby(sorted(firsts), lambda line: line.file_path):
+        by_header[Header(first.line_text, first.block)].append(path)
     return dict(by_header)
 
 
@@ -91,12 +101,9 @@ def scan_lines(files: FileStore, paths: list[str], *, skip_blank: bool = False)
     for locations, file_path in files.readable(paths):
         lines = reader.text(locations)
         kept = lines.where("trim(value) != ''") if skip_blank else lines
-        block, size = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
         # The low 33 bits of the id count the rows of a task.
         position = F.monotonically_increasing_id() % 2**33
-        scans.append(
-            kept.select(file_path, block, block + size, "_metadata.file_size", position, "value")
-        )
+        scans.append(kept.select(file_path, "_metadata.file_block_start", position, "value"))
     return stacked(files.spark, scans, _LINES)
 
 
@@ -111,14 +118,17 @@ def read_numbered_lines(files: FileStore, paths: list[str]) -> DataFrame:
     )
 
 
-def _records(files: FileStore, paths: list[str], header: FirstLine) -> DataFrame:
-    """The non-blank lines but the header. Spark's own CSV reader would also drop lines of tabs.
+def _first_of_each_task(lines: DataFrame) -> list[Row]:
+    """Under a limit of one, every task stops after its first row, which is observed on its way."""
+    # Spark drops the observation of a stage that has no rows, so there is always this one.
+    filler = local_frame(lines.sparkSession, [("", 0, 0, "")], _LINES)
+    seen = Observation()
+    observed = lines.union(filler).observe(seen, F.collect_list(F.struct("*")).alias("lines"))
+    observed.limit(1).write.save(format="noop", mode="append")
+    return [line for line in seen.get["lines"] if line.file_path]
 
-    A block has the lines that start after its first byte and up to its end. The last block of a
-    compressed file reaches further than its size says.
-    """
-    is_header = (
-        f"position = 0 AND block < {max(header.offset, 1)} "
-        f"AND block_end >= least({header.offset}, file_size)"
-    )
-    return scan_lines(files, paths, skip_blank=True).where(f"NOT ({is_header})")
+
+def _records(files: FileStore, paths: list[str], header: Header) -> DataFrame:
+    """The non-blank lines but the header. Spark's own CSV reader would also drop lines of tabs."""
+    is_header = (F.col("block") == header.block) & (F.col("position") == 0)
+    return scan_lines(files, paths, skip_blank=True).where(~is_header)

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
@@ -18,15 +19,6 @@ from feedworks.runtime import local_frame, scratch_path
 _MARKER = re.compile(
     r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc|\.DS_Store|.*\._COPYING_"
 )
-_BLANK_LINES_THEN_LINE = re.compile(rb"(?:\xef\xbb\xbf)?((?: *+[\r\n])*+)([^\r\n]*+)")
-_PEEK_BYTES = 4096
-
-
-class FirstLine(NamedTuple):
-    """A file's first non-blank line, and the bytes of the blank lines before it."""
-
-    text: str
-    offset: int
 
 
 class StoredFile(NamedTuple):
@@ -139,20 +131,13 @@ class FileStore:
         with closing(system.open(location)) as stream:
             return stream.readAllBytes().decode()
 
-    def first_line(self, path: str) -> FirstLine | None:
-        """The first line of a plain or compressed file that is not just spaces. It stops there."""
+    def is_empty(self, path: str) -> bool:
+        """Whether a plain or compressed file holds nothing, or just a byte order mark."""
         system, location = self._resolve(self.location(path))
-        codec, head = self._codecs.getCodec(location), b""
+        codec = self._codecs.getCodec(location)
         with closing(system.open(location)) as raw:
             stream = codec.createInputStream(raw) if codec else raw
-            while more := stream.readNBytes(max(len(head), _PEEK_BYTES)):
-                head += more
-                if _BLANK_LINES_THEN_LINE.match(head).end() < len(head):
-                    break
-        found = _BLANK_LINES_THEN_LINE.match(head)
-        if not found[2].strip(b" "):
-            return None
-        return FirstLine(found[2].decode(errors="replace"), found.start(2) if found[1] else 0)
+            return not stream.readNBytes(len(BOM_UTF8) + 1).removeprefix(BOM_UTF8)
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small file. An existing file is an error, and is never replaced."""

@@ -61,7 +61,7 @@ def test_files_that_are_split_among_tasks(files, settings):
     paths = list(contents)
 
     numbered = [(path, *line) for path in paths for line in enumerate(contents[path], 1)]
-    by_header = {("n", 700): ["/in/a b.csv"], ("n", 0): ["/in/d.csv"], ("m", 0): ["/in/c.csv"]}
+    by_header = {("n", 500): ["/in/a b.csv"], ("n", 0): ["/in/d.csv"], ("m", 0): ["/in/c.csv"]}
     assert group_by_header(files, paths) == by_header
 
     lines = read_numbered_lines(files, paths)
@@ -70,6 +70,32 @@ def test_files_that_are_split_among_tasks(files, settings):
     assert_rows(lines.select("*"), numbered)
 
 
+def test_the_search_for_headers_reads_no_file_to_its_end(spark, tmp_path):
+    # The archives are cut off for the test, so that whatever reads one to its end fails.
+    cut_off = gzip.compress(b"n\n" + b"123456789\n" * 300_000)[:-100]
+    paths = [f"/{letter}.csv.gz" for letter in "abcdefghijkl"]
+    for path in paths:
+        Path(f"{tmp_path}{path}").write_bytes(cut_off)
+    files = FileStore(spark, str(tmp_path))
+    assert group_by_header(files, paths) == {("n", 0): paths}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(files, paths[:1]).count()
+
+
+def test_empty_and_blank_files_have_no_header(files):
+    files.write_text("/empty.csv", "")
+    files.write_text("/blank.csv", "\n  \n")
+    for paths in ([], ["/empty.csv"], ["/blank.csv", "/empty.csv"]):
+        assert group_by_header(files, paths) == {}
+
+
+def test_a_file_is_empty_by_its_content_not_by_its_size(spark, tmp_path):
+    contents = {"a": b"", "b": b"\xef\xbb\xbf", "c.gz": gzip.compress(b""), "d": b"\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert list(filter(FileStore(spark, str(tmp_path)).is_empty, contents)) == ["a", "b", "c.gz"]
+
+
 def test_no_file_is_dropped_for_its_name_and_no_record_for_being_a_tab(files):
     for path, content in (EASILY_LOST | {"/lost/d.parquet": "v\n5\n"}).items():
         files.write_text(path, content)
