@@ -24,9 +24,9 @@ PLAIN_RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
 PLAIN_RULES += [("hex", "[0-9a-f]+", 0, 32)]
 
 
-def base_spans(text: str | None) -> list[dict]:
+def base_spans(text: str | None, whole_match: bool = False) -> list[dict]:
     found = [
-        {"kind": kind, "start": match.start(group), "end": match.end(group)}
+        {"kind": kind, "start": match.start(0 if whole_match else group), "end": match.end(group)}
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -97,8 +97,21 @@ def test_odd_rows_and_no_rows_pass_unchanged(odd_docs, no_docs, ledger):
 def test_the_job_counts_and_digests_the_findings(spark, generated_dir):
     found = {row["doc_id"]: row for row in records(jobs.scan_secrets(spark, generated_dir))}
     for doc in table(generated_dir, "documents"):
-        spans, row = base_spans(doc["text"]), found.pop(doc["doc_id"])
+        spans, row = base_spans(doc["text"], whole_match=True), found.pop(doc["doc_id"])
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
     assert not found
+
+
+def test_the_job_reports_whole_assignments_while_masks_cover_their_values(spark, ledger, tmp_path):
+    # The credentials are made up for the test.
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}" secret=short apikey:AKIAMADEUPMADEUP')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    masked = '😀 Token = "#" secret=short apikey:#'
+    spans = "assign:2:43,hex:11:43,assign:58:81,access:65:81"
+    expected = (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+    assert redact_secrets(docs, ledger, mask="#").first().text == masked
+    assert_rows(jobs.scan_secrets(spark, str(tmp_path), ledger.folder), [expected])
+    assert redact_secrets(docs, ledger, mask="#").first().text == masked
