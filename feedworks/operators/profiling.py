@@ -84,16 +84,22 @@ def format_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFram
 
 
 def key_profile(rows: DataFrame, by: str, candidates: Sequence[str]) -> DataFrame:
-    """Per group and non-empty set of ``candidates``: what deduplicating on that set would keep."""
+    """Per group and non-empty set of ``candidates``: what deduplicating on that set would keep.
+
+    Each set is counted by tasks of its own, from a stored copy of the columns. So a task holds one
+    key per row at most, where grouping sets would make it hold one per row and set.
+    """
     sets = [
         chosen for size in range(len(candidates)) for chosen in combinations(candidates, size + 1)
     ]
-    in_set = {name: F.grouping(name) == 0 for name in candidates}
-    label = F.concat_ws(",", *(F.when(member, name) for name, member in in_set.items()))
-    has_null = reduce(or_, (member & F.isnull(name) for name, member in in_set.items()))
-    keys = rows.groupingSets([[by, *chosen] for chosen in sets], by, *candidates).agg(
-        F.count("*").alias("rows"), label.alias("key_columns"), has_null.alias("has_null")
-    )
+    stored = materialize(rows.select(*dict.fromkeys([by, *candidates])))
+
+    def keys_of(chosen: Sequence[str]) -> DataFrame:
+        counts = stored.groupBy(*dict.fromkeys([by, *chosen])).agg(F.count("*").alias("rows"))
+        label, has_null = F.lit(",".join(chosen)), reduce(or_, map(F.isnull, chosen))
+        return counts.select(by, label.alias("key_columns"), "rows", has_null.alias("has_null"))
+
+    keys = reduce(DataFrame.union, map(keys_of, sets))
     return keys.groupBy(by, "key_columns").agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("key_count"),

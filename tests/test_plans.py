@@ -8,9 +8,10 @@ import pytest
 from feedworks import Run, Treatment, standardize
 from feedworks.jobs import columns, gold, profiles, quality
 from feedworks.jobs.extract import read_table, stock_mapping
+from feedworks.operators.profiling import key_profile
 from feedworks.plans.incremental import above_mark
-from feedworks.runtime import materialize, shared_folder
-from tests.comparing import plan_of
+from feedworks.runtime import local_frame, materialize, shared_folder
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -82,3 +83,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_candidate_keys_are_counted_without_multiplying_the_rows_of_a_task(spark):
+    sales = [("x", "a", 1), ("x", "a", 1), ("x", "a", None), ("x", None, None), (None, "b", 2)]
+    frame = local_frame(spark, sales, "source string, code string, day int")
+    profile = key_profile(frame, "source", ["code", "day"])
+    plan = plan_of(profile)
+    assert not re.search("Expand|Generate", plan) and plan.count("[partial_count(1)]") == 3
+    expected = [("x", "code", 4, 2, 3, 1), ("x", "day", 4, 2, 2, 2), ("x", "code,day", 4, 3, 2, 2)]
+    expected += [(None, names, 1, 1, 1, 0) for names in ("code", "day", "code,day")]
+    assert_rows(profile, expected)
