@@ -84,7 +84,9 @@ def _plan_increment(env: Environment, configs: list[FeedConfig]) -> list[Step]:
     first, source_name = configs[0], configs[0].source_name
     if len({(each.kind, each.location, each.watermark_column) for each in configs}) > 1:
         logger.warning("%s: its rows disagree; that of %s is used", source_name, first.entity_name)
-    records = env.read(at_current_mark(env.warehouse, first), require_files=False)
+    # Only a database's reader has a use for the mark.
+    reading = at_current_mark(env.warehouse, first) if first.kind == "db" else first
+    records = env.read(reading, require_files=False)
     loads, left_out = _mapped(env, configs, records)
     text_type = env.watermark_types.get(source_name, _declared_type(loads, first.watermark_column))
     step = load_increment(env.warehouse, first, records, text_type)

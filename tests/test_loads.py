@@ -273,6 +273,41 @@ def test_an_unknown_watermark_or_unreadable_mark_is_an_error(spark, warehouse, c
         load_increment(warehouse, config, spark.range(1))
 
 
+@pytest.mark.parametrize("source_type", ["csv", "db"])
+@pytest.mark.parametrize(
+    ("text_type", "earlier", "later"),
+    [
+        ("bigint", "9", "10"),
+        ("string", "", "a"),
+        ("timestamp", "2024-03-10 02:30:00", "2024-03-10 02:30:00.000001"),
+    ],
+)
+def test_the_mark_survives_empty_null_and_repeated_rows(
+    spark, warehouse, source_type, text_type, earlier, later
+):
+    config = FeedConfig("acme", source_type=source_type, watermark_column="n")
+
+    def load(*values):
+        delivered = local_frame(spark, zip(values), "n string")
+        step = load_increment(warehouse, config, delivered, text_type)
+        return step.record_count, step.mark_after
+
+    assert load() == (0, None)
+    assert load(None) == (1, None)
+    assert load(None, earlier, earlier) == (3, earlier)
+    assert load(None, earlier, later, later) == (2, later)
+    assert load(None, earlier, later) == (0, later)
+    assert_rows(warehouse.bronze("acme").read(), zip([None, earlier, later] * 2))
+
+
+@pytest.mark.parametrize("source_type", ["parquet", "db"])
+def test_a_mark_that_cannot_be_read_back_is_not_stored(spark, warehouse, source_type):
+    config = FeedConfig("acme", source_type=source_type, watermark_column="n")
+    with pytest.raises(SourceError, match="is no array"):
+        load_increment(warehouse, config, spark.range(2).selectExpr("array(id) AS n"))
+    assert not marks_table(warehouse, "acme").exists()
+
+
 def test_the_ledger_loads_no_file_twice_even_after_a_stop(warehouse, files):
     def ingest():
         ledger = ingest_new_files(warehouse, files, files.arrivals(["/acme"]))

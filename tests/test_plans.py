@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedworks import Run, Treatment, standardize
+from feedworks import FeedConfig, Run, Treatment, standardize
 from feedworks.jobs import columns, gold, profiles, quality
 from feedworks.jobs.extract import read_table, stock_mapping
 from feedworks.operators.profiling import key_profile
-from feedworks.plans.incremental import above_mark
+from feedworks.plans.incremental import above_mark, load_increment
 from feedworks.runtime import local_frame, materialize, shared_folder
+from feedworks.sources.csv_files import read_csv
 from tests.comparing import assert_rows, plan_of
 
 
@@ -74,6 +75,19 @@ def test_the_mark_reaches_the_parquet_scan(spark, generated_dir):
     assert "GreaterThan(updated_at" in plan_of(above_mark(changes, "updated_at", "2024-06-30"))
 
 
+def test_the_mark_of_files_is_found_by_the_job_that_loads_them(spark, warehouse, files):
+    files.write_text("/in/a.csv", "n\n8\n10\nx\n9\n")
+    delivered = read_csv(files, ["/in/a.csv"])
+    config = FeedConfig("acme", source_type="csv", watermark_column="n", last_processed_value="8")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "marking")
+    step = load_increment(warehouse, config, delivered, "int")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    writes_of_rows_and_mark = 2
+    assert len(context.statusTracker().getJobIdsForGroup("marking")) == writes_of_rows_and_mark
+    assert (step.record_count, step.mark_after) == (2, "10")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
