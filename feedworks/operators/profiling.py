bronze_column_profile: count each column in tasks of its own

Symptom: Profiling a wide table filled the scanning tasks' memory, and spilled to disk on large files.
Evidence: Each task kept the distinct values of all 14 columns in one aggregate: 117 MB for an eighth of a table of 1 million rows.
Fix: Read each column in a narrow scan of its own, feeding the same aggregate, so a task holds one value per row at most. Values are still counted before the shuffle.
Effect: at 1 GB of input CPU 536 -> 438 s, shuffle 1.02 -> 1.09 GB, spill 0.40 -> 0.00 GB, read 0.49 -> 0.56 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 805 -> 269 MB; at 6 GB of input CPU 2970 -> 1585 s, shuffle 4.68 -> 6.55 GB, spill 3.51 -> 0.00 GB, read 2.92 -> 3.37 GB, longest task 74 -> 7 s, peak JVM execution memory of a task 1192 -> 268 MB; with hot keys, at 1 GB of input CPU 458 -> 467 s, shuffle 0.99 -> 1.05 GB, spill 0.39 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 269 MB.

@@ -27,10 +27,18 @@ def cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFr
     return rows.unpivot(list(ids), list(map(quoted, columns)), "column_name", "value")
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How many ``rows`` have each ``value``, null included, per group and ``column_name``."""
-    grouped = cells(rows, by, columns).groupBy(*by, "column_name", "value")
-    return grouped.agg(F.count("*").alias("rows"))
+def value_counts(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], *, scan_each: bool = False
+) -> DataFrame:
+    """How many ``rows`` have each ``value``, null included, per group and ``column_name``.
+
+    A task holds the distinct values of all that it reads. ``scan_each`` gives every column tasks of
+    its own, which hold one value per row at most. It suits a wide columnar table, of which those
+    scans read nothing twice but ``by``.
+    """
+    scans = [[name] for name in columns] if scan_each else [columns]
+    values = reduce(DataFrame.union, (cells(rows, by, names) for names in scans))
+    return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("rows"))
 
 
 def rows_where(condition: Column) -> Column:
@@ -41,7 +49,7 @@ def rows_where(condition: Column) -> Column:
 def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Per group and text column: rows, nulls, blanks, exact distinct values and extreme lengths."""
     return (
-        value_counts(rows, [by], columns)
+        value_counts(rows, [by], columns, scan_each=True)
         .groupBy(by, "column_name")
         .agg(
             F.sum("rows").alias("row_count"),

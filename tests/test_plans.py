@@ -8,7 +8,7 @@ import pytest
 from feedworks import FeedConfig, Run, Treatment, standardize
 from feedworks.jobs import columns, gold, profiles, quality
 from feedworks.jobs.extract import read_table, stock_mapping
-from feedworks.operators.profiling import key_profile
+from feedworks.operators.profiling import column_profile, key_profile
 from feedworks.plans.incremental import above_mark, load_increment
 from feedworks.runtime import local_frame, materialize, shared_folder
 from feedworks.sources.csv_files import read_csv
@@ -108,3 +108,18 @@ def test_candidate_keys_are_counted_without_multiplying_the_rows_of_a_task(spark
     expected = [("x", "code", 4, 2, 3, 1), ("x", "day", 4, 2, 2, 2), ("x", "code,day", 4, 3, 2, 2)]
     expected += [(None, names, 1, 1, 1, 0) for names in ("code", "day", "code,day")]
     assert_rows(profile, expected)
+
+
+def test_a_profile_reads_and_counts_each_column_in_tasks_of_its_own(spark):
+    sales = [("x", "é", None), ("x", "é", None), ("x", "", None), ("x", "  ", None)]
+    sales += [(None, "é", "é"), (None, None, "É")]
+    frame = materialize(local_frame(spark, sales, "source string, code string, note string"))
+    profile = column_profile(frame, "source", ["code", "note"])
+    plan = plan_of(profile)
+    scanned = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert scanned == ["source:string,code:string", "source:string,note:string"]
+    assert "[partial_count(1)]" in plan and plan.count("Exchange") == 2
+    expected = [("x", "code", 4, 0, 2, 3, 0, 2), ("x", "note", 4, 4, 0, 0, None, None)]
+    expected += [(None, "code", 2, 1, 0, 1, 1, 1), (None, "note", 2, 0, 0, 2, 1, 1)]
+    assert_rows(profile, expected)
+    assert_rows(column_profile(frame.where("source = 'y'"), "source", ["code", "note"]), [])
