similar_customers: gather ids only for names that have a match

Symptom: Finding look-alike customers shuffled far more than it read.
Evidence: Every customer's id was sized, grouped by name and joined twice, though only 10,127 of 109,805 names had a match. That took 21 of the 85 MB shuffled for 1 million feed rows.
Fix: Store the matching names first, and take from them both the names whose ids are needed and the number of tiles for a common name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 312 s, shuffle 1.09 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 1212 -> 831 s, shuffle 6.72 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.29 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 252 -> 235 MB; with hot keys, at 1 GB of input CPU 444 -> 279 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 176 -> 134 MB.

@@ -47,9 +47,10 @@ def similar_pairs(
     members = materialize(members.dropna())
     names = members.groupBy("block", "name").count()
     matches = [
-        _near_names(group, pieces) for pieces, group in _by_piece_count(names, max_sharing)
-    ] + [names.where("count > 1").selectExpr("block", "name", "name", "0")]
-    pairs = _expanded(reduce(DataFrame.union, matches), members, names)
+        _near_names(group, pieces).withColumn("namesakes", F.lit(1))
+        for pieces, group in _by_piece_count(names, max_sharing)
+    ] + [names.where("count > 1").selectExpr("block", "name", "name", "0", "count")]
+    pairs = _expanded(materialize(reduce(DataFrame.union, matches)), members)
     return pairs.where("edits > 0 OR id < other_id").select(
         F.least("id", "other_id").alias(record_id),
         F.greatest("id", "other_id").alias("other_id"),
@@ -58,11 +59,17 @@ def similar_pairs(
     )
 
 
-def _expanded(matches: DataFrame, members: DataFrame, names: DataFrame) -> DataFrame:
-    """For each pair of matching names, every ``id`` of the one with every ``other_id``."""
-    sizes = names.select("block", "name", F.ceil(F.col("count") / TILE_SIZE).alias("tiles"))
+def _expanded(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """For each pair of matching names, every ``id`` of the one with every ``other_id``.
+
+    Only the ids of matched names are gathered. A name of several records also matches itself, and
+    that match has their number as ``namesakes``.
+    """
+    one, other = (matches.select("block", side, "namesakes") for side in ("name", "other_name"))
+    matched = one.union(other).groupBy("block", "name")
+    sizes = matched.agg(F.ceil(F.max("namesakes") / TILE_SIZE).alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
-    by_tile = lookup(members, sizes, ["block", "name"]).groupBy("block", "name", tile)
+    by_tile = lookup(members, sizes, ["block", "name"], "inner").groupBy("block", "name", tile)
     tiles = materialize(by_tile.agg(F.collect_list("id").alias("ids")))
     others = tiles.toDF("block", "other_name", "other_tile", "other_ids")
     # These rows are small before they expand, so adaptive execution would gather them in one task.

@@ -83,6 +83,16 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sha
     assert_rows(similar_pairs(frame, "id", "name", "block", max_sharing), expected)
 
 
+def test_similar_pairs_of_null_empty_and_repeated_records(spark):
+    people = [(1, "ann", "a"), (1, "ann", "a"), (2, "ann", "a"), (2, "anne", "a")]
+    people += [(None, "ann", "a"), (3, None, "a"), (4, "ann", None), (5, "ann", None)]
+    people += [(7, "", ""), (6, "bo", ""), (8, "carla", "")]
+    frame = local_frame(spark, people, "id int, name string, block string")
+    expected = [(1, 2, "a", 0), (1, 2, "a", 1)] * 2 + [(2, 2, "a", 1), (6, 7, "", 2)]
+    assert_rows(similar_pairs(frame, "id", "name", "block"), expected)
+    assert_rows(similar_pairs(frame.limit(0), "id", "name", "block"), [])
+
+
 def test_chains_stars_and_loners_are_grouped(spark, chance):
     chain = chance.sample(range(100), 100)
     pairs = [(member, place + step) for place, member in enumerate(chain) for step in (0, 1)]

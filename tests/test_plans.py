@@ -9,6 +9,7 @@ from feedworks import FeedConfig, Run, Treatment, standardize
 from feedworks.jobs import columns, gold, profiles, quality
 from feedworks.jobs.extract import read_table, stock_mapping
 from feedworks.operators.profiling import column_profile, key_profile
+from feedworks.operators.similarity import similar_pairs
 from feedworks.plans.incremental import above_mark, load_increment
 from feedworks.runtime import local_frame, materialize, shared_folder
 from feedworks.sources.csv_files import read_csv
@@ -123,3 +124,11 @@ def test_a_profile_reads_and_counts_each_column_in_tasks_of_its_own(spark):
     expected += [(None, "code", 2, 1, 0, 1, 1, 1), (None, "note", 2, 0, 0, 2, 1, 1)]
     assert_rows(profile, expected)
     assert_rows(column_profile(frame.where("source = 'y'"), "source", ["code", "note"]), [])
+
+
+def test_records_without_a_match_do_not_reach_the_joins_that_pair_ids(spark):
+    people = spark.range(1000).selectExpr("id", "md5(string(id % 999)) AS name", "'a' AS block")
+    pairs = similar_pairs(people, "id", "name", "block")
+    one_match_and_its_tile = 2
+    assert spark.read.parquet(*pairs.inputFiles()).count() == one_match_and_its_tile
+    assert_rows(pairs, [(0, 999, "a", 0)])
