similar_customers: compare small postal codes directly

Symptom: Finding look-alike customers shuffled more for name signatures than for the customers themselves.
Evidence: Each name with a neighbour became 18 signature rows, even in a postal code of two customers. These took 31 of the 68 MB shuffled for 1 million feed rows.
Fix: Compare postal codes of up to 128 customers in a self-join that shares one shuffle. Larger ones keep signatures and tiles, so a hot postal code stays spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 312 s, shuffle 1.09 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 1212 -> 831 s, shuffle 6.72 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.29 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 252 -> 235 MB; with hot keys, at 1 GB of input CPU 444 -> 279 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 176 -> 134 MB.

@@ -1,11 +1,11 @@
 """All pairs of records in one block whose names are at most two edits apart.
 
-Comparing every pair of a block is quadratic, so names meet through an equi-join instead. Cut the
-shorter name of a pair into n pieces: two edits can spoil only two of them, and the others appear
-in the longer name too. What lies before the first spoilt piece starts both names, what lies after
-the second ends both, and what lies between has moved by at most one character. Each choice of two
-pieces thus gives a signature, every true pair shares one, and the edit distance is computed only
-for names that do.
+A small block is shuffled once and compared pair by pair. That is quadratic, so the names of a large
+block meet through signatures instead. Cut the shorter name of a pair into n pieces: two edits can
+spoil only two of them, and the others appear in the longer name too. What lies before the first
+spoilt piece starts both names, what lies after the second ends both, and what lies between has
+moved by at most one character. Each choice of two pieces thus gives a signature, every true pair
+shares one, and the edit distance is computed only for names that do.
 
 More pieces mean more signatures per name, but fewer names that share one by chance. Each block is
 cut as finely as it takes for its signatures to be rare, so no pair ever has to be left out.
@@ -23,6 +23,8 @@ from feedworks.operators.joins import lookup
 from feedworks.runtime import materialize, materialize_counting
 
 MAX_EDITS = 2
+# A block of up to this many records costs less to compare pair by pair than through signatures.
+SMALL_BLOCK = 128
 PIECE_COUNTS = (3, 6, 12, 20)
 # A block is cut more finely if its average signature is shared by more names than this.
 MAX_SHARING = 30
@@ -40,23 +42,51 @@ _ALIGNMENTS = [
 
 
 def similar_pairs(
-    records: DataFrame, record_id: str, name: str, block: str, max_sharing: float = MAX_SHARING
+    records: DataFrame,
+    record_id: str,
+    name: str,
+    block: str,
+    max_sharing: float = MAX_SHARING,
+    small_block: int = SMALL_BLOCK,
 ) -> DataFrame:
     """Per pair: the lesser ``record_id``, the greater as ``other_id``, ``block`` and ``edits``."""
     members = records.select(record_id, name, block).toDF("id", "name", "block")
     members = materialize(members.dropna())
+    sizes = members.groupBy("block").count()
+    large = materialize(sizes.where(F.col("count") > small_block).select("block"))
+    in_small = lookup(members, large, ["block"], "anti")
+    in_large = materialize(lookup(members, large, ["block"], "semi"))
+    pairs = _pair_by_pair(in_small).unionByName(_through_signatures(in_large, max_sharing))
+    return pairs.select(
+        F.least("id", "other_id").alias(record_id),
+        F.greatest("id", "other_id").alias("other_id"),
+        F.col("block").alias(block),
+        "edits",
+    )
+
+
+def _pair_by_pair(members: DataFrame) -> DataFrame:
+    """Each similar pair once, found by comparing a record with all others of its block."""
+    # Columns are renamed only after the join, so that its two sides share one shuffle.
+    return (
+        members.alias("one")
+        .join(members.alias("other"), "block")
+        .where("one.name < other.name OR (one.name = other.name AND one.id < other.id)")
+        .withColumn("edits", F.levenshtein("one.name", "other.name", MAX_EDITS))
+        .where("edits >= 0")
+        .selectExpr("block", "edits", "one.id", "other.id AS other_id")
+    )
+
+
+def _through_signatures(members: DataFrame, max_sharing: float) -> DataFrame:
+    """Each similar pair once, found by comparing only the names that share a signature."""
     names = members.groupBy("block", "name").count()
     matches = [
         _near_names(group, pieces).withColumn("namesakes", F.lit(1))
         for pieces, group in _by_piece_count(names, max_sharing)
     ] + [names.where("count > 1").selectExpr("block", "name", "name", "0", "count")]
     pairs = _expanded(materialize(reduce(DataFrame.union, matches)), members)
-    return pairs.where("edits > 0 OR id < other_id").select(
-        F.least("id", "other_id").alias(record_id),
-        F.greatest("id", "other_id").alias("other_id"),
-        F.col("block").alias(block),
-        "edits",
-    )
+    return pairs.where("edits > 0 OR id < other_id")
 
 
 def _expanded(matches: DataFrame, members: DataFrame) -> DataFrame:

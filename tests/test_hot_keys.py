@@ -61,8 +61,10 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
     assert slices.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 1000
 
 
-@pytest.mark.parametrize("max_sharing", [0, 7, 10**6])
-def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sharing):
+@pytest.mark.parametrize(
+    ("max_sharing", "small_block"), [(0, 0), (7, 0), (10**6, 0), (7, 32), (7, 10**6)]
+)
+def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sharing, small_block):
     def mistyped(name):
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(name) + 1)
@@ -80,17 +82,18 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, chance, max_sha
         if block == other_block and (edits := brute_force.edit_distance(name, other_name)) <= 2
     ]
     frame = local_frame(spark, people, "id int, name string, block string")
-    assert_rows(similar_pairs(frame, "id", "name", "block", max_sharing), expected)
+    assert_rows(similar_pairs(frame, "id", "name", "block", max_sharing, small_block), expected)
 
 
-def test_similar_pairs_of_null_empty_and_repeated_records(spark):
+@pytest.mark.parametrize("small_block", [0, 3, 100])
+def test_similar_pairs_of_null_empty_and_repeated_records(spark, small_block):
     people = [(1, "ann", "a"), (1, "ann", "a"), (2, "ann", "a"), (2, "anne", "a")]
     people += [(None, "ann", "a"), (3, None, "a"), (4, "ann", None), (5, "ann", None)]
     people += [(7, "", ""), (6, "bo", ""), (8, "carla", "")]
     frame = local_frame(spark, people, "id int, name string, block string")
     expected = [(1, 2, "a", 0), (1, 2, "a", 1)] * 2 + [(2, 2, "a", 1), (6, 7, "", 2)]
-    assert_rows(similar_pairs(frame, "id", "name", "block"), expected)
-    assert_rows(similar_pairs(frame.limit(0), "id", "name", "block"), [])
+    assert_rows(similar_pairs(frame, "id", "name", "block", small_block=small_block), expected)
+    assert_rows(similar_pairs(frame.limit(0), "id", "name", "block", small_block=small_block), [])
 
 
 def test_chains_stars_and_loners_are_grouped(spark, chance):

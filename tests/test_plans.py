@@ -129,6 +129,15 @@ def test_a_profile_reads_and_counts_each_column_in_tasks_of_its_own(spark):
 def test_records_without_a_match_do_not_reach_the_joins_that_pair_ids(spark):
     people = spark.range(1000).selectExpr("id", "md5(string(id % 999)) AS name", "'a' AS block")
     pairs = similar_pairs(people, "id", "name", "block")
-    one_match_and_its_tile = 2
-    assert spark.read.parquet(*pairs.inputFiles()).count() == one_match_and_its_tile
+    joined = spark.read.option("mergeSchema", True).parquet(*pairs.inputFiles())
+    assert_rows(joined.selectExpr("explode(ids)"), [(0,), (999,)])
     assert_rows(pairs, [(0, 999, "a", 0)])
+
+
+def test_small_blocks_are_paired_from_one_shared_shuffle_without_signatures(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    people = spark.range(200).selectExpr("id", "'ann' || id % 2 AS name", "id DIV 2 AS block")
+    pairs = similar_pairs(people, "id", "name", "block")
+    assert sorted(pairs.collect()) == [(2 * n, 2 * n + 1, n, 1) for n in range(100)]
+    executed = plan_of(pairs).split("Initial Plan")[0]
+    assert "ReusedExchange" in executed and "Generate" not in executed
